@@ -37,12 +37,15 @@ def _context(features: tuple[str, ...]) -> Column:
 
 
 def train_rules(examples: DataFrame) -> DataFrame:
-    """Learn from rows with an ``actual_type``. A rule's confidence is its share of hits, smoothed for small counts."""
+    """Learn from rows with an ``actual_type``.
+
+    A rule was picked for fitting its examples, so its confidence counts one more miss than they show.
+    """
     contexts = F.posexplode(F.array(*(_context(features) for features, _ in CONTEXTS))).alias("level", "context")
     votes = examples.select(contexts, "actual_type").groupBy("level", "context", "actual_type").count()
     elected = votes.groupBy("level", "context").agg(
         F.min_by("actual_type", F.struct(-F.col("count"), "actual_type")).alias("predicted_type"),
-        ((F.max("count") + 1) / (F.sum("count") + 2)).alias("confidence"),
+        (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
         F.sum("count").alias("examples"),
     )
     needed = F.get(F.lit([minimum for _, minimum in CONTEXTS]), "level")

@@ -58,12 +58,20 @@ def with_description(users: DataFrame) -> DataFrame:
     return truncate_text(named, "onu_description", DESCRIPTION_LENGTH)
 
 
+def with_target_olt(inventory: Inventory, df: DataFrame) -> DataFrame:
+    """Add ``olt_id``: the target's first OLT with the address ``olt_ip``."""
+    return lookup_first_match(df, inventory["target_olts"].selectExpr("pos", "ip_address AS olt_ip", "id AS olt_id"), "olt_ip")
+
+
+def router_login() -> dict[str, object]:
+    return {"authentication": "AUTO", "password": F.col("pppoe_password"), "username": F.col("pppoe_user")}
+
+
 def activation_rows(inventory: Inventory, run: Run) -> DataFrame:
     subscribers = on_page(with_user_accounts(inventory, inventory["reservation_onu"]), KEY, run.page)
     rows = with_package_name(inventory, derive_telephony(subscribers))
     rows = lookup_first_match(rows, target_packages(inventory), "package_name")
-    olts = inventory["target_olts"].selectExpr("pos", "ip_address AS olt_ip", "id AS olt_id")
-    rows = with_description(lookup_first_match(rows, olts, "olt_ip"))
+    rows = with_description(with_target_olt(inventory, rows))
     is_router = ~F.col("is_bridge").eqNullSafe(True)
     for_routers = {
         "pppoe_user": F.col("pppoe_user"),
@@ -77,7 +85,6 @@ def activation_rows(inventory: Inventory, run: Run) -> DataFrame:
 
 
 def activation_outbox(inventory: Inventory, run: Run) -> DataFrame:
-    router = {"authentication": "AUTO", "password": F.col("pppoe_password"), "username": F.col("pppoe_user")}
     wifi = {
         "ssid2G": F.col("ssid_2g"),
         "password2G": F.col("wifi_password"),
@@ -87,7 +94,7 @@ def activation_outbox(inventory: Inventory, run: Run) -> DataFrame:
         "wifiParameters5G": F.col("radios.wifi5g").cast(WIRE_RADIO),
     }
     rows = activation_rows(inventory, run)
-    for name, block in {"router": router, "wifi": wifi}.items():
+    for name, block in {"router": router_login(), "wifi": wifi}.items():
         rows = project_optional_block(rows, name, F.col("is_router"), block)
     template = {
         "contract": F.col("contract"),

@@ -83,7 +83,7 @@ def port_searches(inventory: Inventory, onus: DataFrame) -> DataFrame:
     return searched.withColumn("reach", sum(F.col(name).isNotNull().cast("int") for name in finds)).drop("ports")
 
 
-def fiber_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_DOCUMENT) -> DataFrame:
+def fiber_rows(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_DOCUMENT) -> DataFrame:
     """One row per ONU. Matches are gathered per MAC first, so repeated ONUs and reservations are never paired."""
     onus = chosen_onus(inventory, run)
     order = ["id_reservation_onu", "splitter_no"]
@@ -95,12 +95,20 @@ def fiber_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_
         F.count("port").alias("input_count"),
         F.max(F.when(matched, F.struct(*order, *details))).alias("last"),
     )
-    too_large = F.col("input_count") > max_ports
-    fitting = join_spread(searches.where(matched), summary.where(too_large), "mac", "left_anti")
+    summary = summary.withColumn("too_large", F.col("input_count") > max_ports)
+    fitting = join_spread(searches.where(matched), summary.where("too_large"), "mac", "left_anti")
     inputs = nest_children(summary, fitting, "mac", order, "input_port_names", "port.name")
-    rows = join_spread(onus, inputs, "mac").selectExpr(
-        "*", "last.port.id AS input_port_id", "last.port.name AS input_port_name", "last.cto_latitude", "last.cto_longitude"
-    )
+    last = {
+        "input_port_id": "last.port.id",
+        "input_port_name": "last.port.name",
+        "cto_latitude": "last.cto_latitude",
+        "cto_longitude": "last.cto_longitude",
+    }
+    return pick_nested(join_spread(onus, inputs, "mac"), last).withColumn("status", status())
+
+
+def fiber_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_DOCUMENT) -> DataFrame:
+    rows, too_large = fiber_rows(inventory, run, max_ports), F.col("too_large")
     described = {
         "input": F.col("input_port_id"),
         "output": F.col("output_port_id"),
@@ -109,7 +117,7 @@ def fiber_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_
     }
     payloads = as_payloads(build_link_arrays(rows), FIBER_CONSTANTS | described, "onu_id", "mac")
     holds = {reason: F.col("status") == reason for reason in STATUSES[:-1]} | {"TOO_LARGE": too_large}
-    return as_outbox(payloads.withColumn("status", status()), [*COLUMNS, "mac"], holds)
+    return as_outbox(payloads, [*COLUMNS, "mac"], holds)
 
 
 FIBER_LOAD = Load(FIBERS, fiber_outbox)

@@ -52,8 +52,8 @@ def number_rows(
         (F.sum("rows").over(group.orderBy("_piece._range")) - F.col("last")).alias("_shift"),
         *([F.sum("rows").over(group).alias(size_as)] if size_as else []),
     )
-    numbered = rows.join(shifts, "_piece").withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop("_piece", "_serial", "_shift")
+    number = (F.col("_serial") + F.col("_shift")).alias(name)
+    return rows.join(shifts, "_piece").select(*df.columns, number, *shifts.columns[2:])
 
 
 def rank_by_count(df: DataFrame, count: str, name: str, keys: Names = ()) -> DataFrame:

@@ -28,9 +28,9 @@ def join_spread(left: DataFrame, right: DataFrame, on: Names, how: str = "left",
         joined = left.withColumn("_lane", lane).join(right.withColumn("_lane", lane).drop(*keys), "_lane", how)
     else:
         unset = " OR ".join(f"`{key}` IS NULL" for key in keys)
-        left_lanes = left.withColumn("_lane", F.expr(f"if({unset}, hash(`{left.columns[0]}`), 0)"))
-        right_lanes = right.withColumn("_lane", F.expr(f"if({unset}, 1, 0)"))
-        joined = left_lanes.join(right_lanes, [*keys, "_lane"], how)
+        by_key = f"hash(`{keys[0]}`)"
+        spread = left.selectExpr("*", f"if({unset}, hash(`{left.columns[0]}`), {by_key}) AS _lane")
+        joined = spread.join(right.selectExpr("*", f"{by_key} AS _lane"), [*keys, "_lane"], how)
     added = [] if how in ("left_semi", "left_anti") else [name for name in right.columns if name not in keys]
     return joined.selectExpr(*(f"`{name}`" for name in [*left.columns, *added]))
 

@@ -55,7 +55,7 @@ nap_splitters AS (
     FROM feeds f JOIN armarios a ON a.id = f.id_armarios JOIN splitter s ON s.id_armario = a.id
 ),
 port_searches AS (
-    SELECT p.id_reservation_onu, p.mac, p.port_number, c.latitude, c.longitude, s.splitter_no, s.item.ports AS ports,
+    SELECT p.id_reservation_onu, p.mac, p.port_number, c.id AS cto_id, c.latitude, c.longitude, s.splitter_no, s.item.ports AS ports,
            list_filter(s.item.ports, lambda x: regexp_matches(x.name, 'output port ' || port_number || '($|[^0-9])'))[1] AS port
     FROM paths p
     JOIN first_ctos c ON c.name = p.nap_code

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibershift.functions.clock import file_stamp
@@ -58,25 +58,25 @@ class RunLog:
         (self.folder / f"section={section}" / f"part={part}").write_once(writer)
 
 
-def sink_audit_log(entries: DataFrame, out: Folder, time: datetime) -> DataFrame:
+def sink_audit_log(entries: DataFrame, folder: Folder) -> DataFrame:
     """Write entries with a ``section``, a ``request`` and a ``reply`` of any text, and return what was written."""
     readable = withhold_unreadable(withhold_unreadable(entries, "request", "{"), "reply")
     masked = mask_secrets(readable, ["request", "reply"], counts={"request": "secrets_masked"})
-    folder = out / "logs" / f"audit-{file_stamp(time)}"
     folder.write_once(masked.write.format("json").option("ignoreNullFields", False).partitionBy("section"))
-    return out.spark.read.schema(masked.schema).json(folder.path)
+    return folder.spark.read.schema(masked.schema).json(folder.path)
 
 
-def section_of_resource() -> Column:
+def log_entries(log: DataFrame) -> DataFrame:
+    """Each logged call once, under the section of its resource."""
     sections = {known.section: F.col("resource") == known.name for known in RESOURCES if known.section}
-    return first_that_applies(sections, WARNING_SECTION)
+    section = first_that_applies(sections, WARNING_SECTION).alias("section")
+    return distinct_calls(log, "run_id", section, "ref", "status", "request", F.col("body").alias("reply"))
 
 
 def write_audit_log(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Turn the posts of earlier runs, which were recorded with their passwords, into a log that can be shared."""
-    columns = ("run_id", section_of_resource().alias("section"), "ref", "status", "request", F.col("body").alias("reply"))
-    entries = distinct_calls(posts(Inventory(spark, data_dir)["api_log"]), *columns)
-    written = sink_audit_log(entries, output_folder(spark, run.out_dir), run.time)
+    entries = log_entries(posts(Inventory(spark, data_dir)["api_log"]))
+    written = sink_audit_log(entries, output_folder(spark, run.out_dir) / "logs" / f"audit-{run.stamp}")
     return written.selectExpr(
         "call_id", "run_id", "section", "ref", "status", "request AS masked_request", "secrets_masked"
     )

@@ -8,6 +8,7 @@ import re
 
 from fibershift.operators.ports import OUTPUT_PORT
 from fibershift.sinks.transport import Reply, Request
+from fibershift.sources.resources import OLTS
 
 CANONICAL_MAC = re.compile(r"[0-9A-F]{2}(?::[0-9A-F]{2}){5}")
 
@@ -18,7 +19,9 @@ def _record_id(request: Request) -> int:
 
 
 def accept_all(request: Request) -> Reply:
-    """Accept every document and answer with an id alone."""
+    """Accept every document and answer with an id alone. An OLT is first asked to confirm a made-up host key."""
+    if request.path == OLTS.path() and json.loads(request.body)["sshParameters"]["fingerprint"] is None:
+        return Reply(428, '{"fingerprint":"REHEARSAL"}')
     return Reply(201, f'{{"id":{_record_id(request)}}}')
 
 

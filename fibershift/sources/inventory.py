@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fibershift.operators.projects import first_project
 from fibershift.session import concurrently
-from fibershift.sources.schemas import TABLES, TEXT
-from fibershift.storage import Folder
+from fibershift.sources.schemas import TABLES, TARGET_TABLES, TEXT
+from fibershift.storage import BatchTable, Folder
 
 
 class InputError(ValueError):
@@ -22,7 +22,8 @@ class Inventory:
     """``inventory["nap"]`` is the table ``nap``, with exactly its declared columns.
 
     A table is read from ``<data_dir>/<name>.parquet``, a file or a folder. Where that does not exist, a narrow
-    table is taken from the rows of its ``kind`` in the table that stacks it.
+    table is taken from the rows of its ``kind`` in the table that stacks it. A snapshot of the target that has
+    been fetched into ``<data_dir>/snapshots`` goes before both.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -49,7 +50,11 @@ class Inventory:
         return other
 
     def location(self, name: str) -> Folder:
-        return self.folder / f"{name}.parquet"
+        fetched = self.versions(name).parts() if name in TARGET_TABLES else []
+        return fetched[-1] if fetched else self.folder / f"{name}.parquet"
+
+    def versions(self, snapshot: str) -> BatchTable:
+        return BatchTable(self.folder / "snapshots" / snapshot, TABLES[snapshot].ddl)
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Fail if a declared column is missing or has another type. A plain read would fill it with nulls."""

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fibershift.operators.grouping import union_all
-from fibershift.session import concurrently
+from fibershift.session import concurrently, small_table
 from fibershift.sources.database import Database, read_source_table
 from fibershift.sources.inventory import InputError, Inventory
 from fibershift.sources.schemas import SOURCE_TABLES
@@ -73,3 +73,13 @@ def land_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 def land_database(spark: SparkSession, database: Database, out_dir: str) -> DataFrame:
     """Land the twenty source tables straight from the database."""
     return land_tables(lambda name: read_source_table(spark, database, name), Folder(spark, out_dir))
+
+
+def land_plan_mapping(spark: SparkSession, csv_path: str | None, out_dir: str) -> None:
+    """Land the hand-kept list of packages that replace plans, in the order of its lines; empty without a file."""
+    columns = "plan string, olt_ip string, package_n string, package_tel string"
+    if csv_path is None:
+        lines = small_table(spark, [], columns)
+    else:
+        lines = spark.read.csv(csv_path, columns, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    Inventory(spark, out_dir).location("plan_mapping").store(lines.selectExpr("monotonically_increasing_id() AS pos", "*"))

@@ -15,12 +15,12 @@ from fibershift.operators.grouping import last_per_key
 from fibershift.operators.projects import first_project
 from fibershift.operators.skew import join_spread
 from fibershift.plans.calls import gets, is_accepted
+from fibershift.plans.subscribers import plans
 from fibershift.session import small_table
 from fibershift.sinks.transport import Transport
 from fibershift.sources.inventory import Inventory
-from fibershift.sources.resources import CTOS, PROJECTS, RESOURCES, Resource
+from fibershift.sources.resources import CTOS, PACKAGES, PROJECTS, RESOURCES, Resource
 from fibershift.sources.responses import as_snapshot, open_envelopes, scan_json_collection
-from fibershift.sources.schemas import TARGET_TABLES
 from fibershift.storage import Folder, output_folder, publish
 
 
@@ -70,22 +70,24 @@ def fetch_snapshot(resource: Resource, project_id: int | None, transport: Transp
     return as_snapshot(scan_json_collection(reply), resource, F.col("record_no"), project_id)
 
 
-def snapshot_target(spark: SparkSession, transport: Transport, data_dir: str) -> None:
-    """Add the snapshot tables that ``data_dir`` lacks. Without a working project they are empty."""
+def snapshot_target(spark: SparkSession, transport: Transport, data_dir: str) -> DataFrame:
+    """Store a new version of every snapshot in ``data_dir``, and return the number of records in each.
+
+    Without a working project only the projects are fetched, and the other snapshots are empty.
+    """
     inventory = Inventory(spark, data_dir)
 
-    def fetch(resource: Resource, project_id: int | None) -> DataFrame:
+    def refresh(resource: Resource, project_id: int | None = None) -> DataFrame:
+        versions = inventory.versions(resource.snapshot)
         if project_id is None and resource != PROJECTS:
-            return small_table(spark, [], TARGET_TABLES[resource.snapshot].ddl)
-        return fetch_snapshot(resource, project_id, transport, inventory.folder)
-
-    def stored(resource: Resource, project_id: int | None = None) -> DataFrame:
-        return inventory.location(resource.snapshot).store(lambda: fetch(resource, project_id))
+            return versions.append(small_table(spark, [], versions.schema))
+        return versions.append(fetch_snapshot(resource, project_id, transport, inventory.folder))
 
-    working_project = first_project(stored(PROJECTS))
-    for resource in RESOURCES:
-        if resource.snapshot is not None:
-            stored(resource, working_project)
+    stored = {PROJECTS: refresh(PROJECTS)}
+    working_project = first_project(stored[PROJECTS])
+    stored |= {other: refresh(other, working_project) for other in RESOURCES if other.snapshot and other != PROJECTS}
+    sizes = [(resource.snapshot, records.count()) for resource, records in stored.items()]
+    return small_table(spark, sizes, "table_name string, records bigint")
 
 
 def fetch_ctos_by_name(
@@ -112,3 +114,20 @@ def fetch_ctos_by_name(
         "records",
         json_integer("found", "$[0].id").alias("cto_id"),
     )
+
+
+def fetch_packages_by_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, transport: Transport | None = None
+) -> DataFrame:
+    """Find for each reservation the target's package that is named like its plan, asking once per plan."""
+    inventory = Inventory(spark, data_dir)
+    subscribed = join_spread(inventory["reservation_onu"], plans(inventory), "id_onu_profile")
+    replies = scan_rest(
+        subscribed.select("plan"),
+        PACKAGES.path() + "?name={plan}",
+        transport or Replay(inventory["api_log"], PACKAGES),
+        output_folder(spark, out_dir) / "fetched" / "packages_by_plan",
+    )
+    first = scan_json_collection(replies, "content").where("record_no = 0")
+    packages = first.select("plan", json_integer("record", "$.id").alias("package_id"))
+    return join_spread(subscribed.select("id_reservation_onu", "plan"), packages, "plan")

@@ -5,12 +5,19 @@ compare the jobs with them.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
-def _read(package: str, name: str) -> str:
-    return (files("fibershift") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def _file(package: str, name: str) -> Traversable:
+    return files("fibershift") / package / "sql" / f"{name}.sql"
+
+
+def has_statement(package: str, name: str) -> bool:
+    """False for jobs whose result is approximate, learnt, drawn at random or beyond plain SQL."""
+    return _file(package, name).is_file()
 
 
 def expected_sql(package: str, name: str) -> str:
     """One self-contained query over views named like the Parquet tables."""
-    return f"{_read('plans', 'shared_views')}\nSELECT * FROM (\n{_read(package, name)})"
+    shared, own = (_file(*place).read_text(encoding="utf-8") for place in (("plans", "shared_views"), (package, name)))
+    return f"{shared}\nSELECT * FROM (\n{own})"

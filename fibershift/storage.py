@@ -96,7 +96,7 @@ class BatchTable:
 
     def __init__(self, folder: Folder, schema: StructType | str):
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @staticmethod
     def number_of(part: Folder) -> int:
@@ -122,7 +122,7 @@ class BatchTable:
         paths = [part.path for part in (self.parts() if parts is None else parts)]
         if not paths:
             return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths).select(self.schema.names)
 
     def newest(self, required: bool = False) -> DataFrame:
         """The newest part alone, for tables whose parts are whole versions."""
