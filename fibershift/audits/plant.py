@@ -28,7 +28,7 @@ def audit_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         inventory[name].selectExpr(f"'{name}' AS source_table", f"{SOURCE_TABLES[name].key} AS id", *COORDINATES)
         for name in ("nap", "reservation_onu")
     )
-    latitude, longitude = map(leading_number, COORDINATES)
+    latitude, longitude = (F.col(axis).try_cast("double") for axis in COORDINATES)
     problems = {
         "MISSING": any_of(or_empty(axis) == "" for axis in COORDINATES),
         "DECIMAL_COMMA": any_of(F.col(axis).contains(",") for axis in COORDINATES),
@@ -40,8 +40,7 @@ def audit_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_table",
         "id",
         first_that_applies(problems).alias("problem"),
-        latitude.alias("loaded_latitude"),
-        longitude.alias("loaded_longitude"),
+        *(leading_number(axis).alias(f"loaded_{axis}") for axis in COORDINATES),
     )
     return filter_not_null(judged, "problem")
 

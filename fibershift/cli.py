@@ -11,7 +11,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fibershift.jobs import all_jobs, package_of
-from fibershift.loads.importer import MODES, migrate_whole_network, refresh_by_fetching, refresh_from_replies, run_import
+from fibershift.loads.importer import MODES, run_import
+from fibershift.loads.network import migrate_whole_network, refresh_by_fetching, refresh_from_replies
 from fibershift.operators.ordering import Page
 from fibershift.reports.exporter import CHOICES, run_exports
 from fibershift.run import Run

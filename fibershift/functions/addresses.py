@@ -16,7 +16,7 @@ BARE_MAC = r"^[0-9A-F]{12}\z"
 
 def ipv4_number(text: ColumnOrName) -> Column:
     """A dotted address as a 32-bit number; null for any other text."""
-    octets = F.split(text, r"\.").cast("array<bigint>")
+    octets = [F.substring_index(F.substring_index(text, ".", place), ".", -1).cast("long") for place in (1, 2, 3, 4)]
     number = ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3]
     return F.when(as_column(text).rlike(IPV4), number)
 

@@ -1,62 +1,62 @@
 """Hiding credentials in JSON text before it is logged."""
 
-import json
-import re
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MASK = "***"
-# Whatever stands under a key that contains one of these words is a secret.
-SECRET_WORDS = "password|community"
+MASK = '"***"'
+# Whatever stands under a key that contains one of these words, in any case, is a secret.
+SECRET_WORDS = ("password", "community")
 
+SECRET_WORD = f"(?i:{'|'.join(SECRET_WORDS)})"
 REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
-SECRET_KEY = rf"(?i:{SECRET_WORDS}){REST_OF_STRING}\s*:\s*"
+SECRET_KEY = rf"{SECRET_WORD}{REST_OF_STRING}\s*:\s*"
 SECRET_SCALAR = rf'({SECRET_KEY})(?:"{REST_OF_STRING}|true|false|[-0-9][-+.0-9eE]*)'
-ESCAPED_ASCII = r"\\u00[0-7]"
-MAY_HOLD_SECRET = rf"(?i:{SECRET_WORDS})|{ESCAPED_ASCII}"
-NEEDS_WALK = rf"{SECRET_KEY}[\[{{]|\\u{REST_OF_STRING}\s*:"
-MASKED = pa.struct([("text", pa.string()), ("secrets", pa.int32())])
-
-
-def mask_by_walking(text: str) -> dict:
-    """Mask one parsed document key by key."""
-    secrets = 0
-
-    def hide(value, key=""):
-        nonlocal secrets
-        if value is not None and re.search(SECRET_WORDS, key, re.IGNORECASE | re.ASCII):
-            secrets += 1
-            return MASK
-        if isinstance(value, dict):
-            return {name: hide(inner, name) for name, inner in value.items()}
-        return [hide(inner) for inner in value] if isinstance(value, list) else value
-
-    return {"text": json.dumps(hide(json.loads(text)), separators=(",", ":")), "secrets": secrets}
-
-
-def _walk_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([text and mask_by_walking(text) for text in texts.to_pylist()], MASKED)
-
-
-def mask_secrets(df: DataFrame, columns: Sequence[str], counts: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace every secret, at any depth, in columns of valid JSON text.
-
-    ``counts`` maps a column to the name under which its number of replacements is added. A regular expression
-    handles secrets that are strings, numbers or booleans. Only the rare text with a whole list or object as its
-    secret, or with escapes in a key, is handed to Python.
-    """
-    walk = F.arrow_udf(_walk_batch, "struct<text:string,secrets:int>")
-    suspects, walks, results = {}, {}, {}
-    for name in columns:
-        text, suspect, walked = F.col(name), F.col(f"_suspect_{name}"), F.col(f"_walked_{name}")
-        suspects[f"_suspect_{name}"] = text.rlike(MAY_HOLD_SECRET)
-        walks[f"_walked_{name}"] = walk(F.when(suspect & text.rlike(NEEDS_WALK), text))
-        replaced = F.when(suspect, F.regexp_replace(text, SECRET_SCALAR, f'$1"{MASK}"'))
-        results[name] = F.coalesce(walked["text"], replaced, text)
-        if counts and name in counts:
-            counted = F.when(suspect, F.regexp_count(text, F.lit(SECRET_SCALAR))).when(~suspect, 0)
-            results[counts[name]] = F.coalesce(walked["secrets"], counted)
-    return df.withColumns(suspects).withColumns(walks).withColumns(results).drop(*suspects, *walks)
+SECRET_CONTAINER = rf"{SECRET_KEY}[\[{{]"
+ESCAPED_KEY = rf"\\u{REST_OF_STRING}\s*:"
+# A key with its colon, a string, a bracket or comma, or a bare value.
+TOKEN = rf'"{REST_OF_STRING}(?:\s*:)?|[\[\]{{}},]|[^\s"\[\]{{}},]+'
+
+
+def _mentions_secret(column: str) -> Column:
+    """A plain search, many times quicker than the patterns that it spares most texts."""
+    return F.expr(" OR ".join(f"contains(lower({column}), '{word}')" for word in SECRET_WORDS))
+
+
+def _walk_tokens(column: str) -> Column:
+    """Mask token by token. ``depth`` counts the brackets still open inside a secret, whose tokens are skipped."""
+    brackets = "int(token IN ('{', '[')) - int(token IN ('}', ']'))"
+    is_secret_key = f"endswith(token, ':') AND string(parse_json(btrim(token, ':'))) RLIKE '{SECRET_WORD}'"
+    state = "named_struct('text', {}, 'secrets', {}, 'is_next', {}, 'depth', {})".format
+    return F.expr(
+        f"""
+        aggregate(regexp_extract_all({column}, r'{TOKEN}', 0), {state("''", 0, "false", 0)}, (s, token) -> CASE
+            WHEN s.depth > 0 THEN {state("s.text", "s.secrets", "false", f"s.depth + {brackets}")}
+            WHEN s.is_next AND token <> 'null' THEN {state(f"s.text || '{MASK}'", "s.secrets + 1", "false", brackets)}
+            ELSE {state("s.text || token", "s.secrets", is_secret_key, 0)}
+        END)
+        """
+    )
+
+
+def _needs_walk(column: str) -> Column:
+    text = F.col(column)
+    return (_mentions_secret(column) & text.rlike(SECRET_CONTAINER)) | (text.contains(r"\u") & text.rlike(ESCAPED_KEY))
+
+
+def mask_plain_secrets(column: str) -> Column:
+    """Mask JSON text whose secrets are strings, numbers or booleans under unescaped keys, as in our own documents."""
+    return F.when(_mentions_secret(column), F.regexp_replace(column, SECRET_SCALAR, f"$1{MASK}")).otherwise(F.col(column))
+
+
+def mask_secrets(column: str) -> Column:
+    """Replace every secret, at any depth, in any valid JSON text. A secret list or object is replaced as a whole."""
+    return F.when(_needs_walk(column), _walk_tokens(column)["text"]).otherwise(mask_plain_secrets(column))
+
+
+def count_secrets(column: str) -> Column:
+    """How many values ``mask_secrets`` replaces."""
+    mentioned = _mentions_secret(column)
+    walked = F.when(_needs_walk(column), _walk_tokens(column)["secrets"])
+    return walked.when(mentioned, F.regexp_count(column, F.lit(SECRET_SCALAR))).when(~mentioned, 0)

@@ -10,7 +10,7 @@ from fibershift.functions.documents import document, port_count, port_names, spl
 from fibershift.functions.geo import COORDINATES
 from fibershift.functions.numbers import coerce_numeric
 from fibershift.functions.text import or_empty
-from fibershift.loads.loader import MAX_PORTS_PER_DOCUMENT, Load, Loader, as_outbox
+from fibershift.loads.loader import MAX_LISTED_PORTS, Load, Loader, as_outbox
 from fibershift.operators.grouping import flag_has_match, nest_children
 from fibershift.operators.ordering import number_rows, on_page
 from fibershift.operators.skew import join_children, join_spread
@@ -69,7 +69,7 @@ def splitter_document(splitter: Column) -> Column:
     return document(SPLITTER_CONSTANTS | described)
 
 
-def cto_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_DOCUMENT) -> DataFrame:
+def cto_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_LISTED_PORTS) -> DataFrame:
     """One document per NAP code. Only codes and outlet counts are shuffled; the ports are generated afterwards."""
     naps = on_page(kept_naps(inventory), "id_nap", run.page).withColumnsRenamed({"codigo": "name", "comentario": "note"})
     members = cut_lineage(reachable_splitters(inventory, naps.select("id_nap")))

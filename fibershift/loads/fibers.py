@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fibershift.functions.documents import build_link_arrays
 from fibershift.functions.jsontext import render_json
-from fibershift.loads.loader import MAX_PORTS_PER_DOCUMENT, Load, Loader, as_outbox, run_load
+from fibershift.loads.loader import MAX_LISTED_PORTS, Load, Loader, as_outbox, run_load
 from fibershift.operators.filters import filter_in_list, filter_not_null
 from fibershift.operators.grouping import nest_children
 from fibershift.operators.ordering import on_page
@@ -73,59 +73,75 @@ def chosen_onus(inventory: Inventory, run: Run) -> DataFrame:
     return filter_in_list(onus, "mac", run.macs)
 
 
-def port_searches(inventory: Inventory, onus: DataFrame) -> DataFrame:
-    """One row per complete path of one of ``onus`` and per splitter searched, with the ``port`` found and ``reach``."""
-    claims = join_spread(port_claims(inventory), onus.select("mac").distinct(), "mac", "left_semi")
-    ctos = filter_not_null(ctos_by_code(inventory), "splitters")
+def port_searches(inventory: Inventory, onus: DataFrame, key: str = "mac") -> DataFrame:
+    """One row per complete path and splitter searched, with the ``port`` found and the ``reach``.
+
+    Only paths whose ``key`` some ONU has are followed, and ``copies`` counts those ONUs.
+    """
+    claims = join_spread(port_claims(inventory), onus.groupBy(key).agg(F.count("*").alias("copies")), key, "inner")
+    ctos = ctos_by_code(inventory).where("lists_splitters")
     housed = join_spread(claims, ctos.drop("splitters"), "nap_code")
     searched = join_nested_port(housed, ctos.select("nap_code", "splitters"), how="left")
     finds = ("id_reservation_onu", "cto_id", "splitter_no", "port")
     return searched.withColumn("reach", sum(F.col(name).isNotNull().cast("int") for name in finds)).drop("ports")
 
 
-def fiber_rows(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_DOCUMENT) -> DataFrame:
-    """One row per ONU. Matches are gathered per MAC first, so repeated ONUs and reservations are never paired."""
-    onus = chosen_onus(inventory, run)
-    order = ["id_reservation_onu", "splitter_no"]
-    details = ["port", "cto_latitude", "cto_longitude"]
-    searches = cut_lineage(port_searches(inventory, onus).select("mac", *order, *details, "reach"))
-    matched = F.col("port").isNotNull()
-    summary = searches.groupBy("mac").agg(
+def fiber_rows(inventory: Inventory, onus: DataFrame, key: str = "mac", max_ports: int = MAX_LISTED_PORTS) -> DataFrame:
+    """Each ONU with the matches of the reservations that share its ``key``: their number, the last, and all names.
+
+    Matches are gathered per key first, so repeated ONUs and repeated reservations are never paired.
+    """
+    place = F.struct("id_reservation_onu", "splitter_no")
+    match = F.struct(place.alias("place"), "port", "cto_latitude", "cto_longitude")
+    found = F.when(F.col("port").isNotNull(), match).alias("match")
+    searches = cut_lineage(port_searches(inventory, onus, key).select(key, "copies", "reach", found))
+    summary = searches.groupBy(key).agg(
         F.max("reach").alias("reach"),
-        F.count("port").alias("input_count"),
-        F.max(F.when(matched, F.struct(*order, *details))).alias("last"),
+        F.max("match").alias("last"),
+        F.count("match").alias("input_count"),
+        (F.count("match") > max_ports / F.max("copies")).alias("too_large"),
     )
-    summary = summary.withColumn("too_large", F.col("input_count") > max_ports)
-    fitting = join_spread(searches.where(matched), summary.where("too_large"), "mac", "left_anti")
-    inputs = nest_children(summary, fitting, "mac", order, "input_port_names", "port.name")
+    fitting = join_spread(filter_not_null(searches, "match"), summary.where("too_large"), key, "left_anti")
+    inputs = nest_children(summary, fitting, key, "match.place", "input_port_names", "match.port.name")
     last = {
         "input_port_id": "last.port.id",
         "input_port_name": "last.port.name",
         "cto_latitude": "last.cto_latitude",
         "cto_longitude": "last.cto_longitude",
     }
-    return pick_nested(join_spread(onus, inputs, "mac"), last).withColumn("status", status())
+    return pick_nested(join_spread(onus, inputs, key), last).withColumn("status", status())
 
 
-def fiber_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_PORTS_PER_DOCUMENT) -> DataFrame:
-    rows, too_large = fiber_rows(inventory, run, max_ports), F.col("too_large")
+def fiber_documents(fibers: DataFrame) -> DataFrame:
+    """The outbox for ``fiber_rows``. An ONU without a match is held back under the step at which its search ended."""
     described = {
         "input": F.col("input_port_id"),
         "output": F.col("output_port_id"),
-        "ports": F.when(~too_large, F.col("ports")),
+        "ports": F.when(~F.col("too_large"), F.col("ports")),
         "wayPoints": F.col("way_points"),
     }
-    payloads = as_payloads(build_link_arrays(rows), FIBER_CONSTANTS | described, "onu_id", "mac")
-    holds = {reason: F.col("status") == reason for reason in STATUSES[:-1]} | {"TOO_LARGE": too_large}
+    payloads = as_payloads(build_link_arrays(fibers), FIBER_CONSTANTS | described, "onu_id", "mac")
+    holds = {reason: F.col("status") == reason for reason in STATUSES[:-1]} | {"TOO_LARGE": F.col("too_large")}
     return as_outbox(payloads, [*COLUMNS, "mac"], holds)
 
 
+def fiber_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    return fiber_documents(fiber_rows(inventory, chosen_onus(inventory, run)))
+
+
+def own_fiber_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """For ONUs whose reservation is known from ``onu_origins``: each gets its own port, whoever shares its MAC."""
+    onus = join_spread(chosen_onus(inventory, run), inventory["onu_origins"], "onu_id")
+    return fiber_documents(fiber_rows(inventory, onus, "id_reservation_onu"))
+
+
 FIBER_LOAD = Load(FIBERS, fiber_outbox)
+OWN_FIBER_LOAD = Load(FIBERS, own_fiber_outbox)
 
 
 def migrate_fibers(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Connect every loaded ONU whose port is found. With several matches the last is the input, and all are listed."""
-    return run_load(spark, data_dir, run, FIBER_LOAD).where("ready").select(*COLUMNS)
+    return run_load(spark, data_dir, run, FIBER_LOAD).where("input_count > 0").select(*COLUMNS)
 
 
 def undelivered_macs(log: DataFrame) -> DataFrame:
@@ -138,13 +154,14 @@ def migrate_fibers_for_macs(spark: SparkSession, data_dir: str, run: Run = Run()
     """Repeat the fibre load for the run's MAC list or, if it has none, for the MACs that failed in the call log."""
     if run.macs is None:
         run = replace(run, macs=cut_lineage(undelivered_macs(Inventory(spark, data_dir)["api_log"])))
-    return run_load(spark, data_dir, run, FIBER_LOAD).where("ready").select(*COLUMNS, "mac")
+    return run_load(spark, data_dir, run, FIBER_LOAD).where("input_count > 0").select(*COLUMNS, "mac")
 
 
 def fiber_diagnoses(inventory: Inventory, run: Run) -> DataFrame:
     onus = chosen_onus(inventory, run)
     sought = ("nap_code", "splitter_code", "port_number")
-    paths = port_searches(inventory, onus).groupBy("mac", "id_reservation_onu", *sought).agg(F.max("reach").alias("reach"))
+    per_path = port_searches(inventory, onus).groupBy("mac", "id_reservation_onu", *sought)
+    paths = cut_lineage(per_path.agg(F.max("reach").alias("reach")))
     return join_children(onus, paths, "mac", "id_reservation_onu").select(
         "onu_pos", "id_reservation_onu", F.col("mac").alias("onu_name"), *sought, status().alias("status")
     )

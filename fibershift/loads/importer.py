@@ -1,9 +1,8 @@
-"""The entry points for loading: chosen modes against one snapshot, or the whole network stage by stage."""
+"""The entry point for loading: chosen modes against one snapshot of the target."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +10,18 @@ from pyspark.sql import functions as F
 from fibershift.loads.activations import ACTIVATION_LOAD
 from fibershift.loads.ctos import CTO_LOAD
 from fibershift.loads.fibers import FIBER_LOAD
-from fibershift.loads.loader import Load, Loader, is_ready
+from fibershift.loads.loader import Loader, is_ready
 from fibershift.loads.olts import OLT_LOAD
 from fibershift.loads.onus import ONU_LOAD
 from fibershift.loads.packages import PACKAGE_LOAD
 from fibershift.loads.services import SERVICE_LOAD
 from fibershift.loads.vlans import VLAN_LOAD
-from fibershift.operators.grouping import flag_has_match, last_per_key, union_all
-from fibershift.plans.calls import is_accepted
+from fibershift.operators.grouping import union_all
 from fibershift.run import Run
-from fibershift.session import concurrently, small_table
+from fibershift.session import small_table
 from fibershift.sinks.audit_log import WARNING_SECTION
-from fibershift.sinks.rehearsal import accept_and_echo
-from fibershift.sinks.transport import RestTransport
 from fibershift.sources.inventory import Inventory
-from fibershift.sources.resources import Resource
-from fibershift.sources.responses import as_snapshot, created_records
-from fibershift.sources.rest import fetch_snapshot
 from fibershift.sources.schemas import SOURCE_TABLES, TARGET_TABLES
-from fibershift.storage import output_folder, publish
 
 MODES = {
     "olt": (OLT_LOAD,),
@@ -40,15 +32,7 @@ MODES = {
     "pacote": (PACKAGE_LOAD,),
     "ativacao": (ACTIVATION_LOAD,),
 }
-# Each stage needs ids that the target gives out in the stages before it.
-STAGES = (
-    (OLT_LOAD, CTO_LOAD, VLAN_LOAD),
-    (ONU_LOAD, SERVICE_LOAD),
-    (FIBER_LOAD, PACKAGE_LOAD),
-    (ACTIVATION_LOAD,),
-)
 IMPORT_SCHEMA = "section string, mode string, project_id bigint, sent bigint, held bigint"
-NETWORK_SCHEMA = "stage int, section string, documents bigint, held bigint, accepted bigint, undelivered bigint"
 
 
 def run_import(spark: SparkSession, data_dir: str, run: Run = Run(), modes: Sequence[str] = tuple(MODES)) -> DataFrame:
@@ -71,67 +55,3 @@ def run_import(spark: SparkSession, data_dir: str, run: Run = Run(), modes: Sequ
         )
         for (load, mode), outbox in zip(chosen.items(), loader.execute(*chosen))
     )
-
-
-def _own_replies(loader: Loader, resource: Resource) -> DataFrame:
-    return loader.replies(resource).read().where(F.col("path") == resource.path(loader.inventory.project_id))
-
-
-def refresh_from_replies(loader: Loader, resource: Resource) -> DataFrame:
-    """The snapshot that the accepted posts add up to, in id order. It needs replies that hold the whole record."""
-    created = created_records(_own_replies(loader, resource)).where("target_id IS NOT NULL")
-    current = last_per_key(created, "target_id", ["batch_no", "sent_at"])
-    return as_snapshot(current, resource, F.col("target_id"), loader.inventory.project_id)
-
-
-def refresh_by_fetching(loader: Loader, resource: Resource) -> DataFrame:
-    """The snapshot that the target sends when asked."""
-    return fetch_snapshot(resource, loader.inventory.project_id, loader.transport, loader.out)
-
-
-def _refreshed(loader: Loader, loads: Sequence[Load], refresh: Callable[[Loader, Resource], DataFrame]) -> Inventory:
-    def store(resource: Resource) -> tuple[str, DataFrame]:
-        return resource.snapshot, publish(refresh(loader, resource), loader.out / "snapshots" / resource.snapshot)
-
-    changed = [load.resource for load in loads if load.resource.snapshot]
-    return loader.inventory.replacing(**dict(concurrently(loader.inventory.spark, store, changed)))
-
-
-def _account(stage: int, loader: Loader, load: Load, outbox: DataFrame) -> DataFrame:
-    rows = flag_has_match(outbox, _own_replies(loader, load.resource).where(is_accepted()), "doc_key", "delivered")
-    return rows.select(
-        F.lit(stage).alias("stage"),
-        F.lit(load.resource.section).alias("section"),
-        F.count("*").alias("documents"),
-        F.count("hold_reason").alias("held"),
-        F.count_if(is_ready() & F.col("delivered")).alias("accepted"),
-        F.count_if(is_ready() & ~F.col("delivered")).alias("undelivered"),
-    )
-
-
-def migrate_whole_network(
-    spark: SparkSession,
-    data_dir: str,
-    run: Run = Run(),
-    refresh: Callable[[Loader, Resource], DataFrame] = refresh_from_replies,
-) -> DataFrame:
-    """Run all loads in dependency order into a target that holds only its project and ONU models.
-
-    After each stage the snapshots of the collections just loaded are refreshed, so the next stage finds their ids.
-    Started again, the job posts only what is not accepted yet, and rebuilds a later stage only if an earlier one
-    has received more replies since. Returns how many documents of each section are held, accepted or undelivered.
-    """
-    if run.page is not None:
-        raise ValueError("The whole network cannot be migrated by pages.")
-    out = output_folder(spark, run.out_dir)
-    run = replace(run, out_dir=out.path, transport=run.transport or RestTransport(accept_and_echo))
-    inventory = Inventory(spark, data_dir)
-    accounts, earlier_batches = [], 0
-    for stage, loads in enumerate(STAGES, 1):
-        loader = Loader(inventory, run, f"_after{earlier_batches}")
-        if not loader.has_project():
-            return small_table(spark, [], NETWORK_SCHEMA)
-        accounts += [_account(stage, loader, *done) for done in zip(loads, loader.execute(*loads))]
-        earlier_batches += sum(loader.replies(load.resource).next_number() for load in loads)
-        inventory = _refreshed(loader, loads, refresh)
-    return union_all(accounts)

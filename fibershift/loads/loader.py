@@ -24,9 +24,9 @@ from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import Resource
 from fibershift.storage import output_folder
 
-# A document is one value in one task and one request. With more ports than this it would near 100 MB, so it is not
-# assembled: its row is held back as TOO_LARGE and still appears, complete, in the job's result.
-MAX_PORTS_PER_DOCUMENT = 500_000
+# A document is one value in one task and one request. Those of one CTO or one MAC would near 100 MB with more ports
+# than this, so they are not assembled: they are held back as TOO_LARGE, and their rows stay whole in the job's result.
+MAX_LISTED_PORTS = 500_000
 
 
 @dataclass(frozen=True)

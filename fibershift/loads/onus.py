@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibershift.functions.clock import stamp_run_time
@@ -80,6 +80,11 @@ def onu_payloads(onus: DataFrame, time: datetime) -> DataFrame:
     return as_payloads(stamp_run_time(onus, time), ONU_CONSTANTS | described, ["cto_id", "id_reservation_onu"], "mac")
 
 
+def reservation_of_document() -> Column:
+    """The reservation named in an ONU document's ``doc_key``."""
+    return F.from_json("doc_key", "id_reservation_onu bigint")["id_reservation_onu"]
+
+
 def onu_outbox(inventory: Inventory, run: Run) -> DataFrame:
     ctos = project_ctos(inventory).selectExpr("pos AS cto_pos", "id AS cto_id", "name AS cto_name")
     wired = complete_paths(inventory, inventory["reservation_onu"], TO_NAP)
@@ -135,7 +140,7 @@ def post_documents(spark: SparkSession, data_dir: str, run: Run = Run(), project
     replies = ReplyTable(out / "replies" / "registrations", run.label)
     sink_rest(stored, ONUS.path(project_id), run.transport or RestTransport(accept_canonical_macs), replies)
     return replies.final().select(
-        F.from_json("doc_key", "id_reservation_onu bigint")["id_reservation_onu"].alias("id_reservation_onu"),
+        reservation_of_document().alias("id_reservation_onu"),
         F.from_json("request", "name string")["name"].alias("name"),
         "status",
         outcome().alias("outcome"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fibershift.operators.skew import join_spread
+from fibershift.operators.skew import join_spread, shuffled
 
 # The target puts this before the number in the name of every splitter outlet.
 OUTPUT_PORT = "output port "
@@ -49,5 +49,5 @@ def join_nested_port(paths: DataFrame, ctos: DataFrame, match: str = "whole", ho
 
     The join is on the two codes; only the short port list of the matching splitter is searched per row.
     """
-    paired = join_spread(paths, cto_splitters(ctos), ["nap_code", "splitter_code"], how)
+    paired = join_spread(paths, shuffled(cto_splitters(ctos)), ["nap_code", "splitter_code"], how)
     return paired.withColumn("port", find_port(match))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fibershift.operators.skew import join_spread
+from fibershift.operators.skew import join_spread, shuffled
 from fibershift.session import cut_lineage, shuffle_partitions
 
 # With 20 bands of 7 hashes, 99% of the pairs right at the threshold share a bucket, and more of those above it.
@@ -55,16 +55,16 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     spread = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
     entries = cut_lineage(spread.select("id", keys.alias("keys"))).select("id", F.explode("keys").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return join_spread(entries, sizes, "bucket", "inner")
+    return join_spread(entries, shuffled(sizes), "bucket", "inner")
 
 
 def _search_crowds(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of one bucket that share a gram early enough, in order of rarity, to still reach the threshold."""
-    held = join_spread(members, texts, "id", "inner").select("bucket", "id", grams("text").alias("grams"))
+    held = join_spread(members, texts, "id").select("bucket", "id", grams("text").alias("grams"))
     held = held.select("bucket", "id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     counts = held.groupBy("bucket", "gram").agg(F.count("*").alias("holders"))
     place = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("holders", "gram"))
-    ranked = join_spread(held, counts, ["bucket", "gram"], "inner").withColumn("rest", F.col("size") - place + 1)
+    ranked = join_spread(held, shuffled(counts), ["bucket", "gram"], "inner").withColumn("rest", F.col("size") - place + 1)
     rare = ranked.where((F.col("holders") > 1) & (F.col("rest") / F.col("size") >= THRESHOLD))
     best_overlap = F.least("a.rest", "b.rest")
     promising = best_overlap / (F.col("a.size") + F.col("b.size") - best_overlap) >= THRESHOLD
@@ -72,7 +72,7 @@ def _search_crowds(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _pair_up(entries: DataFrame, on: list[str], condition: Column | str = "true") -> DataFrame:
-    pairs = entries.alias("a").join(entries.alias("b"), on).where("a.id < b.id").where(condition)
+    pairs = entries.alias("a").join(shuffled(entries).alias("b"), on).where("a.id < b.id").where(condition)
     return pairs.selectExpr("a.id AS id_a", "b.id AS id_b")
 
 
@@ -85,7 +85,7 @@ def similar_texts(texts: DataFrame, max_small_bucket: int = MAX_SMALL_BUCKET) ->
         candidates = candidates.unionByName(_search_crowds(crowded, texts))
     pairs = candidates.distinct()
     for end in "ab":
-        pairs = join_spread(pairs, texts.selectExpr(f"id AS id_{end}", f"text AS text_{end}"), f"id_{end}", "inner")
+        pairs = join_spread(pairs, texts.selectExpr(f"id AS id_{end}", f"text AS text_{end}"), f"id_{end}")
     sets = pairs.select("text_a", "text_b", grams("text_a").alias("a"), grams("text_b").alias("b"))
     # The generator keeps Catalyst from copying the gram extraction into the join condition.
     similarity = F.explode(F.array(F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))))

@@ -14,6 +14,11 @@ from fibershift.session import shuffle_partitions
 SALTS_PER_PARTITION = 4
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Rule out a broadcast in the next join. For exploded rows, whose size Catalyst takes for that of their source."""
+    return df.hint("merge")
+
+
 def join_spread(left: DataFrame, right: DataFrame, on: Names, how: str = "left", null_safe: bool = False) -> DataFrame:
     """Join on equally named columns when the left side may be skewed. Its columns stay in front.
 

@@ -20,11 +20,13 @@ def project_onus(inventory: Inventory) -> DataFrame:
 
 def ctos_by_code(inventory: Inventory) -> DataFrame:
     """The CTO that a search by ``nap_code`` finds: the first one received under that name."""
-    first = dedup_by_key(filter_not_null(project_ctos(inventory), "name"), "name", "pos")
-    return first.selectExpr(
+    named = filter_not_null(project_ctos(inventory), "name").selectExpr(
+        "pos",
         "name AS nap_code",
         "id AS cto_id",
         "coalesce(latitude, 0) AS cto_latitude",
         "coalesce(longitude, 0) AS cto_longitude",
+        "splitters IS NOT NULL AS lists_splitters",
         "splitters",
     )
+    return dedup_by_key(named, "nap_code", "pos").drop("pos")

@@ -54,11 +54,12 @@ class IdLedger:
         """Take in the calls not seen before, and commit one batch of entries for each of their days."""
         self._record(log)
         days = [day for part in self.receipts.parts() for day in part.children("day=")]
-        for batch_no, day in enumerate(days):
-            if not self.entries.holds(batch_no):
-                touched = self.receipts.read([day]).select(*KEY).distinct()
-                history = join_spread(self.receipts.read(days[: batch_no + 1]), touched, KEY, "left_semi")
-                self.entries.upsert(ledger_entries(history), batch_no)
+
+        def changed_on(day_no: int) -> DataFrame:
+            touched = self.receipts.read([days[day_no]]).select(*KEY).distinct()
+            return ledger_entries(join_spread(self.receipts.read(days[: day_no + 1]), touched, KEY, "left_semi"))
+
+        self.entries.catch_up(len(days), changed_on)
 
     def read(self) -> DataFrame:
         return self.entries.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fibershift.functions.clock import file_stamp
 from fibershift.functions.columns import first_that_applies
 from fibershift.functions.jsontext import with_json
-from fibershift.functions.masking import mask_secrets
+from fibershift.functions.masking import count_secrets, mask_plain_secrets, mask_secrets
 from fibershift.plans.calls import distinct_calls, posts
 from fibershift.run import Run
 from fibershift.sources.inventory import Inventory
@@ -37,10 +37,10 @@ class RunLog:
 
     def record(self, section: str, part: str, entries: DataFrame) -> None:
         """Log documents: ``request`` and ``context`` are our own JSON, and ``reply``, if present, is any text."""
+        masked = {name: mask_plain_secrets(name) for name in ("request", "context") if name in entries.columns}
         if "reply" in entries.columns:
-            entries = withhold_unreadable(entries, "reply")
-        texts = [name for name in ("request", "context", "reply") if name in entries.columns]
-        self._write(section, part, mask_secrets(entries, texts))
+            entries, masked["reply"] = withhold_unreadable(entries, "reply"), mask_secrets("reply")
+        self._write(section, part, entries.withColumns(masked))
 
     def note(self, section: str, part: str, **facts: object) -> None:
         """Log one entry of plain facts, such as the path of a report."""
@@ -61,7 +61,9 @@ class RunLog:
 def sink_audit_log(entries: DataFrame, folder: Folder) -> DataFrame:
     """Write entries with a ``section``, a ``request`` and a ``reply`` of any text, and return what was written."""
     readable = withhold_unreadable(withhold_unreadable(entries, "request", "{"), "reply")
-    masked = mask_secrets(readable, ["request", "reply"], counts={"request": "secrets_masked"})
+    masked = readable.withColumns(
+        {"request": mask_secrets("request"), "reply": mask_secrets("reply"), "secrets_masked": count_secrets("request")}
+    )
     folder.write_once(masked.write.format("json").option("ignoreNullFields", False).partitionBy("section"))
     return folder.spark.read.schema(masked.schema).json(folder.path)
 

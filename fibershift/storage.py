@@ -6,6 +6,7 @@ stopped can simply be started again: it skips what is committed and writes the r
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fibershift.session import shared_folder, small_table
+from fibershift.session import concurrently, shared_folder, small_table
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -153,12 +154,21 @@ class UpsertTable:
         return self.batches.part(batch_no).committed()
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Commit one batch. Numbers must rise, and a number that is committed already changes nothing."""
+        """Commit one batch. Numbers count up from 0, and one that is committed already changes nothing."""
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("long"))
         if batch_no % self.full_every == 0 and (live := self._live_parts()):
             rows = self._newest(rows.unionByName(self.batches.read(live)))
         self.batches.part(batch_no).write_once(rows.write.format("parquet"))
 
+    def catch_up(self, batches: int, rows_of: Callable[[int], DataFrame]) -> None:
+        """Commit those of the first ``batches`` that are missing, side by side up to each full one.
+
+        A batch shows only once all before it are there, so a stop leaves the table as it was after some batch.
+        """
+        missing = [batch_no for batch_no in range(batches) if not self.holds(batch_no)]
+        for _, together in itertools.groupby(missing, lambda no: (no // self.full_every, no % self.full_every > 0)):
+            concurrently(self.batches.folder.spark, lambda no: self.upsert(rows_of(no), no), together)
+
     def changed_in(self, batch_no: int) -> DataFrame:
         """The rows that a committed batch brought."""
         return self.batches.read([self.batches.part(batch_no)]).where(F.col("batch_no") == batch_no).drop("batch_no")
@@ -169,13 +179,10 @@ class UpsertTable:
         return (self._newest(rows) if len(live) > 1 else rows).drop("batch_no")
 
     def _live_parts(self) -> list[Folder]:
-        live = []
-        for part in reversed(self.batches.folder.children("part=")):
-            if part.committed():
-                live.append(part)
-                if BatchTable.number_of(part) % self.full_every == 0:
-                    break
-        return live
+        """The newest full batch and those that follow it without a gap."""
+        numbers = [BatchTable.number_of(part) for part in self.batches.folder.children("part=")]
+        start = next((no for no in reversed(numbers) if no % self.full_every == 0 and self.holds(no)), 0)
+        return [self.batches.part(no) for no in itertools.takewhile(self.holds, itertools.count(start))]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_no")))

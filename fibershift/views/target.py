@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fibershift.functions.documents import build_link_arrays
 from fibershift.functions.jsontext import flatten_nested_json
 from fibershift.loads.activations import with_target_olt
-from fibershift.loads.fibers import fiber_rows, undelivered_macs
+from fibershift.loads.fibers import chosen_onus, fiber_rows, undelivered_macs
 from fibershift.loads.packages import with_management_vlan
 from fibershift.operators.filters import filter_in_list, split_resolved
 from fibershift.operators.joins import join_cross_system, join_unmatched
@@ -110,7 +110,9 @@ def subscriber_ports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiber_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports listed in each fibre document, with the way point at which each lies."""
-    linked = build_link_arrays(fiber_rows(Inventory(spark, data_dir), Run()).where("input_count > 0"))
+    inventory = Inventory(spark, data_dir)
+    fibers = fiber_rows(inventory, chosen_onus(inventory, Run()))
+    linked = build_link_arrays(fibers.where("input_count > 0 AND NOT too_large"))
     ports = linked.select("onu_pos", "way_points", F.posexplode("ports").alias("place", "port"))
     ends = ports.withColumn("point", F.expr("way_points[int(port.type = 'INPUT')]"))
     return ends.select("onu_pos", "place", "port.name", "port.type", "point.*")

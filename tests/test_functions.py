@@ -10,9 +10,16 @@ from fibershift.functions.columns import fill_defaults
 from fibershift.functions.documents import derive_telephony, generate_ports
 from fibershift.functions.geo import located
 from fibershift.functions.jsontext import json_integer, json_set, render_json, with_json
-from fibershift.functions.masking import mask_secrets
+from fibershift.functions.masking import count_secrets, mask_secrets
 from fibershift.functions.numbers import coerce_numeric
-from fibershift.functions.text import classify_by_rules, clean_names, form_encode, label_lenient, label_strict, truncate_text
+from fibershift.functions.text import (
+    classify_by_rules,
+    clean_names,
+    form_encode,
+    label_lenient,
+    label_strict,
+    truncate_text,
+)
 from fibershift.loads.vlans import OTHER_SERVICE, SERVICE_RULES
 from fibershift.session import small_table
 
@@ -125,11 +132,12 @@ def test_secrets_are_masked_wherever_they_stand(spark):
         '{"l":[{"my_COMMUNITY" : -1.5e3},{"password":false}]}': ({"l": [{"my_COMMUNITY": "***"}, {"password": "***"}]}, 2),
         '{"password":null,"passwords":""}': ({"password": None, "passwords": "***"}, 1),
         '{"password":{"password":["]"]},"n":1}': ({"password": "***", "n": 1}, 1),
-        r'{"password":"x"}': ({"password": "***"}, 1),
+        r'{"pass\u0077ord":"x"}': ({"password": "***"}, 1),
         r'{"\u000community":"x"}': ({"\fommunity": "x"}, 0),
         r'{"note":"\"password\":\"x\"","tags":["password","y"]}': ({"note": '"password":"x"', "tags": ["password", "y"]}, 0),
         json.dumps({"password": "\\" * 200_000}): ({"password": "***"}, 1),
         "{}": ({}, 0),
     }
-    masked = mask_secrets(small_table(spark, [(text,) for text in cases], "text string"), ["text"], {"text": "secrets"})
-    assert [(json.loads(row.text), row.secrets) for row in masked.collect()] == list(cases.values())
+    table = small_table(spark, [(text,) for text in cases], "text string")
+    masked = table.select(mask_secrets("text"), count_secrets("text")).collect()
+    assert [(json.loads(text), secrets) for text, secrets in masked] == list(cases.values())

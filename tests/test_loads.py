@@ -6,8 +6,16 @@ from datetime import datetime
 import pytest
 
 from fibershift.loads.ctos import cto_outbox, migrate_ctos
-from fibershift.loads.fibers import diagnose_fibers, fiber_outbox, migrate_fibers, migrate_fibers_for_macs
-from fibershift.loads.importer import migrate_whole_network, run_import
+from fibershift.loads.fibers import (
+    chosen_onus,
+    diagnose_fibers,
+    fiber_documents,
+    fiber_rows,
+    migrate_fibers,
+    migrate_fibers_for_macs,
+)
+from fibershift.loads.importer import run_import
+from fibershift.loads.network import migrate_whole_network
 from fibershift.loads.olts import answer_fingerprint_challenges, migrate_olts
 from fibershift.loads.onus import post_documents, resume_onu_load
 from fibershift.loads.services import migrate_internet_services
@@ -265,7 +273,7 @@ def test_an_oversized_document_is_held_with_its_row_intact(spark, data, two_outl
     two_outlets["reservation_onu"].append(RESERVATION | {"id_reservation_onu": 2, "id_cross_port": 2})
     inventory = Inventory(spark, data(**two_outlets))
     assert rows(cto_outbox(inventory, Run(), max_ports=2).select("id_nap", "hold_reason")) == [(1, "TOO_LARGE"), (2, None)]
-    fibers = fiber_outbox(inventory, Run(), max_ports=1)
+    fibers = fiber_documents(fiber_rows(inventory, chosen_onus(inventory, Run()), max_ports=1))
     assert rows(fibers.select("input_count", "input_port_id", "hold_reason")) == [(2, 510, "TOO_LARGE")]
 
 
@@ -319,3 +327,11 @@ def test_the_whole_network_uses_the_ids_of_earlier_stages_and_resumes(spark, dat
     assert created("fibers")["output"] == created("onus")["ports"][0]["id"]
     assert created("activity")["servicePackageId"] == created("servicepackage")["id"]
     assert created("activity")["wifi"]["wifiParameters5G"] == created("internet-service")["routerService"]["wifi"]["wifi5G"]
+
+
+def test_in_the_whole_network_terminals_that_share_a_mac_get_their_own_ports(spark, data, wire, two_outlets):
+    two_outlets["splitter"][0]["salidas"] = 16
+    two_outlets["reservation_onu"].append(RESERVATION | {"id_reservation_onu": 2, "id_cross_port": 2})
+    migrate_whole_network(spark, data(**two_outlets), Run(transport=wire.transport(accept_and_echo)))
+    ends = [[listed["name"] for listed in sent["ports"]] for sent in wire.documents() if "wayPoints" in sent]
+    assert sorted(ends) == [["SP output port 1", "pon 0"], ["SP output port 10", "pon 0"]]

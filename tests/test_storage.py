@@ -43,6 +43,15 @@ def test_upserts_replace_all_rows_of_their_keys_across_full_rewrites(spark, out)
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"part=000000003", "part=000000004"}
 
 
+def test_a_batch_shows_only_once_all_before_it_are_there(spark, out):
+    table = UpsertTable(Folder(spark, str(out)), spark.range(0).schema, ["id"], full_every=3)
+    for batch_no in (0, 2):
+        table.upsert(spark.range(batch_no, batch_no + 1), batch_no)
+    assert rows(table.read()) == [(0,)]
+    table.catch_up(8, lambda batch_no: spark.range(batch_no, batch_no + 1))
+    assert rows(table.read()) == rows(spark.range(8))
+
+
 def test_default_output_goes_to_a_new_place_in_the_shared_folder(spark):
     first, second = (output_folder(spark, None).path for _ in range(2))
     assert first != second and first.startswith(shared_folder(spark))
