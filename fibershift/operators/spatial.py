@@ -9,20 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fibershift.functions.geo import distance_m, in_space
+from fibershift.functions.geo import COORDINATES, distance_m, in_space
+from fibershift.operators.graph import connected_components, with_component
 from fibershift.operators.grouping import union_all
-from fibershift.operators.skew import join_spread
+from fibershift.operators.skew import join_spread, shuffled
 from fibershift.session import cut_lineage
 
 AXES = ("x", "y", "z")
 # Covers the rounding of coordinates that are millions of metres long.
 SLACK_M = 1e-3
+# Once some cube holds more points than the first number, a search starts where none holds more than the second.
+CROWDED_CUBE, QUIET_CUBE = 256, 16
 # Two cells are compared point by point only if that takes at most this many distances.
 MAX_DIRECT_PAIRS = 1024
 
 
-def _cube(space: Column, side: float) -> Column:
-    return F.struct(*(F.floor(space[axis] / side).alias(axis) for axis in AXES))
+def _cube(space: Column, side: float, shift: float = 0.0) -> Column:
+    return F.struct(*(F.floor(space[axis] / side + shift).alias(axis) for axis in AXES))
 
 
 def _join_nearby(left: DataFrame, left_space: Column, right: DataFrame, right_space: Column, reach: float) -> DataFrame:
@@ -31,78 +34,91 @@ def _join_nearby(left: DataFrame, left_space: Column, right: DataFrame, right_sp
     Cubes are twice as wide as the reach, so the surroundings of a right row touch just two of them per axis.
     """
     side = 2 * (reach + SLACK_M)
-    corner = F.struct(*(F.floor(right_space[axis] / side - 0.5).alias(axis) for axis in AXES))
-    step = F.col("_step")
-    touched = F.struct(*((F.col("_corner")[axis] + F.getbit(step, F.lit(n))).alias(axis) for n, axis in enumerate(AXES)))
-    copies = right.withColumn("_corner", corner).withColumn("_step", F.explode(F.lit(list(range(2 ** len(AXES))))))
+    cornered = right.withColumn("_corner", _cube(right_space, side, -0.5))
+    copies = cornered.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(AXES) - 1))))
+    touched = F.struct(*(F.expr(f"_corner.{axis} + getbit(_step, {bit}) AS {axis}") for bit, axis in enumerate(AXES)))
     placed = copies.withColumn("_cube", touched).drop("_corner", "_step")
     return left.withColumn("_cube", _cube(left_space, side)).join(placed, "_cube").drop("_cube")
 
 
 def join_within(left: DataFrame, left_point: str, right: DataFrame, right_point: str, radius_m: float) -> DataFrame:
     """All pairs of rows whose points are at most ``radius_m`` apart, with their ``distance_m``."""
-    near = _join_nearby(left, in_space(left_point), right, in_space(right_point), radius_m)
+    left, right = left.withColumn("_a", in_space(left_point)), right.withColumn("_b", in_space(right_point))
+    # The straight line rules out most candidates without any trigonometry.
+    squared_line = F.expr(" + ".join(f"(_a.{axis} - _b.{axis}) * (_a.{axis} - _b.{axis})" for axis in AXES))
+    candidates = _join_nearby(left, F.col("_a"), right, F.col("_b"), radius_m)
+    near = candidates.where(squared_line <= (radius_m + SLACK_M) ** 2).drop("_a", "_b")
     return near.withColumn("distance_m", distance_m(left_point, right_point)).where(F.col("distance_m") <= radius_m)
 
 
-def _cells(sites: DataFrame, side: float) -> DataFrame:
-    """One struct per occupied cube: its size, its bounding box and its first site, which stands for the rest."""
-    bounds = [edge(f"space.{axis}").alias(f"{name}_{axis}") for name, edge in (("low", F.min), ("high", F.max)) for axis in AXES]
-    first = [F.min_by(f"point.{axis}", "node").alias(axis) for axis in ("latitude", "longitude")]
-    cells = sites.groupBy(_cube(F.col("space"), side).alias("cube"))
-    return cells.agg(F.count("*").alias("sites"), F.min("node").alias("node"), *first, *bounds).select(F.struct("*"))
+def search_radii(df: DataFrame, point: str, radius_m: int) -> list[int]:
+    """Doubling radii that end at ``radius_m``, for searches that stop as soon as they have found enough.
+
+    Where the points are sparse there is only that one. Where they crowd, the first is small enough to meet few.
+    """
+    points, radii = df.select(point).distinct(), [radius_m]
+    while radii[0] > 0:
+        cubes = points.groupBy(_cube(in_space(point), 2 * radii[0])).count()
+        if cubes.where(F.col("count") > (CROWDED_CUBE if len(radii) == 1 else QUIET_CUBE)).isEmpty():
+            break
+        radii.insert(0, radii[0] // 2)
+    return radii
 
 
-def _low_corner(cell: str) -> Column:
-    return F.struct(*(F.col(f"{cell}.low_{axis}").alias(axis) for axis in AXES))
+def _cells(sites: DataFrame, side: float) -> DataFrame:
+    """One struct per occupied cube: its number of sites, their bounding box, and one of them."""
+    lows = (F.min(f"space.{axis}").alias(axis) for axis in AXES)
+    highs = (F.max(f"space.{axis}").alias(axis) for axis in AXES)
+    cell = F.struct(
+        F.count("*").alias("sites"),
+        F.min("home").alias("home"),
+        F.struct(*lows).alias("low"),
+        F.struct(*highs).alias("high"),
+        *(F.min_by(f"point.{axis}", "node").alias(axis) for axis in COORDINATES),
+    )
+    return sites.groupBy(_cube(F.col("space"), side)).agg(cell.alias("cell")).select("cell")
 
 
 def _box_gap() -> Column:
     """No site of cell ``a`` is nearer than this to a site of cell ``b``."""
-    gaps = (f"pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)" for axis in AXES)
+    gaps = (f"pow(greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0), 2)" for axis in AXES)
     return F.expr(f"sqrt({' + '.join(gaps)})")
 
 
-def _compare_sites(cell_pairs: DataFrame, sites: DataFrame, side: float, radius_m: float) -> DataFrame:
-    """The pairs of cells that hold two neighbours."""
-    placed = sites.select(_cube(F.col("space"), side), "point")
-    pairs = cell_pairs.selectExpr("a.node AS a", "b.node AS b", "a.cube AS cube_a", "b.cube AS cube_b")
-    for end in "ab":
-        pairs = pairs.join(placed.toDF(f"cube_{end}", f"point_{end}"), f"cube_{end}")
-    return pairs.where(distance_m("point_a", "point_b") <= radius_m).select("a", "b")
-
-
-def _subdivide(cell_pairs: DataFrame, finer_cells: DataFrame, side: float) -> DataFrame:
-    """Replace each pair of cells of width ``side`` by the pairs of the finer cells inside them."""
-    pairs = cell_pairs.selectExpr("a.cube AS cube_a", "b.cube AS cube_b")
+def _expand(cell_pairs: DataFrame, parts: DataFrame, side: float) -> DataFrame:
+    """Replace each pair of cells of width ``side`` by all pairs of the ``parts``, sites or finer cells, in them."""
+    pairs = cell_pairs.select(*(_cube(F.col(f"{end}.low"), side).alias(f"cube_{end}") for end in "ab"))
     for end in "ab":
-        parts = finer_cells.toDF(end).withColumn(f"cube_{end}", _cube(_low_corner(end), side))
-        pairs = pairs.join(parts, f"cube_{end}")
+        placed = parts.toDF(end).withColumn(f"cube_{end}", _cube(F.col(f"{end}.low"), side))
+        pairs = pairs.join(shuffled(placed), f"cube_{end}")
     return pairs.select("a", "b")
 
 
-def neighbour_links(sites: DataFrame, radius_m: float, max_direct_pairs: int = MAX_DIRECT_PAIRS) -> DataFrame:
-    """Edges that connect just those sites (``node``, ``point``) that a chain of steps of ``radius_m`` connects.
+def neighbour_groups(sites: DataFrame, radius_m: float, max_direct_pairs: int = MAX_DIRECT_PAIRS) -> DataFrame:
+    """Give sites (``node``, ``point``) that any chain of steps of up to ``radius_m`` connects one ``component``.
 
-    Listing all neighbours would be quadratic in a crowd. Instead, cells are so small that the sites of one are
-    all neighbours, and two cells need one link at most. Their bounding boxes and first sites mostly settle that;
-    if not, sparse cells are compared site by site and crowded ones are divided further.
+    Listing all neighbours would be quadratic in a crowd. Instead, cells are so small that the sites of one are all
+    neighbours, and only cells are connected. One site of each, or their bounding boxes, settle most pairs. Of the
+    rest, sparse ones are compared site by site, and crowded ones not yet connected are divided into finer cells.
     """
     side = radius_m / 2
-    sites = sites.withColumn("space", in_space("point"))
-    cells = cut_lineage(_cells(sites, side))
-    heads = cells.toDF("cell").selectExpr("cell.cube", "cell.node AS b")
-    links = [join_spread(sites.select(F.col("node").alias("a"), _cube(F.col("space"), side).alias("cube")), heads, "cube")]
-    pairs = _join_nearby(cells.toDF("a"), _low_corner("a"), cells.toDF("b"), _low_corner("b"), radius_m + side)
-    pairs = pairs.where("a.node < b.node")
+    placed = sites.withColumn("space", in_space("point")).withColumn("cube", _cube(F.col("space"), side))
+    placed = cut_lineage(join_spread(placed, placed.groupBy("cube").agg(F.min("node").alias("home")), "cube"))
+    singles = placed.select(F.struct("home", F.col("space").alias("low"), "point.*"))
+    cells = _cells(placed, side)
+    pairs = _join_nearby(cells.toDF("a"), F.col("a.low"), cells.toDF("b"), F.col("b.low"), radius_m + side)
+    touch, links = distance_m("a", "b") <= radius_m, []
     while True:
-        near = pairs.where(_box_gap() <= radius_m + SLACK_M)
-        tested = cut_lineage(near.withColumn("linked", distance_m("a", "b") <= radius_m))
-        sparse = (F.col("a.sites").cast("double") * F.col("b.sites") <= max_direct_pairs) | F.lit(side < SLACK_M)
-        links.append(tested.where("linked").selectExpr("a.node AS a", "b.node AS b"))
-        links.append(_compare_sites(tested.where(~F.col("linked") & sparse), sites, side, radius_m))
-        crowded = tested.where(~F.col("linked") & ~sparse)
+        near = cut_lineage(pairs.where((F.col("a.home") < F.col("b.home")) & (_box_gap() <= radius_m + SLACK_M)))
+        sparse = (F.col("a.sites") <= max_direct_pairs / F.col("b.sites")) | F.lit(side < SLACK_M)
+        for tested in (near, _expand(near.where(~touch & sparse), singles, side)):
+            links.append(tested.where(touch).selectExpr("a.home AS node", "b.home AS component"))
+        components = connected_components(union_all(links))
+        crowded = near.where(~touch & ~sparse).selectExpr("a", "b", "a.home AS first", "b.home AS second")
+        if not crowded.isEmpty():
+            for end in ("first", "second"):
+                crowded = with_component(crowded, end, components, end)
+            crowded = crowded.where("first <> second")
         if crowded.isEmpty():
-            return union_all(found.select("a", "b") for found in links)
-        pairs = _subdivide(crowded, _cells(sites, side / 2), side)
-        side /= 2
+            return with_component(placed, "home", components).select(*sites.columns, "component")
+        pairs, links, side = _expand(crowded, _cells(placed, side / 4), side), [components], side / 4

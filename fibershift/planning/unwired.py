@@ -1,20 +1,21 @@
 """Finding outlets, or sites for new street boxes, for the terminals that are not wired.
 
-Distances are computed between distinct points, so any number of rows at one position costs no more than one.
+Distances are computed between distinct points, so any number of rows at one position costs no more than one. Where
+boxes stand close together the search starts near by, and only the terminals still in need look further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fibershift.functions.geo import located, whole_metres
-from fibershift.operators.graph import connected_components, with_component
-from fibershift.operators.grouping import first_per_key
+from fibershift.operators.grouping import count_matches, first_per_key, union_all
+from fibershift.operators.joins import join_inner_chain
 from fibershift.operators.matching import match_greedily
 from fibershift.operators.ordering import number_rows
 from fibershift.operators.skew import join_spread
-from fibershift.operators.spatial import join_within, neighbour_links
+from fibershift.operators.spatial import join_within, neighbour_groups, search_radii
 from fibershift.planning.capacity import nap_usage
 from fibershift.plans.plant import is_unwired
 from fibershift.session import cut_lineage
@@ -23,6 +24,8 @@ from fibershift.sources.inventory import Inventory
 MAX_DROP_M = 300
 NEIGHBOUR_DISTANCE_M = 60.0
 MIN_POCKET_SIZE = 5
+# The terminals at one position are paired with all boxes at another only up to this many pairs.
+MAX_PLAIN_PAIRS = 64
 
 
 def unwired_terminals(inventory: Inventory) -> DataFrame:
@@ -34,10 +37,10 @@ def free_boxes(inventory: Inventory) -> DataFrame:
     return located(nap_usage(inventory).where("free > 0"), "box").selectExpr("id_nap", "box", "free AS free_outlets")
 
 
-def _within_reach(points: DataFrame, boxes: DataFrame, max_drop_m: int) -> DataFrame:
-    """Pairs of ``point`` and ``box`` whose distance, in whole metres, does not exceed ``max_drop_m``."""
-    near = join_within(points, "point", boxes, "box", max_drop_m + 0.5)
-    return near.withColumn("distance_m", whole_metres("distance_m")).where(F.col("distance_m") <= max_drop_m)
+def _within_reach(points: DataFrame, boxes: DataFrame, reach_m: int) -> DataFrame:
+    """Pairs of ``point`` and ``box`` whose distance, in whole metres, does not exceed ``reach_m``."""
+    near = join_within(points, "point", boxes, "box", reach_m + 0.5)
+    return near.withColumn("distance_m", whole_metres("distance_m")).where(F.col("distance_m") <= reach_m)
 
 
 def nearest_free_nap(spark: SparkSession, data_dir: str, choices: int = 3, max_drop_m: int = MAX_DROP_M) -> DataFrame:
@@ -45,52 +48,83 @@ def nearest_free_nap(spark: SparkSession, data_dir: str, choices: int = 3, max_d
     inventory = Inventory(spark, data_dir)
     terminals = unwired_terminals(inventory)
     # Of boxes at one position only the lowest ids can be among anyone's choices.
-    boxes = first_per_key(free_boxes(inventory), "box", "id_nap", choices, "place").drop("place")
-    near = _within_reach(terminals.select("point").distinct(), boxes, max_drop_m)
-    offers = first_per_key(near, "point", ["distance_m", "id_nap"], choices, "choice")
-    return join_spread(terminals, offers, "point", "inner").select(
+    boxes = cut_lineage(first_per_key(free_boxes(inventory), "box", "id_nap", choices, "place").drop("place"))
+
+    def nearest(points: DataFrame, reach_m: int) -> DataFrame:
+        near = _within_reach(points, boxes, reach_m).drop("box")
+        return first_per_key(near, "point", ["distance_m", "id_nap"], choices, "choice")
+
+    waiting, offers = terminals.select("point").distinct(), []
+    for reach_m in search_radii(boxes, "box", max_drop_m)[:-1]:
+        found = cut_lineage(nearest(waiting, reach_m))
+        satisfied = found.where(F.col("choice") == choices).select("point")
+        offers.append(found.join(satisfied, "point", "left_semi"))
+        waiting = cut_lineage(waiting.join(satisfied, "point", "left_anti"))
+    return join_spread(terminals, union_all([*offers, nearest(waiting, max_drop_m)]), "point", "inner").select(
         "id_reservation_onu", "choice", "id_nap", "distance_m", "free_outlets"
     )
 
 
-def _front_of_queue(members: DataFrame, site: str, order: str, places: DataFrame) -> DataFrame:
-    """Of each site's members, only as many as ``places`` says can be matched at all, the first in ``order``."""
-    overfull = places.where("members > places").select(site, "places")
-    if overfull.isEmpty():
-        return members
-    queued = number_rows(join_spread(members, overfull, site, "inner"), order, site).where("row_no <= places")
-    return join_spread(members, overfull, site, "left_anti").unionByName(queued.select(*members.columns))
+def _competition(near: DataFrame, site: str, amount: str, name: str) -> tuple[DataFrame, list[str]]:
+    """A join step that adds the total ``amount`` no further from the ``site`` than the pair's own distance."""
+    key = [site, "distance_m"]
+    so_far = F.sum(F.sum(amount)).over(Window.partitionBy(site).orderBy("distance_m"))
+    return near.groupBy(*key).agg(so_far.alias(name)), key
 
 
-def eligible_pairs(terminals: DataFrame, boxes: DataFrame, max_drop_m: int) -> DataFrame:
-    """The pairs of terminal and box within reach, except those that provably can never be granted.
+def _queue_pairs(crowds: DataFrame, near: DataFrame, terminals: DataFrame, boxes: DataFrame) -> DataFrame:
+    """For pairs of crowded positions, the few pairs of terminal and box that could be granted at all.
 
-    Rows at one position are served in the order of their ids. So no more terminals of a position can be served
-    than there are free outlets around it, and no more boxes of a position are used than there are terminals.
+    The terminals at one position are served in the order of their ids, and the outlets at one position are given
+    out in the order of their boxes. The n-th terminal thus gets the n-th outlet, unless terminals before it went to
+    other outlets as near, or other terminals as near took outlets before. Their numbers bound how far it can be off.
     """
+    queue = number_rows(join_spread(terminals, crowds, "point", "left_semi"), "id_reservation_onu", "point", "turn")
+    lined_up = number_rows(join_spread(boxes, crowds, "box", "left_semi"), "id_nap", "box", "box_no")
+    each_outlet = lined_up.selectExpr("box", "box_no", "explode(sequence(1, free_outlets)) AS own_no")
+    outlets = number_rows(each_outlet, ["box_no", "own_no"], "box").select("box", "row_no", "box_no")
+    rivals = [_competition(near, "point", "outlets", "supply"), _competition(near, "box", "terminals", "demand")]
+    spans = join_inner_chain(crowds, [*rivals, (queue, "point")]).selectExpr(
+        "id_reservation_onu",
+        "box",
+        "distance_m",
+        "greatest(1, turn - (supply - outlets)) AS first_outlet",
+        "least(outlets, turn + (demand - terminals)) AS last_outlet",
+    )
+    ends = [(outlets.toDF("box", f"{end}_outlet", f"{end}_box"), ["box", f"{end}_outlet"]) for end in ("first", "last")]
+    spanned = join_inner_chain(spans.where("first_outlet <= last_outlet"), ends)
+    possible = spanned.withColumn("box_no", F.explode(F.sequence("first_box", "last_box")))
+    return join_spread(possible, lined_up, ["box", "box_no"])
+
+
+def eligible_pairs(terminals: DataFrame, boxes: DataFrame, reach_m: int) -> DataFrame:
+    """The pairs of terminal and box within reach, as ``match_greedily`` takes them."""
     points = terminals.groupBy("point").agg(F.count("*").alias("terminals"))
     sites = boxes.groupBy("box").agg(F.count("*").alias("boxes"), F.sum("free_outlets").alias("outlets"))
-    near = cut_lineage(_within_reach(points, sites, max_drop_m))
-    supply = near.groupBy("point").agg(F.max("terminals").alias("members"), F.sum("outlets").alias("places"))
-    demand = near.groupBy("box").agg(F.max("boxes").alias("members"), F.sum("terminals").alias("places"))
-    pairs = join_spread(near, _front_of_queue(terminals, "point", "id_reservation_onu", supply), "point", "inner")
-    return join_spread(pairs, _front_of_queue(boxes, "box", "id_nap", demand), "box", "inner")
+    near = cut_lineage(_within_reach(points, sites, reach_m))
+    crowded = F.col("terminals") > MAX_PLAIN_PAIRS / F.col("boxes")
+    found = [join_spread(join_spread(near.where(~crowded), terminals, "point"), boxes, "box")]
+    if not near.where(crowded).isEmpty():
+        found.append(_queue_pairs(near.where(crowded), near, terminals, boxes))
+    # Areas are strips a tenth of a degree high, each from west to east.
+    area = "floor(box.latitude * 10) * 360 + box.longitude AS area"
+    roles = ("id_reservation_onu AS seeker", "id_nap AS provider", "distance_m AS cost", "free_outlets AS capacity")
+    return union_all(pairs.selectExpr(*roles, area) for pairs in found)
 
 
 def assign_free_outlets(spark: SparkSession, data_dir: str, max_drop_m: int = MAX_DROP_M) -> DataFrame:
     """Allot free outlets to unwired terminals, closest pairs first. A terminal that gets none has nulls."""
     inventory = Inventory(spark, data_dir)
-    terminals = cut_lineage(unwired_terminals(inventory))
-    pairs = eligible_pairs(terminals, cut_lineage(free_boxes(inventory)), max_drop_m).selectExpr(
-        "id_reservation_onu AS seeker",
-        "id_nap AS provider",
-        "distance_m AS cost",
-        "free_outlets AS capacity",
-        # Strips a tenth of a degree high, each from west to east.
-        "floor(box.latitude * 10) * 360 + box.longitude AS area",
-    )
-    granted = match_greedily(pairs).toDF("id_reservation_onu", "id_nap", "distance_m")
-    return join_spread(terminals.select("id_reservation_onu"), granted, "id_reservation_onu")
+    terminals, boxes = cut_lineage(unwired_terminals(inventory)), cut_lineage(free_boxes(inventory))
+    waiting, grants = terminals, []
+    for reach_m in search_radii(boxes, "box", max_drop_m):
+        if grants:
+            waiting = cut_lineage(waiting.join(grants[-1], "id_reservation_onu", "left_anti"))
+            used = count_matches(boxes, grants[-1], "id_nap", "used").where("used < free_outlets")
+            boxes = cut_lineage(used.selectExpr("id_nap", "box", "free_outlets - used AS free_outlets"))
+        granted = match_greedily(eligible_pairs(waiting, boxes, reach_m))
+        grants.append(granted.toDF("id_reservation_onu", "id_nap", "distance_m"))
+    return terminals.select("id_reservation_onu").join(union_all(grants), "id_reservation_onu", "left")
 
 
 def cluster_unwired_onus(
@@ -98,15 +132,15 @@ def cluster_unwired_onus(
 ) -> DataFrame:
     """Find pockets of unwired terminals that chains of neighbours connect; their centres are sites for new boxes."""
     terminals = unwired_terminals(Inventory(spark, data_dir))
-    sites = cut_lineage(terminals.groupBy("point").agg(F.min("id_reservation_onu").alias("node"), F.count("*").alias("n")))
-    labelled = with_component(sites, "node", connected_components(neighbour_links(sites, radius_m)))
-    pockets = labelled.groupBy("component").agg(
+    sites = terminals.groupBy("point").agg(F.min("id_reservation_onu").alias("node"), F.count("*").alias("n"))
+    grouped = neighbour_groups(sites, radius_m)
+    pockets = grouped.groupBy("component").agg(
         F.min("node").alias("pocket_id"),
         F.sum("n").alias("pocket_size"),
         F.expr("sum(point.latitude * n) / sum(n) AS site_latitude"),
         F.expr("sum(point.longitude * n) / sum(n) AS site_longitude"),
     )
-    dense = join_spread(labelled, pockets.where(F.col("pocket_size") >= min_size), "component", "inner")
+    dense = join_spread(grouped, pockets.where(F.col("pocket_size") >= min_size), "component", "inner")
     return join_spread(terminals, dense, "point", "inner").select(
         "id_reservation_onu", "pocket_id", "pocket_size", "site_latitude", "site_longitude"
     )

@@ -90,7 +90,7 @@ class RestTransport:
                 yield pa.record_batch([*batch.columns, *outcomes.flatten()], [*batch.schema.names, *OUTCOME.names])
 
         schema = StructType([*requests.schema, *from_arrow_schema(OUTCOME)])
-        return requests.repartition(self.tasks(spark), "doc_key").mapInArrow(call_all, schema)
+        return requests.repartition(self.tasks(spark)).mapInArrow(call_all, schema)
 
 
 def attempt(sender: Sender, request: Request) -> tuple:

@@ -8,10 +8,10 @@ from statistics import fmean
 import pytest
 
 from fibershift.audits.duplicates import approx_similar_subscribers
-from fibershift.operators.graph import connected_components, with_component
+from fibershift.operators.graph import connected_components
 from fibershift.operators.matching import match_greedily
 from fibershift.operators.similarity import similar_texts
-from fibershift.operators.spatial import join_within, neighbour_links
+from fibershift.operators.spatial import join_within, neighbour_groups
 from fibershift.planning.unwired import assign_free_outlets, cluster_unwired_onus, nearest_free_nap
 from fibershift.session import small_table
 from tests.support import groups_of, metres, query, rows
@@ -67,14 +67,13 @@ def test_a_distance_join_finds_each_pair_once(spark):
 
 
 @pytest.mark.parametrize("max_direct_pairs", [1, 1024])
-def test_neighbour_links_connect_what_all_neighbours_would(spark, max_direct_pairs):
+def test_neighbour_groups_are_those_of_all_neighbours(spark, max_direct_pairs):
     chance = random.Random(3)
     points = scattered(chance, 300, 0.003)
     points += [(north - chance.uniform(0, 0.0002), east) for north, east in points * 2]
     sites = small_table(spark, list(enumerate(points)), f"node bigint, point {POINT}")
-    components = connected_components(neighbour_links(sites, 60, max_direct_pairs))
     neighbours = [(a, b) for (a, p), (b, q) in combinations(enumerate(points), 2) if metres(p, q) <= 60]
-    assert found_groups(with_component(sites, "node", components)) == groups_of(range(len(points)), neighbours)
+    assert found_groups(neighbour_groups(sites, 60, max_direct_pairs)) == groups_of(range(len(points)), neighbours)
 
 
 @pytest.mark.parametrize("pairs_per_task", [60, 10_000])
@@ -87,12 +86,18 @@ def test_parallel_matching_equals_the_sequential_one(spark, pairs_per_task):
     assert {seeker: (p, cost) for seeker, p, cost in rows(match_greedily(table, pairs_per_task))} == greedy(pairs, capacities)
 
 
-@pytest.fixture
-def neighbourhood(data):
-    """Scattered terminals and boxes, with a crowd of each at one position and a few terminals that do not count."""
+@pytest.fixture(params=["stacks", "clouds"])
+def neighbourhood(data, request):
+    """Scattered terminals and boxes, a few terminals that do not count, and crowds: at one point, or very close."""
     chance = random.Random(5)
     terminals = scattered(chance, 240, 0.003) + [(-22.001, -68.001)] * 90 + [(10.0, 10.0)] * 2
     boxes = scattered(chance, 24, 0.004) + [(10.0, 10.001)] * 9
+    if request.param == "stacks":
+        terminals += [(5.0, 5.0), (5.0, 5.002), (5.0, 5.0)] * 40 + [(5.0, 5.0011)]
+        boxes += [(5.0, 5.001), (5.0, 4.999), (5.0, 5.001)] * 12 + [(5.0, 5.0001)]
+    else:
+        cloud = [(5 + chance.randrange(800) / 1e6, 5 + chance.randrange(800) / 1e6) for _ in range(1100)]
+        terminals, boxes = terminals + cloud[:700], boxes + cloud[700:]
     outlets = [box for box in range(len(boxes)) for _ in range(chance.randint(1, 4))]
     ignored = [{"id_cross_port": 5, **as_texts(terminals[0])}, {"latitude": "-22,0", "longitude": "-68"}, {}]
     folder = data(
