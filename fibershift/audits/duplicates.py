@@ -50,7 +50,9 @@ def cluster_duplicate_subscribers(spark: SparkSession, data_dir: str) -> DataFra
     """Group the user records that any chain of shared emails and phone numbers connects, under their lowest id."""
     users = Inventory(spark, data_dir)["usuarios"]
     linked = connected_components(contact_links(users)).withColumnRenamed("node", "id_usuarios")
-    clusters = linked.groupBy("component").agg(F.min("id_usuarios").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = linked.groupBy("component").agg(
+        F.min("id_usuarios").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     members = join_spread(linked, clusters, "component").drop("component")
     everyone = join_spread(users.select("id_usuarios"), members, "id_usuarios")
     return fill_defaults(everyone, {"cluster_id": F.col("id_usuarios"), "cluster_size": 1})

@@ -63,7 +63,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     listed = ", ".join(f"({no}, '{table}', '{column}')" for no, (table, column, _) in enumerate(FOREIGN_KEYS))
     names = spark.sql(f"SELECT * FROM VALUES {listed} AS names(key_no, child_table, child_column)")
     values = _key_values(inventory)
-    # Children and parents meet in one aggregate, in which a value used by millions of rows is counted before the shuffle.
+    # Children and parents meet in one aggregate, so a value that millions of rows use is counted before the shuffle.
     mentions = values.unionByName(_parent_ids(inventory), allowMissingColumns=True)
     usage = mentions.groupBy("key_no", "value").agg(F.count("id").alias("rows"), F.expr("any(id IS NULL) AS found"))
     tallied = usage.groupBy("key_no", F.expr("if(found, NULL, value) AS value")).agg(

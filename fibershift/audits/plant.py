@@ -13,7 +13,7 @@ from fibershift.operators.filters import filter_not_null
 from fibershift.operators.grouping import count_matches, flag_has_match, union_all
 from fibershift.operators.ordering import number_rows
 from fibershift.operators.skew import join_spread
-from fibershift.plans.plant import TO_OUTLET, cabinets, complete_paths, feeds, kept_naps, port_claims
+from fibershift.plans.plant import DEFAULT_OUTLETS, TO_OUTLET, cabinets, complete_paths, feeds, kept_naps, port_claims
 from fibershift.session import cut_lineage
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.schemas import SOURCE_TABLES
@@ -99,7 +99,8 @@ def find_unreachable_splitters(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = Inventory(spark, data_dir)
     paths = complete_paths(inventory, inventory["reservation_onu"].select("id_reservation_onu", "id_cross_port"))
     rows = paths.selectExpr("id_reservation_onu", "id_nap", "id_splitter", "id_armario AS id_armarios")
-    rows = join_spread(rows, _with_kept_nap(inventory).selectExpr("id_nap", "kept_id_nap AS cto_nap"), "id_nap", "inner")
+    kept = _with_kept_nap(inventory).selectExpr("id_nap", "kept_id_nap AS cto_nap")
+    rows = join_spread(rows, kept, "id_nap", "inner")
     fed = feeds(inventory)
     rows = flag_has_match(rows, cabinets(inventory), "id_armarios", "has_cabinet")
     rows = flag_has_match(rows, fed.toDF("cto_nap", "id_armarios"), ["cto_nap", "id_armarios"], "feeds_cto")
@@ -128,3 +129,14 @@ def fiber_drop_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = middle.groupBy("id_nap").agg(F.avg("length_m").alias("nap_median_m"))
     suspect = F.col("length_m") > SUSPECT_FACTOR * F.col("nap_median_m")
     return join_spread(ranked.select(*lengths.columns), medians, "id_nap").withColumn("suspect", suspect)
+
+
+def find_undersized_splitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splitters whose recorded size yields too few ports for their subscribers, and the size that would do."""
+    inventory = Inventory(spark, data_dir)
+    paths = complete_paths(inventory, inventory["reservation_onu"].select("id_reservation_onu", "id_cross_port"))
+    outlets = F.coalesce("salidas", F.lit(DEFAULT_OUTLETS))
+    stranded = paths.where(F.col("nap_outlet") > outlets)
+    return stranded.groupBy("id_splitter", "splitter_code", outlets.alias("outlets")).agg(
+        F.count("*").alias("stranded"), F.max("nap_outlet").alias("outlets_needed")
+    )

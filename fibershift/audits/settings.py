@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fibershift.functions.addresses import ipv4_number, prefix_length
 from fibershift.functions.columns import any_of, first_that_applies
-from fibershift.functions.text import ascii_upper, or_empty
+from fibershift.functions.text import ascii_upper, fill_template, or_empty
+from fibershift.loads.activations import SSID_5G
 from fibershift.loads.services import LAN_PREFIX_LENGTH
+from fibershift.operators.filters import filter_not_null
 from fibershift.operators.grouping import count_matches
 from fibershift.operators.intervals import overlapping_pairs
 from fibershift.operators.lookups import lookup_scalar
@@ -17,6 +19,9 @@ from fibershift.session import cut_lineage
 from fibershift.sources.inventory import Inventory
 
 LAN_ADDRESSES = {"gateway": "local_ip", "mask": "subnetmask", "start": "dhcp_iprange_start", "end": "dhcp_iprange_end"}
+# The limits of IEEE 802.11: a network name of 32 bytes, and a passphrase of 8 to 63 printable ASCII characters.
+MAX_SSID_BYTES = 32
+WPA_PASSPHRASE = r"^[ -~]{8,63}\z"
 
 
 def lan_verdict() -> Column:
@@ -38,7 +43,8 @@ def lan_verdict() -> Column:
 def validate_lan_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every LAN configuration, also against the 24-bit prefix that the load sends, and count its users."""
     inventory = Inventory(spark, data_dir)
-    used = count_matches(lan_settings(inventory), inventory["reservation_onu"], "id_lan_configuration_onu", "reservations")
+    reservations = inventory["reservation_onu"]
+    used = count_matches(lan_settings(inventory), reservations, "id_lan_configuration_onu", "reservations")
     return used.withColumns({number: ipv4_number(text) for number, text in LAN_ADDRESSES.items()}).select(
         F.col("id_lan_configuration_onu").alias("id"),
         lan_verdict().alias("verdict"),
@@ -91,7 +97,8 @@ def lookup_single_account(spark: SparkSession, data_dir: str, strict: bool = Fal
     """Each reservation's PPPoE user name, if there is exactly one account. With ``strict``, several fail the job."""
     inventory = Inventory(spark, data_dir)
     reservations = inventory["reservation_onu"].select("id_reservation_onu", "id_usuarios")
-    found = lookup_scalar(reservations, accounts(inventory), "id_usuarios", "pppoe_user", strict, "accounts").selectExpr(
+    looked_up = lookup_scalar(reservations, accounts(inventory), "id_usuarios", "pppoe_user", strict, "accounts")
+    found = looked_up.selectExpr(
         "id_reservation_onu",
         "accounts",
         "accounts > 0 AS has_account",
@@ -100,3 +107,17 @@ def lookup_single_account(spark: SparkSession, data_dir: str, strict: bool = Fal
     )
     # Computed at once, so that the failure does not depend on which rows or columns the caller goes on to use.
     return cut_lineage(found) if strict else found
+
+
+def validate_wifi_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations whose Wi-Fi name or key no router can take, so that the target would refuse their activation."""
+    key = or_empty("wifi_password")
+    faults = {
+        "NO_SSID": or_empty("wifi_ssid") == "",
+        "SSID_TOO_LONG": F.octet_length(fill_template(SSID_5G)) > MAX_SSID_BYTES,
+        "NO_KEY": key == "",
+        "BAD_KEY": ~key.rlike(WPA_PASSPHRASE),
+    }
+    reservations = Inventory(spark, data_dir)["reservation_onu"]
+    judged = reservations.select("id_reservation_onu", "wifi_ssid", first_that_applies(faults).alias("problem"))
+    return filter_not_null(judged, "problem")

@@ -86,7 +86,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         "train": not args.saved_model,
         "project_id": Inventory(spark, args.data).project_id if args.host and "project_id" in wanted else None,
     }
-    rows = job(spark, args.data, **{name: value for name, value in offered.items() if name in wanted and value is not None})
+    options = {name: value for name, value in offered.items() if name in wanted and value is not None}
+    rows = job(spark, args.data, **options)
     folder = Folder(spark, run.out_dir) / "results" / args.name
     print(f"The rows are in the newest part of {folder.path}")
     return publish(rows, folder).groupBy().count()
@@ -113,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     land = command("land", _land, "copy the source database into --data", data)
-    land.add_argument("--jdbc-url", required=True, help=f"credentials come from {' and '.join(DATABASE_VARIABLES.values())}")
+    land.add_argument("--jdbc-url", required=True, help=f"log in with {' and '.join(DATABASE_VARIABLES.values())}")
     land.add_argument("--connections", type=int, default=8, help="connections per table")
     land.add_argument("--plan-mapping", help="CSV file with the header plan,olt_ip,package_n,package_tel")
     command("snapshot", _snapshot, "fetch the target's collections into --data", data, target)
@@ -121,8 +122,9 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("modes", nargs="+", choices=MODES)
     load.add_argument("--macs", help="comma-separated MACs to which the fibre load is limited")
     whole = command("migrate", _migrate, "run all loads in dependency order into an empty target", data, run, target)
-    whole.add_argument("--trust-replies", action="store_true", help="refresh snapshots from replies instead of fetching")
-    command("export", _export, "write the chosen CSV reports", data, run).add_argument("choices", nargs="+", choices=CHOICES)
+    whole.add_argument("--trust-replies", action="store_true", help="refresh snapshots from replies, not by fetching")
+    export = command("export", _export, "write the chosen CSV reports", data, run)
+    export.add_argument("choices", nargs="+", choices=CHOICES)
     job = command("job", _job, "run any job and store its rows as Parquet", data, run, target)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the list command")
     job.add_argument("--every", help="keep a streaming job running at this interval, such as '1 minute'")

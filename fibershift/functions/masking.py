@@ -47,7 +47,8 @@ def _needs_walk(column: str) -> Column:
 
 def mask_plain_secrets(column: str) -> Column:
     """Mask JSON text whose secrets are strings, numbers or booleans under unescaped keys, as in our own documents."""
-    return F.when(_mentions_secret(column), F.regexp_replace(column, SECRET_SCALAR, f"$1{MASK}")).otherwise(F.col(column))
+    masked = F.regexp_replace(column, SECRET_SCALAR, f"$1{MASK}")
+    return F.when(_mentions_secret(column), masked).otherwise(F.col(column))
 
 
 def mask_secrets(column: str) -> Column:

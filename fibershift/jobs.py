@@ -24,9 +24,8 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for found in pkgutil.walk_packages(fibershift.__path__, f"{fibershift.__name__}."):
         if not found.name.endswith("__main__"):
-            members = vars(importlib.import_module(found.name)).items()
-            own = {name: value for name, value in members if inspect.isfunction(value) and value.__module__ == found.name}
-            jobs |= {name: function for name, function in own.items() if _is_job(function)}
+            functions = filter(inspect.isfunction, vars(importlib.import_module(found.name)).values())
+            jobs |= {job.__name__: job for job in functions if job.__module__ == found.name and _is_job(job)}
     return jobs
 
 

@@ -85,5 +85,6 @@ def infer_onu_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
     scored = apply_rules(rows.where("role <> 'TRAIN'"), rules).drop("id_onu_profile", "mac")
     predictions = publish(scored, folder / "predictions")
     tested = predictions.where("role = 'TEST'")
-    publish(tested.selectExpr("count(*) AS rows", "avg(int(predicted_type = actual_type)) AS accuracy"), folder / "accuracy")
+    accuracy = tested.selectExpr("count(*) AS rows", "avg(int(predicted_type = actual_type)) AS accuracy")
+    publish(accuracy, folder / "accuracy")
     return predictions

@@ -36,6 +36,7 @@ COLUMNS = (
 )
 # The longest description that the target stores.
 DESCRIPTION_LENGTH = 30
+SSID_5G = "{wifi_ssid}_5G"
 
 
 def target_packages(inventory: Inventory) -> DataFrame:
@@ -60,7 +61,8 @@ def with_description(users: DataFrame) -> DataFrame:
 
 def with_target_olt(inventory: Inventory, df: DataFrame) -> DataFrame:
     """Add ``olt_id``: the target's first OLT with the address ``olt_ip``."""
-    return lookup_first_match(df, inventory["target_olts"].selectExpr("pos", "ip_address AS olt_ip", "id AS olt_id"), "olt_ip")
+    olts = inventory["target_olts"].selectExpr("pos", "ip_address AS olt_ip", "id AS olt_id")
+    return lookup_first_match(df, olts, "olt_ip")
 
 
 def router_login() -> dict[str, object]:
@@ -77,7 +79,7 @@ def activation_rows(inventory: Inventory, run: Run) -> DataFrame:
         "pppoe_user": F.col("pppoe_user"),
         "pppoe_password": F.col("pppoe_password"),
         "ssid_2g": F.col("wifi_ssid"),
-        "ssid_5g": fill_template("{wifi_ssid}_5G"),
+        "ssid_5g": fill_template(SSID_5G),
         "wifi_password": F.col("wifi_password"),
     }
     settings = {name: F.when(is_router, value) for name, value in for_routers.items()}

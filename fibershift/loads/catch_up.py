@@ -33,6 +33,7 @@ def migrate_missing_ctos(spark: SparkSession, data_dir: str, run: Run = Run()) -
 def migrate_missing_olts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Post the OLTs that subscribers hang on but the target lacks, and return the final reply to each."""
     inventory = Inventory(spark, data_dir)
-    in_use = inventory["olt"].join(inventory["reservation_onu"].selectExpr("id_olt AS id").distinct(), "id", "left_semi")
+    used_ids = inventory["reservation_onu"].selectExpr("id_olt AS id").distinct()
+    in_use = inventory["olt"].join(used_ids, "id", "left_semi")
     missing = in_use.join(inventory["target_olts"].selectExpr("ip_address AS ip"), "ip", "left_anti")
     return _load_and_report(inventory.replacing(olt=missing), run, OLT_LOAD, "id_olt", "ip_address")

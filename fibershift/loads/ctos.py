@@ -71,7 +71,8 @@ def splitter_document(splitter: Column) -> Column:
 
 def cto_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_LISTED_PORTS) -> DataFrame:
     """One document per NAP code. Only codes and outlet counts are shuffled; the ports are generated afterwards."""
-    naps = on_page(kept_naps(inventory), "id_nap", run.page).withColumnsRenamed({"codigo": "name", "comentario": "note"})
+    named = kept_naps(inventory).withColumnsRenamed({"codigo": "name", "comentario": "note"})
+    naps = on_page(named, "id_nap", run.page)
     members = cut_lineage(reachable_splitters(inventory, naps.select("id_nap")))
     sizes = members.groupBy("id_nap").agg(F.sum(port_count("outlets")).alias("ports"))
     oversized = sizes.where(F.col("ports") > max_ports)

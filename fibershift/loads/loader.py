@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,12 @@ class Load:
     answers_challenges: bool = False
 
 
+class Staged(NamedTuple):
+    outbox: DataFrame
+    ready: DataFrame
+    quarantined: DataFrame | None
+
+
 def as_outbox(payloads: DataFrame, columns: Sequence[str], holds: Mapping[str, Column] | None = None) -> DataFrame:
     """The flat ``columns``, the payload, and ``hold_reason``: the first of ``holds`` that applies, null if ready."""
     reason = first_that_applies(holds) if holds else document(None)
@@ -58,8 +66,9 @@ def _list_label(macs: str | DataFrame | None) -> str:
 class Loader:
     """Runs loads into one output folder.
 
-    ``outbox/<collection>/<run>`` holds a run's documents and is built once. ``replies/<collection>`` outlives the
-    runs and decides what is still to be sent. ``logs/log-<stamp>`` accounts for every document.
+    ``outbox/<collection>/<run>`` holds a run's documents and is built once; ``quarantine/<collection>/<run>`` holds
+    those of them that are not sent, if any. ``replies/<collection>`` outlives the runs and decides what is still to
+    be sent. ``logs/log-<stamp>`` accounts for every document.
     """
 
     def __init__(self, inventory: Inventory, run: Run, edition: str = ""):
@@ -88,18 +97,20 @@ class Loader:
         if not self.has_project():
             return [load.outbox(self.inventory, self.run).limit(0) for load in loads]
         spark = self.inventory.spark
-        outboxes = concurrently(spark, self._stage, loads)
-        log_writes = [lambda: self.log.note(PROJECT_SECTION, "load", id=self.inventory.project_id)]
-        for load, outbox in zip(loads, outboxes):
-            ready, held = split_resolved(outbox, is_ready())
+        staged = concurrently(spark, self._stage, loads)
+        log_writes = [partial(self.log.note, PROJECT_SECTION, "load", id=self.inventory.project_id)]
+        for load, (_, ready, quarantined) in zip(loads, staged):
             self._send(load, ready)
-            log_writes += self._log_writes(load.resource, held)
-        concurrently(spark, lambda write: write(), log_writes)
-        return outboxes
+            parts = self._log_parts(load.resource, quarantined).items()
+            log_writes += [partial(self.log.record, load.resource.section, *part) for part in parts]
+        concurrently(spark, operator.call, log_writes)
+        return [stored.outbox for stored in staged]
 
-    def _stage(self, load: Load) -> DataFrame:
-        folder = self.out / "outbox" / load.resource.name / self.label
-        return folder.store(lambda: load.outbox(self.inventory, self.run))
+    def _stage(self, load: Load) -> Staged:
+        place = f"{load.resource.name}/{self.label}"
+        outbox = (self.out / "outbox" / place).store(lambda: load.outbox(self.inventory, self.run))
+        ready, held = split_resolved(outbox, is_ready())
+        return Staged(outbox, ready, None if held.isEmpty() else (self.out / "quarantine" / place).store(held))
 
     def _send(self, load: Load, ready: DataFrame) -> None:
         path, replies = load.resource.path(self.inventory.project_id), self.replies(load.resource)
@@ -107,14 +118,17 @@ class Loader:
         if load.answers_challenges:
             sink_challenge_retry(path, self.transport, replies)
 
-    def _log_writes(self, resource: Resource, held: DataFrame) -> list[Callable[[], None]]:
+    def _log_parts(self, resource: Resource, quarantined: DataFrame | None) -> dict[str, DataFrame]:
+        """Log entries by the name of their part: one part per batch of this run's replies, and one for held rows."""
         replies = self.replies(resource)
-        parts = {f"held-{self.label}": held.select(*PAYLOAD_COLUMNS, F.lit("HELD").alias("outcome"), "hold_reason")}
-        for part in replies.own_parts():
-            parts[part.name.replace("part=", "sent-")] = replies.read([part]).select(
-                *PAYLOAD_COLUMNS, outcome().alias("outcome"), "status", F.col("body").alias("reply"), "error"
-            )
-        return [partial(self.log.record, resource.section, name, entries) for name, entries in parts.items()]
+        answer = (outcome().alias("outcome"), "status", F.col("body").alias("reply"), "error")
+        parts = {
+            part.name.replace("part=", "sent-"): replies.read([part]).select(*PAYLOAD_COLUMNS, *answer)
+            for part in replies.own_parts()
+        }
+        if quarantined is not None:
+            parts[f"held-{self.label}"] = quarantined.selectExpr(*PAYLOAD_COLUMNS, "'HELD' AS outcome", "hold_reason")
+        return parts
 
 
 def run_load(spark: SparkSession, data_dir: str, run: Run, load: Load) -> DataFrame:

@@ -25,7 +25,11 @@ def with_management_vlan(inventory: Inventory, df: DataFrame) -> DataFrame:
 
 def package_outbox(inventory: Inventory, run: Run) -> DataFrame:
     packages = inventory["target_services"].selectExpr(
-        "id AS internet_service_id", "name", "'RESIDENTIAL' AS category", "'ROUTER,WIFI' AS services_type", "true AS enabled"
+        "id AS internet_service_id",
+        "name",
+        "'RESIDENTIAL' AS category",
+        "'ROUTER,WIFI' AS services_type",
+        "true AS enabled",
     )
     template = {
         "name": F.col("name"),

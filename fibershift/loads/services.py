@@ -66,7 +66,8 @@ def service_rows(inventory: Inventory) -> DataFrame:
     """Each plan as its first subscriber has it set up, with ``router``: the router block, null for a bridge."""
     deciding = with_router_flag(inventory, dedup_by_key(internet_subscribers(inventory), "plan", "id_reservation_onu"))
     vlans = inventory["target_vlans"].selectExpr("pos", "vid AS vlan", "id AS vlan_id")
-    joined = lookup_first_match(join_spread(deciding, lan_settings(inventory), "id_lan_configuration_onu"), vlans, "vlan")
+    with_lan = join_spread(deciding, lan_settings(inventory), "id_lan_configuration_onu")
+    joined = lookup_first_match(with_lan, vlans, "vlan")
     is_router = F.col("is_router")
     addresses = {
         name: F.when(is_router, F.coalesce(column, F.lit(default))) for name, (column, default) in LAN_ADDRESSES.items()

@@ -12,7 +12,7 @@ from fibershift.functions.jsontext import json_string, with_json
 from fibershift.operators.grouping import flag_has_match
 from fibershift.operators.ordering import number_rows, rank_by_count
 from fibershift.operators.skew import join_spread
-from fibershift.plans.calls import distinct_calls, is_accepted, is_post, posts
+from fibershift.plans.calls import distinct_calls, is_accepted, is_post, latest, posts
 from fibershift.session import cut_lineage
 from fibershift.sources.inventory import Inventory
 
@@ -24,7 +24,8 @@ def rank_reply_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group unaccepted posts by status and message, numbers aside, and count the records still undelivered."""
     sent = posts(Inventory(spark, data_dir)["api_log"])
     pattern = F.regexp_replace(json_string("reply", "$.message"), "[0-9]+", "#").alias("pattern")
-    errors = distinct_calls(with_json(sent.where(~is_accepted()), "body", "reply"), "resource", "status", "ref", pattern)
+    unaccepted = with_json(sent.where(~is_accepted()), "body", "reply")
+    errors = distinct_calls(unaccepted, "resource", "status", "ref", pattern)
     kind = ["resource", "status", "pattern"]
     per_record = errors.groupBy(*kind, "ref").agg(F.count("*").alias("errors"), F.min("call_id").alias("first_call_id"))
     checked = flag_has_match(per_record, sent.where(is_accepted()), ["resource", "ref"], "delivered")
@@ -75,3 +76,16 @@ def find_target_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .drop("outage")
     )
+
+
+def list_outage_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose posts failed during an outage and that no post has delivered, before or since."""
+    log = Inventory(spark, data_dir)["api_log"]
+    failed = posts(log).where(is_failure() & F.col("ref").isNotNull()).withColumn("slot", slot_start("sent_at", SLOT))
+    down = down_slots(slot_traffic(log))
+    hit = join_spread(distinct_calls(failed, "resource", "ref", "sent_at", "slot"), down, "slot", "left_semi")
+    records = hit.groupBy("resource", "ref").agg(
+        F.count("*").alias("failed_posts"), latest()["call_id"].alias("last_call_id")
+    )
+    delivered = posts(log).where(is_accepted()).select("resource", "ref").distinct()
+    return records.join(delivered, ["resource", "ref"], "left_anti")

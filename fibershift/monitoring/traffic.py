@@ -68,6 +68,7 @@ def approx_frequent_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     sketched = lookups.select(render_json(F.struct("resource", "ref")).alias("lookup")).selectExpr(
         f"approx_top_k(lookup, {int(2 / FREQUENT_SHARE)}, {LOOKUP_COUNTERS}) AS top", "count(*) AS total_gets"
     )
-    frequent = sketched.select(F.inline("top"), "total_gets").where(F.col("count") >= FREQUENT_SHARE * F.col("total_gets"))
+    counted = sketched.select(F.inline("top"), "total_gets")
+    frequent = counted.where(F.col("count") >= FREQUENT_SHARE * F.col("total_gets"))
     parsed = frequent.withColumn("lookup", F.from_json("item", "resource string, ref string"))
     return parsed.selectExpr("lookup.*", "count AS calls", "total_gets")

@@ -65,7 +65,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         components = cut_lineage(divided.mapInArrow(_collapse, "node bigint, component bigint"))
         if tasks == 1:
             break
-        chosen = cut_lineage(components.groupBy("node").agg(F.min_by("component", priority["component"]).alias("component")))
+        # A node that several tasks saw takes one of its groups, and links the others to that one.
+        foremost = F.min_by("component", priority["component"]).alias("component")
+        chosen = cut_lineage(components.groupBy("node").agg(foremost))
         contractions.append(chosen)
         edges = with_component(with_component(components, "node", chosen, "node"), "component", chosen)
     for chosen in reversed(contractions):

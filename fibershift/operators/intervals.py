@@ -19,7 +19,8 @@ def overlapping_pairs(ranges: DataFrame, keys: Names) -> DataFrame:
     keys = as_list(keys)
     sized = ranges.select(*keys, F.struct("*").alias("row"), F.expr("length(bin(bigint(high) - low)) AS bits"))
     first_cell, last_cell = (F.expr(f"shiftright(bigint(row.{end}), bits)") for end in ("low", "high"))
-    filed = sized.select(*keys, "bits", F.explode(F.sequence(first_cell, last_cell)).alias("cell"), F.col("row").alias("a"))
+    covered = F.explode(F.sequence(first_cell, last_cell))
+    filed = sized.select(*keys, "bits", covered.alias("cell"), F.col("row").alias("a"))
     on_each_grid = join_spread(sized.drop("bits"), sized.select(*keys, "bits").distinct(), keys, "inner")
     starts = on_each_grid.select(*keys, "bits", first_cell.alias("cell"), F.col("row").alias("b"))
     starts_later = "a.low < b.low OR (a.low = b.low AND a.id < b.id)"

@@ -17,14 +17,14 @@ Step = tuple[DataFrame, Names]
 
 
 def join_left_chain(base: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    """Follow references as far as they reach. Unmatched rows stay and repeated keys multiply."""
+    """Follow foreign keys as far as they reach. Unmatched rows stay and repeated keys multiply."""
     for table, on in steps:
         base = join_spread(base, table, on)
     return base
 
 
 def join_inner_chain(base: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    """Follow references and keep only the rows for which every step exists."""
+    """Follow foreign keys and keep only the rows for which every step exists."""
     for table, on in steps:
         base = join_spread(base, table, on, "inner")
     return base

@@ -49,7 +49,8 @@ def _settle_in_tasks(pairs: DataFrame, tasks: int) -> DataFrame:
     """One pass. A provider's pairs may be cut across tasks; only the task with the first of them can grant any."""
     choice = F.row_number().over(Window.partitionBy("seeker").orderBy("cost", "provider"))
     heads = pairs.groupBy("provider").agg(F.min(F.struct("cost", "seeker"))["seeker"].alias("head"))
-    marked = join_spread(pairs.withColumn("choice", choice), heads, "provider").selectExpr("*", "seeker = head AS is_head")
+    ranked = pairs.withColumn("choice", choice)
+    marked = join_spread(ranked, heads, "provider").selectExpr("*", "seeker = head AS is_head")
     shares = marked.repartitionByRange(tasks, "area", "provider", "cost", "seeker")
     schema = StructType([*marked.schema, StructField("granted", BooleanType())])
     settled = shares.sortWithinPartitions("cost", "seeker", "provider").mapInArrow(_settle, schema)

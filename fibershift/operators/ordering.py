@@ -52,8 +52,9 @@ def number_rows(
         (F.sum("rows").over(group.orderBy("_piece._range")) - F.col("last")).alias("_shift"),
         *([F.sum("rows").over(group).alias(size_as)] if size_as else []),
     )
+    # Without keys there is one shift per partition, which is certain to be small enough for a broadcast.
     number = (F.col("_serial") + F.col("_shift")).alias(name)
-    return rows.join(shifts, "_piece").select(*df.columns, number, *shifts.columns[2:])
+    return rows.join(shifts if keys else F.broadcast(shifts), "_piece").select(*df.columns, number, *shifts.columns[2:])
 
 
 def rank_by_count(df: DataFrame, count: str, name: str, keys: Names = ()) -> DataFrame:

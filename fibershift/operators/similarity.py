@@ -64,7 +64,8 @@ def _search_crowds(members: DataFrame, texts: DataFrame) -> DataFrame:
     held = held.select("bucket", "id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     counts = held.groupBy("bucket", "gram").agg(F.count("*").alias("holders"))
     place = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("holders", "gram"))
-    ranked = join_spread(held, shuffled(counts), ["bucket", "gram"], "inner").withColumn("rest", F.col("size") - place + 1)
+    counted = join_spread(held, shuffled(counts), ["bucket", "gram"], "inner")
+    ranked = counted.withColumn("rest", F.col("size") - place + 1)
     rare = ranked.where((F.col("holders") > 1) & (F.col("rest") / F.col("size") >= THRESHOLD))
     best_overlap = F.least("a.rest", "b.rest")
     promising = best_overlap / (F.col("a.size") + F.col("b.size") - best_overlap) >= THRESHOLD

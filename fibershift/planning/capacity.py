@@ -59,5 +59,9 @@ def _estimate_distinct(column: str) -> Column:
 
 def approx_olt_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users and devices behind each OLT and overall. Only fixed-size sketches are shuffled."""
-    measures = {"reservations": F.count("*"), "users": _estimate_distinct("id_usuarios"), "macs": _estimate_distinct("mac")}
+    measures = {
+        "reservations": F.count("*"),
+        "users": _estimate_distinct("id_usuarios"),
+        "macs": _estimate_distinct("mac"),
+    }
     return subtotals(Inventory(spark, data_dir)["reservation_onu"], {"OLT": ("id_olt",), "ALL": ()}, measures)

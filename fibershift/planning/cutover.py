@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def cabinet_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the cabinets by the reservations whose trunk or splitter is in them, and which go dark with them."""
     inventory = Inventory(spark, data_dir)
     reservations = derive_telephony(inventory["reservation_onu"])
-    paths = trace_paths(inventory, reservations.select("id_reservation_onu", "id_usuarios", "id_cross_port", "has_telephony"))
+    paths = trace_paths(inventory, reservations)
     dependants = paths.where("has_cross_port").withColumn(
         "id_armarios", F.explode(F.array_distinct(F.array("id_armarios", "id_armario")))
     )
@@ -62,13 +64,22 @@ def plan_migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_pilot_reservations(spark: SparkSession, data_dir: str, seed: int = 0, one_in: int = 50) -> DataFrame:
     """Draw exactly one in ``one_in`` reservations, counted upwards, from every combination of OLT and ONU model.
 
-    Those with the smallest seeded hash of their id are drawn, so the draw does not depend on how rows are stored.
+    Each reservation gets a ticket from a seeded hash of its id and the lowest are drawn, so the draw does not depend
+    on how rows are stored. Only tickets low enough to stand a chance are sorted; should that ever leave a stratum
+    short, which is rarer than once in a trillion, the margin is widened.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1.")
     stratum = ["id_olt", "id_onu_type"]
-    ticket = F.xxhash64(F.lit(seed).cast("long"), "id_reservation_onu").alias("ticket")
-    entrants = Inventory(spark, data_dir)["reservation_onu"].select("id_reservation_onu", *stratum, ticket)
-    queued = number_rows(entrants, ["ticket", "id_reservation_onu"], stratum, size_as="stratum_size")
-    drawn = queued.withColumn("drawn", F.expr(f"(stratum_size - 1) DIV {one_in:d} + 1")).where("row_no <= drawn")
-    return drawn.select("id_reservation_onu", *stratum, "stratum_size", "drawn")
+    ticket = F.xxhash64(F.lit(seed).cast("long"), "id_reservation_onu") / 2.0**64 + 0.5
+    entrants = Inventory(spark, data_dir)["reservation_onu"].select("id_reservation_onu", *stratum)
+    sizes = entrants.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    quotas = cut_lineage(sizes.withColumn("drawn", F.expr(f"(stratum_size - 1) DIV {one_in:d} + 1")))
+    wanted = quotas.agg(F.sum("drawn")).first()[0] or 0
+    entrants = join_spread(entrants, quotas, stratum, null_safe=True)
+    for margin in itertools.count(10, 10):
+        chance = (F.col("drawn") + margin * (F.sqrt("drawn") + 5)) / F.col("stratum_size")
+        hopeful = entrants.withColumn("ticket", ticket).where(F.col("ticket") <= chance)
+        drawn = number_rows(hopeful, ["ticket", "id_reservation_onu"], stratum).where("row_no <= drawn")
+        if drawn.count() == wanted:
+            return drawn.select(*entrants.columns)

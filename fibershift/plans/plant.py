@@ -44,7 +44,7 @@ def link(inventory: Inventory, table: str) -> Step:
 
 
 def trace_paths(inventory: Inventory, reservations: DataFrame, tables: Sequence[str] = BOTH_BRANCHES) -> DataFrame:
-    """Every reservation once, with the columns of ``tables`` filled as far as its references reach."""
+    """Every reservation once, with the columns of ``tables`` filled as far as its foreign keys reach."""
     cross_ports, key = link(inventory, "cross_port")
     return join_spread(reservations, join_left_chain(cross_ports, [link(inventory, name) for name in tables]), key)
 

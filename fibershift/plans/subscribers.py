@@ -12,6 +12,8 @@ from fibershift.operators.lookups import lookup_first_match, remap_values
 from fibershift.operators.skew import join_children, join_spread
 from fibershift.sources.inventory import Inventory
 
+INTERNET_HOST = "ppp"
+
 
 def accounts(inventory: Inventory) -> DataFrame:
     """PPPoE accounts. They belong to a user, not to one of the user's terminals."""
@@ -34,7 +36,7 @@ def lan_settings(inventory: Inventory) -> DataFrame:
 
 def internet_bridges(inventory: Inventory) -> DataFrame:
     """The bridge rows that carry a profile's internet traffic."""
-    return filter_compare(inventory["bridge"], "host", "=", "ppp").drop("host")
+    return filter_compare(inventory["bridge"], "host", "=", INTERNET_HOST).drop("host")
 
 
 def onu_models(inventory: Inventory) -> DataFrame:

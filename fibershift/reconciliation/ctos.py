@@ -107,9 +107,8 @@ def cto_position_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Neighbours in time are found by joining on row numbers, so a CTO fetched very often is spread over many tasks.
     """
-    seen = number_rows(
-        cto_sightings(Inventory(spark, data_dir)["api_log"]), ["sent_at", "call_id", "record_no"], "cto_id", size_as="total"
-    )
+    sightings = cto_sightings(Inventory(spark, data_dir)["api_log"])
+    seen = number_rows(sightings, ["sent_at", "call_id", "record_no"], "cto_id", size_as="total")
     before = seen.selectExpr("cto_id", "row_no + 1 AS row_no", "state AS earlier")
     changes = seen.join(before, ["cto_id", "row_no"], "left").where("NOT state <=> earlier").drop("earlier")
     starts = number_rows(changes, "row_no", "cto_id", "version")

@@ -10,9 +10,12 @@ from pyspark.sql.types import StructType
 
 from fibershift.functions.clock import microseconds
 from fibershift.operators.filters import filter_not_null, split_resolved
+from fibershift.operators.grouping import last_per_key
 from fibershift.operators.skew import join_spread
 from fibershift.plans.calls import distinct_calls, latest
+from fibershift.session import cut_lineage
 from fibershift.sources.inventory import Inventory
+from fibershift.sources.resources import ACTIVATIONS
 from fibershift.sources.responses import created_records
 from fibershift.storage import BatchTable, Folder, UpsertTable, output_folder
 
@@ -34,7 +37,13 @@ def ledger_entries(receipts: DataFrame) -> DataFrame:
         F.count_distinct("target_id").alias("distinct_ids"),
     )
     return totals.selectExpr(
-        *KEY, "last.target_id", "last.call_id", "first_sent_at", "last.sent_at AS last_sent_at", "accepted_posts", "distinct_ids"
+        *KEY,
+        "last.target_id",
+        "last.call_id",
+        "first_sent_at",
+        "last.sent_at AS last_sent_at",
+        "accepted_posts",
+        "distinct_ids",
     )
 
 
@@ -65,12 +74,13 @@ class IdLedger:
         return self.entries.read()
 
     def _record(self, log: DataFrame) -> None:
-        created = created_records(filter_not_null(log, "ref"))
-        readable, unreadable = split_resolved(created, F.col("target_id").isNotNull())
-        days_since_epoch = F.floor(F.unix_micros("logged_at") / microseconds(timedelta(days=1)))
-        receipts = distinct_calls(readable, *KEY, "sent_at", "target_id", F.date_from_unix_date(days_since_epoch).alias("day"))
-        self.unreadable.append(distinct_calls(unreadable, *KEY, "body").join(self.unreadable.read(), "call_id", "left_anti"))
-        self.receipts.append(receipts.join(self.receipts.read(), "call_id", "left_anti").hint("rebalance", "day"), ["day"])
+        readable, unreadable = split_resolved(created_records(log), F.col("target_id").isNotNull())
+        faulty = distinct_calls(unreadable, *KEY, "body")
+        self.unreadable.append(faulty.join(self.unreadable.read(), "call_id", "left_anti"))
+        day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / microseconds(timedelta(days=1))))
+        receipts = distinct_calls(filter_not_null(readable, "ref"), *KEY, "sent_at", "target_id", day.alias("day"))
+        unseen = receipts.join(self.receipts.read(), "call_id", "left_anti")
+        self.receipts.append(unseen.hint("rebalance", "day"), ["day"])
 
 
 def upsert_id_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,3 +88,16 @@ def upsert_id_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ledger = IdLedger(output_folder(spark, out_dir) / "id_ledger")
     ledger.merge(Inventory(spark, data_dir)["api_log"])
     return ledger.read()
+
+
+def list_surplus_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target ids that repeated posts of one key left behind, each beside the id that the ledger keeps.
+
+    Activations are left out: their key is the contract, which rightly has one for each of its terminals.
+    """
+    log = Inventory(spark, data_dir)["api_log"].where(F.col("resource") != ACTIVATIONS.name)
+    created = created_records(filter_not_null(log, "ref")).where("target_id IS NOT NULL")
+    records = cut_lineage(created.groupBy(*KEY, "target_id").agg(latest().alias("last")))
+    kept = last_per_key(records, KEY, "last").selectExpr(*KEY, "target_id AS kept_id")
+    surplus = join_spread(records, kept, KEY).where("target_id <> kept_id")
+    return surplus.selectExpr(*KEY, "target_id AS surplus_id", "kept_id", "last.call_id", "last.sent_at")

@@ -37,14 +37,19 @@ def reconcile_onus(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     They are written to ``onu_changes``, by action. Nothing is sent.
     """
     inventory = Inventory(spark, data_dir)
-    reservations = inventory["reservation_onu"].where("mac <> ''").selectExpr("id_reservation_onu", "mac AS name", *COORDINATES)
+    named = inventory["reservation_onu"].where("mac <> ''")
+    reservations = named.selectExpr("id_reservation_onu", "mac AS name", *COORDINATES)
     wanted = coerce_numeric(dedup_by_key(reservations, "name", "id_reservation_onu"), COORDINATES)
     held = dedup_by_key(project_onus(inventory), "id", "pos").selectExpr(
         "id AS onu_id", "pos", "name", *(f"{axis} AS target_{axis}" for axis in COORDINATES)
     )
     partners = wanted.join(held.groupBy("name").agg(F.min("pos").alias("partner_pos")), "name", "left")
-    rows = join_spread(held, partners, "name").unionByName(partners.where("partner_pos IS NULL"), allowMissingColumns=True)
-    deletes = {"DELETE_UNKNOWN": F.col("id_reservation_onu").isNull(), "DELETE_COPY": F.col("pos") > F.col("partner_pos")}
+    unpaired = partners.where("partner_pos IS NULL")
+    rows = join_spread(held, partners, "name").unionByName(unpaired, allowMissingColumns=True)
+    deletes = {
+        "DELETE_UNKNOWN": F.col("id_reservation_onu").isNull(),
+        "DELETE_COPY": F.col("pos") > F.col("partner_pos"),
+    }
     action = first_that_applies({"CREATE": F.col("onu_id").isNull(), **deletes, "UPDATE": has_moved()}, "KEEP")
     stays = ~F.col("action").isin(*deletes)
     sourced = {name: F.when(stays, F.col(name)) for name in ("id_reservation_onu", *COORDINATES)}

@@ -26,8 +26,7 @@ CATALOGUES = {
 def migration_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reservations have a NAP, then its CTO, then their ONU in the target: by city, OLT, both and overall."""
     inventory = Inventory(spark, data_dir)
-    reservations = inventory["reservation_onu"].select("id_reservation_onu", "id_usuarios", "id_cross_port", "id_olt", "mac")
-    rows = trace_paths(inventory, reservations, TO_NAP)
+    rows = trace_paths(inventory, inventory["reservation_onu"], TO_NAP)
     rows = join_spread(rows, inventory["usuarios"].select("id_usuarios", "id_ciudad"), "id_usuarios")
     rows = flag_has_match(rows, project_ctos(inventory).selectExpr("name AS nap_code"), "nap_code", "has_cto")
     rows = flag_has_match(rows, project_onus(inventory).selectExpr("name AS mac"), "mac", "has_onu")
@@ -37,17 +36,21 @@ def migration_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         "cto_loaded": F.count_if("has_cto"),
         "onu_loaded": F.count_if(F.col("has_cto") & F.col("has_onu")),
     }
-    return subtotals(rows, PROGRESS_LEVELS, measures).withColumn("done_share", F.try_divide("onu_loaded", "reservations"))
+    totals = subtotals(rows, PROGRESS_LEVELS, measures)
+    return totals.withColumn("done_share", F.try_divide("onu_loaded", "reservations"))
 
 
 def catalogue_needs(inventory: Inventory) -> DataFrame:
     """How many ``reservations`` need each ``value`` of each ``category``. They are counted before any join."""
-    setups = derive_telephony(inventory["reservation_onu"]).groupBy("id_onu_type", "id_onu_profile", "id_olt", "has_telephony")
+    reservations = derive_telephony(inventory["reservation_onu"])
+    setups = reservations.groupBy("id_onu_type", "id_onu_profile", "id_olt", "has_telephony")
     counted = setups.agg(F.count("*").alias("reservations"))
     named = join_spread(with_package_name(inventory, counted), onu_models(inventory), "id_onu_type")
     tags = internet_bridges(inventory).select("id_onu_profile", "vlan").distinct()
     needs = [
-        named.selectExpr("stack(3, 'MODEL', model, 'OLT', olt_ip, 'PACKAGE', package_name) AS (category, value)", "reservations"),
+        named.selectExpr(
+            "stack(3, 'MODEL', model, 'OLT', olt_ip, 'PACKAGE', package_name) AS (category, value)", "reservations"
+        ),
         counted.join(tags, "id_onu_profile").selectExpr("'VLAN' AS category", "string(vlan) AS value", "reservations"),
     ]
     totals = union_all(needs).where("value IS NOT NULL").groupBy("category", "value")

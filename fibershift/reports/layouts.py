@@ -147,7 +147,10 @@ def subscriber_rows(inventory: Inventory) -> DataFrame:
     dmz = inventory["dmz_configuration"].selectExpr("id AS dmz_id", "id_reservation_onu", "ipaddr AS dmz_ip")
     rows = with_trunk_ends(inventory, inventory["reservation_onu"])
     rows = with_user_accounts(inventory, join_children(rows, dmz, "id_reservation_onu", "dmz_id"))
-    settings = [(lan_settings(inventory), "id_lan_configuration_onu"), (forwarding_texts(inventory), "id_reservation_onu")]
+    settings = [
+        (lan_settings(inventory), "id_lan_configuration_onu"),
+        (forwarding_texts(inventory), "id_reservation_onu"),
+    ]
     rows = with_plan_and_olt(inventory, with_profile_model(inventory, join_left_chain(rows, settings)))
     rows = fill_defaults(label_lenient(rows, "lan", LAN_LABEL), {"forwarding": ""}).withColumnRenamed("plan", "perfil")
     return rows.select(*_as_they_are([*SUBSCRIBER_KEY, *SUBSCRIBER_HEADERS.values()]))

@@ -50,9 +50,6 @@ class RunLog:
     def warn(self, part: str, message: str) -> None:
         self.note(WARNING_SECTION, part, message=message)
 
-    def read(self) -> DataFrame:
-        return self.folder.spark.read.json(self.folder.path)
-
     def _write(self, section: str, part: str, entries: DataFrame) -> None:
         writer = entries.write.format("json").option("ignoreNullFields", False)
         (self.folder / f"section={section}" / f"part={part}").write_once(writer)

@@ -18,6 +18,7 @@ from fibershift.functions.documents import document
 from fibershift.functions.jsontext import json_fields, json_set, json_string, json_text, render_json, with_json
 from fibershift.operators.grouping import last_per_key
 from fibershift.operators.projections import project_document
+from fibershift.operators.skew import join_spread
 from fibershift.plans.calls import is_accepted
 from fibershift.sinks.transport import RestTransport
 from fibershift.storage import BatchTable, Folder, output_folder
@@ -91,8 +92,8 @@ def post_all(payloads: DataFrame, path: str, transport: RestTransport, replies:
 
 def sink_rest(payloads: DataFrame, path: str, transport: RestTransport, replies: ReplyTable) -> DataFrame:
     """Post the stored documents that ``path`` has not accepted yet, and return all replies so far."""
-    delivered = replies.read().where(is_accepted() & (F.col("path") == path)).select("doc_key")
-    post_all(payloads.join(delivered, "doc_key", "left_anti"), path, transport, replies)
+    delivered = replies.read().where(is_accepted() & (F.col("path") == path)).select("doc_key").distinct()
+    post_all(join_spread(payloads, delivered, "doc_key", "left_anti"), path, transport, replies)
     return replies.read()
 
 

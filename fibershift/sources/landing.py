@@ -65,9 +65,11 @@ def land_tables(read: Callable[[str], DataFrame], out: Folder) -> DataFrame:
 
 def land_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the twenty source tables from a Parquet export, after checking their columns and ids."""
-    inventory = Inventory(spark, data_dir)
+    inventory, out = Inventory(spark, data_dir), output_folder(spark, out_dir)
+    if out.full_path() == inventory.folder.full_path():
+        raise ValueError("Tables cannot be landed in the folder from which they are read.")
     inventory.check_schemas(SOURCE_TABLES)
-    return land_tables(lambda name: inventory[name], output_folder(spark, out_dir))
+    return land_tables(lambda name: inventory[name], out)
 
 
 def land_database(spark: SparkSession, database: Database, out_dir: str) -> DataFrame:
@@ -82,4 +84,5 @@ def land_plan_mapping(spark: SparkSession, csv_path: str | None, out_dir: str) -
         lines = small_table(spark, [], columns)
     else:
         lines = spark.read.csv(csv_path, columns, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    Inventory(spark, out_dir).location("plan_mapping").store(lines.selectExpr("monotonically_increasing_id() AS pos", "*"))
+    numbered = lines.selectExpr("monotonically_increasing_id() AS pos", "*")
+    Inventory(spark, out_dir).location("plan_mapping").store(numbered)

@@ -42,6 +42,11 @@ class Folder:
         files, location = self._locate()
         return files.exists(location)
 
+    def full_path(self) -> str:
+        """The path with scheme and root, in one spelling."""
+        files, location = self._locate()
+        return files.makeQualified(location).toString()
+
     def is_file(self) -> bool:
         files, location = self._locate()
         return files.isFile(location)
@@ -65,13 +70,15 @@ class Folder:
         if self.exists():
             if self.committed():
                 return False
+            if self.is_file():
+                raise FileExistsError(f"{self.path} is a file that no job wrote.")
             self._set_aside()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self.path)
         return True
 
     def _set_aside(self) -> None:
         files, location = self._locate()
-        parent = Folder(self.spark, files.makeQualified(location).getParent().toString())
+        parent = Folder(self.spark, self.full_path().rpartition("/")[0])
         _, aside = (parent / f"_incomplete-{self.name.replace('=', '-')}-{uuid.uuid4().hex}")._locate()
         if not files.rename(location, aside):
             raise OSError(f"Could not set aside the incomplete folder {self.path}")
@@ -123,7 +130,8 @@ class BatchTable:
         paths = [part.path for part in (self.parts() if parts is None else parts)]
         if not paths:
             return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths).select(self.schema.names)
+        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def newest(self, required: bool = False) -> DataFrame:
         """The newest part alone, for tables whose parts are whole versions."""

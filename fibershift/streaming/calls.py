@@ -28,10 +28,13 @@ def first_arrivals(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("call_id", *columns).dropDuplicates(["call_id"])
 
 
-def stream_call_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_call_outcomes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep hourly counts of accepted, refused and failed calls per method and resource in ``call_outcomes``."""
     folder = output_folder(spark, out_dir) / "call_outcomes"
-    log = feed.read(Inventory(spark, data_dir), "api_log").withColumn("hour_start", slot_start("sent_at", timedelta(hours=1)))
+    hour = slot_start("sent_at", timedelta(hours=1))
+    log = feed.read(Inventory(spark, data_dir), "api_log").withColumn("hour_start", hour)
     key = ["hour_start", "method", "resource"]
     totals = (
         first_arrivals(log, *key, "status", "latency_ms")
@@ -49,7 +52,9 @@ def stream_call_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
-def stream_delivery_state(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_delivery_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep in ``delivery_state`` whether each posted record is delivered, refused, or worth another try."""
     folder = output_folder(spark, out_dir) / "delivery_state"
     sent = filter_not_null(posts(feed.read(Inventory(spark, data_dir), "api_log")), "ref")
@@ -80,7 +85,8 @@ def _challenge_events(log: DataFrame) -> DataFrame:
     sent = posts(log, OLTS)
     key = ["run_id", "ref", "fingerprint"]
     asked = first_arrivals(challenges(sent), *key, "sent_at").toDF("challenge_call_id", *key, "challenged_at")
-    confirming = with_json(sent, "request", "document").withColumn("fingerprint", json_string("document", FINGERPRINT_PATH))
+    parsed = with_json(sent, "request", "document")
+    confirming = parsed.withColumn("fingerprint", json_string("document", FINGERPRINT_PATH))
     answers = first_arrivals(confirming.dropna(subset=key), *key, "sent_at", "status")
     deadline = F.col("challenged_at") + F.lit(ANSWER_WITHIN)
     open_slots = F.array(slot_start("challenged_at", ANSWER_WITHIN), slot_start(deadline, ANSWER_WITHIN))
@@ -90,11 +96,18 @@ def _challenge_events(log: DataFrame) -> DataFrame:
         .where((F.col("sent_at") > F.col("challenged_at")) & (F.col("sent_at") <= deadline))
     )
     return paired.unionByName(asked, allowMissingColumns=True).selectExpr(
-        "challenge_call_id", "call_id AS answer_call_id", "ref", "fingerprint", "challenged_at", "status AS answer_status"
+        "challenge_call_id",
+        "call_id AS answer_call_id",
+        "ref",
+        "fingerprint",
+        "challenged_at",
+        "status AS answer_status",
     )
 
 
-def stream_challenge_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_challenge_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Pair fingerprint challenges with the posts that answer them within ten minutes, in ``challenge_pairs``.
 
     Returns the pairs so far and, with a null answer, the challenges that are still open.
@@ -125,7 +138,9 @@ def sessions_of(slots: DataFrame) -> DataFrame:
     )
 
 
-def stream_run_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_run_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep in ``run_sessions`` each run's stretches of activity, which end at a pause of over five minutes.
 
     The stream totals calls per slot; no such pause fits inside one. Each batch then replaces all sessions of the

@@ -39,7 +39,8 @@ def stream_onu_documents(spark: SparkSession, data_dir: str, run: Run = Run(), f
         lacking = {"NO_NAP": "has_nap", "CTO_NOT_LOADED": "cto_id", "UNKNOWN_MODEL": "type_id"}
         status = first_that_applies({reason: F.col(name).isNull() for reason, name in lacking.items()}, "READY")
         rows = describe_onus(inventory, join_spread(reservations, boxes, "id_cross_port")).withColumn("status", status)
-        ready, held = split_resolved(cut_lineage(rows.select(*COLUMNS, "mac", "mac_address")), F.col("status") == "READY")
+        judged = cut_lineage(rows.select(*COLUMNS, "mac", "mac_address"))
+        ready, held = split_resolved(judged, F.col("status") == "READY")
         documents.part(batch_no).store(onu_payloads(ready, run.time).select(*COLUMNS, *PAYLOAD_COLUMNS))
         quarantine.part(batch_no).store(held.select(*COLUMNS))
 

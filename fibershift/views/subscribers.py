@@ -18,7 +18,7 @@ from fibershift.operators.filters import filter_compare, filter_not_null
 from fibershift.operators.grouping import flag_has_match, last_per_key
 from fibershift.operators.joins import join_inner_chain, join_left_chain, join_left_conditional, join_required
 from fibershift.operators.projections import project_document, project_optional_block
-from fibershift.plans.subscribers import accounts, lan_settings, olts, plans, with_package_name
+from fibershift.plans.subscribers import INTERNET_HOST, accounts, lan_settings, olts, plans, with_package_name
 from fibershift.reports.layouts import LAN_LABEL, USER_LABEL, forwarding_texts, users_with_city, with_profile_model
 from fibershift.sources.inventory import Inventory
 
@@ -112,13 +112,15 @@ def reservation_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         (olts(inventory), "id_olt"),
         (lan_settings(inventory), "id_lan_configuration_onu"),
     ]
-    return join_left_chain(inventory["reservation_onu"], steps).select("id_reservation_onu", "plan", "olt_ip", "local_ip")
+    rows = join_left_chain(inventory["reservation_onu"], steps)
+    return rows.select("id_reservation_onu", "plan", "olt_ip", "local_ip")
 
 
 def reservation_bandwidths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reservation with the bandwidth of every internet bridge of its profile, or with nulls."""
     inventory = Inventory(spark, data_dir)
-    rows = join_left_conditional(inventory["reservation_onu"], inventory["bridge"], "id_onu_profile", F.col("host") == "ppp")
+    is_internet = F.col("host") == INTERNET_HOST
+    rows = join_left_conditional(inventory["reservation_onu"], inventory["bridge"], "id_onu_profile", is_internet)
     return rows.selectExpr("id_reservation_onu", "id AS bridge_id", "bw_up", "bw_down")
 
 

@@ -105,7 +105,9 @@ def subscriber_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target ports found for each reservation, whether or not its ONU is loaded yet."""
     inventory = Inventory(spark, data_dir)
     found = join_nested_port(port_claims(inventory), ctos_by_code(inventory)).where("port IS NOT NULL")
-    return found.selectExpr("id_reservation_onu", "cto_id", "splitter_no", "port.id AS port_id", "port.name AS port_name")
+    return found.selectExpr(
+        "id_reservation_onu", "cto_id", "splitter_no", "port.id AS port_id", "port.name AS port_name"
+    )
 
 
 def fiber_ends(spark: SparkSession, data_dir: str) -> DataFrame:

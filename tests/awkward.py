@@ -16,8 +16,31 @@ MACS = ["", "02:ab:00:00:00:01", "02AB.0000.0001", "02:AB:00:00:00:01\n", *(f"02
 PHONES = ["", "0", "00", " ", "555"]
 PLANS = ["FAST", "fast", "SLOW", "VOICE", ""]
 HOSTS = ["192.0.2.1", "192.0.2.2", "192.0.2.3"]
-BAD_NUMBERS = ["", "0", "-0.0", "-34,61", " 1.5", "1.5\n", "12abc", ".5", "5.", "+3", "1e2", "1e", "NaN", "-", "91", "٣"]
-ADDRESSES = ["10.0.0.1", "10.0.0.9", "010.0.0.200", "10.0.1.5"] * 4 + ["", "10.0.0.256", "10.0.0", " 10.0.0.1", "1.1.1.1\n"]
+BAD_NUMBERS = [
+    "",
+    "0",
+    "-0.0",
+    "-34,61",
+    " 1.5",
+    "1.5\n",
+    "12abc",
+    ".5",
+    "5.",
+    "+3",
+    "1e2",
+    "1e",
+    "NaN",
+    "-",
+    "91",
+    "٣",
+]
+ADDRESSES = ["10.0.0.1", "10.0.0.9", "010.0.0.200", "10.0.1.5"] * 4 + [
+    "",
+    "10.0.0.256",
+    "10.0.0",
+    " 10.0.0.1",
+    "1.1.1.1\n",
+]
 MASKS = ["255.255.255.0"] * 4 + ["255.255.0.0", "0.0.0.0", "255.255.255.255", "255.0.255.0", "x"]
 PORT_NAMES = [
     *(f"S output port {n}" for n in (0, 1, 2, 10, -1, "01")),
@@ -41,7 +64,10 @@ def awkward_tables(seed=0):
     def table(key, count, **columns):
         """Ids run from -1 in a random order. A column is a list to pick from, or a function."""
         ids = chance.sample(range(-1, count - 1), count)
-        return [{key: id_, **{name: make() if callable(make) else pick(make) for name, make in columns.items()}} for id_ in ids]
+        return [
+            {key: id_, **{name: make() if callable(make) else pick(make) for name, make in columns.items()}}
+            for id_ in ids
+        ]
 
     def ids(count):
         return range(-1, count + 1)
@@ -57,7 +83,14 @@ def awkward_tables(seed=0):
 
     def nodes(count, **columns):
         place = dict.fromkeys(("latitude", "longitude"), [0.0, -20.001, -20.0010004, -20.002])
-        return table("row", count, id=lambda: chance.randrange(count), project_id=lambda: chance.choice([7] * 7 + [3]), **place, **columns)
+        return table(
+            "row",
+            count,
+            id=lambda: chance.randrange(count),
+            project_id=lambda: chance.choice([7] * 7 + [3]),
+            **place,
+            **columns,
+        )
 
     def record():
         fields = {
@@ -75,7 +108,9 @@ def awkward_tables(seed=0):
 
     def body():
         listed = some(lambda: pick([record(), record(), record(), 3, '{"id":1}']), 3)
-        whole = chance.choice([record()] * 4 + [listed] * 3 + [{"items": listed, "content": [record()]}, {"content": listed}])
+        whole = chance.choice(
+            [record()] * 4 + [listed] * 3 + [{"items": listed, "content": [record()]}, {"content": listed}]
+        )
         return pick(BROKEN_JSON) if chance.random() < 0.2 else json.dumps(whole, indent=chance.choice([None, 1]))
 
     def request():
@@ -105,7 +140,9 @@ def awkward_tables(seed=0):
     calls = [logged(call_id) for call_id in range(900)]
     for call_id in range(900, 1000):
         listed = json.dumps([record() for _ in range(3)] * 2)
-        calls.append(logged(call_id) | {"method": "GET", "resource": pick(["ctos"]) or "onus", "status": 200, "body": listed})
+        calls.append(
+            logged(call_id) | {"method": "GET", "resource": pick(["ctos"]) or "onus", "status": 200, "body": listed}
+        )
     calls += [call(1000 + n, resource="fibers", ref=mac, status=422) for n, mac in enumerate(MACS)]
     external = [1, 2, 3, 64, 65, 8000, 65535, -5, 2**31 - 1]
     return {
@@ -134,20 +171,27 @@ def awkward_tables(seed=0):
         ),
         "cross_port": table("id_cross_port", 90, id_splitter_salidas=ids(50), id_troncales_nap=ids(70)),
         "splitter_salidas": table("id_splitter_salidas", 50, id_splitter=ids(20), salida=range(4)),
-        "splitter": table("id_splitter", 20, codigo=SPLITTERS, salidas=[-2, -1, 0, 2, 8], id_armario=ids(12), codigo_troncal_nap=TEXTS),
+        "splitter": table(
+            "id_splitter", 20, codigo=SPLITTERS, salidas=[-2, -1, 0, 2, 8], id_armario=ids(12), codigo_troncal_nap=TEXTS
+        ),
         "troncales_nap": table("id_troncales_nap", 70, id_nap_salidas=ids(80), id_armarios=ids(14), codigo=TEXTS),
         "nap_salidas": table("id_nap_salidas", 80, id_nap=ids(30), salida=range(4)),
         "nap": table("id_nap", 30, **position, codigo=CODES, comentario=TEXTS),
         "armarios": table("id", 12, descripcion=TEXTS),
         "reservation_pppoe": table("id", 60, id_usuario=ids(60), enable=[0, 1, 1, 2], username=TEXTS, password=TEXTS),
         "lan_configuration_onu": table(
-            "id", 80, subnetmask=MASKS, **dict.fromkeys(("local_ip", "dhcp_iprange_start", "dhcp_iprange_end"), ADDRESSES)
+            "id",
+            80,
+            subnetmask=MASKS,
+            **dict.fromkeys(("local_ip", "dhcp_iprange_start", "dhcp_iprange_end"), ADDRESSES),
         ),
         "dmz_configuration": table("id", 20, id_reservation_onu=[*ids(9), 999], ipaddr=ADDRESSES),
         "forwarding_configuration": table(
             "id",
             120,
-            **dict.fromkeys(("external_port_from", "external_port_to", "internal_port_from", "internal_port_to"), external),
+            **dict.fromkeys(
+                ("external_port_from", "external_port_to", "internal_port_from", "internal_port_to"), external
+            ),
             id_reservation_onu=[1, 1, 2, 999],
             target_ip=HOSTS,
             target_netmask=MASKS,
@@ -155,19 +199,33 @@ def awkward_tables(seed=0):
         ),
         "ciudades": table("id", 3, nombre=TEXTS),
         "olt": table("id", 5, ip=HOSTS, **dict.fromkeys(("name", "username", "password", "comunidad_write"), TEXTS)),
-        "vlan": table("id", 24, nombre=["gestion", "Gestion 3", "VoIP", "voıp", 'x_Internet-2@.;"', "٣"], vlan=[1, 2, 3]),
+        "vlan": table(
+            "id", 24, nombre=["gestion", "Gestion 3", "VoIP", "voıp", 'x_Internet-2@.;"', "٣"], vlan=[1, 2, 3]
+        ),
         "olt_vlan": table("id", 24, id_lan2lan=ids(24), id_olt=ids(5)),
         "onu_type": table("id", 5, name=["M1", "M1", "M2", "m1"]),
         "onu_profile": table("id", 9, name=PLANS, id_onu_profile_type=ids(5)),
-        "bridge": table("id", 24, id_onu_profile=ids(9), host=["ppp", "ppp", "PPP"], vlan=[1, 2, 3], bw_up=[1, 2], bw_down=[5, 2**40]),
+        "bridge": table(
+            "id",
+            24,
+            id_onu_profile=ids(9),
+            host=["ppp", "ppp", "PPP"],
+            vlan=[1, 2, 3],
+            bw_up=[1, 2],
+            bw_down=[5, 2**40],
+        ),
         "plan_mapping": table("id", 16, plan=PLANS, olt_ip=HOSTS, package_n=PLANS, package_tel=PLANS),
         "target_projects": [{"id": 7}, {"id": 3}],
         "target_olts": table("id", 4, ip_address=HOSTS[:2]),
         "target_onu_types": table("id", 3, model=["M1"]),
         "target_vlans": table("id", 6, vid=[1, 2], service_type=["MANAGEMENT", "management"]),
-        "target_services": table("id", 5, name=PLANS, bridge_service=[{"enabled": value} for value in (True, False, None)]),
+        "target_services": table(
+            "id", 5, name=PLANS, bridge_service=[{"enabled": value} for value in (True, False, None)]
+        ),
         "target_packages": table("id", 7, name=PLANS[:4], internet_service_id=ids(5)),
         "target_ctos": nodes(16, name=CODES, splitters=splitters),
-        "target_onus": nodes(260, name=[*MACS[1:], "unknown"], ports=ports, sensors=lambda: some(lambda: pick(TEXTS), 2)),
+        "target_onus": nodes(
+            260, name=[*MACS[1:], "unknown"], ports=ports, sensors=lambda: some(lambda: pick(TEXTS), 2)
+        ),
         "api_log": calls + chance.choices(calls, k=120),
     }

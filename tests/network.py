@@ -27,7 +27,13 @@ ONU = {"project_id": 7, "id": 60, "name": MAC, "latitude": 3.0, "ports": [{"id":
 
 def small_network(**replaced):
     ports = [{"id": 510, "name": "SP output port 10"}, {"id": 501, "name": "SP output port 1"}]
-    user = {"nombre": "A" * 27, "apellido": "bñx", "n_cliente": "007", "direccion": ' 1 "Main", St\r\n2 ', "id_ciudad": 1}
+    user = {
+        "nombre": "A" * 27,
+        "apellido": "bñx",
+        "n_cliente": "007",
+        "direccion": ' 1 "Main", St\r\n2 ',
+        "id_ciudad": 1,
+    }
     rule = {"id_reservation_onu": 1, "target_ip": "10.0.0.5", "external_port_from": 80, "external_port_to": 81}
     secrets = {"password": "fake-ssh", "enable_password": "fake-enable", "comunidad_read": "fake-read"}
     router = {"bridge_service": {"enabled": False}, "router_service": {"wifi": {"wifi2g": RADIO}}}

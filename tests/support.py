@@ -42,7 +42,8 @@ def _arrow_type(sql_type):
             else:
                 fields.append(piece)
         return pa.struct({name: _arrow_type(rest) for name, _, rest in (field.partition(":") for field in fields)})
-    return pa.timestamp("us", "UTC") if outer == "timestamp" else pa.type_for_alias({"bigint": "int64", "int": "int32"}.get(outer, outer))
+    spelt_otherwise = {"bigint": pa.int64(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
+    return spelt_otherwise[outer] if outer in spelt_otherwise else pa.type_for_alias(outer)
 
 
 def add_file(folder, file, rows):
@@ -91,13 +92,17 @@ def rows(table):
 
 def assert_same_table(actual, expected):
     def layout(table):
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+        return [
+            (field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+        ]
 
     assert layout(actual) == layout(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows(actual), rows(expected)):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(
+                pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            )
 
 
 def read_csv(folder):
@@ -120,7 +125,8 @@ def read_log(out, section):
 
 def metres(first, second):
     (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, point) for point in (first, second))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6_371_000 * math.asin(math.sqrt(min(1, haversine)))
 
 
@@ -155,7 +161,9 @@ class Wire:
         """The requests made since the last look, in the order of their keys."""
         new = set(self.folder.iterdir()) - self.seen
         self.seen |= new
-        return sorted((json.loads(path.read_text()) for path in new), key=lambda request: (request["key"], str(request)))
+        return sorted(
+            (json.loads(path.read_text()) for path in new), key=lambda request: (request["key"], str(request))
+        )
 
     def documents(self):
         return [json.loads(request["body"]) for request in self.requests()]

@@ -62,7 +62,9 @@ def test_components_of_chains_hubs_and_noise(spark, edges_per_task):
 
 def test_a_distance_join_finds_each_pair_once(spark):
     left, right = (list(enumerate(scattered(random.Random(seed), 150, 0.008))) for seed in (1, 2))
-    near = join_within(small_table(spark, left, f"a int, p {POINT}"), "p", small_table(spark, right, f"b int, q {POINT}"), "q", 300)
+    near = join_within(
+        small_table(spark, left, f"a int, p {POINT}"), "p", small_table(spark, right, f"b int, q {POINT}"), "q", 300
+    )
     assert rows(near.select("a", "b")) == [(a, b) for a, p in left for b, q in right if metres(p, q) <= 300]
 
 
@@ -80,10 +82,14 @@ def test_neighbour_groups_are_those_of_all_neighbours(spark, max_direct_pairs):
 def test_parallel_matching_equals_the_sequential_one(spark, pairs_per_task):
     chance = random.Random(4)
     capacities = {provider: chance.randint(1, 4) for provider in range(44)} | {99: 30}
-    pairs = [(chance.randrange(12), seeker, p) for seeker in range(160) for p in (*range(seeker // 4, seeker // 4 + 3), 99)]
+    pairs = [
+        (chance.randrange(12), seeker, p) for seeker in range(160) for p in (*range(seeker // 4, seeker // 4 + 3), 99)
+    ]
     listed = [(*pair, capacities[pair[2]], pair[2]) for pair in pairs]
     table = small_table(spark, listed, "cost int, seeker bigint, provider bigint, capacity bigint, area int")
-    assert {seeker: (p, cost) for seeker, p, cost in rows(match_greedily(table, pairs_per_task))} == greedy(pairs, capacities)
+    assert {
+        seeker: (p, cost) for seeker, p, cost in rows(match_greedily(table, pairs_per_task))
+    } == greedy(pairs, capacities)
 
 
 @pytest.fixture(params=["stacks", "clouds"])
@@ -101,7 +107,9 @@ def neighbourhood(data, request):
     outlets = [box for box in range(len(boxes)) for _ in range(chance.randint(1, 4))]
     ignored = [{"id_cross_port": 5, **as_texts(terminals[0])}, {"latitude": "-22,0", "longitude": "-68"}, {}]
     folder = data(
-        reservation_onu=[{"id_reservation_onu": n, **row} for n, row in enumerate([*map(as_texts, terminals), *ignored])],
+        reservation_onu=[
+            {"id_reservation_onu": n, **row} for n, row in enumerate([*map(as_texts, terminals), *ignored])
+        ],
         nap=[{"id_nap": n, **as_texts(box)} for n, box in enumerate(boxes)],
         nap_salidas=[{"id_nap_salidas": n, "id_nap": box} for n, box in enumerate(outlets)],
     )
@@ -122,7 +130,9 @@ def test_offers_are_the_three_nearest_boxes(spark, neighbourhood):
 def test_outlets_go_to_the_closest_pairs_first(spark, neighbourhood):
     folder, terminals, pairs, free = neighbourhood
     served = greedy(pairs, free)
-    assert rows(assign_free_outlets(spark, folder)) == [(n, *served.get(n, (None, None))) for n in range(len(terminals))]
+    assert rows(assign_free_outlets(spark, folder)) == [
+        (n, *served.get(n, (None, None))) for n in range(len(terminals))
+    ]
 
 
 def test_pockets_are_the_chains_of_at_least_five_neighbours(spark, neighbourhood):
@@ -136,7 +146,9 @@ def test_pockets_are_the_chains_of_at_least_five_neighbours(spark, neighbourhood
 
 
 def assert_nearly_all_similar_pairs(found, texts):
-    grams = {key: {text[n : n + 3] for n in range(len(text) - 2)} for key, text in sorted(texts.items()) if len(text) > 2}
+    grams = {
+        key: {text[n : n + 3] for n in range(len(text) - 2)} for key, text in sorted(texts.items()) if len(text) > 2
+    }
     expected = {}
     for (a, first), (b, second) in combinations(grams.items(), 2):
         shared = len(first & second)
@@ -162,7 +174,9 @@ def test_similar_subscribers(spark, request, network):
 
 def test_searching_crowded_buckets_by_rare_grams_loses_nothing(spark):
     chance = random.Random(6)
-    texts = sorted({"".join(chance.choices("abc𝒜", k=chance.randint(3, 12))) + "towerblocknumber1234" for _ in range(300)})
+    texts = sorted(
+        {"".join(chance.choices("abc𝒜", k=chance.randint(3, 12))) + "towerblocknumber1234" for _ in range(300)}
+    )
     table = small_table(spark, list(enumerate(texts)), "id bigint, text string")
     searched = rows(similar_texts(table, max_small_bucket=1))
     assert searched == rows(similar_texts(table, max_small_bucket=len(texts)))

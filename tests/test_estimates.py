@@ -24,15 +24,19 @@ def folder(request):
 
 
 def test_olt_reach_is_within_five_percent(spark, folder):
-    sql = """SELECT if(grouping(id_olt) = 1, 'ALL', 'OLT'), id_olt, count(*), count(DISTINCT id_usuarios), count(DISTINCT mac)
+    sql = """SELECT if(grouping(id_olt) = 1, 'ALL', 'OLT'), id_olt, count(*),
+                    count(DISTINCT id_usuarios), count(DISTINCT mac)
              FROM reservation_onu GROUP BY ROLLUP (id_olt)"""
     expected = [(*row[:3], *(pytest.approx(n, rel=0.05, abs=2) for n in row[3:])) for row in rows(query(folder, sql))]
     assert rows(approx_olt_reach(spark, folder)) == expected
 
 
 def test_latency_percentiles_are_observed_values_of_nearly_the_right_rank(spark, folder):
-    sql = f"SELECT method, resource, list(latency_ms ORDER BY latency_ms) FROM {CALLS} WHERE latency_ms NOT NULL GROUP BY ALL"
-    for found, (*kind, times) in zip(rows(approx_latency_percentiles(spark, folder)), rows(query(folder, sql)), strict=True):
+    sql = f"""SELECT method, resource, list(latency_ms ORDER BY latency_ms)
+              FROM {CALLS} WHERE latency_ms IS NOT NULL GROUP BY ALL"""
+    for found, (*kind, times) in zip(
+        rows(approx_latency_percentiles(spark, folder)), rows(query(folder, sql)), strict=True
+    ):
         assert (*found[:3], found[-1]) == (*kind, len(times), times[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), found[3:6]):
             lowest, highest = math.floor((share - 0.002) * len(times)), math.ceil((share + 0.002) * len(times))
@@ -50,11 +54,18 @@ def test_frequent_lookups_are_all_found_and_well_counted(spark, folder):
 
 
 def test_the_pilot_has_exactly_its_share_of_every_stratum(spark, folder):
-    strata = {row[0]: row[1:] for row in rows(query(folder, "SELECT id_reservation_onu, id_olt, id_onu_type FROM reservation_onu"))}
+    strata = {
+        row[0]: row[1:]
+        for row in rows(query(folder, "SELECT id_reservation_onu, id_olt, id_onu_type FROM reservation_onu"))
+    }
     sizes = Counter(strata.values())
     drawn = rows(sample_pilot_reservations(spark, folder))
-    assert Counter(strata[n] for n in {row[0] for row in drawn}) == {key: math.ceil(size / 50) for key, size in sizes.items()}
-    assert drawn == [(n, *strata[n], sizes[strata[n]], math.ceil(sizes[strata[n]] / 50)) for n in sorted({r[0] for r in drawn})]
+    assert Counter(strata[n] for n in {row[0] for row in drawn}) == {
+        key: math.ceil(size / 50) for key, size in sizes.items()
+    }
+    assert drawn == [
+        (n, *strata[n], sizes[strata[n]], math.ceil(sizes[strata[n]] / 50)) for n in sorted({r[0] for r in drawn})
+    ]
 
 
 def test_the_pilot_depends_on_the_seed_but_not_on_order_or_ids(spark, data):
@@ -80,7 +91,9 @@ def test_model_guesses_match_the_simple_majority_rule(spark, sample_dir, out):
     found = infer_onu_models(spark, sample_dir, str(out)).collect()
     tested = [row for row in found if row.role == "TEST"]
     accuracy = fmean(row.predicted_type == row.actual_type for row in tested)
-    assert sorted((row.id_reservation_onu, row.actual_type) for row in tested) == [(n, label) for n, _, label in held_out]
+    assert sorted((row.id_reservation_onu, row.actual_type) for row in tested) == [
+        (n, label) for n, _, label in held_out
+    ]
     assert len(found) - len(tested) == query(sample_dir, "FROM reservation_onu").num_rows - len(labelled)
     assert all(row.predicted_type in overall and 0 <= row.confidence <= 1 for row in found)
     assert accuracy >= baseline - 0.01
@@ -100,7 +113,8 @@ def test_saved_rules_score_unseen_terminals_and_ignore_held_out_labels(spark, da
 
 
 def test_failure_forecasts_beat_the_rate_of_the_resource(spark, sample_dir, out):
-    sql = f"SELECT call_id, resource, (status BETWEEN 200 AND 299) IS NOT TRUE, sent_at FROM {CALLS} WHERE method = 'POST'"
+    sql = f"""SELECT call_id, resource, (status BETWEEN 200 AND 299) IS NOT TRUE, sent_at
+              FROM {CALLS} WHERE method = 'POST'"""
     posted = rows(query(sample_dir, sql))
     history = defaultdict(list)
     for _, resource, failed, _ in (row for row in posted if row[3] < TRAIN_BEFORE):
@@ -118,8 +132,14 @@ def test_failure_forecasts_beat_the_rate_of_the_resource(spark, sample_dir, out)
 
 def test_failure_forecasts_use_nothing_that_is_known_only_afterwards(spark, data, sample_dir, out):
     predict_post_failures(spark, sample_dir, str(out))
-    late = [call(1, 60, request="{}"), call(2, 60, request="{}", status=500, body="x", latency_ms=9), call(3, 60, resource="new")]
-    first, second, unseen = (row[3] for row in rows(predict_post_failures(spark, data(api_log=late), str(out), train=False)))
+    late = [
+        call(1, 60, request="{}"),
+        call(2, 60, request="{}", status=500, body="x", latency_ms=9),
+        call(3, 60, resource="new"),
+    ]
+    first, second, unseen = (
+        row[3] for row in rows(predict_post_failures(spark, data(api_log=late), str(out), train=False))
+    )
     assert first == second and 0 < unseen < 1
     assert [row[3] for row in rows(predict_post_failures(spark, data(api_log=late)))] == [0.5] * 3
 
@@ -131,7 +151,9 @@ def test_zones_are_nearest_settled_and_none_is_empty(spark, folder, out):
     centres = np.unique(own_centres, axis=0)
     assert set(zones) == set(range(12)) and len(centres) == 12
     assert costs == pytest.approx(((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1))
-    assert sum(points[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in range(12)) >= 0.99 * costs.sum()
+    assert sum(
+        points[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in range(12)
+    ) >= 0.99 * costs.sum()
     assert np.array_equal(found, rows(learn_crew_zones(spark, folder, str(out), train=False)))
 
 

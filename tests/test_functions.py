@@ -36,7 +36,18 @@ def outputs(spark):
 
 
 def test_leading_number(outputs):
-    cases = {"12abc": 12, "-34,61": -34, ".5": 0.5, " \t+1.5e2x": 150, "1e": 1, "5.": 5, "NaN": 0, "- 1": 0, "": 0, None: 0}
+    cases = {
+        "12abc": 12,
+        "-34,61": -34,
+        ".5": 0.5,
+        " \t+1.5e2x": 150,
+        "1e": 1,
+        "5.": 5,
+        "NaN": 0,
+        "- 1": 0,
+        "": 0,
+        None: 0,
+    }
     assert outputs(lambda df: coerce_numeric(df, "x"), cases) == cases
 
 
@@ -129,12 +140,16 @@ def test_secrets_are_masked_wherever_they_stand(spark):
     # The secrets are made up for the test.
     cases = {
         r'{"Password": "a\"b\\", "user": "password"}': ({"Password": "***", "user": "password"}, 1),
-        '{"l":[{"my_COMMUNITY" : -1.5e3},{"password":false}]}': ({"l": [{"my_COMMUNITY": "***"}, {"password": "***"}]}, 2),
+        '{"l":[{"my_COMMUNITY" : -1.5e3},{"password":false}]}': (
+            {"l": [{"my_COMMUNITY": "***"}, {"password": "***"}]}, 2
+        ),
         '{"password":null,"passwords":""}': ({"password": None, "passwords": "***"}, 1),
         '{"password":{"password":["]"]},"n":1}': ({"password": "***", "n": 1}, 1),
         r'{"pass\u0077ord":"x"}': ({"password": "***"}, 1),
         r'{"\u000community":"x"}': ({"\fommunity": "x"}, 0),
-        r'{"note":"\"password\":\"x\"","tags":["password","y"]}': ({"note": '"password":"x"', "tags": ["password", "y"]}, 0),
+        r'{"note":"\"password\":\"x\"","tags":["password","y"]}': (
+            {"note": '"password":"x"', "tags": ["password", "y"]}, 0
+        ),
         json.dumps({"password": "\\" * 200_000}): ({"password": "***"}, 1),
         "{}": ({}, 0),
     }

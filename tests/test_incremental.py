@@ -30,7 +30,9 @@ def forget_last_commit(out):
         path.unlink()
 
 
-@pytest.mark.parametrize("job", [stream_call_outcomes, stream_delivery_state, stream_challenge_pairs, stream_run_sessions])
+@pytest.mark.parametrize(
+    "job", [stream_call_outcomes, stream_delivery_state, stream_challenge_pairs, stream_run_sessions]
+)
 def test_call_streams_survive_disorder_copies_and_a_stop(spark, data, out, job):
     calls = awkward_tables()["api_log"]
     random.Random(1).shuffle(calls)

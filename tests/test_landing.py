@@ -60,7 +60,9 @@ def test_the_database_lands_as_the_declared_tables(spark, database, data, out):
     source = Inventory(spark, data(**small_network()))
     for name in SOURCE_TABLES:
         table = source[name].drop("id") if name in TABLES_WITHOUT_KEY else source[name]
-        table.toDF(*(physical_column(name, column) for column in table.columns)).write.jdbc(database.url, physical_table(name))
+        table.toDF(*(physical_column(name, column) for column in table.columns)).write.jdbc(
+            database.url, physical_table(name)
+        )
     land_database(spark, database, str(out))
     landed = Inventory(spark, str(out))
     landed.check_schemas(SOURCE_TABLES)
@@ -96,4 +98,12 @@ def test_missing_and_mistyped_columns_stop_the_landing(spark, data):
 def test_the_plan_mapping_keeps_the_order_of_its_lines(spark, tmp_path, out):
     (tmp_path / "mapping.csv").write_text("plan,olt_ip,package_n,package_tel\nZ,192.0.2.1,N,\nA,192.0.2.2,,T\n")
     land_plan_mapping(spark, str(tmp_path / "mapping.csv"), str(out))
-    assert rows(Inventory(spark, str(out))["plan_mapping"]) == [(0, "Z", "192.0.2.1", "N", None), (1, "A", "192.0.2.2", None, "T")]
+    assert rows(Inventory(spark, str(out))["plan_mapping"]) == [
+        (0, "Z", "192.0.2.1", "N", None),
+        (1, "A", "192.0.2.2", None, "T"),
+    ]
+
+
+def test_tables_are_not_landed_onto_themselves(spark, empty_dir):
+    with pytest.raises(ValueError, match="from which they are read"):
+        land_source_tables(spark, empty_dir, f"file:{empty_dir}/")

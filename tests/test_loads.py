@@ -68,7 +68,13 @@ def test_cto_documents(imported):
     splitter |= {"connectorType": 1, "connectorized": True, "level": "ACCESS", "origin": "MANUAL", "address": ""}
     splitter |= {"latitude": 0, "longitude": 0}
     splitter["ports"] = [port("input 0", "INPUT"), port("output 1", "OUTPUT"), port("output 2", "OUTPUT")]
-    cto = {"installation": "AIR_POLE", "operationalStatus": "PENDING", "origin": "MANUAL", "status": "ACTIVE", "type": 193}
+    cto = {
+        "installation": "AIR_POLE",
+        "operationalStatus": "PENDING",
+        "origin": "MANUAL",
+        "status": "ACTIVE",
+        "type": 193,
+    }
     cto |= {"sensors": [], "address": "", "referencePoint": "", "createdDate": CREATED, "longitude": 0}
     cto |= dict.fromkeys(["id", "connectorType", "lastModifiedDate", "note"])
     assert imported[f"{PROJECT}/ctos"] == [
@@ -78,7 +84,14 @@ def test_cto_documents(imported):
 
 
 def test_onu_document(imported):
-    onu = {"name": MAC, "macAddress": MAC, "address": ' 1 "Main", St\r\n2 ', "latitude": -34, "longitude": -58.5, "type": 22}
+    onu = {
+        "name": MAC,
+        "macAddress": MAC,
+        "address": ' 1 "Main", St\r\n2 ',
+        "latitude": -34,
+        "longitude": -58.5,
+        "type": 22,
+    }
     onu |= {"managementState": "UNMANAGED", "administrativeState": "ACTIVE", "operationalState": "ACTIVE"}
     onu |= dict.fromkeys(["gponSerialNumber", "description", "note", "referencePoint", "contractId"], "")
     onu |= dict.fromkeys(["id", "lastModifiedDate", "connectorType"]) | {"georeferenced": True, "createdDate": CREATED}
@@ -102,7 +115,12 @@ def test_vlan_documents(imported):
 def test_router_service_document(imported):
     lan = {"lanIpAddress": "10.0.0.1", "dhcpServerStart": "", "dhcpServerEnd": "192.168.1.254", "networkPrefixSize": 24}
     lan |= {"dhcpEnabled": True, "leasedTime": 86400, "dnsProxyEnabled": True}
-    wan = {"wanType": "PPPOE", "addressProtocolCombination": "IPv4_AND_IPv6", "dnsProxyAddressProtocol": "DISABLED", "dnsList": []}
+    wan = {
+        "wanType": "PPPOE",
+        "addressProtocolCombination": "IPv4_AND_IPv6",
+        "dnsProxyAddressProtocol": "DISABLED",
+        "dnsList": [],
+    }
     both = {"wifiChannel": "AUTO", "wifiSecurityType": "WPA_WPA2_PSK", "wpaVersion": "AUTO"}
     own = ("wifiIndex", "wifiRegion", "wifiMode", "wifiChannelWidth", "wpaEncryption")
     wifi = {
@@ -149,7 +167,11 @@ def test_the_log_accounts_for_every_post_without_a_secret(imported):
         entries = read_log(out, section)
         assert sum(entry["outcome"] == "ACCEPTED" and "id" in json.loads(entry["reply"]) for entry in entries) == sent
         assert "fake-" not in str(entries)
-    assert json.loads(read_log(out, "OLTs_ONUs")[0]["context"]) == {"latitude": "-31.4", "longitude": None, "readCommunity": "***"}
+    assert json.loads(read_log(out, "OLTs_ONUs")[0]["context"]) == {
+        "latitude": "-31.4",
+        "longitude": None,
+        "readCommunity": "***",
+    }
     assert [json.loads(entry["context"]) for entry in read_log(out, "Project")] == [{"id": 7}]
 
 
@@ -162,7 +184,9 @@ def test_a_finished_import_repeats_its_counts_and_nothing_else(spark, imported):
 
 def test_unresolved_rows_are_logged_but_not_sent(spark, data, out, wire):
     folder = data(**small_network(target_onu_types=[], target_vlans=[], target_olts=[], splitter=[]))
-    run_import(spark, folder, Run(str(out), transport=wire.transport()), ["onu", "fibra", "servico", "pacote", "ativacao"])
+    run_import(
+        spark, folder, Run(str(out), transport=wire.transport()), ["onu", "fibra", "servico", "pacote", "ativacao"]
+    )
     assert {request["path"] for request in wire.requests()} == {"ispmanager/vlan"}
     assert sorted(entry["hold_reason"] for entry in read_log(out, "*") if entry.get("outcome") == "HELD") == [
         "NO_MANAGEMENT_VLAN",
@@ -171,6 +195,7 @@ def test_unresolved_rows_are_logged_but_not_sent(spark, data, out, wire):
         "UNKNOWN_OLT",
         "UNKNOWN_VLAN",
     ]
+    assert rows(spark.read.parquet(str(out / "quarantine" / "onus" / "*")).select("id_reservation_onu")) == [(1,)]
 
 
 @pytest.mark.parametrize("job", [migrate_olts, migrate_ctos, diagnose_fibers, migrate_whole_network])
@@ -200,7 +225,9 @@ def test_a_later_run_sends_only_what_was_not_accepted(spark, data, out, wire):
     folder = data(**small_network(nap=[{"id_nap": n, "codigo": f"N{n}"} for n in range(5)]))
     migrate_ctos(spark, folder, Run(str(out), transport=wire.transport(unreliable)))
     assert len(wire.requests()) == 5
-    failures = {(entry["ref"], entry["outcome"], entry["error"]) for entry in read_log(out, "CTOs") if entry["status"] != 201}
+    failures = {
+        (entry["ref"], entry["outcome"], entry["error"]) for entry in read_log(out, "CTOs") if entry["status"] != 201
+    }
     assert failures == {("N1", "FAILED", "TimeoutError: no answer"), ("N2", "REJECTED", None)}
     migrate_ctos(spark, folder, Run(str(out), datetime(2025, 1, 1), transport=wire.transport()))
     assert [document["name"] for document in wire.documents()] == ["N1", "N2"]
@@ -272,7 +299,10 @@ def test_listed_onus_are_connected_through_their_own_paths_only(spark, data, out
 def test_an_oversized_document_is_held_with_its_row_intact(spark, data, two_outlets):
     two_outlets["reservation_onu"].append(RESERVATION | {"id_reservation_onu": 2, "id_cross_port": 2})
     inventory = Inventory(spark, data(**two_outlets))
-    assert rows(cto_outbox(inventory, Run(), max_ports=2).select("id_nap", "hold_reason")) == [(1, "TOO_LARGE"), (2, None)]
+    assert rows(cto_outbox(inventory, Run(), max_ports=2).select("id_nap", "hold_reason")) == [
+        (1, "TOO_LARGE"),
+        (2, None),
+    ]
     fibers = fiber_documents(fiber_rows(inventory, chosen_onus(inventory, Run()), max_ports=1))
     assert rows(fibers.select("input_count", "input_port_id", "hold_reason")) == [(2, 510, "TOO_LARGE")]
 
@@ -283,7 +313,9 @@ def test_diagnoses_go_to_the_log(spark, data, out):
 
 
 def test_a_challenge_is_answered_once_whatever_its_status(spark, data, wire):
-    migrate_olts(spark, data(**small_network()), Run(transport=wire.transport(lambda _: Reply(200, '{"fingerprint":"F"}'))))
+    migrate_olts(
+        spark, data(**small_network()), Run(transport=wire.transport(lambda _: Reply(200, '{"fingerprint":"F"}')))
+    )
     assert sorted(str(sent["sshParameters"]["fingerprint"]) for sent in wire.documents()) == ["F", "None"]
 
 
@@ -311,7 +343,10 @@ def test_the_whole_network_uses_the_ids_of_earlier_stages_and_resumes(spark, dat
         return Reply(503) if request.path.endswith("ctos") else accept_and_echo(request)
 
     def accepted(transport):
-        return {row.section: row.accepted for row in migrate_whole_network(spark, folder, Run(str(out), transport=transport)).collect()}
+        return {
+            row.section: row.accepted
+            for row in migrate_whole_network(spark, folder, Run(str(out), transport=transport)).collect()
+        }
 
     def created(resource):
         replies = spark.read.parquet(str(out / "replies" / resource)).where("status = 201").orderBy("doc_key")
@@ -326,7 +361,9 @@ def test_the_whole_network_uses_the_ids_of_earlier_stages_and_resumes(spark, dat
     assert created("fibers")["input"] == created("ctos")["splitters"][0]["ports"][2]["id"]
     assert created("fibers")["output"] == created("onus")["ports"][0]["id"]
     assert created("activity")["servicePackageId"] == created("servicepackage")["id"]
-    assert created("activity")["wifi"]["wifiParameters5G"] == created("internet-service")["routerService"]["wifi"]["wifi5G"]
+    assert created("activity")["wifi"][
+        "wifiParameters5G"
+    ] == created("internet-service")["routerService"]["wifi"]["wifi5G"]
 
 
 def test_in_the_whole_network_terminals_that_share_a_mac_get_their_own_ports(spark, data, wire, two_outlets):

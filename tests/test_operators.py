@@ -16,7 +16,10 @@ from fibershift.operators.skew import join_children, join_spread
 from fibershift.session import overridden, small_table
 from tests.support import rows
 
-SHUFFLE_EVERYTHING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SHUFFLE_EVERYTHING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -116,7 +119,11 @@ def test_the_working_project_is_the_first_unless_its_id_is_zero(spark, caplog, p
 
 @pytest.mark.parametrize(
     ("names", "whole", "substring"),
-    [(["S output port 10", "S output port 1"], 1, 0), (["output port 1"], 0, None), ([None, "S output port 01"], None, None)],
+    [
+        (["S output port 10", "S output port 1"], 1, 0),
+        (["output port 1"], 0, None),
+        ([None, "S output port 01"], None, None),
+    ],
 )
 def test_ports_by_whole_number_and_by_substring(spark, names, whole, substring):
     ports = [{"id": place, "name": name} for place, name in enumerate(names)]

@@ -126,7 +126,9 @@ def object_in(text):
 @pytest.mark.parametrize("network", ["sample_dir", "awkward_dir"])
 def test_the_audit_log_hides_every_secret_and_nothing_else(spark, request, out, network):
     folder = request.getfixturevalue(network)
-    posted = rows(query(folder, "SELECT DISTINCT call_id, run_id, ref, status, request FROM api_log WHERE method = 'POST'"))
+    posted = rows(
+        query(folder, "SELECT DISTINCT call_id, run_id, ref, status, request FROM api_log WHERE method = 'POST'")
+    )
     logged = rows(write_audit_log(spark, folder, Run(str(out))).drop("section"))
     for (*given, text), (*kept, masked, secrets) in zip(posted, logged, strict=True):
         expected = hidden(object_in(text))
@@ -139,4 +141,7 @@ def test_replies_are_masked_too_and_unreadable_ones_withheld(spark, data, out):
     bodies = ['[{"password":"fake-secret"}]', '{"password":"fake-sec']
     log = [call(n, resource="elsewhere", body=body) for n, body in enumerate(bodies)]
     write_audit_log(spark, data(api_log=log), Run(str(out)))
-    assert {entry["call_id"]: entry["reply"] for entry in read_log(out, "WARNING")} == {0: '[{"password":"***"}]', 1: None}
+    assert {entry["call_id"]: entry["reply"] for entry in read_log(out, "WARNING")} == {
+        0: '[{"password":"***"}]',
+        1: None,
+    }

@@ -22,7 +22,7 @@ def results(spark, request):
         session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
         return JOBS[name](session, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["network"], case["name"]): pool.submit(compute, request.getfixturevalue(case["network"]), case["name"])

@@ -64,6 +64,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_overridden_settings_come_back_after_a_failure(spark):
-    with pytest.raises(KeyError), overridden(spark, {"spark.sql.caseSensitive": "true", "spark.sql.shuffle.partitions": "3"}):
+    with pytest.raises(KeyError), overridden(
+        spark, {"spark.sql.caseSensitive": "true", "spark.sql.shuffle.partitions": "3"}
+    ):
         raise KeyError
     assert (spark.conf.get("spark.sql.caseSensitive"), spark.conf.get("spark.sql.shuffle.partitions")) == ("false", "8")

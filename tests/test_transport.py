@@ -52,7 +52,10 @@ def test_each_distinct_key_is_asked_for_once(spark, tmp_path, out):
     keys = small_table(spark, [(1, "a b"), (1, "a b"), (2, "&"), (None, "x")], "vid int, kind string")
     replies = scan_rest(keys, "vlan?vid={vid}&serviceType={kind}", wire.transport(), Folder(spark, str(out)))
     assert replies.count() == len(replies.collect()) == 2
-    assert [request["path"] for request in wire.requests()] == ["vlan?vid=1&serviceType=a+b", "vlan?vid=2&serviceType=%26"]
+    assert [request["path"] for request in wire.requests()] == [
+        "vlan?vid=1&serviceType=a+b",
+        "vlan?vid=2&serviceType=%26",
+    ]
 
 
 def test_one_bad_reply_does_not_stop_the_other_lookups(spark, data):
@@ -75,14 +78,21 @@ def test_fetched_snapshots_replace_the_older_ones(spark, data):
         "ispmanager/internet-service": {"content": [service, {"id": 5, "routerService": []}]},
     }
     folder = data(target_projects=[{"id": 7}])
-    snapshot_target(spark, RestTransport(lambda request: Reply(200, json.dumps(bodies.get(request.path, []))), 1), folder)
+    snapshot_target(
+        spark, RestTransport(lambda request: Reply(200, json.dumps(bodies.get(request.path, []))), 1), folder
+    )
     with pytest.raises(FetchError, match="401"):
         snapshot_target(spark, RestTransport(lambda _: Reply(401, "{}"), 1), folder)
     inventory = Inventory(spark, folder)
     inventory.check_schemas(TARGET_TABLES)
     assert inventory.project_id == 9
-    assert rows(inventory["target_onus"].select("pos", "project_id", "name", "ports.id")) == [(0, 9, "B", [80]), (1, 9, "A", None)]
-    assert rows(inventory["target_services"].select("id", "router_service.wifi.wifi5g.wifi_index")) == [(4, 2), (5, None)]
+    assert rows(inventory["target_onus"].select("pos", "project_id", "name", "ports.id")) == [
+        (0, 9, "B", [80]),
+        (1, 9, "A", None),
+    ]
+    assert rows(
+        inventory["target_services"].select("id", "router_service.wifi.wifi5g.wifi_index")
+    ) == [(4, 2), (5, None)]
 
 
 def test_logged_replies_become_typed_records_or_are_quarantined(spark, data, out):
