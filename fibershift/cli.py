@@ -7,6 +7,7 @@ import inspect
 import os
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from fibershift.sinks.transport import HttpsSender, RestTransport
 from fibershift.sources.database import Database
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.landing import land_database, land_plan_mapping
-from fibershift.sources.rest import snapshot_target
+from fibershift.sources.snapshots import snapshot_target
 from fibershift.storage import Folder, publish
 from fibershift.streaming.feed import Feed
 
@@ -56,7 +57,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.host is None:
         raise SystemExit("A snapshot needs --host.")
-    return snapshot_target(spark, _transport(args), args.data)
+    return snapshot_target(spark, _transport(args), args.data, args.paging)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,7 +65,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    refresh = refresh_by_fetching if args.host and not args.trust_replies else refresh_from_replies
+    by_fetching = partial(refresh_by_fetching, paging=args.paging)
+    refresh = by_fetching if args.host and not args.trust_replies else refresh_from_replies
     return migrate_whole_network(spark, args.data, _run(args, posts=True), refresh)
 
 
@@ -103,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--offset", type=int, help="rows before the page")
     target.add_argument("--host", help=f"the target's host, with the token in {TOKEN_VARIABLE}; without it, rehearse")
     target.add_argument("--concurrency", type=int, default=8, help="most calls in flight")
+    target.add_argument("--paging", help="query that asks for one page of a collection: 'page={page}&size=1000'")
 
     parser = argparse.ArgumentParser(prog="fibershift", description="Migrate and audit a fibre network's inventory.")
     parser.set_defaults(host=None, macs=None)

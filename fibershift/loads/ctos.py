@@ -10,13 +10,13 @@ from fibershift.functions.documents import document, port_count, port_names, spl
 from fibershift.functions.geo import COORDINATES
 from fibershift.functions.numbers import coerce_numeric
 from fibershift.functions.text import or_empty
-from fibershift.loads.loader import MAX_LISTED_PORTS, Load, Loader, as_outbox
+from fibershift.loads.loader import Load, Loader, as_outbox
 from fibershift.operators.grouping import flag_has_match, nest_children
 from fibershift.operators.ordering import number_rows, on_page
 from fibershift.operators.skew import join_children, join_spread
 from fibershift.plans.plant import kept_naps, reachable_splitters
 from fibershift.run import Run
-from fibershift.session import cut_lineage, shuffle_partitions
+from fibershift.session import cut_lineage, parallel_tasks
 from fibershift.sinks.delivery import as_payloads
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import CTOS
@@ -69,18 +69,18 @@ def splitter_document(splitter: Column) -> Column:
     return document(SPLITTER_CONSTANTS | described)
 
 
-def cto_outbox(inventory: Inventory, run: Run, max_ports: int = MAX_LISTED_PORTS) -> DataFrame:
+def cto_outbox(inventory: Inventory, run: Run) -> DataFrame:
     """One document per NAP code. Only codes and outlet counts are shuffled; the ports are generated afterwards."""
     named = kept_naps(inventory).withColumnsRenamed({"codigo": "name", "comentario": "note"})
     naps = on_page(named, "id_nap", run.page)
     members = cut_lineage(reachable_splitters(inventory, naps.select("id_nap")))
     sizes = members.groupBy("id_nap").agg(F.sum(port_count("outlets")).alias("ports"))
-    oversized = sizes.where(F.col("ports") > max_ports)
+    oversized = sizes.where(F.col("ports") > run.max_ports)
     fitting = join_spread(members, oversized, "id_nap", "left_anti")
     flagged = flag_has_match(naps, oversized, "id_nap", "too_large")
     nested = nest_children(flagged, fitting, "id_nap", "id_splitter", "splitters", F.struct("splitter_code", "outlets"))
     # A row grows about a hundredfold into its document, which adaptive execution cannot foresee.
-    spread = nested.repartition(shuffle_partitions(inventory.spark), "id_nap")
+    spread = nested.repartition(parallel_tasks(inventory.spark), "id_nap")
     rows = stamp_run_time(coerce_numeric(spread, COORDINATES), run.time)
     described = {
         "name": F.col("name"),

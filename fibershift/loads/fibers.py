@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fibershift.functions.documents import build_link_arrays
 from fibershift.functions.jsontext import render_json
-from fibershift.loads.loader import MAX_LISTED_PORTS, Load, Loader, as_outbox, run_load
+from fibershift.loads.loader import Load, Loader, as_outbox, run_load
 from fibershift.operators.filters import filter_in_list, filter_not_null
 from fibershift.operators.grouping import nest_children
 from fibershift.operators.ordering import on_page
@@ -17,7 +17,7 @@ from fibershift.operators.ports import join_nested_port
 from fibershift.operators.projections import pick_nested
 from fibershift.operators.skew import join_children, join_spread
 from fibershift.plans.calls import is_accepted, posts
-from fibershift.plans.plant import port_claims
+from fibershift.plans.plant import exact_port_claims, port_claims
 from fibershift.plans.target import ctos_by_code, project_onus
 from fibershift.run import Run
 from fibershift.session import cut_lineage
@@ -76,9 +76,11 @@ def chosen_onus(inventory: Inventory, run: Run) -> DataFrame:
 def port_searches(inventory: Inventory, onus: DataFrame, key: str = "mac") -> DataFrame:
     """One row per complete path and splitter searched, with the ``port`` found and the ``reach``.
 
-    Only paths whose ``key`` some ONU has are followed, and ``copies`` counts those ONUs.
+    Only paths whose ``key`` some ONU has are followed, and ``copies`` counts those ONUs. By MAC, any splitter with
+    the right code matches; by reservation, only the reservation's own.
     """
-    claims = join_spread(port_claims(inventory), onus.groupBy(key).agg(F.count("*").alias("copies")), key, "inner")
+    claims = port_claims(inventory) if key == "mac" else exact_port_claims(inventory)
+    claims = join_spread(claims, onus.groupBy(key).agg(F.count("*").alias("copies")), key, "inner")
     ctos = ctos_by_code(inventory).where("lists_splitters")
     housed = join_spread(claims, ctos.drop("splitters"), "nap_code")
     searched = join_nested_port(housed, ctos.select("nap_code", "splitters"), how="left")
@@ -86,7 +88,7 @@ def port_searches(inventory: Inventory, onus: DataFrame, key: str = "mac") -> Da
     return searched.withColumn("reach", sum(F.col(name).isNotNull().cast("int") for name in finds)).drop("ports")
 
 
-def fiber_rows(inventory: Inventory, onus: DataFrame, key: str = "mac", max_ports: int = MAX_LISTED_PORTS) -> DataFrame:
+def fiber_rows(inventory: Inventory, onus: DataFrame, max_ports: int, key: str = "mac") -> DataFrame:
     """Each ONU with the matches of the reservations that share its ``key``: their number, the last, and all names.
 
     Matches are gathered per key first, so repeated ONUs and repeated reservations are never paired.
@@ -126,13 +128,13 @@ def fiber_documents(fibers: DataFrame) -> DataFrame:
 
 
 def fiber_outbox(inventory: Inventory, run: Run) -> DataFrame:
-    return fiber_documents(fiber_rows(inventory, chosen_onus(inventory, run)))
+    return fiber_documents(fiber_rows(inventory, chosen_onus(inventory, run), run.max_ports))
 
 
 def own_fiber_outbox(inventory: Inventory, run: Run) -> DataFrame:
-    """For ONUs whose reservation is known from ``onu_origins``: each gets its own port, whoever shares its MAC."""
+    """For ONUs whose reservation is known from ``onu_origins``: each gets its own port, whatever names repeat."""
     onus = join_spread(chosen_onus(inventory, run), inventory["onu_origins"], "onu_id")
-    return fiber_documents(fiber_rows(inventory, onus, "id_reservation_onu"))
+    return fiber_documents(fiber_rows(inventory, onus, run.max_ports, "id_reservation_onu"))
 
 
 FIBER_LOAD = Load(FIBERS, fiber_outbox)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import operator
+import threading
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,6 @@ from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import Resource
 from fibershift.storage import output_folder
 
-# A document is one value in one task and one request. Those of one CTO or one MAC would near 100 MB with more ports
-# than this, so they are not assembled: they are held back as TOO_LARGE, and their rows stay whole in the job's result.
-MAX_LISTED_PORTS = 500_000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -40,12 +37,6 @@ class Load:
     answers_challenges: bool = False
 
 
-class Staged(NamedTuple):
-    outbox: DataFrame
-    ready: DataFrame
-    quarantined: DataFrame | None
-
-
 def as_outbox(payloads: DataFrame, columns: Sequence[str], holds: Mapping[str, Column] | None = None) -> DataFrame:
     """The flat ``columns``, the payload, and ``hold_reason``: the first of ``holds`` that applies, null if ready."""
     reason = first_that_applies(holds) if holds else document(None)
@@ -78,6 +69,8 @@ class Loader:
         self.label = run.label + _list_label(run.macs) + edition
         self.transport = run.transport or RestTransport(accept_all)
         self.log = RunLog(self.out, run.time)
+        # Loads take turns where the transport bounds the calls in flight, so that the bound holds for the whole run.
+        self._turn_to_post = threading.Lock() if self.transport.concurrency else nullcontext()
 
     def replies(self, resource: Resource) -> ReplyTable:
         return ReplyTable(self.out / "replies" / resource.name, self.label)
@@ -89,46 +82,40 @@ class Loader:
         return self.inventory.project_id is not None
 
     def execute(self, *loads: Load) -> list[DataFrame]:
-        """Carry out the loads and return their stored outboxes, which are empty without a working project.
+        """Carry out the loads and return their outboxes, which are all stored before anything is sent.
 
-        Outboxes and logs are written side by side. Posting goes load by load, so that the transport's bound on
-        calls in flight holds for the whole run.
+        Without a working project nothing is stored or sent, and the outboxes are empty.
         """
         if not self.has_project():
             return [load.outbox(self.inventory, self.run).limit(0) for load in loads]
-        spark = self.inventory.spark
-        staged = concurrently(spark, self._stage, loads)
-        log_writes = [partial(self.log.note, PROJECT_SECTION, "load", id=self.inventory.project_id)]
-        for load, (_, ready, quarantined) in zip(loads, staged):
-            self._send(load, ready)
-            parts = self._log_parts(load.resource, quarantined).items()
-            log_writes += [partial(self.log.record, load.resource.section, *part) for part in parts]
-        concurrently(spark, operator.call, log_writes)
-        return [stored.outbox for stored in staged]
-
-    def _stage(self, load: Load) -> Staged:
-        place = f"{load.resource.name}/{self.label}"
-        outbox = (self.out / "outbox" / place).store(lambda: load.outbox(self.inventory, self.run))
-        ready, held = split_resolved(outbox, is_ready())
-        return Staged(outbox, ready, None if held.isEmpty() else (self.out / "quarantine" / place).store(held))
-
-    def _send(self, load: Load, ready: DataFrame) -> None:
+        outboxes = concurrently(self.inventory.spark, self._stage, loads)
+        steps = [partial(self.log.note, PROJECT_SECTION, "load", id=self.inventory.project_id)]
+        for load, outbox in zip(loads, outboxes):
+            ready, held = split_resolved(outbox, is_ready())
+            steps += [partial(self._deliver, load, ready), partial(self._hold_back, load.resource, held)]
+        concurrently(self.inventory.spark, operator.call, steps)
+        return outboxes
+
+    def _stage(self, load: Load) -> DataFrame:
+        folder = self.out / "outbox" / load.resource.name / self.label
+        return folder.store(lambda: load.outbox(self.inventory, self.run))
+
+    def _deliver(self, load: Load, ready: DataFrame) -> None:
         path, replies = load.resource.path(self.inventory.project_id), self.replies(load.resource)
-        sink_rest(ready, path, self.transport, replies)
-        if load.answers_challenges:
-            sink_challenge_retry(path, self.transport, replies)
-
-    def _log_parts(self, resource: Resource, quarantined: DataFrame | None) -> dict[str, DataFrame]:
-        """Log entries by the name of their part: one part per batch of this run's replies, and one for held rows."""
-        replies = self.replies(resource)
+        with self._turn_to_post:
+            sink_rest(ready, path, self.transport, replies)
+            if load.answers_challenges:
+                sink_challenge_retry(path, self.transport, replies)
         answer = (outcome().alias("outcome"), "status", F.col("body").alias("reply"), "error")
-        parts = {
-            part.name.replace("part=", "sent-"): replies.read([part]).select(*PAYLOAD_COLUMNS, *answer)
-            for part in replies.own_parts()
-        }
-        if quarantined is not None:
-            parts[f"held-{self.label}"] = quarantined.selectExpr(*PAYLOAD_COLUMNS, "'HELD' AS outcome", "hold_reason")
-        return parts
+        for part in replies.own_parts():
+            entries = replies.read([part]).select(*PAYLOAD_COLUMNS, *answer)
+            self.log.record(load.resource.section, part.name.replace("part=", "sent-"), entries)
+
+    def _hold_back(self, resource: Resource, held: DataFrame) -> None:
+        if not held.isEmpty():
+            stored = (self.out / "quarantine" / resource.name / self.label).store(held)
+            entries = stored.selectExpr(*PAYLOAD_COLUMNS, "'HELD' AS outcome", "hold_reason")
+            self.log.record(resource.section, f"held-{self.label}", entries)
 
 
 def run_load(spark: SparkSession, data_dir: str, run: Run, load: Load) -> DataFrame:

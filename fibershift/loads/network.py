@@ -26,7 +26,7 @@ from fibershift.sinks.transport import RestTransport
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import ONUS, Resource
 from fibershift.sources.responses import as_snapshot, created_records
-from fibershift.sources.rest import fetch_snapshot
+from fibershift.sources.snapshots import fetch_snapshot
 from fibershift.storage import output_folder, publish
 
 # Each stage needs ids that the target gives out in the stages before it.
@@ -52,9 +52,9 @@ def refresh_from_replies(loader: Loader, resource: Resource) -> DataFrame:
     return as_snapshot(created, resource, F.col("target_id"), loader.inventory.project_id).distinct()
 
 
-def refresh_by_fetching(loader: Loader, resource: Resource) -> DataFrame:
+def refresh_by_fetching(loader: Loader, resource: Resource, paging: str | None = None) -> DataFrame:
     """The snapshot that the target sends when asked."""
-    return fetch_snapshot(resource, loader.inventory.project_id, loader.transport, loader.out)
+    return fetch_snapshot(resource, loader.inventory.project_id, loader.transport, loader.out, paging)
 
 
 def onu_origins(loader: Loader) -> DataFrame:

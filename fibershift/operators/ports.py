@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibershift.operators.skew import join_spread, shuffled
@@ -47,7 +47,12 @@ def find_port(match: str = "whole") -> Column:
 def join_nested_port(paths: DataFrame, ctos: DataFrame, match: str = "whole", how: str = "inner") -> DataFrame:
     """Pair each path with the splitters of its code in the CTO of its ``nap_code``, and add the ``port`` found.
 
-    The join is on the two codes; only the short port list of the matching splitter is searched per row.
+    The join is on the two codes; only the short port list of the matching splitter is searched per row. Paths that
+    have a ``namesake_no`` mean just that one, counted from 1, of a CTO's splitters with their code.
     """
-    paired = join_spread(paths, shuffled(cto_splitters(ctos)), ["nap_code", "splitter_code"], how)
-    return paired.withColumn("port", find_port(match))
+    keys, splitters = ["nap_code", "splitter_code"], cto_splitters(ctos)
+    if "namesake_no" in paths.columns:
+        # The rows of one window all come out of a single CTO record.
+        namesake_no = F.row_number().over(Window.partitionBy(*keys).orderBy("splitter_no")).cast("long")
+        keys, splitters = [*keys, "namesake_no"], splitters.withColumn("namesake_no", namesake_no)
+    return join_spread(paths, shuffled(splitters), keys, how).withColumn("port", find_port(match))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibershift.operators.skew import join_spread, shuffled
-from fibershift.session import cut_lineage, shuffle_partitions
+from fibershift.session import cut_lineage, parallel_tasks
 
 # With 20 bands of 7 hashes, 99% of the pairs right at the threshold share a bucket, and more of those above it.
 THRESHOLD = 0.8
@@ -52,7 +52,7 @@ def _bucket_keys(batch: pa.Array) -> pa.Array:
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """``id``, ``bucket`` and its number of ``members``, for buckets that hold more than one text."""
     keys = F.arrow_udf(_bucket_keys, "array<bigint>")("text")
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+    spread = texts.repartition(parallel_tasks(texts.sparkSession), "id")
     entries = cut_lineage(spread.select("id", keys.alias("keys"))).select("id", F.explode("keys").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return join_spread(entries, shuffled(sizes), "bucket", "inner")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibershift.functions.columns import Names, as_list
-from fibershift.session import shuffle_partitions
+from fibershift.session import parallel_tasks
 
 SALTS_PER_PARTITION = 4
 
@@ -33,9 +33,10 @@ def join_spread(left: DataFrame, right: DataFrame, on: Names, how: str = "left",
         joined = left.withColumn("_lane", lane).join(right.withColumn("_lane", lane).drop(*keys), "_lane", how)
     else:
         unset = " OR ".join(f"`{key}` IS NULL" for key in keys)
-        by_key = f"hash(`{keys[0]}`)"
-        spread = left.selectExpr("*", f"if({unset}, hash(`{left.columns[0]}`), {by_key}) AS _lane")
-        joined = spread.join(right.selectExpr("*", f"{by_key} AS _lane"), [*keys, "_lane"], how)
+        # A literal 0 would be folded out of the join key.
+        zero = f"hash(`{keys[0]}`) & 0"
+        spread = left.selectExpr("*", f"if({unset}, hash(`{left.columns[0]}`), {zero}) AS _lane")
+        joined = spread.join(right.selectExpr("*", f"{zero} AS _lane"), [*keys, "_lane"], how)
     added = [] if how in ("left_semi", "left_anti") else [name for name in right.columns if name not in keys]
     return joined.selectExpr(*(f"`{name}`" for name in [*left.columns, *added]))
 
@@ -47,7 +48,7 @@ def join_children(parents: DataFrame, children: DataFrame, on: Names, child_id:
     parent is copied to just those salts that its children use.
     """
     keys = as_list(on)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(parents.sparkSession)
+    salts = SALTS_PER_PARTITION * parallel_tasks(parents.sparkSession)
     salted = children.withColumn("_salt", F.pmod(F.xxhash64(*as_list(child_id)), salts))
     copied = join_spread(parents, salted.select(*keys, "_salt").distinct(), keys, how)
     return join_spread(copied, salted, [*keys, "_salt"], how).drop("_salt")

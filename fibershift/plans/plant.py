@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fibershift.functions.columns import fill_defaults
 from fibershift.operators.grouping import count_matches, dedup_by_key
 from fibershift.operators.joins import Step, join_inner_chain, join_left_chain, join_reachable
+from fibershift.operators.ordering import number_rows
 from fibershift.operators.skew import join_spread
 from fibershift.sources.inventory import Inventory
 
@@ -67,7 +68,7 @@ def port_claims(inventory: Inventory) -> DataFrame:
     """
     paths = complete_paths(inventory, inventory["reservation_onu"].select("id_reservation_onu", "id_cross_port", "mac"))
     number = (F.coalesce("nap_outlet", F.lit(0)).cast("long") - 1).alias("port_number")
-    return paths.select("id_reservation_onu", "mac", "nap_code", "splitter_code", "nap_outlet", number)
+    return paths.select("id_reservation_onu", "mac", "nap_code", "id_splitter", "splitter_code", "nap_outlet", number)
 
 
 def is_unwired() -> Column:
@@ -110,6 +111,14 @@ def reachable_splitters(inventory: Inventory, naps: DataFrame) -> DataFrame:
     return join_reachable(naps, feeds(inventory), cabinet_splitters(inventory), ("id_nap", "id_armarios"))
 
 
+def exact_port_claims(inventory: Inventory) -> DataFrame:
+    """``port_claims`` with ``namesake_no``: which splitter of that code in the CTO's document is the one meant."""
+    members = reachable_splitters(inventory, kept_naps(inventory).selectExpr("id_nap", "codigo AS nap_code"))
+    numbered = number_rows(members, "id_splitter", ["id_nap", "splitter_code"], "namesake_no")
+    keys = ["nap_code", "id_splitter"]
+    return join_spread(port_claims(inventory), numbered.select(*keys, "namesake_no"), keys)
+
+
 def outlet_usage(inventory: Inventory) -> DataFrame:
     """Every NAP outlet with whether it is ``fed`` by a trunk and how many ``reservations`` reach it.
 

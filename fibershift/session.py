@@ -74,9 +74,10 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The width of a shuffle in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallel_tasks(spark: SparkSession) -> int:
+    """The width of steps that adaptive execution cannot size: that of a shuffle, or a single machine's cores."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else partitions
 
 
 @contextmanager

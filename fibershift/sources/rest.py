@@ -1,4 +1,4 @@
-"""Fetching from the target: by key, or a whole collection at a time."""
+"""Fetching from the target by key."""
 
 from __future__ import annotations
 
@@ -12,22 +12,16 @@ from fibershift.functions.documents import document
 from fibershift.functions.jsontext import json_elements, json_integer, with_json
 from fibershift.functions.text import fill_template, form_encode
 from fibershift.operators.grouping import last_per_key
-from fibershift.operators.projects import first_project
 from fibershift.operators.skew import join_spread
 from fibershift.plans.calls import gets, is_accepted
 from fibershift.plans.subscribers import plans
-from fibershift.session import small_table
 from fibershift.sinks.transport import Transport
 from fibershift.sources.inventory import Inventory
-from fibershift.sources.resources import CTOS, PACKAGES, PROJECTS, RESOURCES, Resource
-from fibershift.sources.responses import as_snapshot, open_envelopes, scan_json_collection
+from fibershift.sources.resources import CTOS, PACKAGES, Resource
+from fibershift.sources.responses import scan_json_collection
 from fibershift.storage import Folder, output_folder, publish
 
 
-class FetchError(RuntimeError):
-    """The target gave no readable answer to a request for a whole collection."""
-
-
 @dataclass(frozen=True)
 class Replay:
     """A transport that answers each ``doc_key`` with the latest accepted reply logged for it, or an empty list."""
@@ -57,39 +51,6 @@ def scan_rest(keys: DataFrame, path_template: str, transport: Transport, replies
     return publish(transport.exchange(keys.dropna().distinct().withColumns(request)), replies)
 
 
-def fetch_snapshot(resource: Resource, project_id: int | None, transport: Transport, out: Folder) -> DataFrame:
-    """A whole collection as a snapshot table.
-
-    The target sends it as a single reply. Where that is too large, fetch by key or merge the replies to posts.
-    """
-    once = out.spark.range(1, numPartitions=1).toDF("request_no")
-    reply = scan_rest(once, resource.path(project_id), transport, out / "fetched" / resource.name)
-    failure = open_envelopes(reply).where(~is_accepted() | F.col("envelope").isNull()).select("status", "error").first()
-    if failure is not None:
-        raise FetchError(f"No readable list of {resource.name}: status {failure.status}, error {failure.error}")
-    return as_snapshot(scan_json_collection(reply), resource, F.col("record_no"), project_id)
-
-
-def snapshot_target(spark: SparkSession, transport: Transport, data_dir: str) -> DataFrame:
-    """Store a new version of every snapshot in ``data_dir``, and return the number of records in each.
-
-    Without a working project only the projects are fetched, and the other snapshots are empty.
-    """
-    inventory = Inventory(spark, data_dir)
-
-    def refresh(resource: Resource, project_id: int | None = None) -> DataFrame:
-        versions = inventory.versions(resource.snapshot)
-        if project_id is None and resource != PROJECTS:
-            return versions.append(small_table(spark, [], versions.schema))
-        return versions.append(fetch_snapshot(resource, project_id, transport, inventory.folder))
-
-    stored = {PROJECTS: refresh(PROJECTS)}
-    working_project = first_project(stored[PROJECTS])
-    stored |= {other: refresh(other, working_project) for other in RESOURCES if other.snapshot and other != PROJECTS}
-    sizes = [(resource.snapshot, records.count()) for resource, records in stored.items()]
-    return small_table(spark, sizes, "table_name string, records bigint")
-
-
 def fetch_ctos_by_name(
     spark: SparkSession,
     data_dir: str,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fibershift.session import is_single_machine, overridden, shuffle_partitions
+from fibershift.session import overridden, parallel_tasks
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.schemas import TABLES
 from fibershift.storage import Folder, UpsertTable
@@ -23,12 +23,6 @@ STATE_ON_DISK = {
 }
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """Each partition commits its state in every batch, so a single machine gets no more of them than it has cores."""
-    wanted = shuffle_partitions(spark)
-    return min(wanted, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else wanted
-
-
 @dataclass(frozen=True)
 class Feed:
     """How arriving files are consumed.
@@ -54,7 +48,7 @@ class Feed:
 
     def run(self, writer: DataStreamWriter, progress: Folder) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        width = {"spark.sql.shuffle.partitions": str(_state_partitions(progress.spark))}
+        width = {"spark.sql.shuffle.partitions": str(parallel_tasks(progress.spark))}
         with overridden(progress.spark, STATE_ON_DISK | width):
             query = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
         query.awaitTermination()

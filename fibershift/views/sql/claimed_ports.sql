@@ -1 +1 @@
-SELECT id_reservation_onu, mac, nap_code, splitter_code, nap_outlet, port_number FROM paths WHERE complete
+SELECT id_reservation_onu, mac, nap_code, id_splitter, splitter_code, nap_outlet, port_number FROM paths WHERE complete

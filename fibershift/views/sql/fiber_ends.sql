@@ -1,13 +1,10 @@
 WITH inputs AS (
-    SELECT o.pos AS onu_pos, (row_number() OVER matches)::INT - 1 AS place, m.port.name, 'INPUT' AS type,
-           coalesce(last_value(m.latitude) OVER matches, 0) AS latitude,
-           coalesce(last_value(m.longitude) OVER matches, 0) AS longitude
+    SELECT o.pos AS onu_pos, m.port.name, 'INPUT' AS type, coalesce(m.latitude, 0) AS latitude,
+           coalesce(m.longitude, 0) AS longitude
     FROM project_onus o JOIN port_searches m ON m.mac = o.name AND m.port IS NOT NULL
-    WINDOW matches AS (
-        PARTITION BY o.pos ORDER BY id_reservation_onu, splitter_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    )
+    QUALIFY row_number() OVER (PARTITION BY o.pos ORDER BY id_reservation_onu DESC, splitter_no DESC) = 1
 )
 FROM inputs
 UNION ALL
-SELECT pos, listed::INT, ports[1].name, 'OUTPUT', coalesce(latitude, 0), coalesce(longitude, 0)
-FROM project_onus JOIN (SELECT onu_pos AS pos, count(*) AS listed FROM inputs GROUP BY ALL) USING (pos)
+SELECT pos, ports[1].name, 'OUTPUT', coalesce(latitude, 0), coalesce(longitude, 0)
+FROM project_onus WHERE pos IN (SELECT onu_pos FROM inputs)

@@ -6,14 +6,7 @@ from datetime import datetime
 import pytest
 
 from fibershift.loads.ctos import cto_outbox, migrate_ctos
-from fibershift.loads.fibers import (
-    chosen_onus,
-    diagnose_fibers,
-    fiber_documents,
-    fiber_rows,
-    migrate_fibers,
-    migrate_fibers_for_macs,
-)
+from fibershift.loads.fibers import diagnose_fibers, fiber_outbox, migrate_fibers, migrate_fibers_for_macs
 from fibershift.loads.importer import run_import
 from fibershift.loads.network import migrate_whole_network
 from fibershift.loads.olts import answer_fingerprint_challenges, migrate_olts
@@ -299,11 +292,11 @@ def test_listed_onus_are_connected_through_their_own_paths_only(spark, data, out
 def test_an_oversized_document_is_held_with_its_row_intact(spark, data, two_outlets):
     two_outlets["reservation_onu"].append(RESERVATION | {"id_reservation_onu": 2, "id_cross_port": 2})
     inventory = Inventory(spark, data(**two_outlets))
-    assert rows(cto_outbox(inventory, Run(), max_ports=2).select("id_nap", "hold_reason")) == [
+    assert rows(cto_outbox(inventory, Run(max_ports=2)).select("id_nap", "hold_reason")) == [
         (1, "TOO_LARGE"),
         (2, None),
     ]
-    fibers = fiber_documents(fiber_rows(inventory, chosen_onus(inventory, Run()), max_ports=1))
+    fibers = fiber_outbox(inventory, Run(max_ports=1))
     assert rows(fibers.select("input_count", "input_port_id", "hold_reason")) == [(2, 510, "TOO_LARGE")]
 
 
@@ -366,8 +359,8 @@ def test_the_whole_network_uses_the_ids_of_earlier_stages_and_resumes(spark, dat
     ] == created("internet-service")["routerService"]["wifi"]["wifi5G"]
 
 
-def test_in_the_whole_network_terminals_that_share_a_mac_get_their_own_ports(spark, data, wire, two_outlets):
-    two_outlets["splitter"][0]["salidas"] = 16
+def test_in_the_whole_network_shared_macs_and_codes_do_not_mix_up_ports(spark, data, wire, two_outlets):
+    two_outlets["splitter"] = [{"id_splitter": n, "codigo": "SP", "id_armario": 1, "salidas": 16 * n} for n in range(3)]
     two_outlets["reservation_onu"].append(RESERVATION | {"id_reservation_onu": 2, "id_cross_port": 2})
     migrate_whole_network(spark, data(**two_outlets), Run(transport=wire.transport(accept_and_echo)))
     ends = [[listed["name"] for listed in sent["ports"]] for sent in wire.documents() if "wayPoints" in sent]

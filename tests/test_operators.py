@@ -42,7 +42,7 @@ def largest_share(df):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_one(spark, shuffled, how):
-    left, right = keyed(spark, "a", 60, 1), keyed(spark, "b", 20, 4)
+    left, right = keyed(spark, "a", 60, 1), keyed(spark, "b", 20, 4).selectExpr("b", "bigint(key) AS key")
     plain = left.join(right, "key", how)
     assert rows(join_spread(left, right, "key", how).select(*plain.columns)) == rows(plain)
 

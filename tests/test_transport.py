@@ -9,9 +9,11 @@ from pyspark import TaskContext
 from fibershift.session import small_table
 from fibershift.sinks.transport import HttpsSender, Reply, Request, RestTransport
 from fibershift.sources.inventory import Inventory
+from fibershift.sources.resources import ONUS
 from fibershift.sources.responses import parse_target_responses
-from fibershift.sources.rest import FetchError, fetch_ctos_by_name, scan_rest, snapshot_target
+from fibershift.sources.rest import fetch_ctos_by_name, scan_rest
 from fibershift.sources.schemas import TARGET_TABLES
+from fibershift.sources.snapshots import FetchError, fetch_snapshot, snapshot_target
 from fibershift.storage import Folder
 from tests.support import Wire, call, rows
 
@@ -95,6 +97,20 @@ def test_fetched_snapshots_replace_the_older_ones(spark, data):
     ) == [(4, 2), (5, None)]
 
 
+def test_a_paged_collection_keeps_its_order_across_pages(spark, out):
+    def one_page(request):
+        start = 3 * int(request.path.removeprefix("ospmanager/projects/7/onus?page="))
+        return Reply(200, json.dumps({"content": [{"id": n} for n in range(100, 0, -1)][start : start + 3]}))
+
+    snapshot = fetch_snapshot(ONUS, 7, RestTransport(one_page), Folder(spark, str(out)), "page={page}")
+    assert [onu_id for _, onu_id in rows(snapshot.select("pos", "id"))] == list(range(100, 0, -1))
+
+
+def test_a_target_that_ignores_the_paging_is_noticed(spark, out):
+    with pytest.raises(FetchError, match="same records"):
+        fetch_snapshot(ONUS, 7, RestTransport(lambda _: Reply(200, '[{"id":1}]')), Folder(spark, str(out)), "p={page}")
+
+
 def test_logged_replies_become_typed_records_or_are_quarantined(spark, data, out):
     splitters = [{"name": "S", "ports": [{"id": 3, "name": "p"}]}]
     bodies = [json.dumps([{"id": 1, "latitude": 2, "splitters": splitters}]), "[]", '[{"id":', None]
