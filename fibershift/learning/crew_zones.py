@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +22,12 @@ Centre = tuple[float, float]
 CENTRE_SCHEMA = "zone int, centre_latitude double, centre_longitude double"
 # Centres are final once moving them to their zones' means would save less than this share of the squared distances.
 SETTLED_GAIN = 0.002
+PATCHES_PER_ZONE = 8
+
+
+class Patch(NamedTuple):
+    centre: Centre
+    size: int
 
 
 def with_zone(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
@@ -55,16 +63,33 @@ def _settle(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre
         earlier_cost = cost
 
 
+def _merge_patches(patches: list[Patch], zones: int) -> list[Centre]:
+    """Keep joining the two patches whose union adds least to the squared distances (Ward's rule)."""
+
+    def added_cost(pair: tuple[Patch, Patch]) -> float:
+        a, b = pair
+        return a.size * b.size / (a.size + b.size) * math.dist(a.centre, b.centre) ** 2
+
+    while len(patches) > zones:
+        a, b = min(itertools.combinations(patches, 2), key=added_cost)
+        north, east = ((x * a.size + y * b.size) / (a.size + b.size) for x, y in zip(a.centre, b.centre))
+        patches = [*(patch for patch in patches if patch not in (a, b)), Patch((north, east), a.size + b.size)]
+    return [patch.centre for patch in patches]
+
+
 def train_centres(points: DataFrame, zones: int, seed: int = 0) -> list[Centre]:
-    """``zones`` centres from south to north, each nearest to some point; fewer only if the points run out."""
-    first = points.select(*COORDINATES).first()
-    if first is None:
+    """``zones`` centres from south to north, each nearest to some point; fewer only if the points run out.
+
+    Asked for few centres, k-means often spends two on one town and one on two. So it first finds many small
+    patches, which are merged down to the zones and then settled on all points.
+    """
+    if points.isEmpty():
         return []
-    centres = [tuple(first)]
-    if zones > 1:
-        model = KMeans(k=zones, seed=seed).fit(points.select(array_to_vector(F.array(*COORDINATES)).alias("features")))
-        centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-    return _settle(points, centres, zones)
+    features = points.select(array_to_vector(F.array(*COORDINATES)).alias("features"))
+    model = KMeans(k=zones * PATCHES_PER_ZONE, maxIter=5, seed=seed).fit(features)
+    found = zip(model.clusterCenters(), model.summary.clusterSizes)
+    patches = [Patch(tuple(centre.tolist()), size) for centre, size in found if size]
+    return _settle(points, _merge_patches(patches, zones), zones)
 
 
 def learn_crew_zones(

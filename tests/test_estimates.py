@@ -1,6 +1,7 @@
 """Sketches, the sample and the learnt models against exact counts and held-out rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -164,3 +165,15 @@ def test_few_places_get_one_zone_each(spark, data, places):
     found = learn_crew_zones(spark, data(reservation_onu=reservations)).collect()
     assert {row.zone for row in found} == set(range(places))
     assert all((row.latitude, row.longitude) == (row.centre_latitude, row.centre_longitude) for row in found)
+
+
+def test_twelve_towns_of_very_different_size_get_a_zone_each(spark, data):
+    chance = random.Random(7)
+    towns = [town for town in range(12) for _ in range(1000 if town < 3 else 20)]
+    places = [(town // 4 + 1 + chance.uniform(0, 0.1), town % 4 + chance.uniform(0, 0.1)) for town in towns]
+    reservations = [
+        {"id_reservation_onu": n, "latitude": f"{north:.6f}", "longitude": f"{east:.6f}"}
+        for n, (north, east) in enumerate(places)
+    ]
+    found = learn_crew_zones(spark, data(reservation_onu=reservations)).collect()
+    assert len({(towns[row.id_reservation_onu], row.zone) for row in found}) == len({row.zone for row in found}) == 12

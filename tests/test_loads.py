@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from fibershift.loads.ctos import cto_outbox, migrate_ctos
 from fibershift.loads.fibers import diagnose_fibers, fiber_outbox, migrate_fibers, migrate_fibers_for_macs
@@ -15,7 +16,7 @@ from fibershift.loads.services import migrate_internet_services
 from fibershift.operators.ordering import Page
 from fibershift.run import Run
 from fibershift.sinks.rehearsal import accept_all, accept_and_echo
-from fibershift.sinks.transport import Reply
+from fibershift.sinks.transport import Reply, Request
 from fibershift.sources.inventory import InputError, Inventory
 from tests.network import MAC, ONU, RESERVATION, small_network
 from tests.support import Wire, call, read_log, rows, write_tables
@@ -246,6 +247,18 @@ def test_a_crash_costs_only_the_batch_under_way(spark, data, out, wire):
     assert wire.requests() == []
 
 
+def test_a_lost_task_repeats_its_posts_but_stores_each_reply_once(spark, data, out, wire):
+    def lost_once(request):
+        if request.key.endswith(":7}") and TaskContext.get().attemptNumber() == 0:
+            raise SystemExit("executor lost")
+        return accept_all(request)
+
+    folder = data(reservation_onu=[{"id_reservation_onu": n, "mac": MAC} for n in range(20)])
+    post_documents(spark, folder, Run(str(out), transport=wire.transport(lost_once)))
+    digests = [Request(**request).digest() for request in wire.requests()]
+    assert len(digests) > len(set(digests)) == spark.read.parquet(str(out / "replies" / "registrations")).count() == 20
+
+
 def test_pages_are_cut_before_the_rows_are_multiplied(spark, data, wire):
     naps = [{"id_nap": 1, "codigo": "Ñ 1"}, {"id_nap": 2, "codigo": "Ñ 1"}, {"id_nap": 3, "codigo": "B"}]
     network = small_network(nap=naps, target_onus=[ONU | {"name": "other"}, ONU | {"id": 61}, ONU | {"id": 62}])

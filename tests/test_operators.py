@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fibershift.audits.settings import lookup_single_account
 from fibershift.operators.filters import filter_compare, filter_in_list, split_resolved
 from fibershift.operators.grouping import concat_children, nest_children
 from fibershift.operators.lookups import attach_singleton, lookup_scalar
@@ -101,6 +102,14 @@ def test_a_scalar_lookup_fails_only_on_an_ambiguity_that_it_meets(spark):
         lookup_scalar(spark.range(3), cities, "id", "city").collect()
 
 
+def test_the_strict_account_lookup_fails_at_once(spark, data):
+    reservations = [{"id_reservation_onu": 1, "id_usuarios": 1}]
+    folder = data(reservation_onu=reservations, reservation_pppoe=[{"id": n, "id_usuario": 1} for n in (1, 2)])
+    assert rows(lookup_single_account(spark, folder)) == [(1, 2, True, "SEVERAL", None)]
+    with pytest.raises(SparkRuntimeException, match="Several rows"):
+        lookup_single_account(spark, folder, strict=True)
+
+
 def test_a_singleton_from_an_empty_table_is_null(spark):
     assert rows(attach_singleton(spark.range(1), small_table(spark, [], "pos int, v int"), "v")) == [(0, None)]
 
