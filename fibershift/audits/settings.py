@@ -25,7 +25,7 @@ WPA_PASSPHRASE = r"^[ -~]{8,63}\z"
 
 
 def lan_verdict() -> Column:
-    """Judges the texts of ``LAN_ADDRESSES`` and their numbers, which must stand beside them."""
+    """The first fault in the texts of ``LAN_ADDRESSES`` and their numbers, which must stand beside them."""
     gateway, mask, start, end = map(F.col, LAN_ADDRESSES)
     network = gateway.bitwiseAND(mask)
     faults = {
@@ -41,7 +41,7 @@ def lan_verdict() -> Column:
 
 
 def validate_lan_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every LAN configuration, also against the 24-bit prefix that the load sends, and count its users."""
+    """Check every LAN configuration, also against the 24-bit prefix that the load sends, and count its users."""
     inventory = Inventory(spark, data_dir)
     reservations = inventory["reservation_onu"]
     used = count_matches(lan_settings(inventory), reservations, "id_lan_configuration_onu", "reservations")

@@ -1,12 +1,15 @@
 WITH links(child_table, child_column, parent) AS (
     VALUES ('reservation_onu', 'id_usuarios', 'usuarios'), ('reservation_onu', 'id_cross_port', 'cross_port'),
            ('reservation_onu', 'id_onu_type', 'onu_type'), ('reservation_onu', 'id_onu_profile', 'onu_profile'),
-           ('reservation_onu', 'id_olt', 'olt'), ('reservation_onu', 'id_lan_configuration_onu', 'lan_configuration_onu'),
-           ('cross_port', 'id_splitter_salidas', 'splitter_salidas'), ('cross_port', 'id_troncales_nap', 'troncales_nap'),
+           ('reservation_onu', 'id_olt', 'olt'),
+           ('reservation_onu', 'id_lan_configuration_onu', 'lan_configuration_onu'),
+           ('cross_port', 'id_splitter_salidas', 'splitter_salidas'),
+           ('cross_port', 'id_troncales_nap', 'troncales_nap'),
            ('troncales_nap', 'id_nap_salidas', 'nap_salidas'), ('troncales_nap', 'id_armarios', 'armarios'),
            ('nap_salidas', 'id_nap', 'nap'), ('splitter_salidas', 'id_splitter', 'splitter'),
            ('splitter', 'id_armario', 'armarios'), ('usuarios', 'id_ciudad', 'ciudades'),
-           ('reservation_pppoe', 'id_usuario', 'usuarios'), ('dmz_configuration', 'id_reservation_onu', 'reservation_onu'),
+           ('reservation_pppoe', 'id_usuario', 'usuarios'),
+           ('dmz_configuration', 'id_reservation_onu', 'reservation_onu'),
            ('forwarding_configuration', 'id_reservation_onu', 'reservation_onu')
 ),
 all_rows(table_name, id, fields) AS (

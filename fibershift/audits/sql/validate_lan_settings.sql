@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT id, [local_ip, subnetmask, dhcp_iprange_start, dhcp_iprange_end] AS texts,
-           [if(regexp_full_match(t, '\d{1,3}(\.\d{1,3}){3}'), try_cast(string_split(t, '.') AS BIGINT[]), NULL) FOR t IN texts]
+           [if(regexp_full_match(t, '\d{1,3}(\.\d{1,3}){3}'), try_cast(string_split(t, '.') AS BIGINT[]),
+               NULL) FOR t IN texts]
                AS octets,
            [if(list_max(o) <= 255, (o[1] << 24) + (o[2] << 16) + (o[3] << 8) + o[4], NULL) FOR o IN octets] AS numbers,
            numbers[1] AS gateway, numbers[2] AS mask, numbers[3] AS low, numbers[4] AS high

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -30,6 +31,7 @@ from fibershift.streaming.feed import Feed
 TOKEN_VARIABLE = "FIBERSHIFT_TOKEN"
 DATABASE_VARIABLES = {"user": "FIBERSHIFT_DB_USER", "password": "FIBERSHIFT_DB_PASSWORD"}
 LIVE_CALLS_PER_TASK = 1_000
+OPTION_READERS = {int: int, float: float, bool: json.loads, datetime: datetime.fromisoformat}
 
 
 def _transport(args: argparse.Namespace) -> RestTransport | None:
@@ -74,6 +76,15 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_exports(spark, args.data, _run(args, posts=False), args.choices)
 
 
+def _option(text: str, parameters: Mapping[str, inspect.Parameter]) -> tuple[str, object]:
+    """Read ``name=value`` by the type of that parameter's default."""
+    readers = {name: OPTION_READERS.get(type(parameter.default)) for name, parameter in parameters.items()}
+    name, _, value = text.partition("=")
+    if not readers.get(name):
+        raise SystemExit(f"The job has no option {name!r}, only {list(filter(readers.get, readers))}.")
+    return name, readers[name](value)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = all_jobs()[args.name]
     wanted = inspect.signature(job).parameters
@@ -85,11 +96,10 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         "limit": args.limit,
         "offset": args.offset,
         "feed": Feed(every=args.every),
-        "train": not args.saved_model,
         "project_id": Inventory(spark, args.data).project_id if args.host and "project_id" in wanted else None,
     }
     options = {name: value for name, value in offered.items() if name in wanted and value is not None}
-    rows = job(spark, args.data, **options)
+    rows = job(spark, args.data, **options | dict(_option(text, wanted) for text in args.set))
     folder = Folder(spark, run.out_dir) / "results" / args.name
     print(f"The rows are in the newest part of {folder.path}")
     return publish(rows, folder).groupBy().count()
@@ -131,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("job", _job, "run any job and store its rows as Parquet", data, run, target)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the list command")
     job.add_argument("--every", help="keep a streaming job running at this interval, such as '1 minute'")
-    job.add_argument("--saved-model", action="store_true", help="score with the model in --out instead of training")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job option, like train=false")
     command("list", None, "name and describe all jobs")
     return parser
 

@@ -10,10 +10,11 @@ from fibershift.functions.documents import document, port_count, port_names, spl
 from fibershift.functions.geo import COORDINATES
 from fibershift.functions.numbers import coerce_numeric
 from fibershift.functions.text import or_empty
-from fibershift.loads.loader import Load, Loader, as_outbox
+from fibershift.loads.loader import Load, Loader, as_outbox, is_ready
+from fibershift.operators.filters import split_resolved
 from fibershift.operators.grouping import flag_has_match, nest_children
 from fibershift.operators.ordering import number_rows, on_page
-from fibershift.operators.skew import join_children, join_spread
+from fibershift.operators.skew import join_spread
 from fibershift.plans.plant import kept_naps, reachable_splitters
 from fibershift.run import Run
 from fibershift.session import cut_lineage, parallel_tasks
@@ -22,6 +23,7 @@ from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import CTOS
 
 COLUMNS = ("id_nap", "name", "note", "latitude", "longitude", "created_date")
+SPLITTER_COLUMNS = ("id_splitter", "splitter_code", "outlets")
 
 # The fields that are the same in every CTO and in every splitter.
 CTO_CONSTANTS = {
@@ -78,7 +80,7 @@ def cto_outbox(inventory: Inventory, run: Run) -> DataFrame:
     oversized = sizes.where(F.col("ports") > run.max_ports)
     fitting = join_spread(members, oversized, "id_nap", "left_anti")
     flagged = flag_has_match(naps, oversized, "id_nap", "too_large")
-    nested = nest_children(flagged, fitting, "id_nap", "id_splitter", "splitters", F.struct("splitter_code", "outlets"))
+    nested = nest_children(flagged, fitting, "id_nap", "id_splitter", "splitters", F.struct(*SPLITTER_COLUMNS))
     # A row grows about a hundredfold into its document, which adaptive execution cannot foresee.
     spread = nested.repartition(parallel_tasks(inventory.spark), "id_nap")
     rows = stamp_run_time(coerce_numeric(spread, COORDINATES), run.time)
@@ -91,31 +93,35 @@ def cto_outbox(inventory: Inventory, run: Run) -> DataFrame:
         "splitters": F.when(~F.col("too_large"), F.transform("splitters", splitter_document)),
     }
     payloads = as_payloads(rows, CTO_CONSTANTS | described, "id_nap", "name")
-    return as_outbox(payloads, COLUMNS, {"TOO_LARGE": F.col("too_large")})
+    return as_outbox(payloads, [*COLUMNS, "splitters"], {"TOO_LARGE": F.col("too_large")})
 
 
 CTO_LOAD = Load(CTOS, cto_outbox)
 
 
-def cto_splitter_rows(inventory: Inventory, ctos: DataFrame) -> DataFrame:
-    """The CTOs as a flat table: one row per splitter, or one row for a CTO without any."""
-    members = reachable_splitters(inventory, ctos.select("id_nap"))
-    outlets = F.col("outlets")
-    splitters = number_rows(members, "id_splitter", "id_nap", "splitter_no")
-    found = F.col("id_splitter").isNotNull()
-    return join_children(ctos, splitters, "id_nap", "id_splitter").select(
-        *ctos.columns,
-        "id_splitter",
-        F.col("splitter_no").cast("int"),
-        F.when(found, or_empty("splitter_code")).alias("splitter_name"),
-        splitter_type(outlets).alias("splitter_type"),
-        balancing(outlets).alias("balancing"),
-        F.when(found, F.array_join(port_names(outlets), ",")).alias("port_names"),
-    )
+def numbered_splitters(inventory: Inventory, outbox: DataFrame) -> DataFrame:
+    """One row per CTO and ``splitter``, or one for a CTO without any. Those too many for a list are joined anew."""
+    listed, unlisted = split_resolved(outbox, is_ready())
+    unpacked = listed.select(*COLUMNS, F.posexplode_outer("splitters").alias("place", "splitter"))
+    rows = unpacked.selectExpr(*COLUMNS, "place + 1 AS splitter_no", "splitter")
+    if unlisted.isEmpty():
+        return rows
+    members = reachable_splitters(inventory, unlisted.select(*COLUMNS))
+    numbered = number_rows(members, "id_splitter", "id_nap", "splitter_no")
+    return rows.union(numbered.select(*COLUMNS, "splitter_no", F.struct(*SPLITTER_COLUMNS)))
 
 
 def migrate_ctos(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Load one CTO per NAP code, made from the code's lowest NAP, with all splitters of the cabinets that feed it."""
     inventory = Inventory(spark, data_dir)
     (outbox,) = Loader(inventory, run).execute(CTO_LOAD)
-    return cto_splitter_rows(inventory, outbox.select(*COLUMNS))
+    found, outlets = F.col("splitter").isNotNull(), F.col("splitter.outlets")
+    return numbered_splitters(inventory, outbox).select(
+        *COLUMNS,
+        "splitter.id_splitter",
+        F.col("splitter_no").cast("int"),
+        F.when(found, or_empty("splitter.splitter_code")).alias("splitter_name"),
+        splitter_type(outlets).alias("splitter_type"),
+        balancing(outlets).alias("balancing"),
+        F.when(found, F.array_join(port_names(outlets), ",")).alias("port_names"),
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import operator
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
@@ -18,7 +17,7 @@ from fibershift.functions.documents import document
 from fibershift.operators.filters import split_resolved
 from fibershift.operators.projects import NO_PROJECT
 from fibershift.run import Run
-from fibershift.session import concurrently
+from fibershift.session import concurrently, together
 from fibershift.sinks.audit_log import PROJECT_SECTION, RunLog
 from fibershift.sinks.delivery import PAYLOAD_COLUMNS, ReplyTable, outcome, sink_challenge_retry, sink_rest
 from fibershift.sinks.rehearsal import accept_all
@@ -93,7 +92,7 @@ class Loader:
         for load, outbox in zip(loads, outboxes):
             ready, held = split_resolved(outbox, is_ready())
             steps += [partial(self._deliver, load, ready), partial(self._hold_back, load.resource, held)]
-        concurrently(self.inventory.spark, operator.call, steps)
+        together(self.inventory.spark, *steps)
         return outboxes
 
     def _stage(self, load: Load) -> DataFrame:

@@ -6,7 +6,8 @@ LEFT JOIN (
     SELECT id_nap, id_splitter, (row_number() OVER (PARTITION BY id_nap ORDER BY id_splitter))::INT AS splitter_no,
            coalesce(codigo, '') AS splitter_name, 'SPLITTER_1X' || outlets AS splitter_type,
            if(outlets = 2, 'BALANCING_50x50', NULL) AS balancing,
-           if(outlets < 0, '', array_to_string(['input 0'] || ['output ' || i FOR i IN range(1, outlets + 1)], ',')) AS port_names
+           if(outlets < 0, '', array_to_string(['input 0'] || ['output ' || i FOR i IN range(1, outlets + 1)], ','))
+               AS port_names
     FROM nap_splitters
 ) s ON s.id_nap = n.id_nap
 WHERE n.id_nap IN (SELECT min(id_nap) FROM nap GROUP BY codigo) AND EXISTS (FROM working_project)

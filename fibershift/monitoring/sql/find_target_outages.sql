@@ -1,5 +1,6 @@
 WITH slotted AS (
-    SELECT *, floor(epoch_us(sent_at) / 300000000)::BIGINT AS slot, coalesce(status >= 500, true) AS has_failed FROM calls
+    SELECT *, floor(epoch_us(sent_at) / 300000000)::BIGINT AS slot, coalesce(status >= 500, true) AS has_failed
+    FROM calls
 ),
 down AS (
     SELECT slot, slot - row_number() OVER (ORDER BY slot) AS stretch

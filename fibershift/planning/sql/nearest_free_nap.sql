@@ -8,7 +8,8 @@ pairs AS (
     FROM reservation_onu JOIN reservation_points r USING (id_reservation_onu), nap_points n JOIN free USING (id_nap)
     WHERE coalesce(id_cross_port, 0) <= 0 AND r.located AND n.located
 )
-SELECT id_reservation_onu, (row_number() OVER (PARTITION BY id_reservation_onu ORDER BY distance_m, id_nap))::INT AS choice,
+SELECT id_reservation_onu,
+       (row_number() OVER (PARTITION BY id_reservation_onu ORDER BY distance_m, id_nap))::INT AS choice,
        id_nap, distance_m, free_outlets
 FROM pairs WHERE distance_m <= 300
 QUALIFY choice <= 3

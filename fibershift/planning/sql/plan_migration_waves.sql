@@ -8,7 +8,8 @@ reached(here, there) AS (
     SELECT r.here, n.there FROM reached r JOIN neighbours n ON n.here = r.there
 ),
 waves AS (
-    SELECT here AS id_armarios, min(id_nap) AS wave_id, count(DISTINCT id_nap) AS naps, count(DISTINCT there) AS cabinets
+    SELECT here AS id_armarios, min(id_nap) AS wave_id, count(DISTINCT id_nap) AS naps,
+           count(DISTINCT there) AS cabinets
     FROM reached JOIN links ON links.id_armarios = there GROUP BY here
 )
 SELECT DISTINCT id_nap, coalesce(wave_id, id_nap) AS wave_id, coalesce(naps, 1) AS wave_naps,

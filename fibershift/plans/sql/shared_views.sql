@@ -55,8 +55,10 @@ nap_splitters AS (
     FROM feeds f JOIN armarios a ON a.id = f.id_armarios JOIN splitter s ON s.id_armario = a.id
 ),
 port_searches AS (
-    SELECT p.id_reservation_onu, p.mac, p.port_number, c.id AS cto_id, c.latitude, c.longitude, s.splitter_no, s.item.ports AS ports,
-           list_filter(s.item.ports, lambda x: regexp_matches(x.name, 'output port ' || port_number || '($|[^0-9])'))[1] AS port
+    SELECT p.id_reservation_onu, p.mac, p.port_number, c.id AS cto_id, c.latitude, c.longitude, s.splitter_no,
+           s.item.ports AS ports,
+           list_filter(s.item.ports,
+               lambda x: regexp_matches(x.name, 'output port ' || port_number || '($|[^0-9])'))[1] AS port
     FROM paths p
     JOIN first_ctos c ON c.name = p.nap_code
     JOIN cto_splitters s ON s.cto_pos = c.pos AND s.item.name = p.splitter_code
@@ -84,7 +86,8 @@ subscriptions AS (
     SELECT r.*, p.name AS plan, o.ip AS olt_ip,
            CASE WHEN r.tel_number1 NOT IN ('', '0') THEN 1 WHEN r.tel_number2 NOT IN ('', '0') THEN 2 END AS line,
            coalesce(if(line IS NULL, m.package_n, m.package_tel), p.name) AS package_name,
-           coalesce((SELECT enable = 1 FROM reservation_pppoe WHERE id_usuario = r.id_usuarios ORDER BY id LIMIT 1), false)
+           coalesce((SELECT enable = 1 FROM reservation_pppoe WHERE id_usuario = r.id_usuarios ORDER BY id LIMIT 1),
+               false)
                AS routes
     FROM reservation_onu r
     LEFT JOIN onu_profile p ON p.id = r.id_onu_profile
@@ -103,7 +106,8 @@ calls AS (
 fetched_records AS (
     SELECT *, CASE WHEN json_type(record, '$.id') LIKE '%BIGINT' THEN try_cast(record ->> '$.id' AS BIGINT) END AS id
     FROM (
-        SELECT call_id, sent_at, resource, envelope, generate_subscripts(records, 1) - 1 AS record_no, unnest(records) AS record
+        SELECT call_id, sent_at, resource, envelope, generate_subscripts(records, 1) - 1 AS record_no,
+               unnest(records) AS record
         FROM (
             SELECT *,
                    CASE WHEN json_type(reply) = 'ARRAY' THEN 'array'

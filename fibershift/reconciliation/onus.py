@@ -73,11 +73,11 @@ def merge_onu_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Bring the ONU snapshot up to date from accepted posts, as a new version under ``onu_snapshot``.
 
     Changes merged into earlier versions are kept unless a later post replaces them. ``outcome`` compares each row
-    with the fetched snapshot. Replies without a readable id go to ``unreadable_replies``.
+    with the fetched snapshot. Replies without a readable id go to ``unreadable_onu_replies``.
     """
     inventory, out = Inventory(spark, data_dir), output_folder(spark, out_dir)
     readable, unreadable = split_resolved(created_records(inventory["api_log"], ONUS), F.col("target_id").isNotNull())
-    publish(distinct_calls(unreadable, "resource", "ref", "body"), out / "unreadable_replies")
+    publish(distinct_calls(unreadable, "resource", "ref", "body"), out / "unreadable_onu_replies")
     position = {axis: json_number("record", f"$.{axis}") for axis in COORDINATES}
     fresh = readable.withColumns({"id": F.col("target_id"), "name": json_string("record", "$.name"), **position})
     versions = BatchTable(out / "onu_snapshot", MERGED_SCHEMA)

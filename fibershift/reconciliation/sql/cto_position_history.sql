@@ -7,11 +7,13 @@ WITH sightings AS (
 ),
 marked AS (
     SELECT *, (name, latitude, longitude) IS DISTINCT FROM
-              lag((name, latitude, longitude)) OVER (PARTITION BY cto_id ORDER BY sent_at, call_id, record_no) AS changed
+              lag((name, latitude, longitude)) OVER (PARTITION BY cto_id ORDER BY sent_at, call_id, record_no)
+                  AS changed
     FROM sightings
 ),
 numbered AS (
-    SELECT *, (sum(changed::INT) OVER (PARTITION BY cto_id ORDER BY sent_at, call_id, record_no))::INT AS version FROM marked
+    SELECT *, (sum(changed::INT) OVER (PARTITION BY cto_id ORDER BY sent_at, call_id, record_no))::INT AS version
+    FROM marked
 )
 SELECT cto_id, version, name, latitude, longitude, min(sent_at) AS valid_from,
        lead(min(sent_at)) OVER (PARTITION BY cto_id ORDER BY version) AS valid_to, count(*) AS sightings

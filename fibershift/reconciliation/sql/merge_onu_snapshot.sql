@@ -10,7 +10,8 @@ SELECT coalesce(b.id, c.id) AS id, if(c.id IS NULL, b.name, c.name) AS name,
        if(c.id IS NULL, b.latitude, c.latitude) AS latitude, if(c.id IS NULL, b.longitude, c.longitude) AS longitude,
        b.ports[1].id AS first_port_id,
        CASE WHEN b.id IS NULL THEN 'INSERTED'
-            WHEN c.id IS NOT NULL AND (b.name, b.latitude, b.longitude) IS DISTINCT FROM (c.name, c.latitude, c.longitude)
+            WHEN c.id IS NOT NULL AND (b.name, b.latitude, b.longitude)
+                IS DISTINCT FROM (c.name, c.latitude, c.longitude)
                 THEN 'UPDATED'
             ELSE 'UNCHANGED' END AS outcome
 FROM base b FULL JOIN changes c ON c.id = b.id

@@ -11,6 +11,7 @@ WITH lacking(category, value, id_reservation_onu) AS (
     SELECT 'VLAN', b.vlan::VARCHAR, id_reservation_onu FROM reservation_onu JOIN bridge b USING (id_onu_profile)
     WHERE b.host = 'ppp' AND NOT EXISTS (FROM target_vlans v WHERE v.vid = b.vlan)
 )
-SELECT category, value, count(*) AS reservations, (rank() OVER (PARTITION BY category ORDER BY count(*) DESC))::INT AS priority
+SELECT category, value, count(*) AS reservations,
+       (rank() OVER (PARTITION BY category ORDER BY count(*) DESC))::INT AS priority
 FROM lacking WHERE value IS NOT NULL
 GROUP BY category, value

@@ -8,6 +8,7 @@ SELECT sides.*, c.id AS cto_id,
        CASE WHEN c.id IS NULL THEN 'MISSING'
             WHEN id_nap IS NULL THEN 'UNKNOWN'
             WHEN target_ids > 1 THEN 'DOUBLED'
-            WHEN greatest(abs(coalesce(c.latitude, 0) - lat), abs(coalesce(c.longitude, 0) - lon)) > 0.0000005 THEN 'MOVED'
+            WHEN greatest(abs(coalesce(c.latitude, 0) - lat), abs(coalesce(c.longitude, 0) - lon)) > 0.0000005
+                THEN 'MOVED'
             ELSE 'SAME' END AS status
 FROM sides LEFT JOIN first_ctos c USING (name) LEFT JOIN nap_points USING (id_nap)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -101,3 +102,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit different independent Spark actions side by side."""
+    return concurrently(spark, operator.call, actions)

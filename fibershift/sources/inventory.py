@@ -42,7 +42,7 @@ class Inventory:
         return first_project(self["target_projects"])
 
     def replacing(self, **tables: DataFrame) -> Inventory:
-        """The same inventory with some tables exchanged, such as refreshed snapshots."""
+        """The same inventory with some tables exchanged or added, such as refreshed snapshots."""
         other = copy.copy(self)
         other._tables = {**self._tables, **tables}
         if "target_projects" in tables:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fibershift.functions.columns import first_that_applies
 from fibershift.functions.jsontext import json_elements, json_fields, json_integer, json_text, with_json
 from fibershift.plans.calls import distinct_calls, gets, is_accepted, posts
+from fibershift.session import together
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import RESOURCES, WIRE_RADIO, Resource
 from fibershift.sources.schemas import TARGET_TABLES
@@ -80,7 +81,7 @@ def parse_target_responses(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = output_folder(spark, out_dir)
     replies = distinct_calls(gets(Inventory(spark, data_dir)["api_log"]).where(is_accepted()), "resource", "body")
-    publish(open_envelopes(replies).where("envelope IS NULL").select(*replies.columns), out / "unreadable_replies")
+    unreadable = open_envelopes(replies).where("envelope IS NULL").select(*replies.columns)
     known = F.col("resource").isin([resource.name for resource in RESOURCES])
     place = ("call_id", "record_no", "resource", "envelope")
     records = scan_json_collection(replies).select(
@@ -89,4 +90,9 @@ def parse_target_responses(spark: SparkSession, data_dir: str, out_dir: str | No
         *record_columns(RECORD_COLUMNS),
         F.when(known, F.col("resource")).otherwise("other").alias("collection"),
     )
-    return publish(records, out / "records", ["collection"]).select(*place, "id", "label")
+    stored, _ = together(
+        spark,
+        lambda: publish(records, out / "records", ["collection"]),
+        lambda: publish(unreadable, out / "unreadable_replies"),
+    )
+    return stored.select(*place, "id", "label")

@@ -4,7 +4,8 @@ WITH recorded AS (
 ),
 answered AS (
     SELECT codigo, call_id,
-           CASE WHEN call_id IS NULL THEN 0 WHEN json_type(reply) = 'ARRAY' THEN json_array_length(reply) END::INT AS records
+           CASE WHEN call_id IS NULL THEN 0 WHEN json_type(reply) = 'ARRAY' THEN json_array_length(reply) END::INT
+               AS records
     FROM (SELECT DISTINCT codigo FROM nap WHERE codigo IS NOT NULL) LEFT JOIN recorded ON ref = codigo
 )
 SELECT codigo, 'ctos?CTOName=' || replace(replace(url_encode(codigo), '%20', '+'), '~', '%7E') AS request_path,

@@ -10,12 +10,15 @@ WITH landed(table_name, id, own) AS (
     UNION ALL SELECT 'nap', id_nap, json_array(*COLUMNS(*)) FROM nap
     UNION ALL SELECT kind, id, json_array(descripcion) FROM armarios
     UNION ALL SELECT kind, id, json_array(id_usuario, enable, username, password) FROM reservation_pppoe
-    UNION ALL SELECT kind, id, json_array(local_ip, subnetmask, dhcp_iprange_start, dhcp_iprange_end) FROM lan_configuration_onu
+    UNION ALL SELECT kind, id, json_array(local_ip, subnetmask, dhcp_iprange_start, dhcp_iprange_end)
+        FROM lan_configuration_onu
     UNION ALL SELECT kind, id, json_array(id_reservation_onu, ipaddr) FROM dmz_configuration
-    UNION ALL SELECT kind, id, json_array(id_reservation_onu, target_ip, target_netmask, external_port_from, external_port_to,
+    UNION ALL SELECT kind, id,
+    json_array(id_reservation_onu, target_ip, target_netmask, external_port_from, external_port_to,
                                           internal_port_from, internal_port_to, protocol) FROM forwarding_configuration
     UNION ALL SELECT kind, id, json_array(nombre) FROM ciudades
-    UNION ALL SELECT kind, id, json_array(name, ip, username, password, enable_password, comunidad_read, comunidad_write,
+    UNION ALL SELECT kind, id,
+    json_array(name, ip, username, password, enable_password, comunidad_read, comunidad_write,
                                           latitude, longitude) FROM olt
     UNION ALL SELECT kind, id, json_array(nombre, vlan) FROM vlan
     UNION ALL SELECT kind, id, json_array(id_lan2lan, id_olt) FROM olt_vlan

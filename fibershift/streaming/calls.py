@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +26,19 @@ SESSION_GAP = timedelta(minutes=5)
 ANSWER_WITHIN = timedelta(minutes=10)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_seen = np.unique(batch["call_id"].to_numpy(), return_index=True)
+        yield batch.take(first_seen)
+
+
 def first_arrivals(log: DataFrame, *columns: str) -> DataFrame:
-    """Each call once. The state holds only the ids."""
-    return log.select("call_id", *columns).dropDuplicates(["call_id"])
+    """Each call once. The state holds only the ids.
+
+    A stream shuffles every row before it drops any, so a flood of copies of one call is thinned where it is read.
+    """
+    narrow = log.select("call_id", *columns)
+    return narrow.mapInArrow(_drop_nearby_copies, narrow.schema).dropDuplicates(["call_id"])
 
 
 def stream_call_outcomes(

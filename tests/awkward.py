@@ -34,13 +34,8 @@ BAD_NUMBERS = [
     "91",
     "٣",
 ]
-ADDRESSES = ["10.0.0.1", "10.0.0.9", "010.0.0.200", "10.0.1.5"] * 4 + [
-    "",
-    "10.0.0.256",
-    "10.0.0",
-    " 10.0.0.1",
-    "1.1.1.1\n",
-]
+BAD_ADDRESSES = ["", "10.0.0.256", "10.0.0", " 10.0.0.1", "1.1.1.1\n"]
+ADDRESSES = ["10.0.0.1", "10.0.0.9", "010.0.0.200", "10.0.1.5"] * 4 + BAD_ADDRESSES
 MASKS = ["255.255.255.0"] * 4 + ["255.255.0.0", "0.0.0.0", "255.255.255.255", "255.0.255.0", "x"]
 PORT_NAMES = [
     *(f"S output port {n}" for n in (0, 1, 2, 10, -1, "01")),

@@ -38,3 +38,10 @@ def test_an_export_is_stamped_with_the_given_time(folders, out):
 def test_any_job_can_store_its_rows(spark, folders, out):
     main(["job", "nap_occupancy", *folders])
     assert spark.read.parquet(str(out / "results" / "nap_occupancy")).count() == 2
+
+
+def test_job_options_are_read_by_type_and_checked(spark, folders, out):
+    main(["job", "nap_page", "--set", "offset=1", *folders])
+    assert [row.codigo for row in spark.read.parquet(str(out / "results" / "nap_page")).collect()] == ["BARE"]
+    with pytest.raises(SystemExit, match="no option 'ofset'"):
+        main(["job", "nap_page", "--set", "ofset=1", *folders])

@@ -152,9 +152,8 @@ def test_zones_are_nearest_settled_and_none_is_empty(spark, folder, out):
     centres = np.unique(own_centres, axis=0)
     assert set(zones) == set(range(12)) and len(centres) == 12
     assert costs == pytest.approx(((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1))
-    assert sum(
-        points[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in range(12)
-    ) >= 0.99 * costs.sum()
+    around_means = sum(points[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in range(12))
+    assert around_means >= 0.99 * costs.sum()
     assert np.array_equal(found, rows(learn_crew_zones(spark, folder, str(out), train=False)))
 
 

@@ -104,7 +104,7 @@ def test_the_snapshot_keeps_merged_changes_and_ignores_older_ones(spark, data, o
     assert merge(renamed, call(3, body='{"id":"60"}')) == expected
     assert merge(renamed) == expected
     assert merge(call(1, body='{"id":60,"name":"old"}')) == expected
-    assert rows(spark.read.parquet(str(out / "unreadable_replies")).select("call_id")) == [(3,)]
+    assert rows(spark.read.parquet(str(out / "unreadable_onu_replies")).select("call_id")) == [(3,)]
 
 
 def test_onu_changes_are_written_by_action(spark, data, out):
