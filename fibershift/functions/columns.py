@@ -18,6 +18,7 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def as_list(items: ColumnOrName | Sequence[ColumnOrName]) -> list:
+    """Lets callers pass one name where several are allowed."""
     return [items] if isinstance(items, (str, Column)) else list(items)
 
 
@@ -25,10 +26,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
 def first_that_applies(verdicts: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first true condition."""
     (label, condition), *others = verdicts.items()

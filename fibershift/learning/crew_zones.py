@@ -26,6 +26,8 @@ PATCHES_PER_ZONE = 8
 
 
 class Patch(NamedTuple):
+    """A small cluster: its centre and its number of points."""
+
     centre: Centre
     size: int
 

@@ -55,6 +55,7 @@ def target_packages(inventory: Inventory) -> DataFrame:
 
 
 def with_description(users: DataFrame) -> DataFrame:
+    """Add ``onu_description``: the user's full name, as far as it fits."""
     named = label_lenient(users, "onu_description", "{nombre} {apellido}")
     return truncate_text(named, "onu_description", DESCRIPTION_LENGTH)
 
@@ -66,10 +67,12 @@ def with_target_olt(inventory: Inventory, df: DataFrame) -> DataFrame:
 
 
 def router_login() -> dict[str, object]:
+    """The template of the block with which a router signs in."""
     return {"authentication": "AUTO", "password": F.col("pppoe_password"), "username": F.col("pppoe_user")}
 
 
 def activation_rows(inventory: Inventory, run: Run) -> DataFrame:
+    """Each activation's values. Its service decides the mode, and a bridge gets no login or Wi-Fi settings."""
     subscribers = on_page(with_user_accounts(inventory, inventory["reservation_onu"]), KEY, run.page)
     rows = with_package_name(inventory, derive_telephony(subscribers))
     rows = lookup_first_match(rows, target_packages(inventory), "package_name")
@@ -87,6 +90,7 @@ def activation_rows(inventory: Inventory, run: Run) -> DataFrame:
 
 
 def activation_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """One document per activation, held back while the target lacks its OLT, package or service."""
     wifi = {
         "ssid2G": F.col("ssid_2g"),
         "password2G": F.col("wifi_password"),

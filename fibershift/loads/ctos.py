@@ -56,10 +56,12 @@ def splitter_type(outlets: Column) -> Column:
 
 
 def balancing(outlets: Column) -> Column:
+    """Only a two-way splitter states how it divides the light."""
     return F.when(outlets == 2, "BALANCING_50x50")
 
 
 def splitter_document(splitter: Column) -> Column:
+    """The document of one element of a CTO's list of ``SPLITTER_COLUMNS``."""
     code, outlets = splitter["splitter_code"], splitter["outlets"]
     described = {
         "name": or_empty(code),

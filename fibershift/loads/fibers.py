@@ -56,6 +56,7 @@ FIBER_CONSTANTS = {
 
 
 def status() -> Column:
+    """The name for ``reach``, which is null for an ONU without a path."""
     return F.get(F.lit(list(STATUSES)), F.coalesce("reach", F.lit(0)))
 
 
@@ -128,6 +129,7 @@ def fiber_documents(fibers: DataFrame) -> DataFrame:
 
 
 def fiber_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """One fibre per ONU, through all reservations that have its name as their MAC."""
     return fiber_documents(fiber_rows(inventory, chosen_onus(inventory, run), run.max_ports))
 
 
@@ -160,6 +162,7 @@ def migrate_fibers_for_macs(spark: SparkSession, data_dir: str, run: Run = Run()
 
 
 def fiber_diagnoses(inventory: Inventory, run: Run) -> DataFrame:
+    """One row per ONU and complete path, or one for an ONU without any, with what was sought and its ``status``."""
     onus = chosen_onus(inventory, run)
     sought = ("nap_code", "splitter_code", "port_number")
     per_path = port_searches(inventory, onus).groupBy("mac", "id_reservation_onu", *sought)

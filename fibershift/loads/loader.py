@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
@@ -16,16 +17,19 @@ from fibershift.functions.columns import first_that_applies
 from fibershift.functions.documents import document
 from fibershift.operators.filters import split_resolved
 from fibershift.operators.projects import NO_PROJECT
+from fibershift.plans.calls import is_accepted
 from fibershift.run import Run
 from fibershift.session import concurrently, together
 from fibershift.sinks.audit_log import PROJECT_SECTION, RunLog
-from fibershift.sinks.delivery import PAYLOAD_COLUMNS, ReplyTable, outcome, sink_challenge_retry, sink_rest
+from fibershift.sinks.delivery import PAYLOAD_COLUMNS, ReplyTable, outcome, sink_challenge_retry, sink_rest, undelivered
 from fibershift.sinks.rehearsal import accept_all
 from fibershift.sinks.transport import RestTransport
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import Resource
 from fibershift.storage import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -43,6 +47,7 @@ def as_outbox(payloads: DataFrame, columns: Sequence[str], holds: Mapping[str, C
 
 
 def is_ready() -> Column:
+    """Whether a row of an outbox is to be sent."""
     return F.col("hold_reason").isNull()
 
 
@@ -53,6 +58,11 @@ def _list_label(macs: str | DataFrame | None) -> str:
     return f"_list{hashlib.sha256(macs.encode()).hexdigest()[:12]}" if macs else ""
 
 
+def _warn_of_undelivered(ready: DataFrame, path: str, replies: ReplyTable) -> None:
+    if not replies.read().where(~is_accepted()).isEmpty() and (left := undelivered(ready, path, replies).count()):
+        logger.warning("%s has not accepted %d document(s). Running the load again posts only those.", path, left)
+
+
 class Loader:
     """Runs loads into one output folder.
 
@@ -105,10 +115,14 @@ class Loader:
             sink_rest(ready, path, self.transport, replies)
             if load.answers_challenges:
                 sink_challenge_retry(path, self.transport, replies)
+        log_replies = partial(self._log_replies, load.resource, replies)
+        together(self.inventory.spark, log_replies, partial(_warn_of_undelivered, ready, path, replies))
+
+    def _log_replies(self, resource: Resource, replies: ReplyTable) -> None:
         answer = (outcome().alias("outcome"), "status", F.col("body").alias("reply"), "error")
         for part in replies.own_parts():
             entries = replies.read([part]).select(*PAYLOAD_COLUMNS, *answer)
-            self.log.record(load.resource.section, part.name.replace("part=", "sent-"), entries)
+            self.log.record(resource.section, part.name.replace("part=", "sent-"), entries)
 
     def _hold_back(self, resource: Resource, held: DataFrame) -> None:
         if not held.isEmpty():

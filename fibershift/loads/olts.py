@@ -40,6 +40,7 @@ ANSWER_FIELDS = {
 
 
 def olt_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """One document per OLT, still without a fingerprint. Its position and read community go only to the log."""
     rows = fill_defaults(inventory["olt"], {"comunidad_write": DEFAULT_COMMUNITY}).withColumnsRenamed(
         {
             "id": "id_olt",

@@ -86,6 +86,7 @@ def reservation_of_document() -> Column:
 
 
 def onu_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """One document per CTO record and reservation behind it. A page counts CTOs, not terminals."""
     ctos = project_ctos(inventory).selectExpr("pos AS cto_pos", "id AS cto_id", "name AS cto_name")
     wired = complete_paths(inventory, inventory["reservation_onu"], TO_NAP)
     pairs = join_cross_system(on_page(ctos, "cto_pos", run.page), wired, {"cto_name": "nap_code"})

@@ -24,6 +24,7 @@ def with_management_vlan(inventory: Inventory, df: DataFrame) -> DataFrame:
 
 
 def package_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """One document per service, bridges too. The target is used to ``enabled`` as text."""
     packages = inventory["target_services"].selectExpr(
         "id AS internet_service_id",
         "name",

@@ -48,18 +48,28 @@ WAN = {
     "dnsProxyAddressProtocol": "DISABLED",
     "dnsList": [],
 }
-BANDS = ("wifi2G", "wifi5G")
-RADIO_SETTINGS = {
-    "wifiIndex": (1, 2),
-    "wifiRegion": ("UNITED_STATES", "ARGENTINA"),
-    "wifiMode": ("B_G_N", "AC"),
-    "wifiChannel": ("AUTO", "AUTO"),
-    "wifiChannelWidth": ("_20", "_80"),
-    "wifiSecurityType": ("WPA_WPA2_PSK", "WPA_WPA2_PSK"),
-    "wpaVersion": ("AUTO", "AUTO"),
-    "wpaEncryption": ("AES", "AES_TKIP"),
+WIFI = {
+    "wifi2G": {
+        "wifiIndex": 1,
+        "wifiRegion": "UNITED_STATES",
+        "wifiMode": "B_G_N",
+        "wifiChannel": "AUTO",
+        "wifiChannelWidth": "_20",
+        "wifiSecurityType": "WPA_WPA2_PSK",
+        "wpaVersion": "AUTO",
+        "wpaEncryption": "AES",
+    },
+    "wifi5G": {
+        "wifiIndex": 2,
+        "wifiRegion": "ARGENTINA",
+        "wifiMode": "AC",
+        "wifiChannel": "AUTO",
+        "wifiChannelWidth": "_80",
+        "wifiSecurityType": "WPA_WPA2_PSK",
+        "wpaVersion": "AUTO",
+        "wpaEncryption": "AES_TKIP",
+    },
 }
-WIFI = {band: {name: values[no] for name, values in RADIO_SETTINGS.items()} for no, band in enumerate(BANDS)}
 
 
 def service_rows(inventory: Inventory) -> DataFrame:
@@ -80,6 +90,7 @@ def service_rows(inventory: Inventory) -> DataFrame:
 
 
 def service_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """One document per plan, held back if the target has no VLAN with the plan's tag."""
     # The target is used to bandwidths as text, and to an empty list where a bridge has no router block.
     template = {
         "name": F.col("name"),

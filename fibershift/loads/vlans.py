@@ -22,6 +22,7 @@ OTHER_SERVICE = "DATA"
 
 
 def vlan_outbox(inventory: Inventory, run: Run) -> DataFrame:
+    """One document per VLAN. The target is used to the tag and the class of service as text."""
     vlans = inventory["vlan"].selectExpr("id AS id_lan2lan", "nombre AS name", "vlan AS vid", "'' AS remarks")
     # The provider fills the class of service with the id of an OLT that carries the VLAN.
     carriers = inventory["olt_vlan"].groupBy("id_lan2lan").agg(F.min("id_olt").alias("cos"))

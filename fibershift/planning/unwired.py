@@ -29,6 +29,7 @@ MAX_PLAIN_PAIRS = 64
 
 
 def unwired_terminals(inventory: Inventory) -> DataFrame:
+    """The reservations without a cross port that have a trusted position, ``point``."""
     return located(inventory["reservation_onu"].where(is_unwired())).select("id_reservation_onu", "point")
 
 

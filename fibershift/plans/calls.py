@@ -33,10 +33,12 @@ def _made_with(log: DataFrame, method: str, resource: Resource | None) -> DataFr
 
 
 def posts(log: DataFrame, resource: Resource | None = None) -> DataFrame:
+    """The rows of POST calls, to one resource or to all."""
     return _made_with(log, "POST", resource)
 
 
 def gets(log: DataFrame, resource: Resource | None = None) -> DataFrame:
+    """The rows of GET calls, to one resource or to all."""
     return _made_with(log, "GET", resource)
 
 

@@ -82,6 +82,7 @@ def kept_naps(inventory: Inventory) -> DataFrame:
 
 
 def cabinets(inventory: Inventory) -> DataFrame:
+    """The cabinets, keyed as trunks name them."""
     return inventory["armarios"].withColumnRenamed("id", "id_armarios")
 
 

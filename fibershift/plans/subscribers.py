@@ -23,14 +23,17 @@ def accounts(inventory: Inventory) -> DataFrame:
 
 
 def plans(inventory: Inventory) -> DataFrame:
+    """The ONU profiles; a profile's name is the commercial plan."""
     return inventory["onu_profile"].selectExpr("id AS id_onu_profile", "name AS plan")
 
 
 def olts(inventory: Inventory) -> DataFrame:
+    """The OLTs, without their credentials."""
     return inventory["olt"].selectExpr("id AS id_olt", "name AS olt_name", "ip AS olt_ip")
 
 
 def lan_settings(inventory: Inventory) -> DataFrame:
+    """The LAN configurations; several reservations may share one."""
     return inventory["lan_configuration_onu"].withColumnRenamed("id", "id_lan_configuration_onu")
 
 
@@ -59,6 +62,7 @@ def with_user_accounts(inventory: Inventory, reservations: DataFrame) -> DataFra
 
 
 def with_plan_and_olt(inventory: Inventory, reservations: DataFrame) -> DataFrame:
+    """Add ``plan``, ``olt_name`` and ``olt_ip``, null where the catalogue lacks the row."""
     return join_left_chain(reservations, [(plans(inventory), "id_onu_profile"), (olts(inventory), "id_olt")])
 
 

@@ -11,10 +11,12 @@ from fibershift.sources.inventory import Inventory
 
 
 def project_ctos(inventory: Inventory) -> DataFrame:
+    """Every CTO record as received; one name or id may occur several times."""
     return scope_project(inventory["target_ctos"], inventory.project_id)
 
 
 def project_onus(inventory: Inventory) -> DataFrame:
+    """Every ONU record as received; one name or id may occur several times."""
     return scope_project(inventory["target_onus"], inventory.project_id)
 
 
@@ -26,7 +28,8 @@ def ctos_by_code(inventory: Inventory) -> DataFrame:
         "id AS cto_id",
         "coalesce(latitude, 0) AS cto_latitude",
         "coalesce(longitude, 0) AS cto_longitude",
-        "splitters IS NOT NULL AS lists_splitters",
+        # The list of names is null exactly when the list is, and reading it spares reading all ports.
+        "splitters.name IS NOT NULL AS lists_splitters",
         "splitters",
     )
     return dedup_by_key(named, "nap_code", "pos").drop("pos")

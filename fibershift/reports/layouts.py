@@ -104,16 +104,19 @@ def _as_they_are(names: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
 
 
 def users_with_city(inventory: Inventory) -> DataFrame:
+    """Every user with the name of their ``city``."""
     cities = inventory["ciudades"].selectExpr("id AS id_ciudad", "nombre AS city")
     return lookup_scalar(inventory["usuarios"], cities, "id_ciudad", "city")
 
 
 def contact_rows(inventory: Inventory) -> DataFrame:
+    """Each user's contact details, once per reservation."""
     rows = client_rows(inventory, users_with_city(inventory)).selectExpr("*", "'' AS blank")
     return project_rename(rows, _as_they_are(CLIENT_KEY) | CLIENT_HEADERS)
 
 
 def fiber_path_rows(inventory: Inventory) -> DataFrame:
+    """Each reservation's user and path, with nulls from where the path breaks off."""
     labels = label_strict(inventory["usuarios"], "user_label", USER_LABEL).select("id_usuarios", "user_label")
     reservations = inventory["reservation_onu"].select("id_reservation_onu", "id_usuarios", "id_cross_port", "mac")
     rows = join_spread(trace_paths(inventory, reservations), labels, "id_usuarios")
@@ -144,6 +147,7 @@ def with_trunk_ends(inventory: Inventory, reservations: DataFrame) -> DataFrame:
 
 
 def subscriber_rows(inventory: Inventory) -> DataFrame:
+    """Each reservation with an existing user, times that user's accounts, times its DMZ rows."""
     dmz = inventory["dmz_configuration"].selectExpr("id AS dmz_id", "id_reservation_onu", "ipaddr AS dmz_ip")
     rows = with_trunk_ends(inventory, inventory["reservation_onu"])
     rows = with_user_accounts(inventory, join_children(rows, dmz, "id_reservation_onu", "dmz_id"))
@@ -157,6 +161,7 @@ def subscriber_rows(inventory: Inventory) -> DataFrame:
 
 
 def target_onu_rows(inventory: Inventory) -> DataFrame:
+    """Each ONU record of the working project, with its lists as JSON text."""
     return flatten_nested_json(project_onus(inventory), ["ports", "sensors"]).select("pos", *ONU_FIELDS)
 
 

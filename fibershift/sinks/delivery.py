@@ -90,10 +90,19 @@ def post_all(payloads: DataFrame, path: str, transport: RestTransport, replies:
         replies.part(number, replies.label).write_once(transport.exchange(requests).write.format("parquet"))
 
 
+def undelivered(payloads: DataFrame, path: str, replies: ReplyTable) -> DataFrame:
+    """The documents that ``path`` has not accepted.
+
+    Only a document's last batch counts: a challenge may come with a status of success, and its answer still fail.
+    """
+    last_try = F.max(F.struct("batch_no", is_accepted().alias("accepted"))).alias("last_try")
+    delivered = replies.read().where(F.col("path") == path).groupBy("doc_key").agg(last_try).where("last_try.accepted")
+    return join_spread(payloads, delivered, "doc_key", "left_anti")
+
+
 def sink_rest(payloads: DataFrame, path: str, transport: RestTransport, replies: ReplyTable) -> DataFrame:
     """Post the stored documents that ``path`` has not accepted yet, and return all replies so far."""
-    delivered = replies.read().where(is_accepted() & (F.col("path") == path)).select("doc_key").distinct()
-    post_all(join_spread(payloads, delivered, "doc_key", "left_anti"), path, transport, replies)
+    post_all(undelivered(payloads, path, replies) if replies.parts() else payloads, path, transport, replies)
     return replies.read()
 
 

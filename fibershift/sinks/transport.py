@@ -42,6 +42,8 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
+    """The HTTP status and text with which the target answered."""
+
     status: int
     body: str | None = None
 
@@ -51,6 +53,8 @@ Sender = Callable[[Request], Reply]
 
 
 class Transport(Protocol):
+    """Anything that answers a table of requests."""
+
     def exchange(self, requests: DataFrame) -> DataFrame:
         """Add ``status``, ``body`` and ``error`` to rows of ``method``, ``path``, ``request`` and ``doc_key``."""
 

@@ -9,14 +9,14 @@ from pyspark import TaskContext
 from fibershift.loads.ctos import cto_outbox, migrate_ctos
 from fibershift.loads.fibers import diagnose_fibers, fiber_outbox, migrate_fibers, migrate_fibers_for_macs
 from fibershift.loads.importer import run_import
-from fibershift.loads.network import migrate_whole_network
+from fibershift.loads.network import migrate_whole_network, refresh_by_fetching
 from fibershift.loads.olts import answer_fingerprint_challenges, migrate_olts
 from fibershift.loads.onus import post_documents, resume_onu_load
 from fibershift.loads.services import migrate_internet_services
 from fibershift.operators.ordering import Page
 from fibershift.run import Run
 from fibershift.sinks.rehearsal import accept_all, accept_and_echo
-from fibershift.sinks.transport import Reply, Request
+from fibershift.sinks.transport import Reply, Request, RestTransport
 from fibershift.sources.inventory import InputError, Inventory
 from tests.network import MAC, ONU, RESERVATION, small_network
 from tests.support import Wire, call, read_log, rows, write_tables
@@ -210,7 +210,7 @@ def test_bad_modes_and_schemas_are_rejected_before_any_write(spark, tmp_path, ou
     assert not out.exists()
 
 
-def test_a_later_run_sends_only_what_was_not_accepted(spark, data, out, wire):
+def test_a_later_run_sends_only_what_was_not_accepted(spark, data, out, wire, caplog):
     def unreliable(request):
         if '"N1"' in request.body:
             raise TimeoutError("no answer")
@@ -218,7 +218,7 @@ def test_a_later_run_sends_only_what_was_not_accepted(spark, data, out, wire):
 
     folder = data(**small_network(nap=[{"id_nap": n, "codigo": f"N{n}"} for n in range(5)]))
     migrate_ctos(spark, folder, Run(str(out), transport=wire.transport(unreliable)))
-    assert len(wire.requests()) == 5
+    assert len(wire.requests()) == 5 and "has not accepted 2 document(s)" in caplog.text
     failures = {
         (entry["ref"], entry["outcome"], entry["error"]) for entry in read_log(out, "CTOs") if entry["status"] != 201
     }
@@ -325,6 +325,22 @@ def test_a_challenge_is_answered_once_whatever_its_status(spark, data, wire):
     assert sorted(str(sent["sshParameters"]["fingerprint"]) for sent in wire.documents()) == ["F", "None"]
 
 
+def test_an_olt_whose_answer_failed_is_posted_again(spark, data, out, wire):
+    def polite_but_broken(request):
+        return Reply(500) if '"F"' in request.body else Reply(200, '{"fingerprint":"F"}')
+
+    folder = data(**small_network())
+    for answer, posts in ((polite_but_broken, 2), (accept_all, 2), (accept_all, 0)):
+        migrate_olts(spark, folder, Run(str(out), transport=wire.transport(answer)))
+        assert len(wire.requests()) == posts
+
+
+def test_batches_of_one_post_lose_nothing_even_if_some_are_empty(spark, data, wire):
+    folder = data(reservation_onu=[{"id_reservation_onu": n, "mac": MAC} for n in range(7)])
+    replies = post_documents(spark, folder, Run(transport=wire.transport(concurrency=1, calls_per_task=1)))
+    assert replies.count() == len(wire.requests()) == 7
+
+
 def test_logged_challenges_are_answered_once_even_if_that_fails(spark, data, out, wire):
     request = {"snmpV3Parameters": None, "extra": [1, {"a": None}], "sshParameters": {"password": "fake-ssh"}}
     challenge = call(1, resource="olt", status=428, request=json.dumps(request), body='{"fingerprint":"F"}')
@@ -378,3 +394,18 @@ def test_in_the_whole_network_shared_macs_and_codes_do_not_mix_up_ports(spark, d
     migrate_whole_network(spark, data(**two_outlets), Run(transport=wire.transport(accept_and_echo)))
     ends = [[listed["name"] for listed in sent["ports"]] for sent in wire.documents() if "wayPoints" in sent]
     assert sorted(ends) == [["SP output port 1", "pon 0"], ["SP output port 10", "pon 0"]]
+
+
+def test_the_whole_network_can_fetch_what_terse_replies_leave_out(spark, data, tmp_path):
+    def terse(request):
+        collection = tmp_path / request.path
+        collection.mkdir(parents=True, exist_ok=True)
+        if request.method == "GET":
+            return Reply(200, f"[{','.join(path.read_text() for path in collection.iterdir())}]")
+        record = accept_and_echo(request).body
+        (collection / request.digest()).write_text(record)
+        return Reply(201, json.dumps({"id": json.loads(record)["id"]}))
+
+    run = Run(transport=RestTransport(terse, 1))
+    accounts = migrate_whole_network(spark, data(**small_network()), run, refresh_by_fetching).collect()
+    assert len(accounts) == 8 and all(section.accepted == section.documents > 0 for section in accounts)
