@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibershift.operators.skew import join_spread
-from fibershift.session import cut_lineage
+from fibershift.session import cut_lineage, parallel_tasks
 
 EDGES_PER_TASK = 200_000
 
@@ -53,23 +53,31 @@ def with_component(df: DataFrame, node: str, components: DataFrame, name: str =
     return labelled.withColumn(name, F.coalesce("_label", node)).drop("_label")
 
 
+def _distinct_edges(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.toDF("x", "y").where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+    return cut_lineage(ordered.distinct())
+
+
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For two columns of 64-bit ids, each linked ``node`` with its ``component``: the id of one of its members."""
+    """For two columns of 64-bit ids, each linked ``node`` with its ``component``: the id of one of its members.
+
+    The first pass uses all tasks. Later ones use no more than what is left needs, and the last needs only one.
+    """
     contractions = []
-    for seed in itertools.count():
-        ordered = edges.toDF("x", "y").where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-        edges = cut_lineage(ordered.distinct())
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        priority = {name: F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "component")}
+    for pass_no in itertools.count():
+        edges = _distinct_edges(edges)
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1 if pass_no else parallel_tasks(edges.sparkSession))
+        priority = {name: F.xxhash64(name, F.lit(pass_no)) for name in ("a", "b", "component")}
         divided = edges.repartitionByRange(tasks, "a", "b").withColumns({"pa": priority["a"], "pb": priority["b"]})
-        components = cut_lineage(divided.mapInArrow(_collapse, "node bigint, component bigint"))
+        components = divided.mapInArrow(_collapse, "node bigint, component bigint")
         if tasks == 1:
             break
         # A node that several tasks saw takes one of its groups, and links the others to that one.
+        groups = cut_lineage(components)
         foremost = F.min_by("component", priority["component"]).alias("component")
-        chosen = cut_lineage(components.groupBy("node").agg(foremost))
+        chosen = cut_lineage(groups.groupBy("node").agg(foremost))
         contractions.append(chosen)
-        edges = with_component(with_component(components, "node", chosen, "node"), "component", chosen)
+        edges = with_component(with_component(groups, "node", chosen, "node"), "component", chosen)
     for chosen in reversed(contractions):
-        components = cut_lineage(with_component(chosen, "component", components))
-    return components
+        components = with_component(chosen, "component", components)
+    return cut_lineage(components)

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from fibershift.operators.grouping import count_matches, union_all
 from fibershift.operators.skew import join_spread
-from fibershift.session import cut_lineage
+from fibershift.session import cut_lineage, parallel_tasks
 
 PAIRS_PER_TASK = 200_000
 
@@ -63,14 +63,14 @@ def match_greedily(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Da
     Each pair also carries its provider's ``capacity`` and ``area``, a sortable value that is close for providers
     that share seekers. The area affects only the number of passes.
     """
-    grants = []
-    while True:
-        pairs = cut_lineage(pairs)
-        tasks = max(1, math.ceil(pairs.count() / pairs_per_task))
+    pairs, grants = cut_lineage(pairs), []
+    # The first pass uses all tasks; later ones use as few as they can, because fewer borders leave less in doubt.
+    tasks = max(math.ceil(pairs.count() / pairs_per_task), parallel_tasks(pairs.sparkSession))
+    while tasks:
         settled = cut_lineage(_settle_in_tasks(pairs, tasks))
         grants.append(settled.where("granted").select("seeker", "provider", "cost"))
-        if tasks == 1:
-            return union_all(grants)
         in_doubt = count_matches(settled.where("granted IS NULL").drop("granted"), grants[-1], "provider", "used")
         with_room = in_doubt.withColumn("capacity", F.col("capacity") - F.col("used")).where("capacity > 0")
-        pairs = join_spread(with_room.drop("used"), grants[-1], "seeker", "left_anti")
+        pairs = cut_lineage(join_spread(with_room.drop("used"), grants[-1], "seeker", "left_anti"))
+        tasks = math.ceil(pairs.count() / pairs_per_task)
+    return union_all(grants)
