@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import threading
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -78,8 +76,6 @@ class Loader:
         self.label = run.label + _list_label(run.macs) + edition
         self.transport = run.transport or RestTransport(accept_all)
         self.log = RunLog(self.out, run.time)
-        # Loads take turns where the transport bounds the calls in flight, so that the bound holds for the whole run.
-        self._turn_to_post = threading.Lock() if self.transport.concurrency else nullcontext()
 
     def replies(self, resource: Resource) -> ReplyTable:
         return ReplyTable(self.out / "replies" / resource.name, self.label)
@@ -111,7 +107,7 @@ class Loader:
 
     def _deliver(self, load: Load, ready: DataFrame) -> None:
         path, replies = load.resource.path(self.inventory.project_id), self.replies(load.resource)
-        with self._turn_to_post:
+        with self.transport.turn():
             sink_rest(ready, path, self.transport, replies)
             if load.answers_challenges:
                 sink_challenge_retry(path, self.transport, replies)

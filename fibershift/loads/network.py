@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,9 @@ from fibershift.sources.responses import as_snapshot, created_records
 from fibershift.sources.snapshots import fetch_snapshot
 from fibershift.storage import output_folder, publish
 
-# Each stage needs ids that the target gives out in the stages before it.
-STAGES = (
-    (OLT_LOAD, CTO_LOAD, VLAN_LOAD),
-    (ONU_LOAD, SERVICE_LOAD),
-    (OWN_FIBER_LOAD, PACKAGE_LOAD),
-    (ACTIVATION_LOAD,),
-)
+# Each stage needs ids that the target gives out in the stages before it. Plant and services need none of each other.
+PLANT_STAGES = ((CTO_LOAD,), (ONU_LOAD,), (OWN_FIBER_LOAD,))
+SERVICE_STAGES = ((OLT_LOAD, VLAN_LOAD), (SERVICE_LOAD,), (PACKAGE_LOAD,), (ACTIVATION_LOAD,))
 ACCOUNT_SCHEMA = "stage int, section string, documents bigint, held bigint, accepted bigint, undelivered bigint"
 
 Refresh = Callable[[Loader, Resource], DataFrame]
@@ -54,7 +51,8 @@ def refresh_from_replies(loader: Loader, resource: Resource) -> DataFrame:
 
 def refresh_by_fetching(loader: Loader, resource: Resource, paging: str | None = None) -> DataFrame:
     """The snapshot that the target sends when asked."""
-    return fetch_snapshot(resource, loader.inventory.project_id, loader.transport, loader.out, paging)
+    with loader.transport.turn():
+        return fetch_snapshot(resource, loader.inventory.project_id, loader.transport, loader.out, paging)
 
 
 def onu_origins(loader: Loader) -> DataFrame:
@@ -85,6 +83,17 @@ def _account(stage: int, loader: Loader, load: Load, outbox: DataFrame) -> DataF
     )
 
 
+def _run_stages(inventory: Inventory, run: Run, refresh: Refresh, stages: Sequence[Sequence[Load]]) -> DataFrame:
+    """An outbox is named for the reply batches before it, so it is rebuilt exactly when there are more of them."""
+    accounts, earlier_batches = [], 0
+    for stage, loads in enumerate(stages, 1):
+        loader = Loader(inventory, run, f"_after{earlier_batches}")
+        accounts += [_account(stage, loader, *done) for done in zip(loads, loader.execute(*loads))]
+        earlier_batches += sum(loader.replies(load.resource).next_number() for load in loads)
+        inventory = _after_stage(loader, loads, refresh)
+    return union_all(accounts)
+
+
 def migrate_whole_network(
     spark: SparkSession, data_dir: str, run: Run = Run(), refresh: Refresh = refresh_from_replies
 ) -> DataFrame:
@@ -99,12 +108,7 @@ def migrate_whole_network(
     out = output_folder(spark, run.out_dir)
     run = replace(run, out_dir=out.path, transport=run.transport or RestTransport(accept_and_echo))
     inventory = Inventory(spark, data_dir)
-    accounts, earlier_batches = [], 0
-    for stage, loads in enumerate(STAGES, 1):
-        loader = Loader(inventory, run, f"_after{earlier_batches}")
-        if not loader.has_project():
-            return small_table(spark, [], ACCOUNT_SCHEMA)
-        accounts += [_account(stage, loader, *done) for done in zip(loads, loader.execute(*loads))]
-        earlier_batches += sum(loader.replies(load.resource).next_number() for load in loads)
-        inventory = _after_stage(loader, loads, refresh)
-    return union_all(accounts)
+    if not Loader(inventory, run).has_project():
+        return small_table(spark, [], ACCOUNT_SCHEMA)
+    run_stages = partial(_run_stages, inventory, run, refresh)
+    return union_all(concurrently(spark, run_stages, (PLANT_STAGES, SERVICE_STAGES)))

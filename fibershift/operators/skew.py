@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fibershift.functions.columns import Names, as_list
 from fibershift.session import parallel_tasks
 
-SALTS_PER_PARTITION = 4
+SALTS_PER_TASK = 4
+MIN_SALTS = 64
 
 
 def shuffled(df: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def join_children(parents: DataFrame, children: DataFrame, on: Names, child_id:
     parent is copied to just those salts that its children use.
     """
     keys = as_list(on)
-    salts = SALTS_PER_PARTITION * parallel_tasks(parents.sparkSession)
+    salts = max(MIN_SALTS, SALTS_PER_TASK * parallel_tasks(parents.sparkSession))
     salted = children.withColumn("_salt", F.pmod(F.xxhash64(*as_list(child_id)), salts))
     copied = join_spread(parents, salted.select(*keys, "_salt").distinct(), keys, how)
     return join_spread(copied, salted, [*keys, "_salt"], how).drop("_salt")

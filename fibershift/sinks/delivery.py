@@ -77,7 +77,9 @@ def post_all(payloads: DataFrame, path: str, transport: RestTransport, replies:
     """Post every row, committing the replies batch by batch."""
     spark = payloads.sparkSession
     payloads = payloads.select(*PAYLOAD_COLUMNS)
-    batches = math.ceil(payloads.count() / transport.batch_size(spark))
+    calls = payloads.count()
+    batches = math.ceil(calls / transport.batch_size(spark))
+    transport = transport.sized_for(spark, calls)
     if batches > 1:
         # Stored by batch, so that each batch reads only its own documents.
         divided = payloads.withColumn("batch", F.pmod(F.xxhash64("doc_key"), batches)).hint("rebalance", "batch")

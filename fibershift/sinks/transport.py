@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import http.client
 import logging
+import math
+import threading
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
+MIN_CALLS_PER_TASK = 500
 OUTCOME = pa.schema(
     {
         "sent_at": pa.timestamp("us", "UTC"),
@@ -66,7 +70,7 @@ class RestTransport:
     Attributes:
         sender: Makes the calls.
         concurrency: The most calls in flight: there are that many tasks, each making one call at a time. By
-            default one per core.
+            default up to one per core.
         calls_per_task: Replies are committed after about this many posts per task, which bounds what is repeated
             when an executor or the whole job is lost.
     """
@@ -74,6 +78,16 @@ class RestTransport:
     sender: Sender
     concurrency: int | None = None
     calls_per_task: int = 250_000
+    _in_use: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
+
+    def turn(self) -> AbstractContextManager:
+        """Held by jobs that share a bounded transport while they call, so that the bound holds for all together."""
+        return self._in_use if self.concurrency else nullcontext()
+
+    def sized_for(self, spark: SparkSession, calls: int) -> RestTransport:
+        """Where no concurrency was chosen, a few calls do not get a task on every core."""
+        enough = min(self.tasks(spark), math.ceil(calls / MIN_CALLS_PER_TASK))
+        return replace(self, concurrency=self.concurrency or enough)
 
     def tasks(self, spark: SparkSession) -> int:
         return self.concurrency or spark.sparkContext.defaultParallelism

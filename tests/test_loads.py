@@ -1,6 +1,7 @@
 """What the loads put on the wire and in the log, and how they resume. All credentials are made up."""
 
 import json
+import time
 from datetime import datetime
 
 import pytest
@@ -409,3 +410,15 @@ def test_the_whole_network_can_fetch_what_terse_replies_leave_out(spark, data, t
     run = Run(transport=RestTransport(terse, 1))
     accounts = migrate_whole_network(spark, data(**small_network()), run, refresh_by_fetching).collect()
     assert len(accounts) == 8 and all(section.accepted == section.documents > 0 for section in accounts)
+
+
+def test_the_bound_on_calls_in_flight_holds_across_loads(spark, data, tmp_path, out):
+    def alone(request):
+        (tmp_path / "calling").touch(exist_ok=False)
+        time.sleep(0.3)
+        (tmp_path / "calling").unlink()
+        return accept_all(request)
+
+    run = Run(str(out), transport=RestTransport(alone, concurrency=1))
+    run_import(spark, data(**small_network()), run, ["servico", "pacote"])
+    assert [entry["outcome"] for entry in read_log(out, "[SV]*")] == ["ACCEPTED"] * 4
