@@ -14,7 +14,7 @@ REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 SECRET_KEY = rf"{SECRET_WORD}{REST_OF_STRING}\s*:\s*"
 SECRET_SCALAR = rf'({SECRET_KEY})(?:"{REST_OF_STRING}|true|false|[-0-9][-+.0-9eE]*)'
 SECRET_CONTAINER = rf"{SECRET_KEY}[\[{{]"
-ESCAPED_KEY = rf"\\u{REST_OF_STRING}\s*:"
+ESCAPED_KEY = r'\\u(?:[^"\\]++|\\[^u])*+"\s*:'
 # A key with its colon, a string, a bracket or comma, or a bare value.
 TOKEN = rf'"{REST_OF_STRING}(?:\s*:)?|[\[\]{{}},]|[^\s"\[\]{{}},]+'
 

@@ -1,10 +1,15 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from fibershift.session import build_session
+from fibershift.sources.database import TABLES_WITHOUT_KEY, Database, physical_column, physical_table
+from fibershift.sources.inventory import Inventory
+from fibershift.sources.schemas import SOURCE_TABLES
 from tests.awkward import awkward_tables
+from tests.network import small_network
 from tests.support import write_tables
 
 SETTINGS = {
@@ -50,3 +55,21 @@ def out(tmp_path):
 def data(tmp_path_factory):
     """Writes the given rows as a new data folder; tables that are not given are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture
+def database(spark):
+    """An empty in-memory Derby inside the Spark process; no server is involved."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
+
+
+@pytest.fixture
+def source_database(spark, database, data):
+    """The small network under the database's own table and column names."""
+    source = Inventory(spark, data(**small_network()))
+    for name in SOURCE_TABLES:
+        table = source[name].drop("id") if name in TABLES_WITHOUT_KEY else source[name]
+        renamed = table.toDF(*(physical_column(name, column) for column in table.columns))
+        renamed.write.jdbc(database.url, physical_table(name))
+    return database

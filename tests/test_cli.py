@@ -1,7 +1,12 @@
+import json
+from functools import partial
+from types import SimpleNamespace
+
 import pytest
 
 from fibershift.cli import TOKEN_VARIABLE, main
 from fibershift.jobs import all_jobs
+from fibershift.sinks.transport import HttpsSender
 from tests.network import small_network
 from tests.support import read_csv, read_log
 
@@ -45,3 +50,31 @@ def test_job_options_are_read_by_type_and_checked(spark, folders, out):
     assert [row.codigo for row in spark.read.parquet(str(out / "results" / "nap_page")).collect()] == ["BARE"]
     with pytest.raises(SystemExit, match="no option 'ofset'"):
         main(["job", "nap_page", "--set", "ofset=1", *folders])
+
+
+def test_from_the_database_through_a_snapshot_to_a_live_import(source_database, tmp_path, out, monkeypatch):
+    collections = {
+        "/api/ospmanager/projects": {"items": [{"id": 9}]},
+        "/api/ospmanager/onu-types": [{"id": 4, "model": "M1"}],
+        "/api/ospmanager/projects/9/ctos": [{"id": 5, "name": "Ñ 1"}],
+    }
+
+    def connect(host, timeout):
+        def request(method, path, body, headers):
+            answer = {"id": 1, "via": f"{host}{path}"} if method == "POST" else collections.get(path, [])
+            response.status = 200 if headers["Authorization"] == "fake-token" else 401
+            response.read = json.dumps(answer).encode
+
+        response = SimpleNamespace()
+        return SimpleNamespace(request=request, getresponse=lambda: response)
+
+    # The connection and its token are made up for the test.
+    monkeypatch.setattr("fibershift.cli.HttpsSender", partial(HttpsSender, connect=connect))
+    monkeypatch.setenv(TOKEN_VARIABLE, "fake-token")
+    landed, target = ["--data", str(tmp_path / "landed")], ["--host", "target.example", "--concurrency", "1"]
+    main(["land", *landed, "--jdbc-url", source_database.url])
+    main(["snapshot", *landed, *target])
+    main(["import", "onu", *landed, *target, "--out", str(out)])
+    (entry,) = read_log(out, "ONUs")
+    assert json.loads(entry["request"])["type"] == 4
+    assert json.loads(entry["reply"])["via"] == "target.example/api/ospmanager/projects/9/onus"

@@ -1,12 +1,10 @@
-"""Reading the source. The database is an in-memory Derby inside the Spark process, so no server is involved."""
-
-import uuid
+"""Reading the source from its database or from an export."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from fibershift.session import small_table
-from fibershift.sources.database import TABLES_WITHOUT_KEY, Database, physical_column, physical_table, scan_table
+from fibershift.sources.database import physical_column, physical_table, scan_table
 from fibershift.sources.inventory import InputError, Inventory
 from fibershift.sources.landing import land_database, land_plan_mapping, land_source_tables
 from fibershift.sources.schemas import SOURCE_TABLES
@@ -14,12 +12,6 @@ from tests.network import small_network
 from tests.support import rows
 
 
-@pytest.fixture
-def database(spark):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
-
-
 def test_a_parallel_read_is_whole_and_even_despite_gaps(spark, database):
     ids = [-(2**63), None, *range(-150, 150), *range(10**12, 10**12 + 300), 2**63 - 1]
     texts = ["", None, "Ab  ", "ñ"]
@@ -56,14 +48,9 @@ def test_the_names_in_the_database():
     assert [physical_column(table, "id") for table in ("ciudades", "vlan")] == ["id_ciudades", "id_lan2lan"]
 
 
-def test_the_database_lands_as_the_declared_tables(spark, database, data, out):
+def test_the_database_lands_as_the_declared_tables(spark, source_database, data, out):
     source = Inventory(spark, data(**small_network()))
-    for name in SOURCE_TABLES:
-        table = source[name].drop("id") if name in TABLES_WITHOUT_KEY else source[name]
-        table.toDF(*(physical_column(name, column) for column in table.columns)).write.jdbc(
-            database.url, physical_table(name)
-        )
-    land_database(spark, database, str(out))
+    land_database(spark, source_database, str(out))
     landed = Inventory(spark, str(out))
     landed.check_schemas(SOURCE_TABLES)
     for name in SOURCE_TABLES:

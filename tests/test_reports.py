@@ -1,6 +1,7 @@
 """The files that reports and logs leave, read by independent parsers. All credentials are made up."""
 
 import json
+import random
 
 import pytest
 
@@ -137,6 +138,32 @@ def test_the_audit_log_hides_every_secret_and_nothing_else(spark, request, out,
     assert len(read_log(out, "*")) == len(posted) and "fake-" not in str(read_log(out, "*"))
 
 
+def test_masking_agrees_with_a_parser_on_random_and_damaged_json(spark, data):
+    chance = random.Random(8)
+    pieces = ["password", "COMMUNITY", "pass", "word", '"', "\\", ":", ",", "{", "]", " ", "u", "ñ", "\f", "null"]
+
+    def text():
+        return "".join(chance.choices(pieces, k=chance.randrange(4)))
+
+    def record(depth):
+        return {text() + str(n) * n: value(depth - 1) for n in range(chance.randrange(5))}
+
+    def value(depth):
+        if depth and chance.random() < 0.3:
+            return chance.choice([record(depth), [value(depth - 1) for _ in range(chance.randrange(3))]])
+        return chance.choice([text(), text(), None, True, -1.5e-9, 7])
+
+    texts = [json.dumps(record(3), indent=chance.choice([None, 0]), ensure_ascii=n % 2) for n in range(2000)]
+    # Made-up damage: cut off, or followed by something more.
+    texts += [whole[: chance.randrange(len(whole))] for whole in texts[:300]]
+    texts += [whole + text() for whole in texts[:300]]
+    logged = write_audit_log(spark, data(api_log=[call(n, request=request) for n, request in enumerate(texts)]))
+    for request, (*_, masked, secrets) in zip(texts, rows(logged), strict=True):
+        expected = hidden(object_in(request))
+        assert (masked and json.loads(masked)) == expected
+        assert secrets == (None if expected is None else str(expected).count("***"))
+
+
 def test_replies_are_masked_too_and_unreadable_ones_withheld(spark, data, out):
     bodies = ['[{"password":"fake-secret"}]', '{"password":"fake-sec']
     log = [call(n, resource="elsewhere", body=body) for n, body in enumerate(bodies)]
