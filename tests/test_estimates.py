@@ -14,6 +14,8 @@ from fibershift.learning.post_failures import TRAIN_BEFORE, predict_post_failure
 from fibershift.monitoring.traffic import approx_frequent_lookups, approx_latency_percentiles
 from fibershift.planning.capacity import approx_olt_reach
 from fibershift.planning.cutover import sample_pilot_reservations
+from fibershift.planning.runs import estimate_load_duration
+from tests.network import small_network
 from tests.support import call, query, rows
 
 CALLS = "(SELECT DISTINCT * FROM api_log)"
@@ -176,3 +178,11 @@ def test_twelve_towns_of_very_different_size_get_a_zone_each(spark, data):
     ]
     found = learn_crew_zones(spark, data(reservation_onu=reservations)).collect()
     assert len({(towns[row.id_reservation_onu], row.zone) for row in found}) == len({row.zone for row in found}) == 12
+
+
+def test_a_document_is_priced_at_the_wait_per_accepted_post(spark, data):
+    tries = [call(1, resource="ctos", status=500, latency_ms=3000), call(2, resource="ctos", latency_ms=1000)]
+    log = [*tries, tries[0], call(3, resource="ctos"), call(4, status=None, latency_ms=9)]
+    found = rows(estimate_load_duration(spark, data(**small_network(api_log=log)), calls_in_flight=4))
+    assert len(found) == 8
+    assert {("CTOs", 2, 4000, 2), ("ONUs", 1, None, None)} <= set(found)
