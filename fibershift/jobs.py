@@ -9,10 +9,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import fibershift
-
 Job = Callable[..., DataFrame]
 
+PACKAGES = "audits learning loads monitoring planning reconciliation reports sinks sources streaming views".split()
+
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
@@ -20,10 +20,10 @@ def _is_job(function: Callable) -> bool:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every function of the package that needs nothing but ``spark`` and ``data_dir``, in the order of its module."""
+    """Every migration function that needs nothing but ``spark`` and ``data_dir``, in the order of its module."""
     jobs = {}
-    for found in pkgutil.walk_packages(fibershift.__path__, f"{fibershift.__name__}."):
-        if not found.name.endswith("__main__"):
+    for package in (importlib.import_module(f"fibershift.{name}") for name in PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = filter(inspect.isfunction, vars(importlib.import_module(found.name)).values())
             jobs |= {job.__name__: job for job in functions if job.__module__ == found.name and _is_job(job)}
     return jobs

@@ -23,7 +23,7 @@ from fibershift.session import cut_lineage, parallel_tasks
 EDGES_PER_TASK = 200_000
 
 
-def _group_numbers(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
+def group_numbers(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number connected with each."""
     group = np.arange(nodes)
     while len(first):
@@ -43,7 +43,7 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes, seen_at, numbers = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     by_priority = np.argsort(np.concatenate([priority_a, priority_b])[seen_at])
     nodes, numbers = nodes[by_priority], np.argsort(by_priority)[numbers]
-    groups = _group_numbers(numbers[: len(a)], numbers[len(a) :], len(nodes))
+    groups = group_numbers(numbers[: len(a)], numbers[len(a) :], len(nodes))
     yield pa.record_batch([nodes, nodes[groups]], ["node", "component"])
 
 
@@ -68,8 +68,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = _distinct_edges(edges)
         tasks = max(math.ceil(edges.count() / edges_per_task), 1 if pass_no else parallel_tasks(edges.sparkSession))
         priority = {name: F.xxhash64(name, F.lit(pass_no)) for name in ("a", "b", "component")}
-        divided = edges.repartitionByRange(tasks, "a", "b").withColumns({"pa": priority["a"], "pb": priority["b"]})
-        components = divided.mapInArrow(_collapse, "node bigint, component bigint")
+        divided = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        ranked = divided.withColumns({"pa": priority["a"], "pb": priority["b"]})
+        components = ranked.mapInArrow(_collapse, "node bigint, component bigint")
         if tasks == 1:
             break
         # A node that several tasks saw takes one of its groups, and links the others to that one.

@@ -62,8 +62,8 @@ class Folder:
         names = sorted(entry.getPath().getName() for entry in files.listStatus(location))
         return [self / name for name in names if name.startswith(prefix)]
 
-    def write_once(self, writer: DataFrameWriter) -> bool:
-        """Save ``writer`` here unless the folder is committed already; say whether anything was written.
+    def claim(self) -> bool:
+        """Make way for a write, unless the folder is committed already; say whether it is to be written.
 
         What a stopped attempt left behind is kept beside the folder, under a name that readers skip.
         """
@@ -73,9 +73,14 @@ class Folder:
             if self.is_file():
                 raise FileExistsError(f"{self.path} is a file that no job wrote.")
             self._set_aside()
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self.path)
         return True
 
+    def write_once(self, writer: DataFrameWriter) -> bool:
+        """Save ``writer`` here unless the folder is committed already; say whether anything was written."""
+        if claimed := self.claim():
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self.path)
+        return claimed
+
     def _set_aside(self) -> None:
         files, location = self._locate()
         parent = Folder(self.spark, self.full_path().rpartition("/")[0])
