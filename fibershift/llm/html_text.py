@@ -126,12 +126,12 @@ def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(whole_text(url), r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def _extract(pages: pa.RecordBatch) -> pa.RecordBatch:
+def _read_lane(pages: pa.RecordBatch) -> pa.RecordBatch:
     texts = Site(pages["html"].to_pylist()).main_texts()
     return pages.select(["key", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def extract_main_text(
+def main_texts(
     pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", lane_bytes: int = LANE_BYTES
 ) -> DataFrame:
     """Per row: ``key``, ``url``, the article as ``text`` with its blocks joined by blank lines, and ``n_chars``.
@@ -150,5 +150,5 @@ def extract_main_text(
     draw = F.xxhash64("key", "url", F.when(F.isnull("key"), F.monotonically_increasing_id()))
     laned = join_spread(rows, large_hosts, "host").withColumn("lane", F.pmod(draw, F.coalesce("lanes", F.lit(1))))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, url string, text string"
-    extracted = map_groups(laned.drop("lanes"), ["host", "lane"], _extract, schema, ["key", "url"])
+    extracted = map_groups(laned.drop("lanes"), ["host", "lane"], _read_lane, schema, ["key", "url"])
     return extracted.toDF(key, url, "text").withColumn("n_chars", F.char_length("text").cast("long"))

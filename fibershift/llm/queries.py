@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fibershift.llm.byte_bpe import ByteBpe
 from fibershift.llm.embedding_dedup import near_duplicate_vectors
-from fibershift.llm.html_text import extract_main_text
+from fibershift.llm.html_text import main_texts
 from fibershift.llm.jaccard import JaccardJoin, Similarity
 from fibershift.llm.katz import KatzModel
 from fibershift.llm.line_dedup import dedup_lines
@@ -137,4 +137,4 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    return main_texts(read_table(spark, data_dir, "pages"))

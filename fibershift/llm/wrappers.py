@@ -1,7 +1,7 @@
 """Inferring a site's template as a union-free regular expression over its pages' tokens.
 
 The wrapper starts as the first page and is aligned with one page after the other. Each mismatch generalises it
-(Crescenzi, Mecca and Merialdo, "Towards automatic data extraction from large web sites", 2001):
+(Crescenzi, Mecca and Merialdo, VLDB 2001):
 
 - different texts in one place become a text slot, ``#text``;
 - a sequence that follows itself becomes a repeated group, ``(...)+``;
