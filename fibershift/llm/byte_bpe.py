@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import struct
+import unicodedata
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from fibershift.llm.frames import batch_function, whole_text
 from fibershift.llm.words import offsets_of
@@ -77,7 +80,13 @@ class _Encoder(dict):
 
     def __init__(self, model: bytes, pattern: str):
         self.processor = SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(pattern).findall
+        self.pattern, self.splitter = regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
+
+    def split(self, text: str) -> list[str]:
+        """``regex`` is the faster engine, but takes for letters some recent characters that tiktoken does not know."""
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+            return self.pattern.findall(text, concurrent=False)
+        return [pre_token for pre_token, _ in self.splitter.pre_tokenize_str(text)]
 
     def __missing__(self, pre_token: str) -> bytes:
         ids = array("i", self.processor.encode(_as_letters(pre_token.encode()))).tobytes()
@@ -86,7 +95,7 @@ class _Encoder(dict):
         return ids
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(self.__getitem__, self.split(text, concurrent=False))) for text in texts.to_pylist()]
+        packed = [b"".join(map(self.__getitem__, self.split(text))) for text in texts.to_pylist()]
         offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
