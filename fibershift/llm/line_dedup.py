@@ -26,7 +26,14 @@ from fibershift.storage import Folder, output_folder
 
 MIN_KEY_LENGTH = 10
 HASH_BYTES = 16
-MERGE_SETTINGS = {**RELEASE_SHUFFLES, "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+MERGE_SETTINGS = {
+    **RELEASE_SHUFFLES,
+    # Read runs by bucket and trust their order, also when compacting, so that a bucket stays one file.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # A join with a small run would be moved before the aggregate that thins out frequent lines.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def _key_hash(stripped: Column) -> Column:
