@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fibershift.functions.columns import first_that_applies
 from fibershift.functions.documents import derive_telephony
 from fibershift.functions.text import fill_template, label_lenient, truncate_text
 from fibershift.loads.loader import Load, as_outbox, run_load
@@ -18,6 +19,7 @@ from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import ACTIVATIONS, WIRE_RADIO
 
 KEY = ("id_reservation_onu", "pppoe_id")
+DOCUMENT_KEY = ("id_reservation_onu", "login", "login_no")
 COLUMNS = (
     *KEY,
     "contract",
@@ -71,13 +73,37 @@ def router_login() -> dict[str, object]:
     return {"authentication": "AUTO", "password": F.col("pppoe_password"), "username": F.col("pppoe_user")}
 
 
+def with_target_settings(inventory: Inventory, reservations: DataFrame) -> DataFrame:
+    """Add what all activations of a reservation share: telephony, package, OLT and, by the service, ``is_router``."""
+    rows = with_package_name(inventory, derive_telephony(reservations))
+    rows = with_target_olt(inventory, lookup_first_match(rows, target_packages(inventory), "package_name"))
+    return rows.withColumn("is_router", ~F.col("is_bridge").eqNullSafe(True))
+
+
+def activation_holds() -> dict[str, Column]:
+    """The reasons for which an activation must wait."""
+    return {
+        "UNKNOWN_OLT": F.col("olt_id").isNull(),
+        "UNKNOWN_PACKAGE": F.col("service_package_id").isNull(),
+        "UNKNOWN_SERVICE": F.col("has_service").isNull(),
+    }
+
+
+def terminals_per_user(inventory: Inventory) -> DataFrame:
+    """How many ``terminals`` of each user the load covers, and how many are ``routers`` or ``held`` back."""
+    reservations = inventory["reservation_onu"].where(F.lit(inventory.project_id is not None))
+    by_user = with_target_settings(inventory, reservations).groupBy("id_usuarios")
+    return by_user.agg(
+        F.count("*").alias("terminals"),
+        F.count_if("is_router").alias("routers"),
+        F.count(first_that_applies(activation_holds())).alias("held"),
+    )
+
+
 def activation_rows(inventory: Inventory, run: Run) -> DataFrame:
-    """Each activation's values. Its service decides the mode, and a bridge gets no login or Wi-Fi settings."""
+    """Each activation's values. A bridge gets no login or Wi-Fi settings."""
     subscribers = on_page(with_user_accounts(inventory, inventory["reservation_onu"]), KEY, run.page)
-    rows = with_package_name(inventory, derive_telephony(subscribers))
-    rows = lookup_first_match(rows, target_packages(inventory), "package_name")
-    rows = with_description(with_target_olt(inventory, rows))
-    is_router = ~F.col("is_bridge").eqNullSafe(True)
+    rows = with_description(with_target_settings(inventory, subscribers))
     for_routers = {
         "pppoe_user": F.col("pppoe_user"),
         "pppoe_password": F.col("pppoe_password"),
@@ -85,8 +111,8 @@ def activation_rows(inventory: Inventory, run: Run) -> DataFrame:
         "ssid_5g": fill_template(SSID_5G),
         "wifi_password": F.col("wifi_password"),
     }
-    settings = {name: F.when(is_router, value) for name, value in for_routers.items()}
-    return rows.withColumns({"contract": F.col("n_cliente"), "is_router": is_router, **settings})
+    settings = {name: F.when(F.col("is_router"), value) for name, value in for_routers.items()}
+    return rows.withColumns({"contract": F.col("n_cliente"), **settings})
 
 
 def activation_outbox(inventory: Inventory, run: Run) -> DataFrame:
@@ -112,12 +138,7 @@ def activation_outbox(inventory: Inventory, run: Run) -> DataFrame:
         "servicePackageId": F.col("service_package_id"),
         "telephonies": F.col("telephonies"),
     }
-    holds = {
-        "UNKNOWN_OLT": F.col("olt_id").isNull(),
-        "UNKNOWN_PACKAGE": F.col("service_package_id").isNull(),
-        "UNKNOWN_SERVICE": F.col("has_service").isNull(),
-    }
-    return as_outbox(as_payloads(rows, template, KEY, "contract"), COLUMNS, holds)
+    return as_outbox(as_payloads(rows, template, DOCUMENT_KEY, "contract"), COLUMNS, activation_holds())
 
 
 ACTIVATION_LOAD = Load(ACTIVATIONS, activation_outbox)

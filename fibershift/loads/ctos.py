@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibershift.functions.clock import stamp_run_time
-from fibershift.functions.documents import document, port_count, port_names, splitter_ports
+from fibershift.functions.documents import document, port_names, splitter_ports
 from fibershift.functions.geo import COORDINATES
 from fibershift.functions.numbers import coerce_numeric
 from fibershift.functions.text import or_empty
-from fibershift.loads.loader import Load, Loader, as_outbox, is_ready
-from fibershift.operators.filters import split_resolved
-from fibershift.operators.grouping import flag_has_match, nest_children
-from fibershift.operators.ordering import number_rows, on_page
-from fibershift.operators.skew import join_spread
+from fibershift.loads.loader import Load, as_outbox, run_load
+from fibershift.operators.grouping import nest_children
+from fibershift.operators.ordering import on_page
 from fibershift.plans.plant import kept_naps, reachable_splitters
 from fibershift.run import Run
-from fibershift.session import cut_lineage, parallel_tasks
+from fibershift.session import parallel_tasks
 from fibershift.sinks.delivery import as_payloads
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import CTOS
@@ -77,12 +75,8 @@ def cto_outbox(inventory: Inventory, run: Run) -> DataFrame:
     """One document per NAP code. Only codes and outlet counts are shuffled; the ports are generated afterwards."""
     named = kept_naps(inventory).withColumnsRenamed({"codigo": "name", "comentario": "note"})
     naps = on_page(named, "id_nap", run.page)
-    members = cut_lineage(reachable_splitters(inventory, naps.select("id_nap")))
-    sizes = members.groupBy("id_nap").agg(F.sum(port_count("outlets")).alias("ports"))
-    oversized = sizes.where(F.col("ports") > run.max_ports)
-    fitting = join_spread(members, oversized, "id_nap", "left_anti")
-    flagged = flag_has_match(naps, oversized, "id_nap", "too_large")
-    nested = nest_children(flagged, fitting, "id_nap", "id_splitter", "splitters", F.struct(*SPLITTER_COLUMNS))
+    members = reachable_splitters(inventory, naps.select("id_nap"))
+    nested = nest_children(naps, members, "id_nap", "id_splitter", "splitters", F.struct(*SPLITTER_COLUMNS))
     # A row grows about a hundredfold into its document, which adaptive execution cannot foresee.
     spread = nested.repartition(parallel_tasks(inventory.spark), "id_nap")
     rows = stamp_run_time(coerce_numeric(spread, COORDINATES), run.time)
@@ -92,36 +86,23 @@ def cto_outbox(inventory: Inventory, run: Run) -> DataFrame:
         "latitude": F.col("latitude"),
         "longitude": F.col("longitude"),
         "createdDate": F.col("created_date"),
-        "splitters": F.when(~F.col("too_large"), F.transform("splitters", splitter_document)),
+        "splitters": F.transform("splitters", splitter_document),
     }
     payloads = as_payloads(rows, CTO_CONSTANTS | described, "id_nap", "name")
-    return as_outbox(payloads, [*COLUMNS, "splitters"], {"TOO_LARGE": F.col("too_large")})
+    return as_outbox(payloads, [*COLUMNS, "splitters"])
 
 
 CTO_LOAD = Load(CTOS, cto_outbox)
 
 
-def numbered_splitters(inventory: Inventory, outbox: DataFrame) -> DataFrame:
-    """One row per CTO and ``splitter``, or one for a CTO without any. Those too many for a list are joined anew."""
-    listed, unlisted = split_resolved(outbox, is_ready())
-    unpacked = listed.select(*COLUMNS, F.posexplode_outer("splitters").alias("place", "splitter"))
-    rows = unpacked.selectExpr(*COLUMNS, "place + 1 AS splitter_no", "splitter")
-    if unlisted.isEmpty():
-        return rows
-    members = reachable_splitters(inventory, unlisted.select(*COLUMNS))
-    numbered = number_rows(members, "id_splitter", "id_nap", "splitter_no")
-    return rows.union(numbered.select(*COLUMNS, "splitter_no", F.struct(*SPLITTER_COLUMNS)))
-
-
 def migrate_ctos(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Load one CTO per NAP code, made from the code's lowest NAP, with all splitters of the cabinets that feed it."""
-    inventory = Inventory(spark, data_dir)
-    (outbox,) = Loader(inventory, run).execute(CTO_LOAD)
+    outbox = run_load(spark, data_dir, run, CTO_LOAD)
     found, outlets = F.col("splitter").isNotNull(), F.col("splitter.outlets")
-    return numbered_splitters(inventory, outbox).select(
+    return outbox.select(*COLUMNS, F.posexplode_outer("splitters").alias("place", "splitter")).select(
         *COLUMNS,
         "splitter.id_splitter",
-        F.col("splitter_no").cast("int"),
+        (F.col("place") + 1).alias("splitter_no"),
         F.when(found, or_empty("splitter.splitter_code")).alias("splitter_name"),
         splitter_type(outlets).alias("splitter_type"),
         balancing(outlets).alias("balancing"),

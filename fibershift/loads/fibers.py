@@ -11,7 +11,6 @@ from fibershift.functions.documents import build_link_arrays
 from fibershift.functions.jsontext import render_json
 from fibershift.loads.loader import Load, Loader, as_outbox, run_load
 from fibershift.operators.filters import filter_in_list, filter_not_null
-from fibershift.operators.grouping import nest_children
 from fibershift.operators.ordering import on_page
 from fibershift.operators.ports import join_nested_port
 from fibershift.operators.projections import pick_nested
@@ -20,7 +19,7 @@ from fibershift.plans.calls import is_accepted, posts
 from fibershift.plans.plant import exact_port_claims, port_claims
 from fibershift.plans.target import ctos_by_code, project_onus
 from fibershift.run import Run
-from fibershift.session import cut_lineage
+from fibershift.session import cut_lineage, parallel_tasks
 from fibershift.sinks.delivery import as_payloads
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import FIBERS
@@ -40,6 +39,8 @@ COLUMNS = (
     "cto_latitude",
     "cto_longitude",
 )
+# Records of one ONU id may differ in name and port. Their position is no part of the key, as each snapshot changes it.
+DOCUMENT_KEY = ("onu_id", "mac", "output_port_id")
 
 # The fields that are the same in every fibre.
 FIBER_CONSTANTS = {
@@ -77,11 +78,11 @@ def chosen_onus(inventory: Inventory, run: Run) -> DataFrame:
 def port_searches(inventory: Inventory, onus: DataFrame, key: str = "mac") -> DataFrame:
     """One row per complete path and splitter searched, with the ``port`` found and the ``reach``.
 
-    Only paths whose ``key`` some ONU has are followed, and ``copies`` counts those ONUs. By MAC, any splitter with
-    the right code matches; by reservation, only the reservation's own.
+    Only paths whose ``key`` some ONU has are followed. By MAC, any splitter with the right code matches; by
+    reservation, only the reservation's own.
     """
     claims = port_claims(inventory) if key == "mac" else exact_port_claims(inventory)
-    claims = join_spread(claims, onus.groupBy(key).agg(F.count("*").alias("copies")), key, "inner")
+    claims = join_spread(claims, onus.select(key).distinct(), key, "inner")
     ctos = ctos_by_code(inventory).where("lists_splitters")
     housed = join_spread(claims, ctos.drop("splitters"), "nap_code")
     searched = join_nested_port(housed, ctos.select("nap_code", "splitters"), how="left")
@@ -89,23 +90,22 @@ def port_searches(inventory: Inventory, onus: DataFrame, key: str = "mac") -> Da
     return searched.withColumn("reach", sum(F.col(name).isNotNull().cast("int") for name in finds)).drop("ports")
 
 
-def fiber_rows(inventory: Inventory, onus: DataFrame, max_ports: int, key: str = "mac") -> DataFrame:
+def fiber_rows(inventory: Inventory, onus: DataFrame, key: str = "mac") -> DataFrame:
     """Each ONU with the matches of the reservations that share its ``key``: their number, the last, and all names.
 
     Matches are gathered per key first, so repeated ONUs and repeated reservations are never paired.
     """
     place = F.struct("id_reservation_onu", "splitter_no")
     match = F.struct(place.alias("place"), "port", "cto_latitude", "cto_longitude")
-    found = F.when(F.col("port").isNotNull(), match).alias("match")
-    searches = cut_lineage(port_searches(inventory, onus, key).select(key, "copies", "reach", found))
-    summary = searches.groupBy(key).agg(
+    found = F.col("port").isNotNull()
+    names = F.sort_array(F.collect_list(F.when(found, F.struct(place, "port.name"))))["name"]
+    searches = port_searches(inventory, onus, key).groupBy(key)
+    inputs = searches.agg(
         F.max("reach").alias("reach"),
-        F.max("match").alias("last"),
-        F.count("match").alias("input_count"),
-        (F.count("match") > max_ports / F.max("copies")).alias("too_large"),
+        F.max(F.when(found, match)).alias("last"),
+        F.count("port").alias("input_count"),
+        names.alias("input_port_names"),
     )
-    fitting = join_spread(filter_not_null(searches, "match"), summary.where("too_large"), key, "left_anti")
-    inputs = nest_children(summary, fitting, key, "match.place", "input_port_names", "match.port.name")
     last = {
         "input_port_id": "last.port.id",
         "input_port_name": "last.port.name",
@@ -120,23 +120,25 @@ def fiber_documents(fibers: DataFrame) -> DataFrame:
     described = {
         "input": F.col("input_port_id"),
         "output": F.col("output_port_id"),
-        "ports": F.when(~F.col("too_large"), F.col("ports")),
+        "ports": F.col("ports"),
         "wayPoints": F.col("way_points"),
     }
-    payloads = as_payloads(build_link_arrays(fibers), FIBER_CONSTANTS | described, "onu_id", "mac")
-    holds = {reason: F.col("status") == reason for reason in STATUSES[:-1]} | {"TOO_LARGE": F.col("too_large")}
+    # The ONUs of one MAC leave the join in one task, and each of their documents lists all ports of that MAC.
+    spread = fibers.repartition(parallel_tasks(fibers.sparkSession), "onu_pos")
+    payloads = as_payloads(build_link_arrays(spread), FIBER_CONSTANTS | described, DOCUMENT_KEY, "mac")
+    holds = {reason: F.col("status") == reason for reason in STATUSES[:-1]}
     return as_outbox(payloads, [*COLUMNS, "mac"], holds)
 
 
 def fiber_outbox(inventory: Inventory, run: Run) -> DataFrame:
     """One fibre per ONU, through all reservations that have its name as their MAC."""
-    return fiber_documents(fiber_rows(inventory, chosen_onus(inventory, run), run.max_ports))
+    return fiber_documents(fiber_rows(inventory, chosen_onus(inventory, run)))
 
 
 def own_fiber_outbox(inventory: Inventory, run: Run) -> DataFrame:
     """For ONUs whose reservation is known from ``onu_origins``: each gets its own port, whatever names repeat."""
     onus = join_spread(chosen_onus(inventory, run), inventory["onu_origins"], "onu_id")
-    return fiber_documents(fiber_rows(inventory, onus, run.max_ports, "id_reservation_onu"))
+    return fiber_documents(fiber_rows(inventory, onus, "id_reservation_onu"))
 
 
 FIBER_LOAD = Load(FIBERS, fiber_outbox)

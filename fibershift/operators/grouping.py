@@ -43,7 +43,7 @@ def nest_children(
     """Give each parent the ordered list of its children, empty if it has none.
 
     An element is the child row without its key, unless ``element`` says otherwise. The list is one value of one
-    row, so it must fit in memory; count first where a parent may have millions of children.
+    row, so it must fit in memory.
     """
     keys = as_list(on)
     if element is None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibershift.operators.filters import filter_compare, filter_not_null
@@ -56,8 +56,14 @@ def client_rows(inventory: Inventory, users: DataFrame) -> DataFrame:
 
 
 def with_user_accounts(inventory: Inventory, reservations: DataFrame) -> DataFrame:
-    """One row per reservation with an existing user and per account of that user, or one if there is no account."""
-    users = join_children(inventory["usuarios"], accounts(inventory), "id_usuarios", "pppoe_id")
+    """One row per reservation with an existing user and per account of that user, or one if there is no account.
+
+    ``login`` and ``login_no`` tell a user's accounts apart by name. The source gives accounts no id, so ``pppoe_id``
+    changes whenever it is landed anew.
+    """
+    namesakes = Window.partitionBy("id_usuarios", "pppoe_user").orderBy("pppoe_id")
+    named = accounts(inventory).withColumns({"login": F.col("pppoe_user"), "login_no": F.row_number().over(namesakes)})
+    users = join_children(inventory["usuarios"], named, "id_usuarios", "pppoe_id")
     return join_required(reservations, users, "id_usuarios", "id_usuarios")
 
 

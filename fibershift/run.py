@@ -26,8 +26,7 @@ class Run:
         page: Limits the job to one page of its rows.
         macs: Limits the fibre load to these ONUs: comma-separated text or a table of one column.
         transport: Carries documents to the target. By default a stand-in answers in its place.
-        max_ports: A document is one value in one task and one request. Those of a CTO or a MAC that would list more
-            ports than this, by default near 100 MB, are held back as ``TOO_LARGE``. The job's rows stay whole.
+        retry: Whether a restart posts again what this very run has posted without success.
     """
 
     out_dir: str | None = None
@@ -35,7 +34,7 @@ class Run:
     page: Page | None = None
     macs: str | DataFrame | None = None
     transport: RestTransport | None = None
-    max_ports: int = 500_000
+    retry: bool = True
 
     @property
     def stamp(self) -> str:

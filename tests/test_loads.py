@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark import TaskContext
 
-from fibershift.loads.ctos import cto_outbox, migrate_ctos
-from fibershift.loads.fibers import diagnose_fibers, fiber_outbox, migrate_fibers, migrate_fibers_for_macs
+from fibershift.loads.activations import migrate_activations
+from fibershift.loads.ctos import migrate_ctos
+from fibershift.loads.fibers import diagnose_fibers, migrate_fibers, migrate_fibers_for_macs
 from fibershift.loads.importer import run_import
 from fibershift.loads.network import migrate_whole_network, refresh_by_fetching
 from fibershift.loads.olts import answer_fingerprint_challenges, migrate_olts
@@ -18,7 +19,7 @@ from fibershift.operators.ordering import Page
 from fibershift.run import Run
 from fibershift.sinks.rehearsal import accept_all, accept_and_echo
 from fibershift.sinks.transport import Reply, Request, RestTransport
-from fibershift.sources.inventory import InputError, Inventory
+from fibershift.sources.inventory import InputError
 from tests.network import MAC, ONU, RESERVATION, small_network
 from tests.support import Wire, call, read_log, rows, write_tables
 
@@ -270,8 +271,8 @@ def test_pages_are_cut_before_the_rows_are_multiplied(spark, data, wire):
     assert [json.loads(request["key"]) for request in wire.requests()] == [
         *({"cto_id": 50, "id_reservation_onu": n} for n in (1, 2, 3)),
         {"id_nap": 3},
-        {"id_reservation_onu": 2, "pppoe_id": 1},
-        {"onu_id": 61},
+        {"id_reservation_onu": 2, "login": "ana", "login_no": 1},
+        {"onu_id": 61, "mac": MAC, "output_port_id": 600},
     ]
 
 
@@ -303,15 +304,36 @@ def test_listed_onus_are_connected_through_their_own_paths_only(spark, data, out
         assert [fiber["input"] for fiber in wire.documents()] == [expected[0][1]]
 
 
-def test_an_oversized_document_is_held_with_its_row_intact(spark, data, two_outlets):
-    two_outlets["reservation_onu"].append(RESERVATION | {"id_reservation_onu": 2, "id_cross_port": 2})
-    inventory = Inventory(spark, data(**two_outlets))
-    assert rows(cto_outbox(inventory, Run(max_ports=2)).select("id_nap", "hold_reason")) == [
-        (1, "TOO_LARGE"),
-        (2, None),
-    ]
-    fibers = fiber_outbox(inventory, Run(max_ports=1))
-    assert rows(fibers.select("input_count", "input_port_id", "hold_reason")) == [(2, 510, "TOO_LARGE")]
+def test_every_fibre_of_a_mac_with_hundreds_of_holders_is_sent_whole(spark, data):
+    def count_ports(request):
+        return Reply(201 if len(json.loads(request.body)["ports"]) == 709 else 422)
+
+    network = small_network(target_onus=[ONU | {"id": n} for n in range(708)])
+    network["reservation_onu"] = [RESERVATION | {"id_reservation_onu": n} for n in range(708)]
+    folder = data(**network)
+    counts = run_import(spark, folder, Run(f"{folder}/out", transport=RestTransport(count_ports)), ["fibra"])
+    assert rows(counts.select("sent", "held")) == [(708, 0)]
+    assert rows(spark.read.parquet(f"{folder}/out/replies/fibers").groupBy("status").count()) == [(201, 708)]
+
+
+def test_the_failed_one_of_two_fibres_with_one_onu_id_is_sent_again(spark, data, out, wire, two_outlets):
+    def failing_for_one(request):
+        return Reply(500) if json.loads(request.body)["output"] == 601 else accept_all(request)
+
+    two_outlets["reservation_onu"].append(RESERVATION | {"id_reservation_onu": 2, "id_cross_port": 2, "mac": "B"})
+    two_outlets["target_onus"].append(ONU | {"name": "B", "ports": [{"id": 601}]})
+    folder = data(**two_outlets)
+    for answer, outputs in ((failing_for_one, [600, 601]), (accept_all, [601])):
+        migrate_fibers(spark, folder, Run(str(out), transport=wire.transport(answer)))
+        assert [fiber["output"] for fiber in wire.documents()] == outputs
+
+
+def test_renumbered_accounts_are_not_activated_again(spark, data, out, wire):
+    for day, names, sent in ((1, ["bea", "bea", "eva"], ["bea", "bea", "eva"]), (2, ["ana", "bea", "bea", "eva"], ["ana"])):
+        accounts = [{"id": n, "id_usuario": 1, "username": name} for n, name in enumerate(names)]
+        run = Run(str(out), datetime(2025, 1, day), transport=wire.transport())
+        migrate_activations(spark, data(**small_network(reservation_pppoe=accounts)), run)
+        assert [activation["router"]["username"] for activation in wire.documents()] == sent
 
 
 def test_diagnoses_go_to_the_log(spark, data, out):
