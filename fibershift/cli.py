@@ -30,7 +30,6 @@ from fibershift.streaming.feed import Feed
 # Secrets come from the environment, so that they show in no process list or shell history.
 TOKEN_VARIABLE = "FIBERSHIFT_TOKEN"
 DATABASE_VARIABLES = {"user": "FIBERSHIFT_DB_USER", "password": "FIBERSHIFT_DB_PASSWORD"}
-LIVE_CALLS_PER_TASK = 1_000
 OPTION_READERS = {int: int, float: float, bool: json.loads, datetime: datetime.fromisoformat}
 
 
@@ -39,7 +38,7 @@ def _transport(args: argparse.Namespace) -> RestTransport | None:
         return None
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to call {args.host}.")
-    return RestTransport(HttpsSender(args.host, os.environ[TOKEN_VARIABLE]), args.concurrency, LIVE_CALLS_PER_TASK)
+    return RestTransport(HttpsSender(args.host, os.environ[TOKEN_VARIABLE]), args.concurrency)
 
 
 def _run(args: argparse.Namespace, posts: bool) -> Run:

@@ -20,8 +20,7 @@ from fibershift.run import Run
 from fibershift.session import concurrently, together
 from fibershift.sinks.audit_log import PROJECT_SECTION, RunLog
 from fibershift.sinks.delivery import PAYLOAD_COLUMNS, ReplyTable, outcome, sink_challenge_retry, sink_rest, undelivered
-from fibershift.sinks.rehearsal import accept_all
-from fibershift.sinks.transport import RestTransport
+from fibershift.sinks.rehearsal import rehearsed
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import Resource
 from fibershift.storage import output_folder
@@ -74,11 +73,11 @@ class Loader:
         self.run = run
         self.out = output_folder(inventory.spark, run.out_dir)
         self.label = run.label + _list_label(run.macs) + edition
-        self.transport = run.transport or RestTransport(accept_all)
+        self.transport = run.transport or rehearsed()
         self.log = RunLog(self.out, run.time)
 
     def replies(self, resource: Resource) -> ReplyTable:
-        return ReplyTable(self.out / "replies" / resource.name, self.label)
+        return ReplyTable(self.out, resource.name, self.label)
 
     def has_project(self) -> bool:
         """Whether there is a project to load into; if not, the log gets a warning."""
@@ -93,6 +92,7 @@ class Loader:
         """
         if not self.has_project():
             return [load.outbox(self.inventory, self.run).limit(0) for load in loads]
+        self.replies(loads[0].resource).reserve_for(self.transport.target_name())
         outboxes = concurrently(self.inventory.spark, self._stage, loads)
         steps = [partial(self.log.note, PROJECT_SECTION, "load", id=self.inventory.project_id)]
         for load, outbox in zip(loads, outboxes):

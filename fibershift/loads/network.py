@@ -22,8 +22,7 @@ from fibershift.operators.grouping import flag_has_match, union_all
 from fibershift.plans.calls import is_accepted
 from fibershift.run import Run
 from fibershift.session import concurrently, small_table
-from fibershift.sinks.rehearsal import accept_and_echo
-from fibershift.sinks.transport import RestTransport
+from fibershift.sinks.rehearsal import accept_and_echo, rehearsed
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import ONUS, Resource
 from fibershift.sources.responses import as_snapshot, created_records
@@ -106,7 +105,7 @@ def migrate_whole_network(
     if run.page is not None:
         raise ValueError("The whole network cannot be migrated by pages.")
     out = output_folder(spark, run.out_dir)
-    run = replace(run, out_dir=out.path, transport=run.transport or RestTransport(accept_and_echo))
+    run = replace(run, out_dir=out.path, transport=run.transport or rehearsed(accept_and_echo))
     inventory = Inventory(spark, data_dir)
     if not Loader(inventory, run).has_project():
         return small_table(spark, [], ACCOUNT_SCHEMA)

@@ -12,8 +12,7 @@ from fibershift.loads.loader import Load, as_outbox, run_load
 from fibershift.plans.calls import distinct_calls, posts
 from fibershift.run import Run
 from fibershift.sinks.delivery import FINGERPRINT_PATH, ReplyTable, as_payloads, challenge_answers, post_all
-from fibershift.sinks.rehearsal import accept_all
-from fibershift.sinks.transport import RestTransport
+from fibershift.sinks.rehearsal import rehearsed
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import OLTS
 from fibershift.storage import output_folder
@@ -89,8 +88,8 @@ def answer_fingerprint_challenges(spark: SparkSession, data_dir: str, run: Run =
         "call_id", F.col("call_id").cast("string").alias("doc_key"), "ref", "request", document(None).alias("context")
     )
     stored = (out / "outbox" / "challenges" / run.label).store(answers)
-    replies = ReplyTable(out / "replies" / "challenges", run.label)
+    replies = ReplyTable(out, "challenges", run.label)
     unsent = stored.join(replies.read(), "doc_key", "left_anti")
-    post_all(unsent, OLTS.path(), run.transport or RestTransport(accept_all), replies)
+    post_all(unsent, OLTS.path(), run.transport or rehearsed(), replies)
     fields = (json_text("sent", path).alias(name) for name, path in ANSWER_FIELDS.items())
     return with_json(stored, "request", "sent").select("call_id", *fields)

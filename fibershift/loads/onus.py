@@ -23,8 +23,7 @@ from fibershift.plans.subscribers import onu_models
 from fibershift.plans.target import ctos_by_code, project_ctos, project_onus
 from fibershift.run import Run
 from fibershift.sinks.delivery import PAYLOAD_COLUMNS, ReplyTable, as_payloads, outcome, sink_rest
-from fibershift.sinks.rehearsal import accept_canonical_macs
-from fibershift.sinks.transport import RestTransport
+from fibershift.sinks.rehearsal import accept_canonical_macs, rehearsed
 from fibershift.sources.inventory import Inventory
 from fibershift.sources.resources import ONUS
 from fibershift.storage import output_folder
@@ -138,8 +137,8 @@ def post_documents(spark: SparkSession, data_dir: str, run: Run = Run(), project
     template = {"id": None, "name": or_empty("mac"), "macAddress": F.col("mac")}
     payloads = as_payloads(Inventory(spark, data_dir)["reservation_onu"], template, "id_reservation_onu", "mac")
     stored = (out / "outbox" / "registrations" / run.label).store(payloads.select(*PAYLOAD_COLUMNS))
-    replies = ReplyTable(out / "replies" / "registrations", run.label)
-    sink_rest(stored, ONUS.path(project_id), run.transport or RestTransport(accept_canonical_macs), replies)
+    replies = ReplyTable(out, "registrations", run.label)
+    sink_rest(stored, ONUS.path(project_id), run.transport or rehearsed(accept_canonical_macs), replies)
     return replies.final().select(
         reservation_of_document().alias("id_reservation_onu"),
         F.from_json("request", "name string")["name"].alias("name"),

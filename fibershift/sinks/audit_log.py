@@ -29,6 +29,14 @@ def withhold_unreadable(df: DataFrame, column: str, openers: str = "{[") -> Data
     return with_json(df, column, "_parsed").withColumn(column, F.when(readable, F.col(column))).drop("_parsed")
 
 
+def without_secrets(entries: DataFrame) -> DataFrame:
+    """Mask ``request`` and ``context``, which are our own JSON, and ``reply``, which is any text, where present."""
+    masked = {name: mask_plain_secrets(name) for name in ("request", "context") if name in entries.columns}
+    if "reply" in entries.columns:
+        entries, masked["reply"] = withhold_unreadable(entries, "reply"), mask_secrets("reply")
+    return entries.withColumns(masked)
+
+
 class RunLog:
     """The log of one run time. Each part of a section is written once, so a restart adds only what is missing."""
 
@@ -36,23 +44,19 @@ class RunLog:
         self.folder = out / "logs" / f"log-{file_stamp(time)}"
 
     def record(self, section: str, part: str, entries: DataFrame) -> None:
-        """Log documents: ``request`` and ``context`` are our own JSON, and ``reply``, if present, is any text."""
-        masked = {name: mask_plain_secrets(name) for name in ("request", "context") if name in entries.columns}
-        if "reply" in entries.columns:
-            entries, masked["reply"] = withhold_unreadable(entries, "reply"), mask_secrets("reply")
-        self._write(section, part, entries.withColumns(masked))
+        """Log documents with their secrets masked."""
+        writer = without_secrets(entries).write.format("json").option("ignoreNullFields", False)
+        self._place(section, part).write_once(writer)
 
     def note(self, section: str, part: str, **facts: object) -> None:
         """Log one entry of plain facts, such as the path of a report."""
-        entry = self.folder.spark.range(1, numPartitions=1).select(F.lit(json.dumps(facts)).alias("context"))
-        self._write(section, part, entry)
+        self._place(section, part).write_text("note.json", json.dumps({"context": json.dumps(facts)}) + "\n")
 
     def warn(self, part: str, message: str) -> None:
         self.note(WARNING_SECTION, part, message=message)
 
-    def _write(self, section: str, part: str, entries: DataFrame) -> None:
-        writer = entries.write.format("json").option("ignoreNullFields", False)
-        (self.folder / f"section={section}" / f"part={part}").write_once(writer)
+    def _place(self, section: str, part: str) -> Folder:
+        return self.folder / f"section={section}" / f"part={part}"
 
 
 def sink_audit_log(entries: DataFrame, folder: Folder) -> DataFrame:

@@ -7,8 +7,8 @@ the same idempotency key.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from fibershift.operators.grouping import last_per_key
 from fibershift.operators.projections import project_document
 from fibershift.operators.skew import join_spread
 from fibershift.plans.calls import is_accepted
+from fibershift.sinks.journal import Journal
 from fibershift.sinks.transport import RestTransport
-from fibershift.storage import BatchTable, Folder, output_folder
+from fibershift.storage import BatchTable, Folder
 
 PAYLOAD_COLUMNS = ("doc_key", "ref", "request", "context")
 REPLY_SCHEMA = (
@@ -33,12 +34,24 @@ FINGERPRINT_PATH = "$." + ".".join(FINGERPRINT_KEYS)
 
 
 class ReplyTable(BatchTable):
-    """Every post to one collection with its reply. The parts that one run adds carry that run's ``label``."""
+    """Every post to one collection with its reply, in ``replies/<name>``. A run's parts carry its ``label``."""
 
-    def __init__(self, folder: Folder, label: str = ""):
-        super().__init__(folder, REPLY_SCHEMA)
+    def __init__(self, out: Folder, name: str, label: str = ""):
+        super().__init__(out / "replies" / name, REPLY_SCHEMA)
+        self.all_replies = out / "replies"
         self.label = label
 
+    def reserve_for(self, target: str) -> None:
+        """Fail if the output folder holds another target's replies, which would pass for deliveries to this one."""
+        marker = self.all_replies / f"_target-{quote(target, safe='')}"
+        if others := [other.name for other in self.all_replies.children("_target-") if other != marker]:
+            raise ValueError(f"{self.all_replies.path} is marked {others[0]}; give {target} its own output folder.")
+        marker.write_text("name.txt", target)
+
+    def parts(self) -> list[Folder]:
+        """All parts, oldest first. Files appear whole or not at all, so the part of a stopped job counts too."""
+        return self.folder.children("part=")
+
     def own_parts(self) -> list[Folder]:
         return [part for part in self.parts() if part.name.partition("-")[2] == self.label]
 
@@ -74,22 +87,15 @@ def outcome() -> Column:
 
 
 def post_all(payloads: DataFrame, path: str, transport: RestTransport, replies: ReplyTable) -> None:
-    """Post every row, committing the replies batch by batch."""
-    spark = payloads.sparkSession
-    payloads = payloads.select(*PAYLOAD_COLUMNS)
-    calls = payloads.count()
-    batches = math.ceil(calls / transport.batch_size(spark))
-    transport = transport.sized_for(spark, calls)
-    if batches > 1:
-        # Stored by batch, so that each batch reads only its own documents.
-        divided = payloads.withColumn("batch", F.pmod(F.xxhash64("doc_key"), batches)).hint("rebalance", "batch")
-        payloads = output_folder(spark, None).store(divided, ["batch"])
-    first_number = replies.next_number()
-    for batch in range(batches):
-        number = first_number + batch
-        due = payloads.where(F.col("batch") == batch).drop("batch") if batches > 1 else payloads
-        requests = due.withColumns({"method": F.lit("POST"), "path": F.lit(path), "batch_no": F.lit(number)})
-        replies.part(number, replies.label).write_once(transport.exchange(requests).write.format("parquet"))
+    """Post every row in one job, whose tasks commit their replies to one new part as they go."""
+    replies.reserve_for(transport.target_name())
+    if calls := payloads.count():
+        number = replies.next_number()
+        part = replies.part(number, replies.label)
+        call = {"method": F.lit("POST"), "path": F.lit(path), "batch_no": F.lit(number)}
+        requests = payloads.select(*PAYLOAD_COLUMNS).withColumns(call)
+        last_replies = transport.sized_for(part.spark, calls).exchange(requests, Journal.at(part.full_path()))
+        part.write_once(last_replies.write.format("parquet"))
 
 
 def undelivered(payloads: DataFrame, path: str, replies: ReplyTable) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 import re
 
 from fibershift.operators.ports import OUTPUT_PORT
-from fibershift.sinks.transport import Reply, Request
+from fibershift.sinks.transport import Reply, Request, RestTransport, Sender
 from fibershift.sources.resources import OLTS
 
 CANONICAL_MAC = re.compile(r"[0-9A-F]{2}(?::[0-9A-F]{2}){5}")
@@ -33,6 +33,11 @@ def accept_canonical_macs(request: Request) -> Reply:
     return accept_all(request) if CANONICAL_MAC.fullmatch(mac) else Reply(422, '{"message":"Malformed macAddress"}')
 
 
+def accept_named(request: Request) -> Reply:
+    """Accept every document that has a natural key, at the first attempt, and refuse the others."""
+    return Reply(201, f'{{"id":{_record_id(request)}}}') if request.ref else Reply(422, '{"message":"Missing key"}')
+
+
 def accept_and_echo(request: Request) -> Reply:
     """Accept every document and answer with the whole record, with the ids and port names that later loads need."""
     record = {**json.loads(request.body), "id": _record_id(request)}
@@ -44,3 +49,8 @@ def accept_and_echo(request: Request) -> Reply:
         splitter["ports"] = [{"id": port_id + n, "name": f"{splitter['name']} {name}"} for n, name in enumerate(names)]
         port_id += len(names)
     return Reply(201, json.dumps(record))
+
+
+def rehearsed(sender: Sender = accept_all) -> RestTransport:
+    """The transport for a stand-in. Repeating its calls does no harm, so it seldom stops to commit."""
+    return RestTransport(sender, calls_per_commit=250_000, target="rehearsal")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from fibershift.sinks.journal import Journal
+
 logger = logging.getLogger(__name__)
 
 MIN_CALLS_PER_TASK = 500
@@ -33,16 +35,17 @@ OUTCOME = pa.schema(
 
 
 class Request(NamedTuple):
-    """One call. ``key`` names the record that it is about."""
+    """One call. ``key`` names the record that it is about, and ``ref`` is what people know that record by."""
 
     method: str
     path: str
     body: str | None
     key: str
+    ref: str | None = None
 
     def digest(self) -> str:
         """Equal for every repetition of this very call, so that a server can recognise one."""
-        return hashlib.sha256("\n".join(part or "" for part in self).encode()).hexdigest()
+        return hashlib.sha256("\n".join([self.method, self.path, self.body or "", self.key]).encode()).hexdigest()
 
 
 class Reply(NamedTuple):
@@ -71,13 +74,16 @@ class RestTransport:
         sender: Makes the calls.
         concurrency: The most calls in flight: there are that many tasks, each making one call at a time. By
             default up to one per core.
-        calls_per_task: Replies are committed after about this many posts per task, which bounds what is repeated
-            when an executor or the whole job is lost.
+        calls_per_commit: Each task commits its replies after this many posts, which bounds what is repeated when
+            an executor or the whole job is lost.
+        target: Names who answers, so that the replies of different targets are never mixed. By default the
+            sender's ``host``, if it has one.
     """
 
     sender: Sender
     concurrency: int | None = None
-    calls_per_task: int = 250_000
+    calls_per_commit: int = 1_000
+    target: str | None = None
     _in_use: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     def turn(self) -> AbstractContextManager:
@@ -92,23 +98,32 @@ class RestTransport:
     def tasks(self, spark: SparkSession) -> int:
         return self.concurrency or spark.sparkContext.defaultParallelism
 
-    def batch_size(self, spark: SparkSession) -> int:
-        return self.tasks(spark) * self.calls_per_task
+    def target_name(self) -> str:
+        return self.target or getattr(self.sender, "host", "unnamed")
 
-    def exchange(self, requests: DataFrame) -> DataFrame:
-        """Each action on the result makes the calls, so write it to a table once and read that."""
-        spark, sender = requests.sparkSession, self.sender
+    def exchange(self, requests: DataFrame, journal: Journal | None = None) -> DataFrame:
+        """Each action on the result makes the calls, so write it to a table once and read that.
+
+        With a ``journal``, the result holds only the replies that the tasks have not committed there.
+        """
+        spark, sender, step = requests.sparkSession, self.sender, self.calls_per_commit
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             logger.warning("spark.speculation is on: slow tasks will repeat their calls to the target.")
+        parts = [name for name in ("method", "path", "request", "doc_key", "ref") if name in requests.columns]
 
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                fields = (batch[name].to_pylist() for name in ("method", "path", "request", "doc_key"))
+            for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
+                fields = (batch[name].to_pylist() for name in parts)
                 outcomes = pa.array([attempt(sender, Request(*row)) for row in zip(*fields)], pa.struct(OUTCOME))
                 yield pa.record_batch([*batch.columns, *outcomes.flatten()], [*batch.schema.names, *OUTCOME.names])
 
+        def call_and_commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return journal.commit(call_all(journal.unanswered(batches)), step)
+
         schema = StructType([*requests.schema, *from_arrow_schema(OUTCOME)])
-        return requests.repartition(self.tasks(spark)).mapInArrow(call_all, schema)
+        # Dealt by key, so that a task that is run again gets the same requests.
+        dealt = requests.repartition(self.tasks(spark), "doc_key")
+        return dealt.mapInArrow(call_and_commit if journal else call_all, schema)
 
 
 def attempt(sender: Sender, request: Request) -> tuple:

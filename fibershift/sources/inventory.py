@@ -13,6 +13,8 @@ from fibershift.session import concurrently
 from fibershift.sources.schemas import TABLES, TARGET_TABLES, TEXT
 from fibershift.storage import BatchTable, Folder
 
+VERSIONED = (*TARGET_TABLES, "plan_mapping")
+
 
 class InputError(ValueError):
     """A table does not have the columns, types or ids that are declared for it."""
@@ -22,8 +24,8 @@ class Inventory:
     """``inventory["nap"]`` is the table ``nap``, with exactly its declared columns.
 
     A table is read from ``<data_dir>/<name>.parquet``, a file or a folder. Where that does not exist, a narrow
-    table is taken from the rows of its ``kind`` in the table that stacks it. A snapshot of the target that has
-    been fetched into ``<data_dir>/snapshots`` goes before both.
+    table is taken from the rows of its ``kind`` in the table that stacks it. The newest version of a snapshot or
+    of the plan mapping in ``<data_dir>/snapshots`` goes before both.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -50,7 +52,7 @@ class Inventory:
         return other
 
     def location(self, name: str) -> Folder:
-        fetched = self.versions(name).parts() if name in TARGET_TABLES else []
+        fetched = self.versions(name).parts() if name in VERSIONED else []
         return fetched[-1] if fetched else self.folder / f"{name}.parquet"
 
     def versions(self, snapshot: str) -> BatchTable:

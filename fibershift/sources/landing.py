@@ -78,11 +78,16 @@ def land_database(spark: SparkSession, database: Database, out_dir: str) -> Data
 
 
 def land_plan_mapping(spark: SparkSession, csv_path: str | None, out_dir: str) -> None:
-    """Land the hand-kept list of packages that replace plans, in the order of its lines; empty without a file."""
+    """Land a new version of the hand-kept list of packages that replace plans, in the order of its lines.
+
+    Without a file the list stays as it is, or starts out empty.
+    """
+    landed = Inventory(spark, out_dir)
     columns = "plan string, olt_ip string, package_n string, package_tel string"
-    if csv_path is None:
-        lines = small_table(spark, [], columns)
-    else:
+    if csv_path is not None:
         lines = spark.read.csv(csv_path, columns, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    numbered = lines.selectExpr("monotonically_increasing_id() AS pos", "*")
-    Inventory(spark, out_dir).location("plan_mapping").store(numbered)
+    elif landed.location("plan_mapping").exists():
+        return
+    else:
+        lines = small_table(spark, [], columns)
+    landed.versions("plan_mapping").append(lines.selectExpr("monotonically_increasing_id() AS pos", "*"))

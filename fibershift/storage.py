@@ -7,8 +7,10 @@ stopped can simply be started again: it skips what is committed and writes the r
 from __future__ import annotations
 
 import itertools
+import threading
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -18,6 +20,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fibershift.session import concurrently, shared_folder, small_table
 
 COMMIT_MARKER = "_SUCCESS"
+# Loads that run side by side may leave the same note.
+_SMALL_WRITES = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,15 @@ class Folder:
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self.path)
         return claimed
 
+    def write_text(self, name: str, text: str) -> None:
+        """Commit this folder with one small file, unless it is committed already. No Spark job is needed for that."""
+        with _SMALL_WRITES:
+            if self.claim():
+                for file, content in ((name, text), (COMMIT_MARKER, "")):
+                    files, location = (self / file)._locate()
+                    with closing(files.create(location)) as stream:
+                        stream.write(content.encode())
+
     def _set_aside(self) -> None:
         files, location = self._locate()
         parent = Folder(self.spark, self.full_path().rpartition("/")[0])

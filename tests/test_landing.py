@@ -82,9 +82,10 @@ def test_missing_and_mistyped_columns_stop_the_landing(spark, data):
         land_source_tables(spark, folder)
 
 
-def test_the_plan_mapping_keeps_the_order_of_its_lines(spark, tmp_path, out):
+def test_a_later_plan_mapping_takes_effect_in_the_order_of_its_lines(spark, tmp_path, out):
     (tmp_path / "mapping.csv").write_text("plan,olt_ip,package_n,package_tel\nZ,192.0.2.1,N,\nA,192.0.2.2,,T\n")
-    land_plan_mapping(spark, str(tmp_path / "mapping.csv"), str(out))
+    for csv_path in (None, str(tmp_path / "mapping.csv"), None):
+        land_plan_mapping(spark, csv_path, str(out))
     assert rows(Inventory(spark, str(out))["plan_mapping"]) == [
         (0, "Z", "192.0.2.1", "N", None),
         (1, "A", "192.0.2.2", None, "T"),

@@ -239,7 +239,7 @@ def test_a_crash_costs_only_the_batch_under_way(spark, data, out, wire):
 
     folder = data(reservation_onu=[{"id_reservation_onu": n, "mac": MAC} for n in range(40)])
     with pytest.raises(Exception, match="executor lost"):
-        post_documents(spark, folder, Run(str(out), transport=wire.transport(crashing, 1, calls_per_task=10)))
+        post_documents(spark, folder, Run(str(out), transport=wire.transport(crashing, 1, calls_per_commit=10)))
     wire.requests()
     committed = {row.doc_key for row in spark.read.parquet(str(out / "replies" / "registrations")).collect()}
     replies = post_documents(spark, folder, Run(str(out), transport=wire.transport()))
@@ -358,10 +358,38 @@ def test_an_olt_whose_answer_failed_is_posted_again(spark, data, out, wire):
         assert len(wire.requests()) == posts
 
 
-def test_batches_of_one_post_lose_nothing_even_if_some_are_empty(spark, data, wire):
-    folder = data(reservation_onu=[{"id_reservation_onu": n, "mac": MAC} for n in range(7)])
-    replies = post_documents(spark, folder, Run(transport=wire.transport(concurrency=1, calls_per_task=1)))
-    assert replies.count() == len(wire.requests()) == 7
+def test_the_number_of_spark_jobs_does_not_depend_on_the_commit_interval(spark, data, tmp_path, wire):
+    folder, jobs = data(reservation_onu=[{"id_reservation_onu": n, "mac": MAC} for n in range(50)]), []
+    for commits in (5, 50):
+        out = tmp_path / f"{commits} commits"
+        spark.sparkContext.setJobGroup(out.name, out.name)
+        run = Run(str(out), transport=wire.transport(concurrency=1, calls_per_commit=50 // commits))
+        replies = post_documents(spark, folder, run)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(out.name)))
+        assert replies.count() == len(wire.requests()) == 50
+        assert len(list(out.glob("replies/registrations/*/task-*"))) == commits
+    assert jobs[0] == jobs[1]
+
+
+def test_a_task_that_is_run_again_skips_what_it_has_committed(spark, data, wire):
+    seen = wire.folder
+
+    def lost_at_the_eighth(request):
+        if len(list(seen.iterdir())) == 8:
+            raise SystemExit("executor lost")
+        return accept_all(request)
+
+    folder = data(reservation_onu=[{"id_reservation_onu": n, "mac": MAC} for n in range(20)])
+    run = Run(f"{folder}/out", transport=wire.transport(lost_at_the_eighth, 1, calls_per_commit=3))
+    post_documents(spark, folder, run)
+    assert (len(wire.requests()), spark.read.parquet(f"{folder}/out/replies/registrations").count()) == (22, 20)
+
+
+def test_a_rehearsal_cannot_silence_a_live_run(spark, data, out, wire):
+    folder = data(**small_network())
+    migrate_olts(spark, folder, Run(str(out)))
+    with pytest.raises(ValueError, match="rehearsal"):
+        migrate_olts(spark, folder, Run(str(out), transport=wire.transport()))
 
 
 def test_logged_challenges_are_answered_once_even_if_that_fails(spark, data, out, wire):
