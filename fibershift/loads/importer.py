@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,18 @@ from fibershift.loads.olts import OLT_LOAD
 from fibershift.loads.onus import ONU_LOAD
 from fibershift.loads.packages import PACKAGE_LOAD
 from fibershift.loads.services import SERVICE_LOAD
-from fibershift.loads.vlans import VLAN_LOAD
+from fibershift.loads.vlans import VLAN_LOAD, with_new_vlans
 from fibershift.operators.grouping import union_all
+from fibershift.plans.calls import is_accepted, posts
 from fibershift.run import Run
 from fibershift.session import small_table
 from fibershift.sinks.audit_log import WARNING_SECTION
+from fibershift.sinks.call_log import CallLog
+from fibershift.sinks.rehearsal import accept_named, rehearsed
 from fibershift.sources.inventory import Inventory
+from fibershift.sources.responses import created_records
 from fibershift.sources.schemas import SOURCE_TABLES, TARGET_TABLES
+from fibershift.storage import output_folder
 
 MODES = {
     "olt": (OLT_LOAD,),
@@ -32,19 +38,37 @@ MODES = {
     "pacote": (PACKAGE_LOAD,),
     "ativacao": (ACTIVATION_LOAD,),
 }
+INPUTS = [name for name in (*SOURCE_TABLES, *TARGET_TABLES, "plan_mapping") if name != "target_fibers"]
 IMPORT_SCHEMA = "section string, mode string, project_id bigint, sent bigint, held bigint"
 
 
+def _load_services(inventory: Inventory, run: Run) -> list[DataFrame]:
+    """Post the VLANs, then the services with the ids that those got. More VLAN replies make for a new outbox."""
+    loader = Loader(inventory, run)
+    vlans, replies = loader.execute(VLAN_LOAD), loader.replies(VLAN_LOAD.resource)
+    created = created_records(replies.read()).selectExpr("target_id AS id", "int(ref) AS vid")
+    later = Loader(with_new_vlans(inventory, created), run, f"_after{replies.next_number()}")
+    return vlans + later.execute(SERVICE_LOAD)
+
+
 def run_import(spark: SparkSession, data_dir: str, run: Run = Run(), modes: Sequence[str] = tuple(MODES)) -> DataFrame:
-    """Run the chosen modes against the snapshot as it is, and count per log section what was sent and held back."""
+    """Run the chosen modes against the snapshot as it is, and count per log section what was sent and held back.
+
+    Only services see more than the snapshot: the VLANs that their mode has just posted.
+    """
     if not modes or any(mode not in MODES for mode in modes):
         raise ValueError(f"Choose modes from {', '.join(MODES)}; got {list(modes)}")
     inventory = Inventory(spark, data_dir)
-    inventory.check_schemas([*SOURCE_TABLES, *TARGET_TABLES, "plan_mapping"])
+    inventory.check_schemas(INPUTS)
+    run = replace(run, out_dir=output_folder(spark, run.out_dir).path, transport=run.transport or rehearsed())
     loader = Loader(inventory, run)
     if not loader.has_project():
         return small_table(spark, [(WARNING_SECTION, None, None, 0, 0)], IMPORT_SCHEMA)
-    chosen = {load: mode for mode, loads in MODES.items() if mode in modes for load in loads}
+
+    def execute(mode: str) -> list[DataFrame]:
+        return _load_services(inventory, run) if SERVICE_LOAD in MODES[mode] else loader.execute(*MODES[mode])
+
+    chosen = [mode for mode in MODES if mode in modes]
     return union_all(
         outbox.select(
             F.lit(load.resource.section).alias("section"),
@@ -53,5 +77,19 @@ def run_import(spark: SparkSession, data_dir: str, run: Run = Run(), modes: Sequ
             F.count_if(is_ready()).alias("sent"),
             F.count("hold_reason").alias("held"),
         )
-        for (load, mode), outbox in zip(chosen.items(), loader.execute(*chosen))
+        for mode, outboxes in zip(chosen, concurrently(spark, execute, chosen))
+        for load, outbox in zip(MODES[mode], outboxes)
     )
+
+
+def record_import_calls(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Import everything, posting each document once, and count the posts in the call log by resource and key.
+
+    The log is ``api_log.parquet`` in the output folder, where later runs add to it. The default stand-in refuses
+    documents without a natural key, so a rehearsal shows how many of those there are.
+    """
+    out = output_folder(spark, run.out_dir)
+    transport = run.transport or rehearsed(accept_named)
+    run_import(spark, data_dir, replace(run, out_dir=out.path, transport=transport, retry=False))
+    calls = posts(CallLog(out).read()).groupBy("resource", "ref")
+    return calls.agg(F.count("*").alias("posts"), F.count_if(is_accepted()).alias("accepted"))

@@ -19,6 +19,7 @@ from fibershift.plans.calls import is_accepted
 from fibershift.run import Run
 from fibershift.session import concurrently, together
 from fibershift.sinks.audit_log import PROJECT_SECTION, RunLog
+from fibershift.sinks.call_log import CallLog
 from fibershift.sinks.delivery import PAYLOAD_COLUMNS, ReplyTable, outcome, sink_challenge_retry, sink_rest, undelivered
 from fibershift.sinks.rehearsal import rehearsed
 from fibershift.sources.inventory import Inventory
@@ -65,7 +66,8 @@ class Loader:
 
     ``outbox/<collection>/<run>`` holds a run's documents and is built once; ``quarantine/<collection>/<run>`` holds
     those of them that are not sent, if any. ``replies/<collection>`` outlives the runs and decides what is still to
-    be sent. ``logs/log-<stamp>`` accounts for every document.
+    be sent. ``logs/log-<stamp>`` accounts for every document. A run that was given a transport also records its
+    posts in ``api_log.parquet``.
     """
 
     def __init__(self, inventory: Inventory, run: Run, edition: str = ""):
@@ -94,7 +96,8 @@ class Loader:
             return [load.outbox(self.inventory, self.run).limit(0) for load in loads]
         self.replies(loads[0].resource).reserve_for(self.transport.target_name())
         outboxes = concurrently(self.inventory.spark, self._stage, loads)
-        steps = [partial(self.log.note, PROJECT_SECTION, "load", id=self.inventory.project_id)]
+        self.log.note(PROJECT_SECTION, "load", **self.inventory.project)
+        steps = []
         for load, outbox in zip(loads, outboxes):
             ready, held = split_resolved(outbox, is_ready())
             steps += [partial(self._deliver, load, ready), partial(self._hold_back, load.resource, held)]
@@ -107,12 +110,15 @@ class Loader:
 
     def _deliver(self, load: Load, ready: DataFrame) -> None:
         path, replies = load.resource.path(self.inventory.project_id), self.replies(load.resource)
+        due = ready if self.run.retry else ready.join(replies.read(replies.own_parts()), "doc_key", "left_anti")
         with self.transport.turn():
-            sink_rest(ready, path, self.transport, replies)
+            sink_rest(due, path, self.transport, replies)
             if load.answers_challenges:
                 sink_challenge_retry(path, self.transport, replies)
-        log_replies = partial(self._log_replies, load.resource, replies)
-        together(self.inventory.spark, log_replies, partial(_warn_of_undelivered, ready, path, replies))
+        steps = [partial(self._log_replies, load.resource, replies), partial(_warn_of_undelivered, ready, path, replies)]
+        if self.run.transport is not None:
+            steps.append(partial(CallLog(self.out).record, load.resource, replies))
+        together(self.inventory.spark, *steps)
 
     def _log_replies(self, resource: Resource, replies: ReplyTable) -> None:
         answer = (outcome().alias("outcome"), "status", F.col("body").alias("reply"), "error")

@@ -89,7 +89,8 @@ def _run_stages(inventory: Inventory, run: Run, refresh: Refresh, stages: Sequen
         loader = Loader(inventory, run, f"_after{earlier_batches}")
         accounts += [_account(stage, loader, *done) for done in zip(loads, loader.execute(*loads))]
         earlier_batches += sum(loader.replies(load.resource).next_number() for load in loads)
-        inventory = _after_stage(loader, loads, refresh)
+        if stage < len(stages):
+            inventory = _after_stage(loader, loads, refresh)
     return union_all(accounts)
 
 

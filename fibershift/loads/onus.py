@@ -76,7 +76,7 @@ def onu_payloads(onus: DataFrame, time: datetime) -> DataFrame:
         "type": F.col("type_id"),
         "createdDate": F.col("created_date"),
     }
-    return as_payloads(stamp_run_time(onus, time), ONU_CONSTANTS | described, ["cto_id", "id_reservation_onu"], "mac")
+    return as_payloads(stamp_run_time(onus, time), ONU_CONSTANTS | described, ["cto_id", "id_reservation_onu"], "name")
 
 
 def reservation_of_document() -> Column:

@@ -10,7 +10,8 @@ WITH documents(section, ready) AS (
     UNION ALL
     SELECT 'VLAN', true FROM vlan
     UNION ALL
-    SELECT 'SERVICO_INTERNET', EXISTS (FROM target_vlans v WHERE v.vid = b.vlan)
+    SELECT 'SERVICO_INTERNET',
+           EXISTS (FROM target_vlans v WHERE v.vid = b.vlan) OR EXISTS (FROM vlan v WHERE v.vlan = b.vlan)
     FROM subscriptions r JOIN bridge b ON b.id_onu_profile = r.id_onu_profile AND b.host = 'ppp' AND b.vlan IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY r.plan ORDER BY r.id_reservation_onu, b.id) = 1
     UNION ALL

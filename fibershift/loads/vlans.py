@@ -41,6 +41,13 @@ def vlan_outbox(inventory: Inventory, run: Run) -> DataFrame:
 VLAN_LOAD = Load(VLANS, vlan_outbox)
 
 
+def with_new_vlans(inventory: Inventory, created: DataFrame) -> Inventory:
+    """The inventory with rows of ``id`` and ``vid`` added to the end of the target's VLANs, the lowest id per tag."""
+    last = F.lit(2**63 - 1).alias("pos")
+    added = created.groupBy("vid").agg(F.min("id").alias("id"), last)
+    return inventory.replacing(target_vlans=inventory["target_vlans"].unionByName(added, allowMissingColumns=True))
+
+
 def migrate_vlans(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Load every VLAN under a cleaned name, with the service type that its original name implies."""
     return run_load(spark, data_dir, run, VLAN_LOAD).select(*COLUMNS)

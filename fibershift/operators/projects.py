@@ -13,13 +13,18 @@ logger = logging.getLogger(__name__)
 NO_PROJECT = "The target has no working project."
 
 
-def first_project(projects: DataFrame) -> int | None:
-    """The id of the first project. Warns and gives ``None`` if there is no project or its id is 0."""
-    first = projects.orderBy("pos").select("id").first()
+def working_project(projects: DataFrame) -> dict[str, object]:
+    """The fields of the first project. Warns and gives none if there is no project or its id is 0."""
+    first = projects.orderBy("pos").drop("pos").first()
     if first is None or not first["id"]:
         logger.warning(NO_PROJECT)
-        return None
-    return first["id"]
+        return {}
+    return first.asDict()
+
+
+def first_project(projects: DataFrame) -> int | None:
+    """The id of the working project, if there is one."""
+    return working_project(projects).get("id")
 
 
 def scope_project(snapshot: DataFrame, project_id: int | None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fibershift.loads.importer import MODES
 from fibershift.loads.loader import Load, is_ready
 from fibershift.loads.network import PLANT_STAGES, SERVICE_STAGES
+from fibershift.loads.vlans import with_new_vlans
 from fibershift.plans.calls import distinct_calls, is_accepted, posts
 from fibershift.run import Run
 from fibershift.session import concurrently, small_table
@@ -25,6 +26,7 @@ def estimate_load_duration(spark: SparkSession, data_dir: str, run: Run = Run(),
     included. The estimate is null for a collection that has not accepted a timed post yet.
     """
     inventory = Inventory(spark, data_dir)
+    inventory = with_new_vlans(inventory, inventory["vlan"].selectExpr("id", "vlan AS vid"))
     loads = [] if inventory.project_id is None else [load for loads in MODES.values() for load in loads]
 
     def count_ready(load: Load) -> tuple[str, str, int]:

@@ -95,6 +95,18 @@ subscriptions AS (
     LEFT JOIN (FROM plan_mapping QUALIFY pos = min(pos) OVER (PARTITION BY plan, olt_ip)) m
         ON m.plan = p.name AND m.olt_ip = o.ip
 ),
+terminals AS (
+    SELECT r.*, u.n_cliente AS contract, s.bridge_service.enabled IS NOT TRUE AS is_router,
+           s.id IS NOT NULL AND EXISTS (FROM target_olts o WHERE o.ip_address = r.olt_ip) AS ready
+    FROM subscriptions r
+    JOIN usuarios u ON u.id_usuarios = r.id_usuarios
+    LEFT JOIN (FROM target_packages QUALIFY pos = min(pos) OVER (PARTITION BY name)) p ON p.name = r.package_name
+    LEFT JOIN (FROM target_services QUALIFY pos = min(pos) OVER (PARTITION BY id)) s ON s.id = p.internet_service_id
+),
+activations AS (
+    SELECT t.* FROM terminals t LEFT JOIN reservation_pppoe a ON a.id_usuario = t.id_usuarios
+    WHERE EXISTS (FROM working_project)
+),
 
 calls AS (
     SELECT *, coalesce(status BETWEEN 200 AND 299, false) AS accepted,

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fibershift.operators.projects import first_project
+from fibershift.operators.projects import working_project
 from fibershift.session import concurrently
 from fibershift.sources.schemas import TABLES, TARGET_TABLES, TEXT
 from fibershift.storage import BatchTable, Folder
@@ -39,16 +39,20 @@ class Inventory:
         return self._tables[name]
 
     @cached_property
+    def project(self) -> dict[str, object]:
+        """What the snapshot says of the working project; nothing if there is none."""
+        return working_project(self["target_projects"])
+
+    @property
     def project_id(self) -> int | None:
-        """The id of the working project, if there is one."""
-        return first_project(self["target_projects"])
+        return self.project.get("id")
 
     def replacing(self, **tables: DataFrame) -> Inventory:
         """The same inventory with some tables exchanged or added, such as refreshed snapshots."""
         other = copy.copy(self)
         other._tables = {**self._tables, **tables}
         if "target_projects" in tables:
-            vars(other).pop("project_id", None)
+            vars(other).pop("project", None)
         return other
 
     def location(self, name: str) -> Folder:
@@ -83,6 +87,6 @@ class Inventory:
     def _scan(self, name: str) -> DataFrame:
         holder, ddl = self._holder(name), TABLES[name].ddl
         if holder == name:
-            return self.spark.read.schema(ddl).parquet(self.location(name).path)
+            return self.spark.read.schema(ddl).parquet(self.location(name).path).drop("part")
         stack = self.spark.read.schema(f"kind string, {ddl}").parquet(self.location(holder).path)
         return stack.where(f"kind = '{name}'").drop("kind")

@@ -58,7 +58,7 @@ def small_network(**replaced):
         "onu_type": [{"id": 1, "name": "M1"}],
         "onu_profile": [{"id": 1, "name": "FAST", "id_onu_profile_type": 1}],
         "bridge": [{"id": 1, "id_onu_profile": 1, "host": "ppp", "vlan": 270, "bw_up": 10, "bw_down": 100}],
-        "target_projects": [{"id": 7}, {"id": 3}],
+        "target_projects": [{"id": 7, "name": "Town"}, {"id": 3}],
         "target_olts": [{"id": 11, "ip_address": "192.0.2.1"}],
         "target_onu_types": [{"id": 22, "model": "M1"}, {"id": 21, "model": "M1"}],
         "target_vlans": [{"id": 31, "vid": 270}, {"id": 32, "vid": 9, "service_type": "MANAGEMENT"}],

@@ -15,11 +15,14 @@ from fibershift.loads.network import migrate_whole_network, refresh_by_fetching
 from fibershift.loads.olts import answer_fingerprint_challenges, migrate_olts
 from fibershift.loads.onus import post_documents, resume_onu_load
 from fibershift.loads.services import migrate_internet_services
+from fibershift.monitoring.traffic import summarize_runs
 from fibershift.operators.ordering import Page
+from fibershift.reconciliation.ledger import upsert_id_ledger
 from fibershift.run import Run
 from fibershift.sinks.rehearsal import accept_all, accept_and_echo
 from fibershift.sinks.transport import Reply, Request, RestTransport
-from fibershift.sources.inventory import InputError
+from fibershift.sources.inventory import InputError, Inventory
+from fibershift.streaming.calls import stream_delivery_state
 from tests.network import MAC, ONU, RESERVATION, small_network
 from tests.support import Wire, call, read_log, rows, write_tables
 
@@ -128,6 +131,16 @@ def test_router_service_document(imported):
     assert imported["ispmanager/internet-service"] == [service]
 
 
+def test_services_use_the_vlans_that_their_mode_has_just_posted(spark, data, out, wire):
+    def numbered_by_tag(request):
+        return Reply(201, f'{{"id":9{request.ref}}}' if request.path.endswith("vlan") else None)
+
+    folder = data(**small_network(target_vlans=[]))
+    for answer, vlan_ids in ((lambda _: Reply(503), []), (numbered_by_tag, [9270])):
+        run_import(spark, folder, Run(str(out), transport=wire.transport(answer)), ["servico"])
+        assert [sent["vlanId"] for sent in wire.documents() if "vlanId" in sent] == vlan_ids
+
+
 def test_a_bridge_sends_an_empty_list_for_its_router_block(spark, data, wire):
     migrate_internet_services(spark, data(**small_network(reservation_pppoe=[])), Run(transport=wire.transport()))
     (service,) = wire.documents()
@@ -168,7 +181,7 @@ def test_the_log_accounts_for_every_post_without_a_secret(imported):
         "longitude": None,
         "readCommunity": "***",
     }
-    assert [json.loads(entry["context"]) for entry in read_log(out, "Project")] == [{"id": 7}]
+    assert [json.loads(entry["context"]) for entry in read_log(out, "Project")] == [{"id": 7, "name": "Town"}]
 
 
 def test_a_finished_import_repeats_its_counts_and_nothing_else(spark, imported):
@@ -178,8 +191,29 @@ def test_a_finished_import_repeats_its_counts_and_nothing_else(spark, imported):
     assert read_log(imported["run"].out_dir, "*") == logged
 
 
+def test_the_monitoring_jobs_read_an_imports_own_call_log(spark, imported):
+    out = imported["run"].out_dir
+    log = Inventory(spark, out)
+    log.check_schemas(["api_log"])
+    calls = rows(log["api_log"])
+    assert len({call[0] for call in calls}) == len(calls) == 11 and "fake-" not in str(calls)
+    assert {row.run_id for row in summarize_runs(spark, out).collect()} == {20240318120000}
+    assert upsert_id_ledger(spark, out).count() == 10
+    assert rows(stream_delivery_state(spark, out).groupBy("state").count()) == [("DELIVERED", 10)]
+
+
+def test_a_restart_records_no_call_twice_and_a_later_run_appends(spark, data, out):
+    folder = data(target_projects=[{"id": 7}], nap=[{"id_nap": 1, "codigo": "A"}, {"id_nap": 2, "codigo": ""}])
+    for day, refused_posts in ((1, 1), (1, 1), (2, 2)):
+        counts = record_import_calls(spark, folder, Run(str(out), datetime(2025, 1, day)))
+        assert rows(counts) == [("ctos", "", refused_posts, 0), ("ctos", "A", 1, 1)]
+    calls = Inventory(spark, str(out))["api_log"].selectExpr("count(DISTINCT call_id)", "count(DISTINCT run_id)")
+    assert rows(calls) == [(3, 2)]
+
+
 def test_unresolved_rows_are_logged_but_not_sent(spark, data, out, wire):
-    folder = data(**small_network(target_onu_types=[], target_vlans=[], target_olts=[], splitter=[]))
+    lacking = dict.fromkeys(["target_onu_types", "target_vlans", "target_olts", "splitter"], [])
+    folder = data(**small_network(vlan=[{"id": 1, "vlan": 5}], **lacking))
     run_import(
         spark, folder, Run(str(out), transport=wire.transport()), ["onu", "fibra", "servico", "pacote", "ativacao"]
     )
