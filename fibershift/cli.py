@@ -92,6 +92,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         "run": run,
         "out_dir": run.out_dir,
         "transport": run.transport,
+        "paging": args.paging,
         "limit": args.limit,
         "offset": args.offset,
         "feed": Feed(every=args.every),

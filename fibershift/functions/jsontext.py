@@ -21,10 +21,12 @@ def parse_whole(text: ColumnOrName) -> Column:
 
 
 def with_json(df: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
-    """Add the parsed ``text`` as a variant: null if it is cut off, has a tail, repeats a key or is no JSON at all.
+    """Add the parsed ``text`` as a variant: null if it is cut off, has a tail or is no JSON at all.
 
+    Of a repeated key the last value counts. Spark offers that only as a setting, which stays on in the session.
     Going through a generator keeps Catalyst from copying the parse into every later filter and projection.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn(name, F.explode_outer(parse_whole(text)))
 
 

@@ -11,14 +11,14 @@ LEADING_NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def extract_number(text: ColumnOrName, pattern: str, sql_type: str) -> Column:
+def matched_number(text: ColumnOrName, pattern: str, sql_type: str) -> Column:
     """The number in the pattern's first group, or null. A miss is never cast, since a failing cast is slow."""
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(sql_type)
 
 
 def leading_number(text: ColumnOrName) -> Column:
     """The number with which the text starts, or 0: ``12abc`` is 12 and ``-34,61`` is -34."""
-    return F.coalesce(extract_number(text, LEADING_NUMBER, "double"), F.lit(0.0))
+    return F.coalesce(matched_number(text, LEADING_NUMBER, "double"), F.lit(0.0))
 
 
 def is_plain_decimal(text: ColumnOrName) -> Column:

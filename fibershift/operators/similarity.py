@@ -88,6 +88,6 @@ def similar_texts(texts: DataFrame, max_small_bucket: int = MAX_SMALL_BUCKET) ->
     for end in "ab":
         pairs = join_spread(pairs, texts.selectExpr(f"id AS id_{end}", f"text AS text_{end}"), f"id_{end}")
     sets = pairs.select("text_a", "text_b", grams("text_a").alias("a"), grams("text_b").alias("b"))
-    # The generator keeps Catalyst from copying the gram extraction into the join condition.
+    # The generator keeps Catalyst from copying the splitting into grams to the join condition.
     similarity = F.explode(F.array(F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))))
     return sets.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= THRESHOLD)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibershift.functions.numbers import extract_number
+from fibershift.functions.numbers import matched_number
 from fibershift.operators.filters import filter_not_null
 from fibershift.operators.grouping import count_matches
 from fibershift.operators.ports import OUTPUT_PORT, cto_splitters, find_port, join_nested_port, sought_port
@@ -19,7 +19,7 @@ def target_port_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = Inventory(spark, data_dir)
     splitters = cto_splitters(project_ctos(inventory).selectExpr("pos AS cto_pos", "name AS nap_code", "splitters"))
     listed = splitters.select("*", F.posexplode("ports").alias("place", "port")).drop("ports")
-    ports = listed.withColumn("port_number", extract_number("port.name", f"{OUTPUT_PORT}([0-9]+)", "long"))
+    ports = listed.withColumn("port_number", matched_number("port.name", f"{OUTPUT_PORT}([0-9]+)", "long"))
     claims = filter_not_null(port_claims(inventory), "nap_outlet")
     return count_matches(ports, claims, ["nap_code", "splitter_code", "port_number"], "claims").selectExpr(
         "cto_pos",

@@ -18,7 +18,7 @@ from fibershift.operators.grouping import concat_children
 from fibershift.operators.joins import join_left_chain, join_via_lookup
 from fibershift.operators.lookups import lookup_scalar, lookup_two_hop
 from fibershift.operators.projections import project_rename
-from fibershift.operators.skew import join_children, join_spread
+from fibershift.operators.skew import join_spread
 from fibershift.plans.plant import cabinets, link, trace_paths
 from fibershift.plans.subscribers import client_rows, lan_settings, with_plan_and_olt, with_user_accounts
 from fibershift.plans.target import project_onus
@@ -92,7 +92,6 @@ class Report:
     """A report: its ``rows``, the ``key`` by which they are paged, and which column stands under which header."""
 
     name: str
-    file_prefix: str
     rows: Callable[[Inventory], DataFrame]
     key: Sequence[str]
     headers: Mapping[str, str]
@@ -147,15 +146,16 @@ def with_trunk_ends(inventory: Inventory, reservations: DataFrame) -> DataFrame:
 
 
 def subscriber_rows(inventory: Inventory) -> DataFrame:
-    """Each reservation with an existing user, times that user's accounts, times its DMZ rows."""
-    dmz = inventory["dmz_configuration"].selectExpr("id AS dmz_id", "id_reservation_onu", "ipaddr AS dmz_ip")
+    """Each reservation with an existing user, times that user's accounts, times its DMZ rows.
+
+    Rows get wider with every join, so the long texts come last. DMZ rows and rules share one shuffle.
+    """
+    key = "id_reservation_onu"
+    dmz = inventory["dmz_configuration"].selectExpr("id AS dmz_id", key, "ipaddr AS dmz_ip")
     rows = with_trunk_ends(inventory, inventory["reservation_onu"])
-    rows = with_user_accounts(inventory, join_children(rows, dmz, "id_reservation_onu", "dmz_id"))
-    settings = [
-        (lan_settings(inventory), "id_lan_configuration_onu"),
-        (forwarding_texts(inventory), "id_reservation_onu"),
-    ]
-    rows = with_plan_and_olt(inventory, with_profile_model(inventory, join_left_chain(rows, settings)))
+    rows = join_spread(rows, lan_settings(inventory), "id_lan_configuration_onu")
+    rows = with_user_accounts(inventory, rows.join(forwarding_texts(inventory), key, "left").join(dmz, key, "left"))
+    rows = with_plan_and_olt(inventory, with_profile_model(inventory, rows))
     rows = fill_defaults(label_lenient(rows, "lan", LAN_LABEL), {"forwarding": ""}).withColumnRenamed("plan", "perfil")
     return rows.select(*_as_they_are([*SUBSCRIBER_KEY, *SUBSCRIBER_HEADERS.values()]))
 
@@ -165,11 +165,7 @@ def target_onu_rows(inventory: Inventory) -> DataFrame:
     return flatten_nested_json(project_onus(inventory), ["ports", "sensors"]).select("pos", *ONU_FIELDS)
 
 
-CLIENTS = Report("export_clients", "extract_client", contact_rows, CLIENT_KEY, _as_they_are(CLIENT_HEADERS))
-SUBSCRIBERS = Report("export_subscribers", "extract_user", subscriber_rows, SUBSCRIBER_KEY, SUBSCRIBER_HEADERS)
-FIBER_PATHS = Report(
-    "export_fiber_paths", "extract_fibra", fiber_path_rows, ["id_reservation_onu"], _as_they_are(PATH_HEADERS)
-)
-TARGET_ONUS = Report(
-    "export_target_onus", "extract_onus", target_onu_rows, ["pos"], _as_they_are(ONU_FIELDS), needs_project=True
-)
+CLIENTS = Report("export_clients", contact_rows, CLIENT_KEY, _as_they_are(CLIENT_HEADERS))
+SUBSCRIBERS = Report("export_subscribers", subscriber_rows, SUBSCRIBER_KEY, SUBSCRIBER_HEADERS)
+FIBER_PATHS = Report("export_fiber_paths", fiber_path_rows, ["id_reservation_onu"], _as_they_are(PATH_HEADERS))
+TARGET_ONUS = Report("export_target_onus", target_onu_rows, ["pos"], _as_they_are(ONU_FIELDS), needs_project=True)

@@ -13,7 +13,7 @@ from fibershift.functions.jsontext import json_elements, json_integer, with_json
 from fibershift.functions.text import fill_template, form_encode
 from fibershift.operators.grouping import last_per_key
 from fibershift.operators.skew import join_spread
-from fibershift.plans.calls import gets, is_accepted
+from fibershift.plans.calls import distinct_calls, gets, is_accepted
 from fibershift.plans.subscribers import plans
 from fibershift.sinks.transport import Transport
 from fibershift.sources.inventory import Inventory
@@ -22,6 +22,13 @@ from fibershift.sources.responses import scan_json_collection
 from fibershift.storage import Folder, output_folder, publish
 
 
+def _answered(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Answer from rows of ``doc_key``, ``status`` and ``body``; a key without one gets an empty list."""
+    answered = join_spread(requests, replies, "doc_key")
+    body = F.when(F.col("status").isNull(), "[]").otherwise(F.col("body"))
+    return answered.withColumns({"status": F.coalesce("status", F.lit(200)), "body": body, "error": document(None)})
+
+
 @dataclass(frozen=True)
 class Replay:
     """A transport that answers each ``doc_key`` with the latest accepted reply logged for it, or an empty list."""
@@ -31,9 +38,23 @@ class Replay:
 
     def exchange(self, requests: DataFrame) -> DataFrame:
         latest = last_per_key(gets(self.log, self.resource).where(is_accepted()), "ref", ["sent_at", "call_id"])
-        answered = join_spread(requests, latest.selectExpr("ref AS doc_key", "status", "body"), "doc_key")
-        body = F.when(F.col("status").isNull(), "[]").otherwise(F.col("body"))
-        return answered.withColumns({"status": F.coalesce("status", F.lit(200)), "body": body, "error": document(None)})
+        return _answered(requests, latest.selectExpr("ref AS doc_key", "status", "body"))
+
+
+def logged_lists(log: DataFrame, resource: Resource) -> DataFrame:
+    """``call_id`` and ``body`` of the accepted lookups whose reply is a whole JSON array with something in it."""
+    parsed = with_json(gets(log, resource).where(is_accepted()), "body", "parsed")
+    return distinct_calls(parsed.where(F.array_size(json_elements("parsed")) > 0), "body")
+
+
+class RecordedPages:
+    """A transport that serves the ``logged_lists`` of a collection as its pages, in the order of their calls."""
+
+    def __init__(self, log: DataFrame, resource: Resource):
+        self.pages = number_rows(logged_lists(log, resource), "call_id")
+
+    def exchange(self, requests: DataFrame) -> DataFrame:
+        return _answered(requests, self.pages.selectExpr("string(row_no - 1) AS doc_key", "200 AS status", "body"))
 
 
 def scan_rest(keys: DataFrame, path_template: str, transport: Transport, replies: Folder) -> DataFrame:

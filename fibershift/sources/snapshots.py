@@ -23,8 +23,8 @@ class FetchError(RuntimeError):
     """The target's replies do not add up to a whole collection."""
 
 
-def _pages_with_records(replies: DataFrame) -> int:
-    """How many of the replies hold records. Fails if one is unreadable, or if two are the same page."""
+def _pages_with_records(replies: DataFrame, must_differ: bool) -> int:
+    """How many of the replies hold records. Fails if one is unreadable, or if two that must differ are the same."""
     filled = F.array_size("records") > 0
     unreadable = ~is_accepted() | F.col("envelope").isNull()
     checks = open_envelopes(replies).agg(
@@ -35,28 +35,37 @@ def _pages_with_records(replies: DataFrame) -> int:
     failure, pages, distinct_pages = checks.first()
     if failure is not None:
         raise FetchError(f"No readable reply to {failure.path}: status {failure.status}, error {failure.error}")
-    if distinct_pages < pages:
+    if must_differ and distinct_pages < pages:
         raise FetchError("Different pages hold the same records; the target does not seem to understand the paging.")
     return pages
 
 
-def fetch_snapshot(
-    resource: Resource, project_id: int | None, transport: Transport, out: Folder, paging: str | None = None
+def fetch_pages(
+    path: str, transport: Transport, replies: Folder, paging: str | None = None, page_count: int | None = None
 ) -> DataFrame:
-    """A whole collection in the order received.
+    """The stored reply to every ``page`` of a collection.
 
-    ``paging`` is the query that asks for page ``{page}``, counted from 0. Pages are then fetched side by side, twice
-    as many each time, until one is empty. Without it the collection comes as one reply, which suits only small ones.
+    ``paging`` is the query that asks for page ``{page}``, counted from 0. Pages are fetched side by side: all at once
+    if their number is known, else twice as many each time until one is empty. Without ``paging`` the collection comes
+    as one reply, which suits only small ones.
     """
-    path = resource.path(project_id) + (f"?{paging}" if paging else "")
-    pages, fetched = range(FIRST_PAGES if paging else 1), []
+    searching = bool(paging) and page_count is None
+    pages, fetched = range(FIRST_PAGES if searching else page_count or 1), []
     while pages:
-        numbers = out.spark.range(pages.start, pages.stop).toDF("page")
-        fetched.append(scan_rest(numbers, path, transport, out / "fetched" / resource.name))
-        all_filled = _pages_with_records(fetched[-1]) == len(pages)
-        pages = range(pages.stop, 2 * pages.stop) if paging and all_filled else None
+        numbers = replies.spark.range(pages.start, pages.stop).toDF("page")
+        fetched.append(scan_rest(numbers, f"{path}?{paging}" if paging else path, transport, replies))
+        all_filled = _pages_with_records(fetched[-1], searching) == len(pages)
+        pages = range(pages.stop, 2 * pages.stop) if searching and all_filled else None
+    return union_all(fetched)
+
+
+def fetch_snapshot(
+    resource: Resource, project_id: int | None, transport: Transport, out: Folder, paging: str | None = None
+) -> DataFrame:
+    """A whole collection in the order received, under its declared columns."""
+    pages = fetch_pages(resource.path(project_id), transport, out / "fetched" / resource.name, paging)
     pos = F.shiftleft("page", 32) + F.col("record_no")
-    return as_snapshot(scan_json_collection(union_all(fetched)), resource, pos, project_id)
+    return as_snapshot(scan_json_collection(pages), resource, pos, project_id)
 
 
 def snapshot_target(spark: SparkSession, transport: Transport, data_dir: str, paging: str | None = None) -> DataFrame:

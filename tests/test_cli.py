@@ -37,7 +37,7 @@ def test_a_live_import_needs_the_token(folders, monkeypatch):
 
 def test_an_export_is_stamped_with_the_given_time(folders, out):
     main(["export", "client", "--time", "2025-02-03T04:05:06", *folders])
-    assert len(read_csv(out / "reports" / "extract_client_2025-02-03-04-05-06")[1]) == 1
+    assert len(read_csv(out / "reports" / "export_clients_2025-02-03-04-05-06")[1]) == 1
 
 
 def test_any_job_can_store_its_rows(spark, folders, out):

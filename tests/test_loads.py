@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from fibershift.loads.activations import migrate_activations
 from fibershift.loads.ctos import migrate_ctos
 from fibershift.loads.fibers import diagnose_fibers, migrate_fibers, migrate_fibers_for_macs
-from fibershift.loads.importer import run_import
+from fibershift.loads.importer import record_import_calls, run_import
 from fibershift.loads.network import migrate_whole_network, refresh_by_fetching
 from fibershift.loads.olts import answer_fingerprint_challenges, migrate_olts
 from fibershift.loads.onus import post_documents, resume_onu_load

@@ -56,3 +56,10 @@ def test_the_fibre_report_reads_each_table_once_and_no_unused_column(inventory,
 
 def test_picking_one_row_per_key_thins_rows_before_the_shuffle(inventory, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(kept_naps(inventory)))
+
+
+def test_the_subscriber_report_shuffles_little_beyond_its_tables(inventory, plan_of):
+    catalogues = {name: inventory[name].hint("broadcast") for name in ("olt", "onu_profile", "onu_type")}
+    plan = plan_of(SUBSCRIBERS.rows(inventory.replacing(**catalogues)))
+    assert len(re.findall(r"hashpartitioning\(id_reservation_onu", plan)) == 3
+    assert len(re.findall(r"hashpartitioning\((?!id_onu_profile)", plan)) <= 21

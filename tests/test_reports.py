@@ -2,13 +2,17 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 
 from fibershift.operators.ordering import Page
-from fibershift.reports.exporter import export_clients, export_dynamic_records, export_subscribers, run_exports
+from fibershift.reports.dumps import dump_live_onus, export_dynamic_records
+from fibershift.reports.exporter import export_clients, export_subscribers, run_exports
 from fibershift.run import Run
 from fibershift.sinks.audit_log import write_audit_log
+from fibershift.sinks.transport import Reply, RestTransport
+from fibershift.sources.responses import parse_target_responses
 from fibershift.statements import expected_sql
 from tests.network import MAC, small_network
 from tests.support import call, query, read_csv, read_log, rows
@@ -24,7 +28,7 @@ NOT_IN_FILE = {
 
 def test_every_report_reads_back_whole_also_after_a_stop(spark, awkward_dir, out):
     first = rows(run_exports(spark, awkward_dir, Run(str(out))))
-    (out / "reports" / f"extract_client_{STAMP}" / "_SUCCESS").unlink()
+    (out / "reports" / f"export_clients_{STAMP}" / "_SUCCESS").unlink()
     assert rows(run_exports(spark, awkward_dir, Run(str(out)))) == first
     assert [(row[1], row[5]) for row in first] == [("client", 7), ("fibra", 9), ("user", 25), ("fibra", 6)]
     for report, _, stamp, path, count, _ in first:
@@ -38,7 +42,7 @@ def test_every_report_reads_back_whole_also_after_a_stop(spark, awkward_dir, out
 
 def test_the_subscriber_report_puts_each_value_under_its_header(spark, data, out):
     export_subscribers(spark, data(**small_network()), Run(str(out)))
-    header, (record,) = read_csv(out / "reports" / f"extract_user_{STAMP}")
+    header, (record,) = read_csv(out / "reports" / f"export_subscribers_{STAMP}")
     rule = "IP 10.0.0.5 - MASK  - FROM 80:81 - TO : - PROTOCOL"
     expected = {
         "Id Onu": "1",
@@ -108,6 +112,64 @@ def test_records_of_varying_shape_share_one_header(spark, data, out, bodies, hea
     assert read_csv(out / "reports" / f"fetched_onus_{STAMP}") == (header, records)
 
 
+def test_numbers_reach_the_file_as_they_were_written(spark, data, out):
+    numbers = ["0.0001", "12345678.5", "1234567890123456.7890123", "1e400", "[1.50,-0.0]"]
+    body = "[{" + ",".join(f'"n{place}":{number}' for place, number in enumerate(numbers)) + "}]"
+    export_dynamic_records(spark, data(api_log=[call(1, method="GET", body=body)]), Run(str(out)))
+    assert read_csv(out / "reports" / f"fetched_onus_{STAMP}")[1] == [numbers]
+
+
+def test_a_repeated_key_spoils_neither_records_nor_masking(spark, data):
+    listed = call(1, method="GET", body='[{"id":1,"name":"a"},{"id":2,"name":"x","name":"b"}]')
+    folder = data(api_log=[listed, call(2, request='{"password":"fake-1","password":"fake-2"}')])
+    assert rows(parse_target_responses(spark.newSession(), folder).select("id", "label")) == [(1, "a"), (2, "b")]
+    assert json.loads(write_audit_log(spark.newSession(), folder).first().masked_request) == {"password": "***"}
+
+
+def test_a_live_dump_holds_every_field_of_every_page(spark, data, out):
+    pages = [
+        r'[{"id":1,"macAddress":" a,\"b\"\r\n\\ ","x":0,"x":1.50e2,"X":true,"ports":null,"":"#\r"},7,{}]',
+        r'[{"sensors":[{"b":null,"a":"\u001f\u00e9"}],"id":-0.0,"X":false,"note":null,"x":1e-7}]',
+    ]
+
+    def one_page(request):
+        number = int(request.path.removeprefix("ospmanager/projects/7/onus?p="))
+        return Reply(200, pages[number] if number < 2 else "[]")
+
+    cells = dump_live_onus(spark, data(**small_network()), Run(str(out)), RestTransport(one_page, 2), "p={page}")
+    first = {"id": "1", "macAddress": ' a,"b"\r\n\\ ', "x": "150", "X": "1", "ports": "null", "": "#\r"}
+    third = {"sensors": '[{"b":null,"a":"\\u001Fé"}]', "id": "0", "X": "", "note": "", "x": "0.0000001"}
+    assert rows(cells) == sorted([*((1, *cell) for cell in first.items()), *((3, *cell) for cell in third.items())])
+    (entry,) = read_log(out, "dump_live_onus")
+    header, records = read_csv(json.loads(entry["context"])["path"])
+    assert header == list(first | third)
+    assert records == sorted([record.get(name, "") for name in header] for record in (first, {}, third))
+
+
+@pytest.mark.parametrize("network", ["sample_dir", "awkward_dir"])
+def test_a_dump_of_recorded_pages_loses_no_value(spark, request, network):
+    folder = request.getfixturevalue(network)
+    fetched = "method = 'GET' AND resource = 'onus' AND status BETWEEN 200 AND 299 AND json_valid(body)"
+    bodies = rows(query(folder, f"SELECT DISTINCT call_id, body FROM api_log WHERE {fetched}"))
+    pages = [page for _, body in bodies if isinstance(page := json.loads(body, parse_float=Decimal), list)]
+    records = [record for page in pages for record in page if isinstance(record, dict)]
+    expected = {(no, field): value for no, record in enumerate(records, 1) for field, value in record.items()}
+    cells = rows(dump_live_onus(spark, folder))
+    assert [cell[:2] for cell in cells] == sorted(expected) != []
+    for no, field, text in cells:
+        value = expected[no, field]
+        if isinstance(value, str) or not text:
+            assert text == (value or "")
+        else:
+            assert json.loads(text, parse_float=Decimal) == value
+
+
+def test_a_finished_report_is_returned_as_stored_with_a_warning(spark, data, out, caplog):
+    for name in ("Old", "New"):
+        returned = export_clients(spark, data(usuarios=[{"id_usuarios": 1, "nombre": name}]), Run(str(out)))
+    assert returned.first().nome == "Old" and "reuses the rows" in caplog.text
+
+
 def hidden(value, key=""):
     if value is not None and ("password" in key.lower() or "community" in key.lower()):
         return "***"
