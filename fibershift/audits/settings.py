@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from fibershift.functions.addresses import ipv4_number, prefix_length
 from fibershift.functions.columns import any_of, first_that_applies
 from fibershift.functions.text import ascii_upper, fill_template, or_empty
-from fibershift.loads.activations import SSID_5G
+from fibershift.loads.activations import SSID_5G, terminals_per_user, with_target_settings
 from fibershift.loads.services import LAN_PREFIX_LENGTH
 from fibershift.operators.filters import filter_not_null
 from fibershift.operators.grouping import count_matches
 from fibershift.operators.intervals import overlapping_pairs
 from fibershift.operators.lookups import lookup_scalar
+from fibershift.operators.skew import join_spread
 from fibershift.plans.subscribers import accounts, internet_subscribers, lan_settings, with_router_flag
 from fibershift.session import cut_lineage
 from fibershift.sources.inventory import Inventory
 
 LAN_ADDRESSES = {"gateway": "local_ip", "mask": "subnetmask", "start": "dhcp_iprange_start", "end": "dhcp_iprange_end"}
-# The limits of IEEE 802.11: a network name of 32 bytes, and a passphrase of 8 to 63 printable ASCII characters.
+# The limits of IEEE 802.11: a network name of 32 bytes, and a key of 8 to 63 ASCII characters or 64 hex digits.
 MAX_SSID_BYTES = 32
-WPA_PASSPHRASE = r"^[ -~]{8,63}\z"
+WPA_KEY = r"^(?:[ -~]{8,63}|[0-9A-Fa-f]{64})\z"
 
 
 def lan_verdict() -> Column:
@@ -110,14 +111,35 @@ def lookup_single_account(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 
 def validate_wifi_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reservations whose Wi-Fi name or key no router can take, so that the target would refuse their activation."""
+    """Routers whose Wi-Fi name or key no device can take, so that the target would refuse their activation.
+
+    Bridges send no Wi-Fi settings, and a reservation without a user is never activated.
+    """
     key = or_empty("wifi_password")
     faults = {
         "NO_SSID": or_empty("wifi_ssid") == "",
         "SSID_TOO_LONG": F.octet_length(fill_template(SSID_5G)) > MAX_SSID_BYTES,
         "NO_KEY": key == "",
-        "BAD_KEY": ~key.rlike(WPA_PASSPHRASE),
+        "BAD_KEY": ~key.rlike(WPA_KEY),
     }
-    reservations = Inventory(spark, data_dir)["reservation_onu"]
-    judged = reservations.select("id_reservation_onu", "wifi_ssid", first_that_applies(faults).alias("problem"))
-    return filter_not_null(judged, "problem")
+    inventory = Inventory(spark, data_dir)
+    faulty = filter_not_null(inventory["reservation_onu"].withColumn("problem", first_that_applies(faults)), "problem")
+    activated = join_spread(faulty, inventory["usuarios"], "id_usuarios", "left_semi")
+    return with_target_settings(inventory, activated).where("is_router").select("id_reservation_onu", "wifi_ssid", "problem")
+
+
+def find_shared_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PPPoE user names that several users have, once per name and user, accounts opened late included.
+
+    ``clash`` marks the users whose routers would log each other out. Bridges send no login, and so harm nobody.
+    """
+    inventory = Inventory(spark, data_dir)
+    named = inventory["reservation_pppoe"].unionByName(inventory["late_pppoe"]).where("username <> ''")
+    per_user = named.groupBy("username", F.col("id_usuario").alias("id_usuarios")).agg(F.count("*").alias("accounts"))
+    existing = join_spread(per_user, inventory["usuarios"], "id_usuarios", "left_semi")
+    routed = join_spread(existing, terminals_per_user(inventory).select("id_usuarios", "routers"), "id_usuarios")
+    holders, has_router = cut_lineage(routed.fillna({"routers": 0})), F.col("routers") > 0
+    names = holders.groupBy("username").agg(F.count("*").alias("users"), F.count_if(has_router).alias("routing"))
+    shared = join_spread(holders, names.where("users > 1"), "username", "inner")
+    clash = (has_router & (F.col("routing") > 1)).alias("clash")
+    return shared.select("username", "id_usuarios", "accounts", "users", "routers", clash)

@@ -22,56 +22,55 @@ from fibershift.storage import BatchTable, Folder, UpsertTable, output_folder
 KEY = ("resource", "ref")
 RECEIPT_SCHEMA = "call_id bigint, resource string, ref string, sent_at timestamp, target_id bigint"
 UNREADABLE_SCHEMA = "call_id bigint, resource string, ref string, body string"
-ENTRY_SCHEMA = (
-    "resource string, ref string, target_id bigint, call_id bigint, first_sent_at timestamp, last_sent_at timestamp, "
-    "accepted_posts bigint, distinct_ids bigint"
+TOTAL_SCHEMA = (
+    "resource string, ref string, target_id bigint, last struct<sent_at:timestamp,call_id:bigint>, "
+    "first_sent_at timestamp, accepted_posts bigint"
 )
+# The parts of a document that differ between two posts of one record.
+VOLATILE_FIELDS = r'"(?:createdDate|fingerprint)"\s*:\s*(?:null|"[^"]*")'
 
 
-def ledger_entries(receipts: DataFrame) -> DataFrame:
-    """One entry per key. More than one distinct id means that the record was created twice."""
-    totals = receipts.groupBy(*KEY).agg(
-        latest("target_id").alias("last"),
-        F.min("sent_at").alias("first_sent_at"),
-        F.count("*").alias("accepted_posts"),
-        F.count_distinct("target_id").alias("distinct_ids"),
-    )
-    return totals.selectExpr(
-        *KEY,
-        "last.target_id",
-        "last.call_id",
-        "first_sent_at",
-        "last.sent_at AS last_sent_at",
-        "accepted_posts",
-        "distinct_ids",
-    )
+class IdTotals(UpsertTable):
+    """One row per key and id. Totals add up, so a batch needs to hold only its own calls."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        merges = {"last": F.max, "first_sent_at": F.min, "accepted_posts": F.sum, "batch_no": F.max}
+        return rows.groupBy(*self.keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
 class IdLedger:
-    """``receipts`` holds every accepted post once, by day of arrival; ``entries`` holds one row per key.
+    """``receipts`` holds every accepted post once, by day of arrival; ``entries`` holds their totals.
 
-    A day is merged by working out the entries of its keys afresh from their receipts. It therefore does not matter
-    in which order calls are offered, how often, or in what portions.
+    A day is merged from its own receipts alone. It does not matter in which order calls are offered, how often, or
+    in what portions.
     """
 
     def __init__(self, folder: Folder):
         self.receipts = BatchTable(folder / "receipts", RECEIPT_SCHEMA)
         self.unreadable = BatchTable(folder / "unreadable_replies", UNREADABLE_SCHEMA)
-        self.entries = UpsertTable(folder / "entries", StructType.fromDDL(ENTRY_SCHEMA), KEY)
+        self.entries = IdTotals(folder / "entries", StructType.fromDDL(TOTAL_SCHEMA), [*KEY, "target_id"])
 
     def merge(self, log: DataFrame) -> None:
         """Take in the calls not seen before, and commit one batch of entries for each of their days."""
         self._record(log)
         days = [day for part in self.receipts.parts() for day in part.children("day=")]
+        self.entries.catch_up(len(days), lambda day_no: self.totals_of(days[day_no]))
 
-        def changed_on(day_no: int) -> DataFrame:
-            touched = self.receipts.read([days[day_no]]).select(*KEY).distinct()
-            return ledger_entries(join_spread(self.receipts.read(days[: day_no + 1]), touched, KEY, "left_semi"))
-
-        self.entries.catch_up(len(days), changed_on)
+    def totals_of(self, day: Folder) -> DataFrame:
+        by_id = self.receipts.read([day]).groupBy(*self.entries.keys)
+        first, posts = F.min("sent_at").alias("first_sent_at"), F.count("*").alias("accepted_posts")
+        return by_id.agg(latest().alias("last"), first, posts)
 
     def read(self) -> DataFrame:
-        return self.entries.read()
+        """One entry per key. More than one distinct id means that the record was created twice."""
+        totals = self.entries.read().groupBy(*KEY).agg(
+            F.max(F.struct("last.*", "target_id")).alias("last"),
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.sum("accepted_posts").alias("accepted_posts"),
+            F.count("*").alias("distinct_ids"),
+        )
+        span = "first_sent_at", "last.sent_at AS last_sent_at"
+        return totals.selectExpr(*KEY, "last.target_id", "last.call_id", *span, "accepted_posts", "distinct_ids")
 
     def _record(self, log: DataFrame) -> None:
         readable, unreadable = split_resolved(created_records(log), F.col("target_id").isNotNull())
@@ -91,13 +90,16 @@ def upsert_id_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def list_surplus_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target ids that repeated posts of one key left behind, each beside the id that the ledger keeps.
+    """The target ids that repeated posts of one document left behind, each beside the id that its last post got.
 
-    Activations are left out: their key is the contract, which rightly has one for each of its terminals.
+    Different documents may rightly share a key, as two VLANs may a tag, so a post is a repeat only if its request is
+    the same too. Activations are left out: equal ones are sent on purpose, one for each terminal of a contract.
     """
     log = Inventory(spark, data_dir)["api_log"].where(F.col("resource") != ACTIVATIONS.name)
-    created = created_records(filter_not_null(log, "ref")).where("target_id IS NOT NULL")
-    records = cut_lineage(created.groupBy(*KEY, "target_id").agg(latest().alias("last")))
-    kept = last_per_key(records, KEY, "last").selectExpr(*KEY, "target_id AS kept_id")
-    surplus = join_spread(records, kept, KEY).where("target_id <> kept_id")
+    created = created_records(log.dropna(subset=["ref", "request"])).where("target_id IS NOT NULL")
+    same = [*KEY, "content"]
+    described = created.withColumn("content", F.sha2(F.regexp_replace("request", VOLATILE_FIELDS, ""), 256))
+    records = cut_lineage(described.groupBy(*same, "target_id").agg(latest().alias("last")))
+    kept = last_per_key(records, same, "last").selectExpr(*same, "target_id AS kept_id")
+    surplus = join_spread(records, kept, same).where("target_id <> kept_id")
     return surplus.selectExpr(*KEY, "target_id AS surplus_id", "kept_id", "last.call_id", "last.sent_at")

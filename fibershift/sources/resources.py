@@ -27,7 +27,7 @@ PROJECTS = Resource("projects", PLANT, snapshot="target_projects")
 ONU_TYPES = Resource("onu-types", PLANT, snapshot="target_onu_types")
 CTOS = Resource("ctos", PROJECT, "CTOs", "target_ctos")
 ONUS = Resource("onus", PROJECT, "ONUs", "target_onus")
-FIBERS = Resource("fibers", PROJECT, "FIBERs")
+FIBERS = Resource("fibers", PROJECT, "FIBERs", "target_fibers")
 OLTS = Resource("olt", PROVIDER, "OLTs_ONUs", "target_olts")
 VLANS = Resource("vlan", PROVIDER, "VLAN", "target_vlans")
 SERVICES = Resource("internet-service", PROVIDER, "SERVICO_INTERNET", "target_services")

@@ -26,6 +26,7 @@ RECORD_COLUMNS = {
     for name, sql_type in table.columns.items()
     if name not in ("pos", "project_id")
 }
+WIRE_NAMES = {"input_port_id": "input", "output_port_id": "output"}
 WIRE_TYPES = {"router_service": f"struct<wifi:struct<wifi2G:{WIRE_RADIO},wifi5G:{WIRE_RADIO}>>"}
 
 
@@ -50,7 +51,7 @@ def record_columns(names: Iterable[str]) -> list[Column]:
     """Snapshot columns read from ``record``, whose fields the target spells in camel case."""
 
     def read(name: str) -> Column:
-        first, *others = name.split("_")
+        first, *others = WIRE_NAMES.get(name, name).split("_")
         path = "$." + first + "".join(word.title() for word in others)
         if name == "id":
             return json_integer("record", path)

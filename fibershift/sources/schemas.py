@@ -140,12 +140,14 @@ TARGET_TABLES = {
         ports=PORTS,
         sensors="array<string>",
     ),
+    "target_fibers": _table(pos=LONG, project_id=LONG, id=LONG, input_port_id=LONG, output_port_id=LONG),
 }
 
 TABLES = {
     **SOURCE_TABLES,
     **TARGET_TABLES,
     "plan_mapping": _table(CATALOG, pos=LONG, plan=TEXT, olt_ip=TEXT, package_n=TEXT, package_tel=TEXT),
+    "late_pppoe": _table(**SOURCE_TABLES["reservation_pppoe"].columns),
     "api_log": _table(
         call_id=LONG,
         run_id=LONG,

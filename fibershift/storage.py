@@ -168,7 +168,8 @@ class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it holds.
 
     A batch normally stores only its own rows, and readers take the newest batch of each key. Every
-    ``full_every``-th batch stores the whole table instead, which bounds the number of parts to read.
+    ``full_every``-th batch stores the whole table instead, which bounds the number of parts to read. A subclass may
+    ``combine`` a key's batches in another way.
     """
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], full_every: int = 16):
@@ -183,7 +184,7 @@ class UpsertTable:
         """Commit one batch. Numbers count up from 0, and one that is committed already changes nothing."""
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("long"))
         if batch_no % self.full_every == 0 and (live := self._live_parts()):
-            rows = self._newest(rows.unionByName(self.batches.read(live)))
+            rows = self.combine(rows.unionByName(self.batches.read(live)))
         self.batches.part(batch_no).write_once(rows.write.format("parquet"))
 
     def catch_up(self, batches: int, rows_of: Callable[[int], DataFrame]) -> None:
@@ -202,7 +203,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         live = self._live_parts()
         rows = self.batches.read(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop("batch_no")
+        return (self.combine(rows) if len(live) > 1 else rows).drop("batch_no")
 
     def _live_parts(self) -> list[Folder]:
         """The newest full batch and those that follow it without a gap."""
@@ -210,6 +211,7 @@ class UpsertTable:
         start = next((no for no in reversed(numbers) if no % self.full_every == 0 and self.holds(no)), 0)
         return [self.batches.part(no) for no in itertools.takewhile(self.holds, itertools.count(start))]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several batches, each with its ``batch_no``, add up to."""
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_no")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -29,16 +29,22 @@ def stream_onu_documents(spark: SparkSession, data_dir: str, run: Run = Run(), f
     """Append each arriving reservation to ``onu_documents/ready``, with its document, or to ``onu_documents/held``.
 
     The plant stands still, so the way from each cross port to its CTO is worked out once, not in every batch.
+    Users and cross ports are cut down to a batch's keys where they are read, so a small batch shuffles little.
     """
     inventory, folder = Inventory(spark, data_dir), output_folder(spark, run.out_dir) / "onu_documents"
     documents, quarantine = BatchTable(folder / "ready", ROW_SCHEMA), BatchTable(folder / "held", ROW_SCHEMA)
-    housed = join_spread(wired_cross_ports(inventory, TO_NAP), ctos_by_code(inventory), "nap_code")
-    boxes = cut_lineage(housed.select("id_cross_port", "has_nap", "cto_id"))
+    traced = join_spread(wired_cross_ports(inventory, TO_NAP), ctos_by_code(inventory), "nap_code")
+    boxes = cut_lineage(traced.select("id_cross_port", "has_nap", "cto_id"))
 
     def append(reservations: DataFrame, batch_no: int) -> None:
         lacking = {"NO_NAP": "has_nap", "CTO_NOT_LOADED": "cto_id", "UNKNOWN_MODEL": "type_id"}
         status = first_that_applies({reason: F.col(name).isNull() for reason, name in lacking.items()}, "READY")
-        rows = describe_onus(inventory, join_spread(reservations, boxes, "id_cross_port")).withColumn("status", status)
+        users, own_boxes = (
+            table.join(reservations.select(key).distinct(), key, "left_semi")
+            for table, key in ((inventory["usuarios"], "id_usuarios"), (boxes, "id_cross_port"))
+        )
+        housed = join_spread(reservations, own_boxes, "id_cross_port")
+        rows = describe_onus(inventory.replacing(usuarios=users), housed).withColumn("status", status)
         judged = cut_lineage(rows.select(*COLUMNS, "mac", "mac_address"))
         ready, held = split_resolved(judged, F.col("status") == "READY")
         documents.part(batch_no).store(onu_payloads(ready, run.time).select(*COLUMNS, *PAYLOAD_COLUMNS))

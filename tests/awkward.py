@@ -139,6 +139,11 @@ def awkward_tables(seed=0):
             logged(call_id) | {"method": "GET", "resource": pick(["ctos"]) or "onus", "status": 200, "body": listed}
         )
     calls += [call(1000 + n, resource="fibers", ref=mac, status=422) for n, mac in enumerate(MACS)]
+    calls += [call(2000 + n, ref="twice", request='{"name":"twice"}', body=f'{{"id":{n}}}') for n in range(2)]
+    projects = ['{"items":[{"id":7,"name":"Town","area":null}]}', '{"items":[{"id":0},{"id":7}]}', '{"items":[7]}']
+    for n, reply in enumerate([*projects, '{"items":[{"id":"7"}]}', '[{"id":7}]', None, *BROKEN_JSON]):
+        asked = {"run_id": 10 + n, "method": "GET", "resource": "projects", "status": 500}
+        calls += [call(3100 + n, body=reply, **asked), call(3000 + n, 1, body=projects[0], **asked)]
     external = [1, 2, 3, 64, 65, 8000, 65535, -5, 2**31 - 1]
     return {
         "usuarios": table(
@@ -223,4 +228,6 @@ def awkward_tables(seed=0):
             260, name=[*MACS[1:], "unknown"], ports=ports, sensors=lambda: some(lambda: pick(TEXTS), 2)
         ),
         "api_log": calls + chance.choices(calls, k=120),
+        "late_pppoe": table("id", 30, id_usuario=ids(60), username=TEXTS),
+        "target_fibers": nodes(900, input_port_id=range(1000), output_port_id=range(1000)),
     }

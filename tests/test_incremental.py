@@ -93,6 +93,14 @@ def test_a_stopped_merge_leaves_the_previous_ledger_and_is_finished_later(spark,
     assert [(row[2], row[-1]) for row in finished] == [(20, 2)]
 
 
+def test_a_day_is_merged_from_its_own_receipts_alone(spark, data, out):
+    upsert_id_ledger(spark, data(api_log=[call(n, 1440 * n, ref=MAC, body='{"id":10}') for n in range(18)]), str(out))
+    ledger = IdLedger(Folder(spark, str(out / "id_ledger")))
+    day = ledger.receipts.parts()[0].children("day=")[-1]
+    assert [day.name in file for file in ledger.totals_of(day).inputFiles()] == [True]
+    assert rows(ledger.read().select("call_id", "accepted_posts", "distinct_ids")) == [(17, 18, 1)]
+
+
 def test_the_snapshot_keeps_merged_changes_and_ignores_older_ones(spark, data, out):
     def merge(*log):
         merged = merge_onu_snapshot(spark, data(**small_network(api_log=log)), str(out))

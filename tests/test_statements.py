@@ -1,5 +1,6 @@
 """Every job against its statement in plain SQL, on a realistic, an awkward and an empty network."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -27,6 +28,7 @@ def results(spark, request):
     yield {
         (case["network"], case["name"]): pool.submit(compute, request.getfixturevalue(case["network"]), case["name"])
         for case in cases
+        if case["network"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
