@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fibershift.llm import tallies
 from fibershift.llm.frames import map_groups, settle, store, unused_name
 from fibershift.llm.neighbourhoods import TILE, neighbourhoods, tiles, with_smallest_key
+from fibershift.llm.tallies import CELL, Answers, as_cells, map_rows, shards_for, tally, with_answers
 from fibershift.llm.words import Block, extend, offsets_of, owners_of, scramble, word_blocks
 from fibershift.operators.graph import connected_components, with_component
 from fibershift.operators.skew import join_spread, shuffled
@@ -82,14 +82,14 @@ class Shingles(NamedTuple):
 
 def _shingle_sets(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document. Those that can link have a ``digest`` and, rarest first, the shingles others ``share``."""
-    shards = tallies.shards_for(blocks)
+    shards = shards_for(blocks)
     numerator, denominator = similarity.ratio
 
     def count(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shingles = Shingles.of(block := Block.of(row), similarity.words)
-        yield tallies.as_cells(block.number, 0, shards, shingles.keys, np.bincount(shingles.members))
+        yield as_cells(block.number, 0, shards, shingles.keys, np.bincount(shingles.members))
 
-    def describe(row: pa.Table, answers: tallies.Answers) -> pa.RecordBatch:
+    def describe(row: pa.Table, answers: Answers) -> pa.RecordBatch:
         keys, members, sizes = Shingles.of(block := Block.of(row), similarity.words)
         holders, offsets = answers[0][members, 0] if answers else members, offsets_of(sizes)
         n_shared = np.diff(offsets_of(holders > 1)[offsets])
@@ -112,10 +112,10 @@ def _shingle_sets(blocks: DataFrame, similarity: Similarity) -> DataFrame:
             }
         )
 
-    frequencies = tallies.tally(tallies.map_rows(blocks, count, tallies.CELL), shards, table=False).answers
+    frequencies = tally(map_rows(blocks, count, CELL), shards, table=False).answers
     key = blocks.schema["keys"].dataType.elementType.simpleString()
     schema = f"key {key}, row bigint, size bigint, prefix bigint, weight bigint, digest binary, share array<bigint>"
-    return store(tallies.with_answers(blocks, frequencies, describe, schema))
+    return store(with_answers(blocks, frequencies, describe, schema))
 
 
 class Overlaps:

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibershift.llm import tallies
 from fibershift.llm.frames import store
-from fibershift.llm.tallies import CELL, Answers, as_cells
+from fibershift.llm.tallies import CELL, Answers, as_cells, look_up, map_rows, numbers_of, shards_for, tally, with_answers
 from fibershift.llm.words import Block, extend, offsets_of, owners_of
 from fibershift.session import small_table
 from fibershift.storage import Folder
@@ -107,13 +106,13 @@ class Estimator:
     def of(cls, counts: DataFrame, order: int) -> Estimator:
         def histogram(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             (cell,) = row.to_pylist()
-            seen = tallies.numbers_of(cell)[:, 0]
+            seen = numbers_of(cell)[:, 0]
             classes = np.minimum(seen, LARGEST_DISCOUNTED + 2)
             types, tokens = np.bincount(classes), np.bincount(classes, seen).astype(np.int64)
             columns = [np.full(len(types), cell["part"]), np.arange(len(types)), types, tokens]
             yield pa.record_batch(columns, ["part", "seen", "types", "tokens"])
 
-        histograms = tallies.map_rows(counts, histogram, "part bigint, seen bigint, types bigint, tokens bigint")
+        histograms = map_rows(counts, histogram, "part bigint, seen bigint, types bigint, tokens bigint")
         types, tokens = np.zeros((2, order + 1, LARGEST_DISCOUNTED + 3), np.int64)
         for part, seen, *sums in histograms.groupBy("part", "seen").sum("types", "tokens").collect():
             types[part, seen], tokens[part, seen] = sums
@@ -148,7 +147,7 @@ def _context_sums(blocks: DataFrame, answers: DataFrame, estimator: Estimator, o
         summed = np.column_stack([np.bincount(contexts.at, term, len(contexts.keys)) for term in terms])
         return as_cells(tokens.block.number, -order, shards, contexts.keys, summed)
 
-    return tallies.with_answers(blocks, answers, sums, CELL)
+    return with_answers(blocks, answers, sums, CELL)
 
 
 @dataclass(frozen=True)
@@ -171,18 +170,18 @@ class KatzModel:
         """Count every n-gram up to ``order`` in all documents. Repeated rows count as often as they occur."""
         if order < 1:
             raise ValueError(f"order must be at least 1, but is {order}")
-        shards = tallies.shards_for(blocks)
+        shards = shards_for(blocks)
 
         def count(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             tokens = Tokens(row)
             for n in range(1, order + 1):
                 yield as_cells(tokens.block.number, n, shards, tokens.grams(n).keys, np.bincount(tokens.grams(n).at))
 
-        table, answers = tallies.tally(tallies.map_rows(blocks, count, CELL), shards)
+        table, answers = tally(map_rows(blocks, count, CELL), shards)
         estimator = Estimator.of(table, order)
         for n in range(2, order + 1):
             sums = _context_sums(blocks, answers.where(F.col("part") <= n), estimator, n, shards)
-            contexts = tallies.tally(sums, shards, _totals_and_weights, answers=n < order)
+            contexts = tally(sums, shards, _totals_and_weights, answers=n < order)
             table, answers = table.unionByName(contexts.table), answers.unionByName(contexts.answers)
         return cls(order, table, estimator)
 
@@ -209,7 +208,7 @@ class KatzModel:
         A model trained on nothing gives every text the score 0.
         """
         order, estimator = self.order, self.estimator
-        shards = tallies.shards_for(blocks, self.table)
+        shards = shards_for(blocks, self.table)
 
         def ask_counts(row: pa.RecordBatch) -> list[pa.RecordBatch]:
             tokens = Tokens(row)
@@ -233,9 +232,9 @@ class KatzModel:
                 }
             )
 
-        questions = (tallies.map_rows(blocks, ask, CELL) for ask in (ask_counts, ask_contexts))
-        counts = tallies.look_up(self.table.where("part > 0"), next(questions), shards, np.array([0]))
-        contexts = tallies.look_up(self.table.where("part < 0"), next(questions), shards, np.array([1.0, 1.0]))
+        questions = (map_rows(blocks, ask, CELL) for ask in (ask_counts, ask_contexts))
+        counts = look_up(self.table.where("part > 0"), next(questions), shards, np.array([0]))
+        contexts = look_up(self.table.where("part < 0"), next(questions), shards, np.array([1.0, 1.0]))
         key_type = blocks.schema["keys"].dataType.elementType.simpleString()
         schema = f"`{key}` {key_type}, n_tokens bigint, n_known bigint, unigram_score double, score double"
-        return tallies.with_answers(blocks, counts.unionByName(contexts), scores, schema)
+        return with_answers(blocks, counts.unionByName(contexts), scores, schema)
