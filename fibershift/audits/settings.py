@@ -125,7 +125,8 @@ def validate_wifi_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = Inventory(spark, data_dir)
     faulty = filter_not_null(inventory["reservation_onu"].withColumn("problem", first_that_applies(faults)), "problem")
     activated = join_spread(faulty, inventory["usuarios"], "id_usuarios", "left_semi")
-    return with_target_settings(inventory, activated).where("is_router").select("id_reservation_onu", "wifi_ssid", "problem")
+    routers = with_target_settings(inventory, activated).where("is_router")
+    return routers.select("id_reservation_onu", "wifi_ssid", "problem")
 
 
 def find_shared_logins(spark: SparkSession, data_dir: str) -> DataFrame:

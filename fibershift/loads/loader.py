@@ -115,10 +115,9 @@ class Loader:
             sink_rest(due, path, self.transport, replies)
             if load.answers_challenges:
                 sink_challenge_retry(path, self.transport, replies)
-        steps = [partial(self._log_replies, load.resource, replies), partial(_warn_of_undelivered, ready, path, replies)]
-        if self.run.transport is not None:
-            steps.append(partial(CallLog(self.out).record, load.resource, replies))
-        together(self.inventory.spark, *steps)
+        logs = [self._log_replies] + ([CallLog(self.out).record] if self.run.transport else [])
+        steps = (partial(write, load.resource, replies) for write in logs)
+        together(self.inventory.spark, *steps, partial(_warn_of_undelivered, ready, path, replies))
 
     def _log_replies(self, resource: Resource, replies: ReplyTable) -> None:
         answer = (outcome().alias("outcome"), "status", F.col("body").alias("reply"), "error")

@@ -20,7 +20,8 @@ WITH documents(resource, ref) AS (
     )
     WHERE tag IN (SELECT vid FROM target_vlans UNION SELECT v.vlan FROM vlan v)
     UNION ALL
-    SELECT 'servicepackage', name FROM target_services WHERE EXISTS (FROM target_vlans WHERE service_type = 'MANAGEMENT')
+    SELECT 'servicepackage', name FROM target_services
+    WHERE EXISTS (FROM target_vlans WHERE service_type = 'MANAGEMENT')
     UNION ALL
     SELECT 'activity', contract FROM activations WHERE ready
 )

@@ -25,7 +25,8 @@ def _due_per_user(inventory: Inventory) -> DataFrame:
 def reconcile_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract number, the activations due and those accepted: who was left out, and who activated too often."""
     inventory = Inventory(spark, data_dir)
-    calls = distinct_calls(posts(inventory["api_log"], ACTIVATIONS), F.col("ref").alias("contract"), "sent_at", "status")
+    sent = posts(inventory["api_log"], ACTIVATIONS)
+    calls = distinct_calls(sent, F.col("ref").alias("contract"), "sent_at", "status")
     both_sides = _due_per_user(inventory).unionByName(calls, allowMissingColumns=True)
     totals = both_sides.groupBy("contract").agg(
         F.count("due").alias("users"),

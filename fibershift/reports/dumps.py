@@ -69,18 +69,20 @@ def dump_live_onus(
         path, replies = ONUS.path(inventory.project_id), out / "fetched" / ONUS.name
         if transport is None:
             recorded = RecordedPages(inventory["api_log"], ONUS)
-            return listed_records(fetch_pages(path, recorded, replies, "page={page}", recorded.pages.count()))
-        pages = fetch_pages(path, transport, replies, paging)
-        if wrapped := pages.where(~F.col("body").rlike(r"^\s*\[")).select("path").first():
-            raise FetchError(f"The reply to {wrapped.path} is no list of ONUs.")
-        return listed_records(pages)
+            pages = fetch_pages(path, recorded, replies, "page={page}", recorded.pages.count())
+        else:
+            pages = fetch_pages(path, transport, replies, paging)
+            if wrapped := pages.where(~F.col("body").rlike(r"^\s*\[")).select("path").first():
+                raise FetchError(f"The reply to {wrapped.path} is no list of ONUs.")
+        return listed_records(pages, _spreadsheet_cell)
 
     records, folder = (out / "report_rows" / name).store(fetch), out / "reports" / name
     if not (header := sink_csv_dynamic(records, folder)):
         log.warn("dump_live_onus", "The target holds no ONU with any field. Nothing was written.")
         return small_table(spark, [], CELL_SCHEMA)
     log.note("dump_live_onus", run.stamp, path=folder.path)
-    fields = number_rows(records.select(*RECORD_ORDER, F.map_keys("cells").alias("own")), RECORD_ORDER, name="record_no")
-    written = fields.join(read_cells(folder, [column.column_name for column in header]), "record_no")
+    fields = records.select(*RECORD_ORDER, F.map_keys("cells").alias("own"))
+    numbered = number_rows(fields, RECORD_ORDER, name="record_no")
+    written = numbered.join(read_cells(folder, [column.column_name for column in header]), "record_no")
     cells = written.withColumn("field", F.explode("own"))
     return cells.select("record_no", "field", F.coalesce(F.col("cells")[F.col("field")], F.lit("")).alias("value"))

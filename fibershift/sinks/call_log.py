@@ -36,7 +36,8 @@ class CallLog(BatchTable):
             if not place.committed():
                 last_id = self.read(logged).agg(F.max("call_id")).first()[0] if logged else None
                 first_id = (last_id or RESOURCES.index(resource)) + ID_STEP
-                place.write_once(self._calls(replies.read([part]), resource, _run_id(part), first_id).write.format("parquet"))
+                calls = self._calls(replies.read([part]), resource, _run_id(part), first_id)
+                place.write_once(calls.write.format("parquet"))
             logged.append(place)
 
     def _calls(self, replies: DataFrame, resource: Resource, run_id: int, first_id: int) -> DataFrame:
@@ -47,4 +48,5 @@ class CallLog(BatchTable):
             "resource": F.lit(resource.name),
             "body": F.col("reply"),
         }
-        return without_secrets(replies.withColumnRenamed("body", "reply")).withColumns(columns).select(self.schema.names)
+        masked = without_secrets(replies.withColumnRenamed("body", "reply"))
+        return masked.withColumns(columns).select(self.schema.names)

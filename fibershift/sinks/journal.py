@@ -38,7 +38,7 @@ class Journal:
         try:
             return cls(*fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location)))
         except (pa.ArrowException, OSError) as failure:
-            logger.warning("Replies are committed only when all are in, as PyArrow cannot open %s: %s", location, failure)
+            logger.warning("Replies are committed only at the end, as PyArrow cannot open %s: %s", location, failure)
             return None
 
     @staticmethod

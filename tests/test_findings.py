@@ -52,8 +52,9 @@ def test_only_what_an_outage_left_undelivered_is_resent(spark, data):
 
 
 def test_a_rollback_removes_fibres_before_onus_and_marks_shared_records(spark, data):
-    created = [call(1, body='{"id":5}'), call(2, 1, run_id=2, body='{"id":5}'), call(3, resource="fibers", body='{"id":5}')]
-    steps = plan_rollback(spark, data(api_log=[*created, call(4, status=500, body='{"id":6}')])).orderBy("step").collect()
+    created = [call(1, body='{"id":5}'), call(2, 1, run_id=2, body='{"id":5}')]
+    others = [call(3, resource="fibers", body='{"id":5}'), call(4, status=500, body='{"id":6}')]
+    steps = plan_rollback(spark, data(api_log=created + others)).orderBy("step").collect()
     assert [(step.run_id, step.resource, step.reused) for step in steps] == [(1, "fibers", False), (1, "onus", True)]
 
 

@@ -363,7 +363,8 @@ def test_the_failed_one_of_two_fibres_with_one_onu_id_is_sent_again(spark, data,
 
 
 def test_renumbered_accounts_are_not_activated_again(spark, data, out, wire):
-    for day, names, sent in ((1, ["bea", "bea", "eva"], ["bea", "bea", "eva"]), (2, ["ana", "bea", "bea", "eva"], ["ana"])):
+    old = ["bea", "bea", "eva"]
+    for day, names, sent in ((1, old, old), (2, ["ana", *old], ["ana"])):
         accounts = [{"id": n, "id_usuario": 1, "username": name} for n, name in enumerate(names)]
         run = Run(str(out), datetime(2025, 1, day), transport=wire.transport())
         migrate_activations(spark, data(**small_network(reservation_pppoe=accounts)), run)
