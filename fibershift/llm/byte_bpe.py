@@ -103,7 +103,8 @@ class _Encoder(dict):
 def _decoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
     processor = SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-    tokens = pa.array([None if piece[0] == "<" else piece.translate(BYTE_OF_LETTER).encode("latin-1") for piece in pieces])
+    unused = [piece.startswith("<") for piece in pieces]
+    tokens = pa.array([piece.translate(BYTE_OF_LETTER).encode("latin-1") for piece in pieces], mask=unused)
 
     def decode(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -128,7 +129,8 @@ class ByteBpe:
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
         """Read lines of a base64 token and its rank."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls(serialise_model({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}), pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+        return cls(serialise_model(ranks), pattern)
 
     def encode(self, docs: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
         """Add the ids of each whole text, without special tokens. A null or empty text has none."""

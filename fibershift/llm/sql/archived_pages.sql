@@ -1,5 +1,6 @@
 WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
 referred AS (
     SELECT *, CASE WHEN payload_bytes >= 100
                    THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to

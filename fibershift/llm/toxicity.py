@@ -16,6 +16,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -178,11 +179,11 @@ def _with_misspellings(terms: Mapping[str, float], vocabulary: DataFrame, base_r
     """Trust a term's misspellings as far as the sample's other words at that distance are toxic."""
     plain = ToxicityModel.from_terms(terms)
 
-    def start():
-        lexicon, pairs = plain.lexicon(), pa.map_(pa.string(), pa.int32())
-        return lambda words: pa.array([{} if word in terms else lexicon.matches(word) for word in words.tolist()], pairs)
+    def near_terms(lexicon: FuzzyLexicon, words: pa.Array) -> pa.Array:
+        found = [{} if word in terms else lexicon.matches(word) for word in words.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.int32()))
 
-    matches = batch_function(vocabulary.sparkSession, start, "map<string,int>")
+    matches = batch_function(vocabulary.sparkSession, lambda: partial(near_terms, plain.lexicon()), "map<string,int>")
     near = settle(vocabulary.withColumn("matches", matches("word")).where("size(matches) > 0"))
     is_innocent = F.col("clean") >= F.col("toxic")
     innocent = near.where(is_innocent).orderBy(F.desc("clean"), "word").limit(most).select("word")
