@@ -74,9 +74,8 @@ def call(call_id, minute=0, **fields):
 def query(data_dir, sql):
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for file in FILES:
-            path = Path(data_dir) / f"{file}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(file)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
