@@ -20,11 +20,15 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Keep the batches that Python workers receive small, unless the session has chosen a size itself."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers small batches and ordinary memory pages, unless the session has chosen otherwise.
+
+    NumPy asks for huge pages by default, which arrays that live for milliseconds never repay.
+    """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, BATCH_BYTES)
+    spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
 
 
 def whole_text(column: str) -> Column:
@@ -36,7 +40,7 @@ def batch_function(
     spark: SparkSession, start: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
 ) -> Callable[[Column], Column]:
     """A column function that maps Arrow batches by the kernel that ``start`` builds, once in each Python worker."""
-    bound_batches(spark)
+    prepare_workers(spark)
     # A worker keeps its copy of a broadcast value between tasks, and drops it when a task no longer needs it.
     kept = spark.sparkContext.broadcast([])
 
@@ -101,6 +105,6 @@ def map_groups(
                 yield pa.concat_batches(results)
         yield from filter(None, map(kernel, unfinished))
 
-    bound_batches(df.sparkSession)
+    prepare_workers(df.sparkSession)
     grouped = df.repartition(parallel_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(apply, schema)

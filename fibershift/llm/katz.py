@@ -48,11 +48,17 @@ class Tokens:
         keys, places = np.unique(np.append(block.hashes, END), return_inverse=True)
         self._grams = {1: Grams(keys, places[codes])}
 
+    def _hashes(self, order: int) -> np.ndarray:
+        words = np.take(*self._grams[1])
+        return words if order == 1 else extend(np.take(*self.contexts(order)), words)
+
+    def counted(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of ``grams`` with their counts, which is several times cheaper than finding each token's place."""
+        return np.unique(self._hashes(order), return_counts=True)
+
     def grams(self, order: int) -> Grams:
         if order not in self._grams:
-            contexts, words = self.contexts(order), self._grams[1]
-            hashes = extend(contexts.keys[contexts.at], words.keys[words.at])
-            self._grams[order] = Grams(*np.unique(hashes, return_inverse=True))
+            self._grams[order] = Grams(*np.unique(self._hashes(order), return_inverse=True))
         return self._grams[order]
 
     def contexts(self, order: int) -> Grams:
@@ -175,7 +181,7 @@ class KatzModel:
         def count(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             tokens = Tokens(row)
             for n in range(1, order + 1):
-                yield as_cells(tokens.block.number, n, shards, tokens.grams(n).keys, np.bincount(tokens.grams(n).at))
+                yield as_cells(tokens.block.number, n, shards, *tokens.counted(n))
 
         table, answers = tally(map_rows(blocks, count, CELL), shards)
         estimator = Estimator.of(table, order)
@@ -212,7 +218,7 @@ class KatzModel:
 
         def ask_counts(row: pa.RecordBatch) -> list[pa.RecordBatch]:
             tokens = Tokens(row)
-            return [as_cells(tokens.block.number, n, shards, tokens.grams(n).keys) for n in range(1, order + 1)]
+            return [as_cells(tokens.block.number, n, shards, tokens.counted(n)[0]) for n in range(1, order + 1)]
 
         def ask_contexts(row: pa.RecordBatch) -> list[pa.RecordBatch]:
             tokens = Tokens(row)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fibershift.llm.frames import batch_function, bound_batches, store, whole_text, with_fields
+from fibershift.llm.frames import batch_function, prepare_workers, store, whole_text, with_fields
 from fibershift.llm.words import WHITE_SPACE, Words, extend, offsets_of, owners_of, split_words
 
 SYMBOLS = "#*$%&|<>"
@@ -194,7 +194,7 @@ def learn_references(
             for name in batch["lang"].unique().to_pylist():
                 yield from _evidence(name, batch["text"].filter(pc.equal(batch["lang"], name)), rules)
 
-    bound_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
     gathered = texts.mapInArrow(gather, "lang string, feature string, value string, holders bigint, uses bigint")
     sums = F.sum("holders").alias("holders"), F.sum("uses").alias("uses")

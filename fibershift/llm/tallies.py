@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibershift.llm.frames import bound_batches, settle, store
+from fibershift.llm.frames import prepare_workers, settle, store
 from fibershift.session import parallel_tasks
 
 CELL = "block bigint, part bigint, shard bigint, size bigint, hashes binary, numbers binary"
@@ -89,7 +89,7 @@ def map_rows(df: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.Recor
             for row in range(len(batch)):
                 yield from kernel(batch.slice(row, 1))
 
-    bound_batches(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibershift.llm.frames import BATCH_BYTES, bound_batches, store, whole_text
+from fibershift.llm.frames import BATCH_BYTES, prepare_workers, store, whole_text
 from fibershift.operators.skew import join_spread, shuffled
 from fibershift.storage import BatchTable, Folder, output_folder
 
@@ -155,7 +155,7 @@ class Archive:
         Payloads are addressed by their own bytes, whatever digest a header claims. Only a revisit without a payload
         is taken at its word, if it names a SHA-256.
         """
-        bound_batches(self.spark)
+        prepare_workers(self.spark)
         files = self.spark.read.format("binaryFile").load(path).select("path", "content")
         records = store(files.mapInArrow(_split_files, "source string, position bigint, head binary, payload binary"))
         named = F.regexp_substr(F.lower(warc_field("head", "WARC-Payload-Digest")), F.lit("(?<=^sha256:)[0-9a-f]{64}$"))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fibershift.llm.frames import bound_batches, settle, whole_text
+from fibershift.llm.frames import prepare_workers, settle, whole_text
 from fibershift.llm.tallies import pack, unpack
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -131,7 +131,7 @@ def word_blocks(
             yield _block_row(number, documents)
             number += len(documents)
 
-    bound_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(key, whole_text(text), F.lit(mark).eqNullSafe(True)).toDF("key", "text", "marked")
     keys = f"array<{rows.schema['key'].dataType.simpleString()}>"
     schema = f"block bigint, marked boolean, keys {keys}, hashes binary, codes binary, lengths binary, size bigint"
