@@ -20,9 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibershift.llm.frames import store
-from fibershift.llm.tallies import CELL, Answers, as_cells, look_up, map_rows, numbers_of, shards_for, tally, with_answers
+from fibershift.llm.tallies import (
+    CELL,
+    Answers,
+    as_cells,
+    look_up,
+    map_rows,
+    numbers_of,
+    shards_for,
+    tally,
+    with_answers,
+)
 from fibershift.llm.words import Block, extend, offsets_of, owners_of
-from fibershift.session import small_table
 from fibershift.storage import Folder
 
 # Counts above this are reliable and stay undiscounted, as Katz proposes.

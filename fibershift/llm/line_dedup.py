@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +28,9 @@ MIN_KEY_LENGTH = 10
 HASH_BYTES = 16
 MERGE_SETTINGS = {
     **RELEASE_SHUFFLES,
-    # Read runs by bucket and trust their order, also when compacting, so that a bucket stays one file.
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # A bucket is sorted only while it is one file, but a union of runs would pass for partitioned by bucket already.
+    "spark.sql.unionOutputPartitioning": "false",
     # A join with a small run would be moved before the aggregate that thins out frequent lines.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -65,7 +65,8 @@ def _without_foreign_lines(docs: DataFrame, key: str, text: str, lines: DataFram
     owned = (lines["hash"] == owners["hash"]) & lines["owner"].eqNullSafe(owners["owner"])
     foreign = lines.join(owners, owned, "left_anti").groupBy(F.struct("owner", "version").alias("doc"))
     name = unused_name(docs)
-    losses = settle(foreign.agg(F.collect_set("position").alias("dropped")).select(F.struct("*").alias(name)))
+    with overridden(docs.sparkSession, MERGE_SETTINGS):
+        losses = settle(foreign.agg(F.collect_set("position").alias("dropped")).select(F.struct("*").alias(name)))
     joined = docs.join(losses.hint("shuffle_hash"), _identity(key, text) == F.col(name)["doc"], "left")
 
     dropped = F.coalesce(F.col(name)["dropped"], F.array()).alias("dropped")
@@ -114,9 +115,13 @@ class LineIndex:
     def _place(self, first: int, span: int) -> Folder:
         return self.folder / f"batches-{first:09d}-{first + span - 1:09d}"
 
+    def merging(self) -> AbstractContextManager:
+        """The settings under which runs are written: a batch is shuffled once, into as many parts as a run has."""
+        return overridden(self.spark, {**MERGE_SETTINGS, "spark.sql.shuffle.partitions": str(self.buckets)})
+
     def _write(self, run: Folder, entries: DataFrame) -> None:
         if run.claim():
-            with self._as_table(run) as table, overridden(self.spark, MERGE_SETTINGS):
+            with self._as_table(run) as table, self.merging():
                 entries.repartition(self.buckets, "hash").write.insertInto(table)
 
     def _run(self, first: int, span: int) -> DataFrame:
@@ -143,7 +148,7 @@ class LineIndex:
 
     def unseen(self, lines: DataFrame, batch_no: int) -> DataFrame:
         """The hashes that no batch before ``batch_no`` has, each with its smallest owner."""
-        firsts = lines.groupBy("hash").agg(F.min("owner").alias("owner")).repartition(self.buckets, "hash")
+        firsts = lines.groupBy("hash").agg(F.min("owner").alias("owner"))
         return reduce(lambda rest, run: rest.join(run.hint("merge"), "hash", "left_anti"), self.runs(batch_no), firsts)
 
     def add(self, lines: DataFrame, batch_no: int) -> None:

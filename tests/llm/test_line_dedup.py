@@ -1,7 +1,7 @@
 import pytest
 
-from fibershift.llm.line_dedup import MERGE_SETTINGS, LineIndex, dedup_lines
-from fibershift.session import overridden, small_table
+from fibershift.llm.line_dedup import LineIndex, dedup_lines
+from fibershift.session import small_table
 from tests.support import rows
 
 DOCS = "doc_id bigint, text string"
@@ -54,7 +54,7 @@ def test_batches_meet_compacted_runs_in_merge_joins(spark, out):
 
     index = LineIndex(spark, str(out), fanout=2)
     assert [run.count() for run in index.runs(5)] == [4, 1]
-    with overridden(spark, MERGE_SETTINGS):
+    with index.merging():
         unseen = index.unseen(small_table(spark, [(b"new", 1)], "hash binary, owner bigint"), 5)
         plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("SortMergeJoin"), plan.count("Bucketed: true"), plan.count("- Sort [")) == (2, 2, 1)
