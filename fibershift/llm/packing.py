@@ -7,6 +7,7 @@ ids. Ids are kept as little-endian unsigned 32-bit numbers in a binary column, a
 from __future__ import annotations
 
 import itertools
+import os
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -34,6 +35,8 @@ class _PieceCutter:
     """Maps texts to the packed ids of their pieces."""
 
     def __init__(self, definition: str, capacity: int, end_id: int, by_word: bool):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -47,7 +50,9 @@ class _PieceCutter:
                 yield array("I", encoding.ids).tobytes()
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        vocabulary, codes, lengths = split_words(texts)
+        # Capitals and attached punctuation would make for half as many distinct words again.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,])", r"\1 \2")
+        vocabulary, codes, lengths = split_words(plain)
         words = vocabulary.to_numpy(zero_copy_only=False)
         ids = list(map(self.known.get, words))
         new = [place for place, packed in enumerate(ids) if packed is None]
@@ -80,7 +85,7 @@ def cut_pieces(
     A null or empty text is the end id alone. Every row is cut, whether its key is null or repeated.
 
     ``by_word`` tokenises each distinct word only once, which is many times faster. It gives the same ids only with
-    tokenizers that split at white space and drop it.
+    tokenizers that lower-case, drop white space and split punctuation from letters.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = batch_function(
