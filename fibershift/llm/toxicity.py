@@ -15,7 +15,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -29,8 +29,8 @@ from fibershift.llm.levenshtein import FuzzyLexicon
 
 # Each opening quotation mark with the marks that close it.
 QUOTES = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«", "‘": "’"}
-# Words, in which symbols may stand for letters, and the marks that delimit quotations.
-TOKEN = re.compile(r"""[\w$@]++(?:[*!]++[\w$@]++)*+|["“”„«»‘’\n]""")
+# Words, inside which symbols may stand for letters, and the marks that delimit quotations.
+TOKEN = re.compile(r"""\w++(?:[*!$@]++\w++)*+|["“”„«»‘’\n]""")
 # Cues in English, German, French and Spanish: for reported speech, and for addressing the reader.
 REPORTING = frozenset(
     "said says wrote writes called quoted quote shouted reported word term insult slur "
@@ -47,6 +47,8 @@ PRIOR_WEIGHTS = (-3.0, 5.5, 0.5, 0.0)
 # The evidence of a hit with 0, 1 and 2 edits, where labels do not say better.
 PRIOR_TRUST = (1.0, 0.85, 0.7)
 MIN_PRECISION = 0.8
+# The forms of a word pool their evidence under its first letters, written with a hyphen, which no token has.
+STEM_LENGTHS = (4, 5, 6, 7)
 CACHED_WORDS = 500_000
 CACHED_LENGTH = 40
 
@@ -153,11 +155,13 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of each batch a word occurs."""
+    """In how many toxic and clean texts of each batch a word or stem occurs."""
     for batch in batches:
         everywhere, in_toxic = Counter(), Counter()
         for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-            everywhere.update(words := set(tokens_of(text)))
+            words = set(tokens_of(text))
+            words |= {f"{word[:length]}-" for length in STEM_LENGTHS for word in words if len(word) >= length}
+            everywhere.update(words)
             in_toxic.update(words if toxic else ())
         toxic = np.array([in_toxic.get(word, 0) for word in everywhere], np.int64)
         clean = np.fromiter(everywhere.values(), np.int64) - toxic
@@ -165,18 +169,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_words(vocabulary: DataFrame, examples: int, base_rate: float, most: int) -> dict[str, float]:
-    """Words that are too closely tied to toxic texts for chance, each with its smoothed precision."""
+    """Words that, alone or by their stem, are too closely tied to toxic texts for chance, each with its smoothed precision."""
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
     rated = vocabulary.where(precision >= max(MIN_PRECISION, base_rate)).where(F.col("word").rlike(r"\p{L}"))
-    rated = rated.withColumn("surprise", toxic * F.log(precision / base_rate) + against)
-    telling = rated.where(F.col("surprise") >= math.log(examples) + 2).orderBy(F.desc("surprise"), "word").limit(most)
-    return dict(telling.select("word", (toxic + 0.5) / (toxic + clean + 1)).collect())
+    surprise = toxic * F.log(precision / base_rate) + against
+    entries = rated.select("word", surprise, (toxic + 0.5) / (toxic + clean + 1)).toDF("entry", "surprise", "trust")
+    own_entries = F.array("word", *(F.concat(F.substring("word", 1, length), F.lit("-")) for length in STEM_LENGTHS))
+    words = rated.where(~F.col("word").endswith("-")).select("word", F.explode(own_entries).alias("entry"))
+    telling = words.join(entries.where(F.col("surprise") >= math.log(examples) + 2), "entry").groupBy("word")
+    best = telling.agg(F.max("surprise").alias("surprise"), F.max("trust").alias("trust"))
+    return dict(best.orderBy(F.desc("surprise"), "word").limit(most).drop("surprise").collect())
 
 
-def _with_misspellings(terms: Mapping[str, float], vocabulary: DataFrame, base_rate: float, most: int) -> ToxicityModel:
-    """Trust a term's misspellings as far as the sample's other words at that distance are toxic."""
+def _weigh_misspellings(
+    terms: Mapping[str, float], vocabulary: DataFrame, base_rate: float, most: int
+) -> tuple[dict[str, tuple[float, ...]], dict[str, int]]:
+    """Trust a term's misspellings as far as the sample's other words at that distance are toxic.
+
+    Also returns the innocent ones among those words, each with the number of clean texts that have it.
+    """
     plain = ToxicityModel.from_terms(terms)
 
     def near_terms(lexicon: FuzzyLexicon, words: pa.Array) -> pa.Array:
@@ -186,13 +199,13 @@ def _with_misspellings(terms: Mapping[str, float], vocabulary: DataFrame, base_r
     matches = batch_function(vocabulary.sparkSession, lambda: partial(near_terms, plain.lexicon()), "map<string,int>")
     near = settle(vocabulary.withColumn("matches", matches("word")).where("size(matches) > 0"))
     is_innocent = F.col("clean") >= F.col("toxic")
-    innocent = near.where(is_innocent).orderBy(F.desc("clean"), "word").limit(most).select("word")
+    innocent = near.where(is_innocent).orderBy(F.desc("clean"), "word").limit(most).select("word", "clean")
     by_distance = near.select("toxic", "clean", F.explode("matches")).groupBy("key", "value")
     trust = {term: [precision * share for share in plain.trust[term]] for term, precision in terms.items()}
     for term, edits, words, harmless in by_distance.agg(F.count("*"), F.count_if(is_innocent)).collect():
         precision = (words - harmless + trust[term][edits]) / (words + 1)
         trust[term][edits] = min(max(precision - base_rate, 0) / (1 - base_rate), trust[term][0])
-    return ToxicityModel({term: tuple(trust[term]) for term in trust}, frozenset(row[0] for row in innocent.collect()))
+    return {term: tuple(trust[term]) for term in trust}, dict(innocent.collect())
 
 
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
@@ -235,8 +248,9 @@ def learn_toxicity(
     counted = examples.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
     vocabulary = store(counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     terms = _telling_words(vocabulary, total, toxic / total, max_terms)
-    model = _with_misspellings(terms, vocabulary, toxic / total, max_innocent)
-    # Without its exceptions the model errs on the examples as it will on new text, with words it has not seen.
-    unaided = replace(model, innocent=frozenset()).features(docs.sparkSession, "text")
-    seen = examples.select("toxic", unaided.alias("features")).toArrow()
-    return replace(model, weights=_fit_weights(np.stack(seen["features"].to_numpy()), seen["toxic"].to_numpy()))
+    trust, innocent = _weigh_misspellings(terms, vocabulary, toxic / total, max_innocent)
+    # An exception that rests on one example is left out here, so that the model errs on it as it will on new text.
+    wary = ToxicityModel(trust, frozenset(word for word, texts in innocent.items() if texts > 1))
+    seen = examples.select("toxic", wary.features(docs.sparkSession, "text").alias("features")).toArrow()
+    weights = _fit_weights(np.stack(seen["features"].to_numpy()), seen["toxic"].to_numpy())
+    return ToxicityModel(trust, frozenset(innocent), weights)

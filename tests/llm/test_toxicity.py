@@ -63,6 +63,13 @@ def test_copies_and_odd_labels_do_not_spoil_the_lexicon(spark):
     assert (set(model.trust), model.innocent) == (set(INSULTS), {"dance"})
 
 
+def test_forms_too_rare_by_themselves_are_learnt_through_their_stem(spark):
+    forms = [f"nitwit{ending}" for ending in "s ted tery tish like dom ness hood".split()]
+    texts = [f"{prose(seed, 60)} {form}" for seed, form in enumerate(forms + [""] * 100)]
+    labels = small_table(spark, [(no, int(no < len(forms))) for no in range(len(texts))], "doc_id bigint, toxic int")
+    assert set(learn_toxicity(small_table(spark, list(enumerate(texts)), DOCS), labels).trust) == set(forms)
+
+
 def test_held_out_labels_are_not_read_and_are_predicted(spark, tmp_path):
     texts = [insulting(seed) if seed % 6 == 0 else prose(seed, 80) for seed in range(300)]
     truth = [(no, int(no % 6 == 0)) for no in range(300)]
