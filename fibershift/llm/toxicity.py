@@ -155,31 +155,35 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of each batch a word or stem occurs."""
+    """In how many toxic and clean texts of each batch a word occurs."""
     for batch in batches:
         everywhere, in_toxic = Counter(), Counter()
         for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-            words = set(tokens_of(text))
-            words |= {f"{word[:length]}-" for length in STEM_LENGTHS for word in words if len(word) >= length}
-            everywhere.update(words)
+            everywhere.update(words := set(tokens_of(text)))
             in_toxic.update(words if toxic else ())
         toxic = np.array([in_toxic.get(word, 0) for word in everywhere], np.int64)
         clean = np.fromiter(everywhere.values(), np.int64) - toxic
         yield pa.record_batch({"word": pa.array(list(everywhere), pa.string()), "toxic": toxic, "clean": clean})
 
 
-def _telling_words(vocabulary: DataFrame, examples: int, base_rate: float, most: int) -> dict[str, float]:
-    """Words that, alone or by their stem, are too closely tied to toxic texts for chance, each with its smoothed precision."""
+def _telling_words(vocabulary: DataFrame, size: int, base_rate: float, most: int) -> dict[str, float]:
+    """Words that, alone or by their stem, are too closely tied to toxic texts for chance, with their precision.
+
+    Among ``size`` words, chance gives a likelihood ratio of ``size`` less than once.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
+    is_precise = precision >= max(MIN_PRECISION, base_rate)
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
-    rated = vocabulary.where(precision >= max(MIN_PRECISION, base_rate)).where(F.col("word").rlike(r"\p{L}"))
-    surprise = toxic * F.log(precision / base_rate) + against
-    entries = rated.select("word", surprise, (toxic + 0.5) / (toxic + clean + 1)).toDF("entry", "surprise", "trust")
-    own_entries = F.array("word", *(F.concat(F.substring("word", 1, length), F.lit("-")) for length in STEM_LENGTHS))
-    words = rated.where(~F.col("word").endswith("-")).select("word", F.explode(own_entries).alias("entry"))
-    telling = words.join(entries.where(F.col("surprise") >= math.log(examples) + 2), "entry").groupBy("word")
-    best = telling.agg(F.max("surprise").alias("surprise"), F.max("trust").alias("trust"))
+    surprise, trust = toxic * F.log(precision / base_rate) + against, (toxic + 0.5) / (toxic + clean + 1)
+
+    stems = (F.concat(F.substring("word", 1, length), F.lit("-")) for length in STEM_LENGTHS)
+    own_entries = F.explode(F.array_distinct(F.array("word", *stems)))
+    words = vocabulary.where(F.col("word").rlike(r"\p{L}")).withColumn("entry", own_entries)
+    pooled = words.groupBy("entry").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")).where(is_precise)
+    entries = pooled.select("entry", surprise.alias("surprise"), trust.alias("trust"))
+    telling = words.where(is_precise).join(entries.where(F.col("surprise") >= math.log(size)), "entry")
+    best = telling.groupBy("word").agg(F.max("surprise").alias("surprise"), F.max("trust").alias("trust"))
     return dict(best.orderBy(F.desc("surprise"), "word").limit(most).drop("surprise").collect())
 
 
@@ -242,13 +246,14 @@ def learn_toxicity(
         labels.select(F.col(key).alias("key"), (F.col(label).cast("int") > 0).alias("toxic")),
         max_examples,
     )
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if toxic in (0, total):
-        return ToxicityModel({})
     counted = examples.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
     vocabulary = store(counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    terms = _telling_words(vocabulary, total, toxic / total, max_terms)
-    trust, innocent = _weigh_misspellings(terms, vocabulary, toxic / total, max_innocent)
+    size, toxic, clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    if not (toxic and clean):
+        return ToxicityModel({})
+    base_rate = toxic / (toxic + clean)
+    terms = _telling_words(vocabulary, size, base_rate, max_terms)
+    trust, innocent = _weigh_misspellings(terms, vocabulary, base_rate, max_innocent)
     # An exception that rests on one example is left out here, so that the model errs on it as it will on new text.
     wary = ToxicityModel(trust, frozenset(word for word, texts in innocent.items() if texts > 1))
     seen = examples.select("toxic", wary.features(docs.sparkSession, "text").alias("features")).toArrow()
