@@ -1,8 +1,8 @@
 """The main text of web pages, found with wrappers that are inferred from the pages of each host.
 
-The wrapper shows which texts belong to the template, which slots hold lists of links, and where in the template
-the changing prose lies. Together with what the markup says of itself, that picks the article. A host with a single
-page has only the markup to go by.
+The wrapper shows which texts belong to the template, which slots hold lists of links or of records, and where in
+the template the changing prose lies. Together with what the markup says of itself, that picks the article. A host
+with a single page has little more than the markup to go by.
 """
 
 from __future__ import annotations
@@ -57,6 +57,19 @@ def _strip_furniture(node: Node, page_length: int, in_article: bool = False) ->
     node.children = kept
 
 
+def _tag(key: str | tuple) -> str:
+    return "" if isinstance(key, tuple) else key.partition(".")[0]
+
+
+def _lists_records(pattern: Pattern) -> bool:
+    """Whether it repeats a box with several fields, as comments have a name and a text. Sections are no records."""
+    if pattern.repeated and _tag(pattern.key) in ("div", "li", "article"):
+        fields = [_tag(key) for key in pattern.fields()]
+        return len(fields) > 1 and {"h2", "h3"}.isdisjoint(fields)
+    has_own_prose = any(part.repeated and _tag(part.key) == "p" for part in pattern.parts)
+    return not has_own_prose and any(map(_lists_records, pattern.parts))
+
+
 class Site:
     """The wrapper of some pages of one host, and their main texts."""
 
@@ -106,16 +119,20 @@ class Site:
         return articles or [self._narrow(scope)]
 
     def _blocks(self, node: Node, trusted: bool = False) -> Iterator[str]:
-        """A region's texts, less template text and lists of links. An article's own headline and paragraphs stay."""
+        """A region's texts, less template text, lists of links, and records that follow its paragraphs.
+
+        An article's own headline and paragraphs stay in any case.
+        """
+        after_prose = False
         for child in node.children:
-            if child.role != TEXT:
-                yield from self._blocks(child, node.role == ARTICLE and (child.role == HEADLINE or child.key == "p"))
-            elif trusted:
-                yield child.text
-            elif not child.pattern.is_template:
+            if child.role == TEXT:
                 is_link = 2 * child.linked > len(child.text) and 2 * child.pattern.linked > child.pattern.chars
-                if node.role == HEADLINE or not is_link:
+                if trusted or not (child.pattern.is_template or is_link and node.role != HEADLINE):
                     yield child.text
+            elif not (after_prose and child.role in (BOX, ARTICLE) and _lists_records(child.pattern)):
+                is_own = node.role == ARTICLE and (child.role == HEADLINE or child.key == "p")
+                yield from (texts := list(self._blocks(child, is_own)))
+                after_prose |= len(texts) > (child.key != "p")
 
     def main_texts(self) -> list[str]:
         return ["\n\n".join(text for part in self._regions(tree) for text in self._blocks(part)) for tree in self.trees]

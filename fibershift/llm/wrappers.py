@@ -22,7 +22,7 @@ from fibershift.llm.markup import BOX, TEXT, Node
 # spells tokens out as optional ones, which is longer but matches just the same.
 LONGEST_GROUP = 4
 LOOKAHEAD = 8
-# A text is part of the template once this many pages with different content agree on it.
+# Texts are part of the template once each is shared, on average, by this many pages with different content.
 WITNESSES = 3
 
 
@@ -35,15 +35,27 @@ class Pattern:
     optional: bool = False
     repeated: bool = False
     matches: int = 0
-    # For texts: the one text seen here, or None for a slot; the pages seen; characters in all, and within links.
-    literal: str | None = None
+    # For texts: the different ones seen here, the pages seen, and characters in all and within links.
+    texts: set[str] = field(default_factory=set)
     witnesses: set[str] = field(default_factory=set)
     chars: int = 0
     linked: int = 0
 
+    @property
+    def literal(self) -> str | None:
+        """The text that all pages have here, or None for a slot."""
+        return next(iter(self.texts)) if len(self.texts) == 1 else None
+
     @property
     def is_template(self) -> bool:
-        return self.literal is not None and len(self.witnesses) >= WITNESSES
+        """Whether the text is fixed, or one of a few that take turns, such as slogans and adverts."""
+        return len(self.witnesses) >= WITNESSES * len(self.texts) > 0
+
+    def fields(self, holder: str | tuple = "") -> list[str | tuple]:
+        """For each text that every match has, the key of the element around it."""
+        if self.key == "#text":
+            return [holder]
+        return [key for part in self.parts if not part.optional for key in part.fields(self.key)]
 
     def __str__(self) -> str:
         body = "".join(map(str, self.parts))
@@ -126,11 +138,10 @@ def absorb(pattern: Pattern, node: Node, witness: str) -> None:
     """Generalise ``pattern`` until it matches ``node``. Pages with the same content have the same ``witness``."""
     node.pattern = pattern
     if node.role == TEXT:
-        pattern.literal = node.text if not pattern.matches or node.text == pattern.literal else None
+        pattern.texts.add(node.text)
+        pattern.witnesses.add(witness)
         pattern.chars += len(node.text)
         pattern.linked += node.linked
-        if len(pattern.witnesses) < WITNESSES:
-            pattern.witnesses.add(witness)
     else:
         runs = _repeats(pattern, node.children)
         for part, run in zip(_align(pattern, [run[0].key for run in runs]), runs):

@@ -85,6 +85,19 @@ def test_only_the_article_is_left(layout):
         assert Site(pages[:1] * 5).main_texts() == expected[:1] * 5
 
 
+def test_unnamed_comments_and_rotating_adverts_go_but_sections_stay():
+    def page(no):
+        comments = "".join(f"<div class=c><b>reader {no}.{k}</b><p>{line((no, k), 60)}</div>" for k in range(no % 4))
+        sections = "".join(f"<div class=s><h2>part {no}.{k}</h2><p>text {no}.{k}</div>" for k in range(2))
+        body = f"<p>{line(no, 70)}<div class=a>offer {no % 2}</div>{sections}"
+        return f"<div><h1>title {no}</h1>{body}<div class=b><h3>{no} readers say</h3>{comments}</div></div>"
+
+    def article(no):
+        return [f"title {no}", line(no, 70), *(f"{kind} {no}.{k}" for k in range(2) for kind in ("part", "text"))]
+
+    assert [text.split("\n\n") for text in Site([*map(page, range(8))]).main_texts()] == [*map(article, range(8))]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
