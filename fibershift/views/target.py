@@ -113,7 +113,7 @@ def subscriber_ports(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiber_ends(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The two ports that each fibre connects, with the way point at which each lies."""
     inventory = Inventory(spark, data_dir)
-    fibers = fiber_rows(inventory, chosen_onus(inventory, run), run.max_ports).where("input_count > 0")
+    fibers = fiber_rows(inventory, chosen_onus(inventory, run)).where("input_count > 0")
     linked = build_link_arrays(fibers.withColumn("input_port_names", F.array("input_port_name")))
     ports = linked.select("onu_pos", "way_points", F.explode("ports").alias("port"))
     ends = ports.withColumn("point", F.expr("way_points[int(port.type = 'INPUT')]"))
