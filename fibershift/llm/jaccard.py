@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -170,6 +171,20 @@ def _compare(tile: pa.RecordBatch, similarity: Similarity, every_link: bool) ->
     return pa.record_batch([np.array(column) for column in zip(*links)], ["a", "b", "similarity"]) if links else None
 
 
+def _members(sets: DataFrame, points: DataFrame, chunk_weight: int) -> DataFrame:
+    """The set of each point once per neighbourhood. ``heavy`` ones, too much for one chunk, have their ``total``."""
+    linkable = sets.where("prefix > 0").selectExpr("row AS point", "size", "prefix", "weight", "share")
+    fronts = linkable.select("point", "weight", F.slice("share", 1, F.col("prefix").cast("int")).alias("front"))
+    # The longest prefix of a group of near copies holds nearly all of the others', so that they need one leader.
+    priority = F.shiftrightunsigned(F.xxhash64("point"), 28) - F.shiftleft(F.size("front").cast("long"), 36)
+    postings = fronts.join(points, "point", "left_semi").withColumn("priority", priority)
+    members = neighbourhoods(postings.withColumn("bucket", F.explode("front")).drop("front")).drop("crowd")
+    totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
+    weighed = join_spread(members, totals.where(F.col("total") > chunk_weight), "leader")
+    loaded = join_spread(weighed, linkable.drop("weight"), "point", "inner")
+    return store(loaded.withColumn("heavy", F.col("total").isNotNull()), ["heavy"])
+
+
 class JaccardJoin:
     """A corpus made ready for the join. Equal sets are merged into one *point* before anything is compared.
 
@@ -184,19 +199,16 @@ class JaccardJoin:
         firsts = sets.where("prefix > 0").groupBy("digest").agg(F.min("row").alias("point"))
         rows = join_spread(sets.select("row", "key", "size", "digest"), firsts, "digest")
         self.rows = settle(rows.select("row", "key", "size", F.coalesce("point", "row").alias("point")))
-        linkable = sets.where("prefix > 0").selectExpr("row AS point", "size", "prefix", "weight", "share")
-        self.sets = linkable.drop("weight")
-        fronts = linkable.select("point", "weight", F.slice("share", 1, F.col("prefix").cast("int")).alias("front"))
-        # The longest prefix of a group of near copies holds nearly all of the others', so that they need one leader.
-        priority = F.shiftrightunsigned(F.xxhash64("point"), 28) - F.shiftleft(F.size("front").cast("long"), 36)
-        postings = fronts.join(self.rows.where("row = point"), "point", "left_semi").withColumn("priority", priority)
-        self.members = neighbourhoods(postings.withColumn("bucket", F.explode("front")).drop("front"))
-
-    def _links(self, placed: DataFrame, every_link: bool = False) -> DataFrame:
-        similarity = self.similarity
-        loaded = join_spread(placed.select("point", "label", "chunk", *TILE), self.sets, "point", "inner")
-        links = map_groups(loaded, TILE, lambda tile: _compare(tile, similarity, every_link), LINK, ["chunk", "point"])
-        return settle(links)
+        self.members = _members(sets, self.rows.where("row = point"), similarity.chunk_weight)
+
+    def _links(self, loaded: DataFrame, every_link: bool = False) -> DataFrame:
+        compare = partial(_compare, similarity=self.similarity, every_link=every_link)
+        return settle(map_groups(loaded, TILE, compare, LINK, ["chunk", "point"]))
+
+    def _tiled(self, members: DataFrame, labelled: DataFrame) -> DataFrame:
+        """The sets of ``members`` in every tile that their labels call for."""
+        placed = tiles(labelled.select("leader", "point", "weight", "label"), self.similarity.chunk_weight)
+        return join_spread(placed, members.drop("weight"), ["leader", "point"], "inner")
 
     def _spanning_links(self) -> DataFrame:
         """Enough links to connect all that is connected.
@@ -204,18 +216,13 @@ class JaccardJoin:
         A light neighbourhood is one tile. In a heavy one, each point first joins two random chunks, which already
         ties a large group of near copies together. All that is still apart then is compared tile by tile.
         """
-        limit = self.similarity.chunk_weight
-        totals = self.members.groupBy("leader").agg(F.sum("weight").alias("total"))
-        heavy = store(totals.where(F.col("total") > limit))
-        weighed = join_spread(self.members, heavy, "leader")
-        chunks = F.coalesce(F.ceil(2 * F.col("total") / limit), F.lit(1))
+        chunks = F.coalesce(F.ceil(2 * F.col("total") / self.similarity.chunk_weight), F.lit(1))
         draws = F.array_distinct(F.array(*(F.pmod(F.xxhash64("point", F.lit(draw)), chunks) for draw in range(2))))
-        drawn = weighed.withColumn("chunk", F.explode(draws))
-        links = self._links(shuffled(drawn.selectExpr("*", "point AS label", "chunk AS low", "chunk AS high")))
-        if not heavy.isEmpty():
-            so_far = connected_components(links.select("a", "b"))
-            labelled = with_component(weighed.where("total IS NOT NULL"), "point", so_far, "label")
-            links = links.union(self._links(tiles(labelled, limit)))
+        drawn = self.members.withColumn("chunk", F.explode(draws))
+        links = self._links(drawn.selectExpr("*", "point AS label", "chunk AS low", "chunk AS high"))
+        if not (heavy := self.members.where("heavy")).isEmpty():
+            labelled = with_component(heavy, "point", connected_components(links.select("a", "b")), "label")
+            links = links.union(self._links(self._tiled(heavy, labelled)))
         return links.select("a", "b")
 
     def components(self) -> DataFrame:
@@ -235,8 +242,8 @@ class JaccardJoin:
 
         Unlike ``components``, this grows with the square of a group of near copies, because its result does.
         """
-        placed = tiles(self.members.withColumn("label", F.col("point")), self.similarity.chunk_weight)
-        links = self._links(placed, every_link=True)
+        labelled = self.members.withColumn("label", F.col("point"))
+        links = self._links(self._tiled(self.members, labelled), every_link=True)
         links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
         for end in ("a", "b"):
             links = join_spread(links, self._representatives().toDF(end, f"key_{end}"), end)
