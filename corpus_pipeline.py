@@ -1,6 +1,7 @@
 """From raw documents to a plan of packed training sequences.
 
-Each stage takes all the documents that the one before kept. All but the last return the columns they were given.
+Each stage takes all the documents that the one before kept. All but the last return the columns they were given,
+extra ones included, whatever their names. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations

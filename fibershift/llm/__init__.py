@@ -1,4 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scoring, tokenising and archiving.
 
 The package stands apart from the migration jobs: it uses their general helpers, and none of them uses it.
+
+Every operator reads texts whole, however long they are, and turns an empty table into an empty result. What becomes
+of nulls, ties, repeated rows and columns with clashing names is said where each is defined.
 """

@@ -120,6 +120,7 @@ class ByteBpe:
     """A vocabulary and the pattern that splits texts into pre-tokens. It travels with the tasks, and nothing shuffles.
 
     Both directions work row by row and keep all other columns; their result replaces a column of the same name.
+    Repeated rows stay, texts of any length are encoded whole, and an empty table stays empty.
     """
 
     model: bytes

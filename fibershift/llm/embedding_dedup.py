@@ -116,7 +116,7 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold a null, NaN or infinity, link with nothing. Nor do vectors of
     different lengths link with each other. Repeated rows are copies of each other, and keys may be null or repeated.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError(f"threshold must lie in (0, 1] and recall in (0, 1), but they are {threshold} and {recall}")

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from fibershift.llm.frames import map_groups, settle, store, unused_name
 from fibershift.llm.neighbourhoods import TILE, neighbourhoods, tiles, with_smallest_key
-from fibershift.llm.tallies import CELL, Answers, as_cells, map_rows, shards_for, tally, with_answers
+from fibershift.llm.tallies import CELL, Answers, as_cells, map_rows, route_for, tally, with_answers
 from fibershift.llm.words import Block, extend, offsets_of, owners_of, scramble, word_blocks
 from fibershift.operators.graph import connected_components, with_component
-from fibershift.operators.skew import join_spread, shuffled
+from fibershift.operators.skew import join_spread
 
 # Fills up texts that are shorter than a shingle.
 FILLER = np.uint64(0xBB67AE8584CAA73B)
@@ -83,12 +83,12 @@ class Shingles(NamedTuple):
 
 def _shingle_sets(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document. Those that can link have a ``digest`` and, rarest first, the shingles others ``share``."""
-    shards = shards_for(blocks)
+    route = route_for(blocks)
     numerator, denominator = similarity.ratio
 
     def count(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shingles = Shingles.of(block := Block.of(row), similarity.words)
-        yield as_cells(block.number, 0, shards, shingles.keys, np.bincount(shingles.members))
+        yield as_cells(block.number, 0, route[0], shingles.keys, np.bincount(shingles.members))
 
     def describe(row: pa.Table, answers: Answers) -> pa.RecordBatch:
         keys, members, sizes = Shingles.of(block := Block.of(row), similarity.words)
@@ -113,7 +113,7 @@ def _shingle_sets(blocks: DataFrame, similarity: Similarity) -> DataFrame:
             }
         )
 
-    frequencies = tally(map_rows(blocks, count, CELL), shards, table=False).answers
+    frequencies = tally(map_rows(blocks, count, CELL), route, table=False).answers
     key = blocks.schema["keys"].dataType.elementType.simpleString()
     schema = f"key {key}, row bigint, size bigint, prefix bigint, weight bigint, digest binary, share array<bigint>"
     return store(with_answers(blocks, frequencies, describe, schema))
@@ -190,7 +190,8 @@ class JaccardJoin:
 
     Words are lower-cased in A-Z. A text with fewer words than a shingle has one shingle, the whole sequence. A null
     text, or one without words, has none and links with nothing. Every row is a document of its own, so repeated
-    rows are copies of each other; keys only name the results, and may be null or repeated.
+    rows are copies of each other; keys only name the results, and may be null or repeated. A similarity that ties
+    with the threshold links. Long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def __init__(self, docs: DataFrame, key: Column | str, text: str = "text", similarity: Similarity = Similarity()):

@@ -27,7 +27,7 @@ from fibershift.llm.tallies import (
     look_up,
     map_rows,
     numbers_of,
-    shards_for,
+    route_for,
     tally,
     with_answers,
 )
@@ -185,26 +185,26 @@ class KatzModel:
         """Count every n-gram up to ``order`` in all documents. Repeated rows count as often as they occur."""
         if order < 1:
             raise ValueError(f"order must be at least 1, but is {order}")
-        shards = shards_for(blocks)
+        route = route_for(blocks)
 
         def count(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             tokens = Tokens(row)
             for n in range(1, order + 1):
-                yield as_cells(tokens.block.number, n, shards, *tokens.counted(n))
+                yield as_cells(tokens.block.number, n, route[0], *tokens.counted(n))
 
-        table, answers = tally(map_rows(blocks, count, CELL), shards)
+        table, answers = tally(map_rows(blocks, count, CELL), route)
         estimator = Estimator.of(table, order)
         for n in range(2, order + 1):
-            sums = _context_sums(blocks, answers.where(F.col("part") <= n), estimator, n, shards)
-            contexts = tally(sums, shards, _totals_and_weights, answers=n < order)
+            sums = _context_sums(blocks, answers.where(F.col("part") <= n), estimator, n, route[0])
+            contexts = tally(sums, route, _totals_and_weights, answers=n < order)
             table, answers = table.unionByName(contexts.table), answers.unionByName(contexts.answers)
         return cls(order, table, estimator)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         folder = Folder(self.table.sparkSession, path)
-        if folder.committed():
-            raise FileExistsError(f"{path} holds a finished table already.")
+        if folder.exists():
+            raise FileExistsError(f"{path} exists already.")
         store(self.table, ["part"], folder)
 
     @classmethod
@@ -220,18 +220,19 @@ class KatzModel:
         text. ``unigram_score`` is the same under a unigram model that adds a half to each count, for comparison.
 
         A null or empty text is its end token alone. Keys may be null or repeated, since rows are scored one by one.
-        A model trained on nothing gives every text the score 0.
+        Long texts are scored whole, and other columns never enter the blocks. An empty table gives no rows, and a model
+        trained on one gives every text the score 0.
         """
         order, estimator = self.order, self.estimator
-        shards = shards_for(blocks, self.table)
+        route = route_for(blocks, self.table)
 
         def ask_counts(row: pa.RecordBatch) -> list[pa.RecordBatch]:
             tokens = Tokens(row)
-            return [as_cells(tokens.block.number, n, shards, tokens.counted(n)[0]) for n in range(1, order + 1)]
+            return [as_cells(tokens.block.number, n, route[0], tokens.counted(n)[0]) for n in range(1, order + 1)]
 
         def ask_contexts(row: pa.RecordBatch) -> list[pa.RecordBatch]:
             tokens = Tokens(row)
-            return [as_cells(tokens.block.number, -n, shards, tokens.contexts(n).keys) for n in range(2, order + 1)]
+            return [as_cells(tokens.block.number, -n, route[0], tokens.contexts(n).keys) for n in range(2, order + 1)]
 
         def scores(row: pa.Table, answers: Answers) -> pa.RecordBatch:
             tokens = Tokens(row)
@@ -247,9 +248,8 @@ class KatzModel:
                 }
             )
 
-        questions = (map_rows(blocks, ask, CELL) for ask in (ask_counts, ask_contexts))
-        counts = look_up(self.table.where("part > 0"), next(questions), shards, np.array([0]))
-        contexts = look_up(self.table.where("part < 0"), next(questions), shards, np.array([1.0, 1.0]))
+        counts = look_up(self.table.where("part > 0"), map_rows(blocks, ask_counts, CELL), route, np.array([0]))
+        contexts = look_up(self.table.where("part < 0"), map_rows(blocks, ask_contexts, CELL), route, np.ones(2))
         key_type = blocks.schema["keys"].dataType.elementType.simpleString()
         schema = f"`{key}` {key_type}, n_tokens bigint, n_known bigint, unigram_score double, score double"
         return with_answers(blocks, counts.unionByName(contexts), scores, schema)

@@ -174,6 +174,7 @@ def dedup_lines(
 
     A null text is one empty line and comes back empty, as does a text that loses all its lines. Rows with the same
     key, repeated rows too, are one document and take nothing from each other. A null key comes after all others.
+    Texts of any length are handled whole, other columns stay as they are, and an empty table stays empty.
     """
     number = F.col(key).cast("long")
     quantiles = F.percentile_approx(number, [(batch + 1) / batches for batch in range(batches)], 100)

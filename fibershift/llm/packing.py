@@ -82,7 +82,8 @@ def cut_pieces(
     """Tokenise each whole text, append ``end_id`` and cut the ids into pieces of ``capacity``, the last one shorter.
 
     One row per piece: ``key``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``.
-    A null or empty text is the end id alone. Every row is cut, whether its key is null or repeated.
+    A null or empty text is the end id alone. Every row is cut, whether its key is null or repeated. Other columns
+    are ignored, and an empty table gives no rows.
 
     ``by_word`` tokenises each distinct word only once, which is many times faster. It gives the same ids only with
     tokenizers that lower-case, drop white space and split punctuation from letters.
@@ -107,7 +108,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length: str = "leng
     Only the histogram of lengths is collected, and only the plan is broadcast; ``capacity`` bounds both. Rows are
     numbered by length across all tasks, and each part of the plan takes a range of these numbers. Equal lengths are
     ordered by a hash of the row, so equal input gives equal output, and repeated rows each get a place. A row whose
-    length is null, below 1 or above ``capacity`` fits nowhere and gets nulls.
+    length is null, below 1 or above ``capacity`` fits nowhere and gets nulls. An empty table stays empty.
     """
     size = F.when(F.col(length).between(1, capacity), F.col(length)).otherwise(0).cast("long")
     items = settle(pieces.select(F.struct("*").alias("item"), size.alias("size"), F.xxhash64("*").alias("draw")))

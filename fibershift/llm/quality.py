@@ -237,7 +237,7 @@ def assess_quality(
     costs nothing; the best fit is ``nearest_lang``, the first in the alphabet on a tie. Texts in a language that
     has no reference answer to the base rules alone. Rows are judged one by one, repeated ones alike.
 
-    The references are learnt from ``docs`` unless given, say from a trusted corpus.
+    An empty table stays empty. The references are learnt from ``docs`` unless given, say from a trusted corpus.
     """
     if references is None:
         references = learn_references(docs, text, lang, rules)

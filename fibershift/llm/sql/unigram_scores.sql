@@ -1,3 +1,4 @@
+-- DuckDB has no CRC-32, so a view folds (doc_id, held_out) must say which documents are held out.
 -- A space stands for the end of a text, since no word can be one.
 WITH tokens AS (
     SELECT doc_id, held_out,

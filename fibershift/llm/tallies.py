@@ -4,17 +4,20 @@ One Spark row per n-gram would cost several times the corpus in shuffle files. I
 up its own keys, sorts them and cuts them into *cells*, one per range of the hash space (a *shard*). Spark groups the
 cells by shard, and the shards' answers by block. A key occurs once per block however frequent it is, so there are
 no hot shards. ``part`` tells apart tables that travel together, such as n-grams of different orders.
+
+A large corpus has so many shards that a block would have hardly a key for each. Its cells then follow a *route* of
+ever finer cuts: a relay merges the coarse cells of some blocks, and asks on their behalf like one block.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +28,12 @@ from fibershift.session import parallel_tasks
 CELL = "block bigint, part bigint, shard bigint, size bigint, hashes binary, numbers binary"
 CELL_ARROW = pa.schema(tuple(field.replace("bigint", "int64").split()) for field in CELL.split(", "))
 KEYS_PER_SHARD = 1_000_000
+# The most cells that the keys of one block or relay are cut into.
+FAN_OUT = 4_096
 
 Answers = dict[int, np.ndarray]
+# The number of shards at each hop. Blocks cut their cells for the first, and tables are cut for the last.
+Route = list[int]
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -75,10 +82,55 @@ def _answer(cell: dict, numbers: np.ndarray) -> dict:
     return cell | {"hashes": None, "numbers": pack(numbers)}
 
 
-def shards_for(*tables: DataFrame) -> int:
-    """Enough shards that none gets much more than ``KEYS_PER_SHARD`` keys from any of these blocks or cells."""
+def _in_order(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([numbers_of(cell) for cell in answers.sort_by("shard").to_pylist()])
+
+
+class _Merged:
+    """The distinct keys of some cells."""
+
+    def __init__(self, cells: pa.Table):
+        self.cells, self.part = cells.sort_by("block").to_pylist(), cells["part"][0].as_py()
+        self.keys, self.places = np.unique(np.concatenate(list(map(keys_of, self.cells))), return_inverse=True)
+
+    def sums(self) -> np.ndarray | None:
+        if self.cells[0]["numbers"] is None:
+            return None
+        numbers = np.concatenate(list(map(numbers_of, self.cells)))
+        return np.column_stack([np.bincount(self.places, column) for column in numbers.T]).astype(numbers.dtype)
+
+    def answers(self, numbers: np.ndarray) -> list[dict]:
+        """Give each cell its share of one row of numbers per distinct key."""
+        shares = np.split(numbers[self.places], np.cumsum([cell["size"] for cell in self.cells]))
+        return list(map(_answer, self.cells, shares))
+
+
+def route_for(*tables: DataFrame) -> Route:
+    """A route to so many shards that none gets much over ``KEYS_PER_SHARD`` keys from any of these blocks or cells."""
     keys = max(table.agg(F.sum("size")).first()[0] or 0 for table in tables)
-    return max(math.ceil(keys / KEYS_PER_SHARD), parallel_tasks(tables[0].sparkSession))
+    route = [max(math.ceil(keys / KEYS_PER_SHARD), parallel_tasks(tables[0].sparkSession))]
+    while route[0] > FAN_OUT:
+        route.insert(0, math.ceil(route[0] / FAN_OUT))
+    return route
+
+
+def _relay(cells: DataFrame, route: Route) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The cells for the route's second hop, and the function that turns answers to them into answers to ``cells``."""
+
+    def forward(group: pa.Table) -> pa.Table:
+        merged = _Merged(group)
+        return pa.table(as_cells(group["relay"][0].as_py(), merged.part, route[1], merged.keys, merged.sums()))
+
+    def back(group: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_Merged(group).answers(_in_order(answers)), CELL_ARROW)
+
+    def hand_back(answers: DataFrame) -> DataFrame:
+        return settle(relays.cogroup(answers.groupBy("part", "block")).applyInArrow(back, CELL))
+
+    lanes = math.ceil(route[-1] / route[0])
+    relay = F.col("shard") * lanes + F.pmod(F.xxhash64("block"), lanes)
+    relays = settle(cells.withColumn("relay", relay)).groupBy("part", "relay")
+    return relays.applyInArrow(forward, CELL), hand_back
 
 
 def map_rows(df: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -102,34 +154,37 @@ class Tally(NamedTuple):
 
 def tally(
     cells: DataFrame,
-    shards: int,
+    route: Route,
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
     table: bool = True,
     answers: bool = True,
 ) -> Tally:
     """Add up the numbers of each key over all blocks and map the sums by ``finish``. Either output may be left out."""
+    if len(route) > 1:
+        relayed, hand_back = _relay(cells, route)
+        further = tally(relayed, route[1:], finish, table, answers)
+        return Tally(further.table, hand_back(further.answers)) if answers else further
 
     def add_up(group: pa.Table) -> pa.Table:
-        asked = group.sort_by("block").to_pylist()
-        keys, places = np.unique(np.concatenate([keys_of(cell) for cell in asked]), return_inverse=True)
-        numbers = np.concatenate([numbers_of(cell) for cell in asked])
-        sums = finish(np.column_stack([np.bincount(places, column) for column in numbers.T]).astype(numbers.dtype))
-        results = as_cells(None, asked[0]["part"], shards, keys, sums).to_pylist() if table else []
-        if answers:
-            results += map(_answer, asked, np.split(sums[places], np.cumsum([cell["size"] for cell in asked])))
-        return pa.Table.from_pylist(results, CELL_ARROW)
+        merged = _Merged(group)
+        sums = finish(merged.sums())
+        kept = as_cells(None, merged.part, route[0], merged.keys, sums).to_pylist() if table else []
+        return pa.Table.from_pylist(kept + (merged.answers(sums) if answers else []), CELL_ARROW)
 
     summed = cells.groupBy("part", "shard").applyInArrow(add_up, CELL)
     stored = store(summed.withColumn("answer", F.col("block").isNotNull()), ["answer", "part"])
     return Tally(stored.where("NOT answer").drop("answer"), stored.where("answer").drop("answer"))
 
 
-def look_up(table: DataFrame, questions: DataFrame, shards: int, default: np.ndarray) -> DataFrame:
+def look_up(table: DataFrame, questions: DataFrame, route: Route, default: np.ndarray) -> DataFrame:
     """Answer cells of keys from a tallied table. Keys that it lacks get the row ``default``."""
+    if len(route) > 1:
+        relayed, hand_back = _relay(questions, route)
+        return hand_back(look_up(table, relayed, route[1:], default))
 
     def recut(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         (cell,) = row.to_pylist()
-        yield as_cells(None, cell["part"], shards, keys_of(cell), numbers_of(cell))
+        yield as_cells(None, cell["part"], route[0], keys_of(cell), numbers_of(cell))
 
     def answer(held: pa.Table, asked: pa.Table) -> pa.Table:
         pieces = sorted(((keys_of(cell), numbers_of(cell)) for cell in held.to_pylist()), key=lambda one: one[0][0])
@@ -151,9 +206,7 @@ def with_answers(
     """Apply ``kernel`` to each block and its answers: by part, one row of numbers for each key that it sent."""
 
     def apply(block: pa.Table, cells: pa.Table) -> pa.Table:
-        by_part = defaultdict(list)
-        for cell in cells.sort_by("shard").to_pylist():
-            by_part[cell["part"]].append(numbers_of(cell))
-        return pa.table(kernel(block, {part: np.concatenate(by_part.pop(part)) for part in list(by_part)}))
+        parts = cells["part"].unique().to_pylist()
+        return pa.table(kernel(block, {part: _in_order(cells.filter(pc.equal(cells["part"], part))) for part in parts}))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)

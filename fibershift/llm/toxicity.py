@@ -95,7 +95,7 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, and ``predicted``, 1 from a score of 0.5 on, in place of any such columns.
 
         Only the text is read, whole and row by row, and nothing is shuffled. A null or empty text scores like any
-        other without a hit.
+        other without a hit. Repeated rows score alike, and an empty table stays empty.
         """
         weights = F.array(*map(F.lit, self.weights))
         products = F.zip_with(self.features(docs.sparkSession, text), weights, lambda value, weight: value * weight)

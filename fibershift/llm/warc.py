@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fibershift.functions.clock import as_utc
 from fibershift.llm.frames import BATCH_BYTES, prepare_workers, store, whole_text
 from fibershift.operators.skew import join_spread, shuffled
-from fibershift.storage import BatchTable, Folder, output_folder
+from fibershift.storage import BatchTable, output_folder
 
 CRLF = "\r\n"
 RECORD_END = b"\r\n\r\n"
@@ -135,14 +136,15 @@ class Archive:
         Of these rows with equal payloads of ``min_revisit_bytes`` or more, that with the smallest key is a response
         and the others are revisits of it; rows that tie for the smallest key are all responses. A null key comes
         last and leaves its field out. Null HTML is an empty payload, and a null URL ``about:blank``. Spaces, tabs and
-        line breaks in URLs are percent-encoded. Other columns are ignored.
+        line breaks in URLs are percent-encoded. Pages of any length are stored whole, other columns are ignored, and
+        an empty table adds no record.
         """
         payload, uri = whole_text(html).cast("binary"), F.coalesce(F.col(url), F.lit("about:blank"))
         for character in " \t\r\n":
             uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
         described = pages.select(
             F.struct(F.isnull(key), F.col(key).cast("long").alias("id"), uri.alias("uri")).alias("page"),
-            F.lit(f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
+            F.lit(f"{as_utc(captured_at):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
             F.sha2(payload, 256).alias("digest"),
             F.octet_length(payload).alias("bytes"),
         )
@@ -181,10 +183,8 @@ class Archive:
         return joined.select("source", "position", "head", record.alias("record"), payload.alias("payload"), "digest")
 
     def export(self, path: str, compression: str = "gzip") -> None:
-        """Write all records as ordinary WARC files, one per task."""
+        """Write all records as ordinary WARC files, one per task, to a new folder."""
         body = F.expr(f"substring(record, 1, octet_length(record) - {len(RECORD_END)})")
         # The cast keeps every byte, valid UTF-8 or not, and the writer puts the record's end back.
         bodies = self.records().sortWithinPartitions("source", "position").select(body.cast("string"))
-        writer = bodies.write.format("text").options(lineSep=RECORD_END.decode(), compression=compression)
-        if not Folder(self.spark, path).write_once(writer):
-            raise FileExistsError(f"{path} holds a finished export already.")
+        bodies.write.text(path, compression, RECORD_END.decode())

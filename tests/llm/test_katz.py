@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 
 from fibershift.llm.katz import KatzModel
+from fibershift.llm.tallies import route_for
 from fibershift.llm.words import word_blocks
 from fibershift.session import small_table
 from tests.llm.corpora import ODD_TEXTS, words
@@ -89,6 +90,15 @@ def test_scores_equal_the_definition_whose_probabilities_add_up_to_one(spark, or
         assert sum(score - unigram for *_, unigram, score in scores[: len(HELD_OUT)]) > 0
 
 
+def test_the_relays_of_a_large_corpus_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("fibershift.llm.tallies.FAN_OUT", 3)
+    monkeypatch.setattr("fibershift.llm.tallies.KEYS_PER_SHARD", 500)
+    training, plain = blocks_of(spark, TRAINING), PlainKatz(TRAINING, 2)
+    assert len(route_for(training)) >= 3
+    scores = rows(KatzModel.train(training).score(blocks_of(spark, HELD_OUT)))
+    assert [row[-1] for row in scores] == pytest.approx([plain.score(text) for text in HELD_OUT], rel=1e-10)
+
+
 def test_a_saved_model_scores_odd_rows_alike(spark, out):
     model = KatzModel.train(blocks_of(spark, TRAINING))
     model.save(str(out))
