@@ -18,9 +18,9 @@ from fibershift.llm.markup import ARTICLE, BOX, FURNITURE, HEADLINE, MAIN, SUSPE
 from fibershift.llm.wrappers import Pattern, absorb
 from fibershift.operators.skew import join_spread
 
-LANE_BYTES = 2 << 20
-# What a page weighs in a lane besides its HTML. It bounds the number of pages there.
-PAGE_BYTES = 200
+LANE_BYTES = 4 << 20
+# What a page weighs in a lane besides its HTML. Some dozen pages show a template, and more only unbalance tasks.
+PAGE_BYTES = 64 << 10
 # A container is taken for the article if it holds this share of the prose around it; with the headline, less will do.
 DOMINANT_SHARE = 0.6
 HEADLINED_SHARE = 0.15

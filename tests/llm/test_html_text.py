@@ -123,7 +123,7 @@ def test_odd_rows_and_a_host_in_many_lanes(spark):
     cases += [(no, f"https://big.example/{no}", f"<p>text {no}", f"text {no}") for no in range(5, 200)]
     schema = "page_id int, url string, html string, text string, host int"
     pages = small_table(spark, [(*case[:3], "old", 1) for case in cases], schema)
-    assert rows(main_texts(pages, lane_bytes=4_000)) == [(key, url, text, len(text)) for key, url, _, text in cases]
+    assert rows(main_texts(pages)) == [(key, url, text, len(text)) for key, url, _, text in cases]
 
 
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
