@@ -23,12 +23,14 @@ PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parqu
 def prepare_workers(spark: SparkSession) -> None:
     """Give Python workers small batches and ordinary memory pages, unless the session has chosen otherwise.
 
-    NumPy asks for huge pages by default, which arrays that live for milliseconds never repay.
+    NumPy asks for huge pages by default, which arrays that live for milliseconds never repay. And Arrow keeps what it
+    has freed in a pool of its own, where NumPy cannot reuse it.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, BATCH_BYTES)
     spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
 
 
 def whole_text(column: str) -> Column:

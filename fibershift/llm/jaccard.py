@@ -34,6 +34,8 @@ from fibershift.operators.skew import join_spread
 FILLER = np.uint64(0xBB67AE8584CAA73B)
 # What a document weighs in a chunk besides its shingles. It bounds the number of documents there.
 DOCUMENT_WEIGHT = 250
+# Shingles seldom repeat within a block, so larger blocks would cost memory and save no shuffling.
+BLOCK_BYTES = 3 << 20
 LINK = "a bigint, b bigint, similarity double"
 
 
@@ -196,7 +198,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, key: Column | str, text: str = "text", similarity: Similarity = Similarity()):
         self.similarity = similarity
-        sets = _shingle_sets(word_blocks(docs, key, text), similarity)
+        sets = _shingle_sets(word_blocks(docs, key, text, block_bytes=BLOCK_BYTES), similarity)
         firsts = sets.where("prefix > 0").groupBy("digest").agg(F.min("row").alias("point"))
         rows = join_spread(sets.select("row", "key", "size", "digest"), firsts, "digest")
         self.rows = settle(rows.select("row", "key", "size", F.coalesce("point", "row").alias("point")))
