@@ -1,25 +1,37 @@
 """The main text of web pages, found with wrappers that are inferred from the pages of each host.
 
-The wrapper shows which texts belong to the template, which slots hold lists of links or of records, and where in
-the template the changing prose lies. Together with what the markup says of itself, that picks the article. A host
-with a single page has little more than the markup to go by.
+The wrapper shows which slots hold lists of records. Counts over all pages of the host show which texts belong to the
+template, which slots hold links, and where the changing prose lies. Together with what the markup says of itself,
+that picks the article. A host with a single page has little more than the markup to go by.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fibershift.llm.frames import map_groups, store, whole_text
+from fibershift.llm.frames import map_groups, prepare_workers, store, whole_text
 from fibershift.llm.markup import ARTICLE, BOX, FURNITURE, HEADLINE, MAIN, SUSPECT, TEXT, Node, parse
+from fibershift.llm.slots import (
+    SIGHTING,
+    Verdict,
+    as_verdict,
+    digest,
+    judge_lanes,
+    judge_slots,
+    name_slots,
+    sightings_of,
+)
 from fibershift.llm.wrappers import Pattern, absorb
 from fibershift.operators.skew import join_spread
 
 LANE_BYTES = 4 << 20
-# What a page weighs in a lane besides its HTML. Some dozen pages show a template, and more only unbalance tasks.
+# What a page weighs in a lane besides its HTML. Lanes share out the alignment; texts are counted across them.
 PAGE_BYTES = 64 << 10
 # A container is taken for the article if it holds this share of the prose around it; with the headline, less will do.
 DOMINANT_SHARE = 0.6
@@ -70,29 +82,42 @@ def _lists_records(pattern: Pattern) -> bool:
     return not has_own_prose and any(map(_lists_records, pattern.parts))
 
 
+def _prepare(tree: Node, host: str) -> int:
+    """Name a page's slots and remove its furniture. Returns its witness, which stands for its longest text."""
+    texts = list(_topmost(tree, TEXT))
+    name_slots(tree, digest(f"slot {host}"), digest(f"path {host}"))
+    _strip_furniture(tree, sum(len(text.text) - text.linked for text in texts))
+    return digest(max((text.text for text in texts), key=len, default=""))
+
+
 class Site:
-    """The wrapper of some pages of one host, and their main texts."""
+    """The wrapper of some pages of one host, and their main texts.
+
+    The pages are taken for the whole host, unless the ``verdicts`` on their slots are given.
+    """
 
-    def __init__(self, pages: Sequence[str]):
+    def __init__(self, pages: Sequence[str], host: str = "", verdicts: Mapping[int, Verdict] | None = None):
         self.wrapper, self.trees = Pattern("page"), [parse(page) for page in pages]
-        self._prose: dict[Pattern, int] = {}
         for tree in self.trees:
-            texts = list(_topmost(tree, TEXT))
-            absorb(self.wrapper, tree, max((text.text for text in texts), key=len, default=""))
-            _strip_furniture(tree, sum(len(text.text) - text.linked for text in texts))
+            absorb(self.wrapper, tree)
+        sightings = [sightings_of(tree, _prepare(tree, host)) for tree in self.trees]
+        self.verdicts = verdicts or judge_slots(seen for page in sightings for seen in page)
+        for tree in self.trees:
+            self._adopt_repeats(tree)
+
+    def _adopt_repeats(self, node: Node) -> None:
+        """Let the wrapper repeat what any page of the host repeats."""
+        node.pattern.repeated |= self.verdicts[node.slot].is_repeated
+        for child in node.children:
+            self._adopt_repeats(child)
 
     def _weight(self, node: Node) -> float:
-        """The changing prose that this place of the wrapper holds on an average page that has it."""
-        if not self._prose:
-            for tree in self.trees:
-                self._count_prose(tree)
-        return self._prose[node.pattern] / node.pattern.matches
-
-    def _count_prose(self, node: Node) -> int:
-        own = 0 if node.pattern.is_template else len(node.text) - node.linked
-        total = own + sum(map(self._count_prose, node.children))
-        self._prose[node.pattern] = self._prose.get(node.pattern, 0) + total
-        return total
+        """The changing prose that this place of the template holds on an average page that has it."""
+        return self.verdicts[node.slot].weight
+
+    def _is_template(self, text: Node) -> bool:
+        verdict = self.verdicts[text.slot]
+        return verdict.is_template or digest(text.text) in verdict.stock
 
     def _narrow(self, node: Node) -> Node:
         """Go down into the container that holds most prose, as long as no headline or paragraph is left outside."""
@@ -126,8 +151,8 @@ class Site:
         after_prose = False
         for child in node.children:
             if child.role == TEXT:
-                is_link = 2 * child.linked > len(child.text) and 2 * child.pattern.linked > child.pattern.chars
-                if trusted or not (child.pattern.is_template or is_link and node.role != HEADLINE):
+                is_link = 2 * child.linked > len(child.text) and self.verdicts[child.slot].is_linked
+                if trusted or not (self._is_template(child) or is_link and node.role != HEADLINE):
                     yield child.text
             elif not (after_prose and child.role in (BOX, ARTICLE) and _lists_records(child.pattern)):
                 is_own = node.role == ARTICLE and (child.role == HEADLINE or child.key == "p")
@@ -143,8 +168,28 @@ def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(whole_text(url), r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def _read_lane(pages: pa.RecordBatch) -> pa.RecordBatch:
-    texts = Site(pages["html"].to_pylist()).main_texts()
+def _sightings(pages: DataFrame) -> DataFrame:
+    """One row per page and slot, with the page's host and lane."""
+    schema = StructType.fromDDL(f"host string, lane bigint, {SIGHTING}")
+    kind = pa.struct(to_arrow_schema(schema))
+
+    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for host, lane, page in zip(*batch.to_pydict().values()):
+                tree = parse(page)
+                found += ((host, lane, *seen) for seen in sightings_of(tree, _prepare(tree, host)))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
+
+    prepare_workers(pages.sparkSession)
+    return pages.select("host", "lane", "html").mapInArrow(sight, schema)
+
+
+def _read_lane(lane: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts of a lane's pages. If its host has other lanes, further rows bring the verdicts on its slots."""
+    pages, judged = lane.filter(lane["html"].is_valid()), lane.filter(lane["html"].is_null())
+    verdicts = dict(zip(judged["slot"].to_pylist(), map(as_verdict, judged["verdict"].to_pylist())))
+    texts = Site(pages["html"].to_pylist(), lane["host"][0].as_py(), verdicts).main_texts()
     return pages.select(["key", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -154,7 +199,9 @@ def main_texts(
     """Per row: ``key``, ``url``, the article as ``text`` with its blocks joined by blank lines, and ``n_chars``.
 
     Every page takes part in inferring the wrapper that is applied to it. A large host is divided by a hash into
-    lanes of about ``lane_bytes`` with a wrapper each, so no task holds more than that and one long page.
+    lanes of about ``lane_bytes`` with a wrapper each, so no task holds more than that and one long page. What is
+    template and where the prose lies is counted over the whole host. That reads ``pages`` more than once, so they
+    must be the same each time.
 
     HTML that is null, empty or without an article gives an empty text. Pages without a host share one wrapper.
     Keys may be null or repeated, and copies of a page do not make its text look like a template. Other columns
@@ -163,9 +210,13 @@ def main_texts(
     rows = pages.select(key, url, whole_text(html), host_of(url)).toDF("key", "url", "html", "host")
     lanes = F.ceil(F.sum(F.octet_length("html") + PAGE_BYTES) / lane_bytes).alias("lanes")
     large_hosts = store(rows.groupBy("host").agg(lanes).where("lanes > 1"))
-    # Rows without a key are spread by their place in the input.
-    draw = F.xxhash64("key", "url", F.when(F.isnull("key"), F.monotonically_increasing_id()))
-    laned = join_spread(rows, large_hosts, "host").withColumn("lane", F.pmod(draw, F.coalesce("lanes", F.lit(1))))
+    # Rows without a key are spread by their place in the input, which is stored as it may differ between readings.
+    keyless = store(rows.where("key IS NULL").withColumn("place", F.monotonically_increasing_id()))
+    placed = rows.where("key IS NOT NULL").unionByName(keyless, allowMissingColumns=True)
+    lane = F.pmod(F.xxhash64("key", "url", "place"), F.coalesce("lanes", F.lit(1)))
+    laned = join_spread(placed, large_hosts, "host").withColumn("lane", lane)
+    verdicts = store(judge_lanes(_sightings(laned.where("lanes > 1"))))
+    judged = laned.drop("lanes", "place").unionByName(verdicts, allowMissingColumns=True)
     schema = f"key {rows.schema['key'].dataType.simpleString()}, url string, text string"
-    extracted = map_groups(laned.drop("lanes"), ["host", "lane"], _read_lane, schema, ["key", "url"])
+    extracted = map_groups(judged, ["host", "lane"], _read_lane, schema, ["key", "url"])
     return extracted.toDF(key, url, "text").withColumn("n_chars", F.char_length("text").cast("long"))

@@ -64,6 +64,10 @@ class Node:
     text: str = ""
     linked: int = 0
     pattern: Any = None
+    # Its place as all pages of the host name it, and whether a direct neighbour has its key.
+    slot: int = 0
+    path: int = 0
+    repeated: bool = False
 
 
 def _describe(tag: str, source: str) -> tuple[str, int | None]:

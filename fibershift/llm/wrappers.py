@@ -22,8 +22,6 @@ from fibershift.llm.markup import BOX, TEXT, Node
 # spells tokens out as optional ones, which is longer but matches just the same.
 LONGEST_GROUP = 4
 LOOKAHEAD = 8
-# Texts are part of the template once each is shared, on average, by this many pages with different content.
-WITNESSES = 3
 
 
 @dataclass(slots=True, eq=False)
@@ -35,22 +33,14 @@ class Pattern:
     optional: bool = False
     repeated: bool = False
     matches: int = 0
-    # For texts: the different ones seen here, the pages seen, and characters in all and within links.
+    # For texts: the different ones seen here.
     texts: set[str] = field(default_factory=set)
-    witnesses: set[str] = field(default_factory=set)
-    chars: int = 0
-    linked: int = 0
 
     @property
     def literal(self) -> str | None:
         """The text that all pages have here, or None for a slot."""
         return next(iter(self.texts)) if len(self.texts) == 1 else None
 
-    @property
-    def is_template(self) -> bool:
-        """Whether the text is fixed, or one of a few that take turns, such as slogans and adverts."""
-        return len(self.witnesses) >= WITNESSES * len(self.texts) > 0
-
     def fields(self, holder: str | tuple = "") -> list[str | tuple]:
         """For each text that every match has, the key of the element around it."""
         if self.key == "#text":
@@ -134,18 +124,15 @@ def _align(pattern: Pattern, keys: list) -> list[Pattern]:
     return matched
 
 
-def absorb(pattern: Pattern, node: Node, witness: str) -> None:
-    """Generalise ``pattern`` until it matches ``node``. Pages with the same content have the same ``witness``."""
+def absorb(pattern: Pattern, node: Node) -> None:
+    """Generalise ``pattern`` until it matches ``node``."""
     node.pattern = pattern
     if node.role == TEXT:
         pattern.texts.add(node.text)
-        pattern.witnesses.add(witness)
-        pattern.chars += len(node.text)
-        pattern.linked += node.linked
     else:
         runs = _repeats(pattern, node.children)
         for part, run in zip(_align(pattern, [run[0].key for run in runs]), runs):
             part.repeated |= len(run) > 1
             for child in run:
-                absorb(part, child, witness)
+                absorb(part, child)
     pattern.matches += 1

@@ -126,6 +126,39 @@ def test_odd_rows_and_a_host_in_many_lanes(spark):
     assert rows(main_texts(pages)) == [(key, url, text, len(text)) for key, url, _, text in cases]
 
 
+def texts_in_lanes(spark, pages, **options):
+    """The blocks of each page of one host. Every fifth page has no key."""
+    table = [(no if no % 5 else None, f"https://big.example/{no:05}", page) for no, page in enumerate(pages)]
+    extracted = main_texts(small_table(spark, table, "page_id int, url string, html string").repartition(3), **options)
+    return [text.split("\n\n") for _, text in sorted(extracted.select("url", "text").collect())]
+
+
+def test_many_lanes_find_the_same_template_as_one(spark):
+    # Made-up boilerplate: thirty adverts that take turns, a notice on one page in fifty, and rare reader comments.
+    def page(no):
+        notice = "<div class=n>Closed on Monday.</div>" * (no % 50 == 0)
+        readers = range(2 if no == 1 else no % 40 == 1)
+        comments = "".join(f"<div class=c><b>reader {no}.{k}</b><p>{line((no, k), 9)}</div>" for k in readers)
+        return f"<div><h1>title {no}</h1><p>{line(no, 40)}<div class=x>offer {no % 30}</div>{notice}{comments}</div>"
+
+    pages, expected = [*map(page, range(600))], [[f"title {no}", line(no, 40)] for no in range(600)]
+    assert texts_in_lanes(spark, pages) == expected
+    assert texts_in_lanes(spark, pages, lane_bytes=1 << 40) == expected
+
+
+def test_the_whole_host_shows_where_the_prose_lies(spark):
+    def page(no):
+        own, side = (5, 90) if no % 10 == 0 else (90, 5)
+        extra = "<div>a remark of its own</div>" * (no == 7)
+        body = f"{extra}<p>{line(no, own)}<div>offer {no % 3}</div>"
+        return f"<div class=a>{body}</div><div class=b><p>{line((no, 'side'), side)}</div>"
+
+    expected = [["a remark of its own"] * (no == 7) + [line(no, 5 if no % 10 == 0 else 90)] for no in range(40)]
+    pages = [*map(page, range(40))]
+    assert texts_in_lanes(spark, pages, lane_bytes=1 << 16) == expected
+    assert [text.split("\n\n") for text in Site(pages).main_texts()] == expected
+
+
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
