@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -42,6 +43,9 @@ class _PieceCutter:
         self.tokenizer.no_padding()
         self.step, self.end, self.by_word = capacity * ID_BYTES, array("I", [end_id]).tobytes(), by_word
         self.known: dict[str, bytes] = {}
+        # The tokenizer finds its special tokens and composes marks before it lower-cases, so case matters to both.
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.case_matters = "|".join([r"\p{M}", *(f"(?i:{token})" for token in special)])
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), TEXTS_PER_CALL):
@@ -52,7 +56,8 @@ class _PieceCutter:
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         # Capitals and attached punctuation would make for half as many distinct words again.
         plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,])", r"\1 \2")
-        vocabulary, codes, lengths = split_words(plain)
+        as_written = pc.match_substring_regex(texts, self.case_matters)
+        vocabulary, codes, lengths = split_words(pc.if_else(as_written, texts, plain))
         words = vocabulary.to_numpy(zero_copy_only=False)
         ids = list(map(self.known.get, words))
         new = [place for place, packed in enumerate(ids) if packed is None]

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -85,6 +86,15 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_few_sequences(spark, odd_corpus
     assert len(loads) == -(-sum(loads) // 2048)
 
 
+@pytest.mark.parametrize("text", ["A <|ENDOFTEXT|> b<|StartOfText|>c. <|endoftext|>", "J\u030cane, H\u0331. T\u0308"])
+def test_words_keep_their_case_where_it_changes_the_ids(spark, tokenizer_dir, text):
+    file, texts = f"{tokenizer_dir}/word_bpe_49k.json", [text, text.lower(), "Plain Words, too."]
+    docs, tokenizer = small_table(spark, [*enumerate(texts)], "doc_id int, text string"), Tokenizer.from_file(file)
+    pieces = sorted(cut_pieces(docs, file, by_word=True).collect())
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    assert [array("I", piece.ids).tolist() for piece in pieces] == expected
+
+
 def test_sequences_hold_their_pieces_in_place(spark, tokenizer_dir):
     texts = [(1, "one two three " * 5), (None, "four five"), *[(2, None)] * 2]
     docs = small_table(spark, texts, "doc_id int, text string")
