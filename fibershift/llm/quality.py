@@ -8,6 +8,7 @@ guards apply: below a minimum length a text fails outright, and above it the lim
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -20,13 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fibershift.llm.frames import batch_function, prepare_workers, store, whole_text, with_fields
+from fibershift.llm.frames import batch_function, prepare_workers, store, unused_name, whole_text, with_fields
 from fibershift.llm.words import WHITE_SPACE, Words, extend, offsets_of, owners_of, split_words
 
 SYMBOLS = "#*$%&|<>"
 WORD_PUNCTUATION = ".,;:!?¡¿\"'()[]«»“”„…"
 CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "other")
 CLASS_OF_CATEGORY = {"L": "letter", "M": "letter", "N": "digit", "Z": "space", "P": "punctuation", "S": "symbol"}
+# Some spellings end each word in a tone number, as in "nei5 hou2".
+TONE_NUMBER = re.compile(r"(?<!\S)([^\W\d_]{2,}+)\d{1,2}(?!\w)")
 # Shares of character classes are counted in this many steps, which makes their medians exact and mergeable.
 SHARE_STEPS = 1_000
 MEASURES = (
@@ -114,7 +117,14 @@ def _fails_base_rules(n_words: np.ndarray, repeated: np.ndarray, rules: QualityR
     return (n_words < rules.min_words) | (100 * repeated > rules.max_repeated_percent * n_words.astype(np.int64))
 
 
+def _nearest_char_distances(texts: Sequence[str], references: Sequence[Reference]) -> np.ndarray:
+    """How far the character classes of texts in an unknown language are from the nearest reference, tones aside."""
+    classes = _class_counts([TONE_NUMBER.sub(r"\1", text) for text in texts])
+    return np.min([jensen_shannon_distances(classes, reference.char_shares) for reference in references], axis=0)
+
+
 def _measure(texts: pa.Array, references: Sequence[Reference], rules: QualityRules) -> pa.Array:
+    """Each text's ``measures``, and its verdict in case its language has no reference."""
     words, strings = split_words(texts), texts.to_pylist()
     n_words, repeated, offsets = words.lengths.astype(np.int64), _repeated_words(words), offsets_of(words.lengths)
     failed = _fails_base_rules(n_words, repeated, rules)
@@ -149,7 +159,12 @@ def _measure(texts: pa.Array, references: Sequence[Reference], rules: QualityRul
         "char_distance": pa.array(distances[0], mask=unjudged),
         "word_distance": pa.array(distances[1], mask=unjudged),
     }
-    return pa.record_batch(measures).to_struct_array()
+    kept_if_foreign = measures["kept"].copy()
+    if (unlike := ~failed & ~kept_if_foreign).any():
+        char_distances = _nearest_char_distances(texts.filter(unlike).to_pylist(), references)
+        kept_if_foreign[unlike] = char_distances <= limits[0, unlike]
+    both = {"measures": pa.record_batch(measures).to_struct_array(), "kept_if_foreign": kept_if_foreign}
+    return pa.record_batch(both).to_struct_array()
 
 
 def _evidence(lang: str, texts: pa.Array, rules: QualityRules) -> Iterator[pa.RecordBatch]:
@@ -235,13 +250,15 @@ def assess_quality(
     ``base_failed`` marks texts that are too short or mostly repeated windows of three words, null and empty ones
     included. Other texts are kept if they are within the limits of any reference, so a wrong or null language
     costs nothing; the best fit is ``nearest_lang``, the first in the alphabet on a tie. Texts in a language that
-    has no reference answer to the base rules alone. Rows are judged one by one, repeated ones alike.
+    has no reference, whose common words are thus unknown, must be within the character limit of any reference. Only
+    if there is none at all do the base rules decide alone. Rows are judged one by one, repeated ones alike.
 
     An empty table stays empty. The references are learnt from ``docs`` unless given, say from a trusted corpus.
     """
     if references is None:
         references = learn_references(docs, text, lang, rules)
-    measure = batch_function(docs.sparkSession, lambda: lambda texts: _measure(texts, references, rules), MEASURES)
+    returns, name = f"struct<measures: {MEASURES}, kept_if_foreign: boolean>", unused_name(docs)
+    measure = batch_function(docs.sparkSession, lambda: lambda texts: _measure(texts, references, rules), returns)
     foreign = F.col(lang).isNotNull() & ~F.col(lang).cast("string").isin([reference.lang for reference in references])
-    measured = with_fields(docs, measure(whole_text(text)))
-    return measured.withColumn("kept", F.col("kept") | (foreign & ~F.col("base_failed")))
+    measured = with_fields(docs.withColumn(name, measure(whole_text(text))), F.col(name)["measures"])
+    return measured.withColumn("kept", F.col("kept") | (foreign & F.col(name)["kept_if_foreign"])).drop(name)

@@ -38,6 +38,20 @@ def test_junk_goes_even_when_it_is_a_third_of_the_corpus(spark):
     assert {row.nearest_lang for row in judged if row.text == mislabelled[0][0]} == {"es"}
 
 
+def test_a_rare_language_tag_does_not_let_junk_pass(spark):
+    # Made up for the test: prose corrupted by symbols and shouting, numbers, a hex dump, and prose in other letters.
+    parts = prose("junk", 400).split()
+    numbers = " ".join(map(str, range(1000, 1200))), " ".join(f"{7919**3 * number:x}" for number in range(200))
+    junk = ["### ".join(parts), " ".join(parts).upper(), *numbers]
+    cyrillic = prose("ru", 300).translate({point: point + 0x3CF for point in range(65, 123)})
+    given = [(prose(seed, 200), "en", None, True) for seed in range(12)] + [(cyrillic, "ru", None, True)]
+    given += [(text, lang, None, False) for text in junk for lang in ("enn", None)]
+
+    judged = assess_quality(small_table(spark, given, DOCS)).collect()
+
+    assert [(row.lang, row.kept) for row in judged] == [(lang, expected) for _, lang, _, expected in given]
+
+
 def test_a_column_of_countless_languages_is_refused(spark):
     docs = small_table(spark, [(prose(seed, 60), f"l{seed}", None, None) for seed in range(4)], DOCS)
     with pytest.raises(ValueError, match="more than 3 languages"):
