@@ -7,7 +7,7 @@ that picks the article. A host with a single page has little more than the marku
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -69,6 +69,16 @@ def _strip_furniture(node: Node, page_length: int, in_article: bool = False) ->
     node.children = kept
 
 
+def _is_own(node: Node, child: Node) -> bool:
+    """Whether the child is the headline or a plain paragraph of an article."""
+    return node.role == ARTICLE and (child.role == HEADLINE or child.key == "p")
+
+
+def _own_blocks(node: Node) -> Iterator[Node]:
+    for child in node.children:
+        yield from [child] if _is_own(node, child) else _own_blocks(child)
+
+
 def _tag(key: str | tuple) -> str:
     return "" if isinstance(key, tuple) else key.partition(".")[0]
 
@@ -143,24 +153,42 @@ class Site:
             articles = [article for article in articles if article.pattern is best.pattern]
         return articles or [self._narrow(scope)]
 
-    def _blocks(self, node: Node, trusted: bool = False) -> Iterator[str]:
-        """A region's texts, less template text, lists of links, and records that follow its paragraphs.
+    def _boilerplate(self, region: Node) -> set[Node]:
+        """A region's template texts, and the paragraphs that most articles of the host share. Their headlines stay.
 
-        An article's own headline and paragraphs stay in any case.
+        Versions of one article share their paragraphs too. They are known by a shared headline or, without one, by
+        being mostly shared; they lose only the template texts that are not their own paragraphs.
+        """
+        texts = list(_topmost(region, TEXT))
+        template = set(filter(self._is_template, texts))
+        fixed = {text for text in texts if digest(text.text) in self.verdicts[text.slot].fixed}
+        shared, own = template | fixed, list(_own_blocks(region))
+        telling = [text for headline in _topmost(region, HEADLINE) for text in _topmost(headline, TEXT)] or texts
+        if 2 * sum(len(text.text) for text in telling if text in shared) > sum(len(text.text) for text in telling):
+            return template.difference(*(block.children for block in own))
+        notices = fixed.intersection(text for block in own for text in block.children)
+        return (template | notices).difference(*(block.children for block in own if block.role == HEADLINE))
+
+    def _blocks(self, node: Node, boilerplate: Collection[Node], trusted: bool = False) -> Iterator[str]:
+        """A region's texts, less its boilerplate, lists of links, and records that follow its paragraphs.
+
+        An article's own headline and paragraphs are never taken for links.
         """
         after_prose = False
         for child in node.children:
             if child.role == TEXT:
                 is_link = 2 * child.linked > len(child.text) and self.verdicts[child.slot].is_linked
-                if trusted or not (self._is_template(child) or is_link and node.role != HEADLINE):
+                if child not in boilerplate and (trusted or not is_link or node.role == HEADLINE):
                     yield child.text
             elif not (after_prose and child.role in (BOX, ARTICLE) and _lists_records(child.pattern)):
-                is_own = node.role == ARTICLE and (child.role == HEADLINE or child.key == "p")
-                yield from (texts := list(self._blocks(child, is_own)))
+                yield from (texts := list(self._blocks(child, boilerplate, _is_own(node, child))))
                 after_prose |= len(texts) > (child.key != "p")
 
+    def _main_text(self, tree: Node) -> str:
+        return "\n\n".join(text for part in self._regions(tree) for text in self._blocks(part, self._boilerplate(part)))
+
     def main_texts(self) -> list[str]:
-        return ["\n\n".join(text for part in self._regions(tree) for text in self._blocks(part)) for tree in self.trees]
+        return list(map(self._main_text, self.trees))
 
 
 def host_of(url: str) -> Column:

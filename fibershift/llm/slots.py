@@ -52,7 +52,7 @@ class Verdict(NamedTuple):
     """A slot on the whole host. ``weight`` is the changing prose in and below an average match.
 
     A slot may be too rare to be recognised by itself, so ``stock`` has those of its texts that its path shows to be
-    template.
+    template. ``fixed`` has those that most pages with the path share, even among texts that change.
     """
 
     is_template: bool
@@ -60,6 +60,7 @@ class Verdict(NamedTuple):
     is_repeated: bool
     weight: float
     stock: Collection[int]
+    fixed: Collection[int]
 
 
 def digest(text: str, seed: int = 0) -> int:
@@ -117,11 +118,12 @@ def judge_slots(sightings: Iterable[Sighting]) -> dict[int, Verdict]:
         path = group[0].path
         shared = {text for text in variants[slot] if len(holders[path, text]) >= WITNESSES}
         stock = shared if path in templates else set()
+        fixed = {text for text in shared if 2 * len(holders[path, text]) > len(pages[path])}
         if slot not in templates:
             own = sum(size for seen in group for text, size in seen.texts if text not in stock)
             prose.update(dict.fromkeys(group[0].within, own))
         is_linked = sum(2 * seen.linked - seen.chars for seen in group) > 0
-        verdicts[slot] = Verdict(slot in templates, is_linked, any(seen.repeated for seen in group), 0, stock)
+        verdicts[slot] = Verdict(slot in templates, is_linked, any(seen.repeated for seen in group), 0, stock, fixed)
     matches = {slot: sum(seen.matches for seen in group) for slot, group in slots.items()}
     return {slot: verdict._replace(weight=prose[slot] / matches[slot]) for slot, verdict in verdicts.items()}
 
@@ -132,11 +134,13 @@ def judge_lanes(sightings: DataFrame) -> DataFrame:
     texts = sightings.select("host", "lane", "slot", "path", "witness", F.inline("texts"))
     pages, variants = F.count_distinct("witness"), F.count_distinct("text")
     templates = texts.groupBy("slot").agg(_is_template(pages, variants).alias("is_template"))
-    paths = texts.groupBy("path").agg(_is_template(pages, variants).alias("is_stock"))
+    paths = texts.groupBy("path").agg(_is_template(pages, variants).alias("is_stock"), pages.alias("pages"))
     shared = texts.groupBy("path", "text").agg(pages.alias("holders")).where(F.col("holders") >= WITNESSES)
-    known = store(join_spread(shared, paths, "path").where("is_stock"))
+    known = join_spread(shared, paths, "path").withColumn("is_fixed", 2 * F.col("holders") > F.col("pages"))
+    known = store(known.where("is_stock OR is_fixed"))
     found = join_spread(texts, known, ["path", "text"], "inner").groupBy("host", "lane", "slot")
-    listed = store(found.agg(F.collect_set("text").alias("stock"), F.sum("prose").alias("prose")))
+    sets = [F.collect_set(F.when(F.col(f"is_{name}"), F.col("text"))).alias(name) for name in ("stock", "fixed")]
+    listed = store(found.agg(*sets, F.sum(F.when(F.col("is_stock"), F.col("prose"))).alias("prose")))
 
     sums = [F.sum(name).alias(name) for name in ("matches", "chars", "linked")]
     slots = sightings.groupBy("slot", "within").agg(F.max("repeated").alias("is_repeated"), *sums)
@@ -155,4 +159,4 @@ def judge_lanes(sightings: DataFrame) -> DataFrame:
 
 def as_verdict(fields: dict) -> Verdict:
     """A verdict of ``judge_lanes`` as ``judge_slots`` would give it."""
-    return Verdict(**fields | {"stock": set(fields["stock"] or ())})
+    return Verdict(**fields | {name: set(fields[name] or ()) for name in ("stock", "fixed")})

@@ -159,6 +159,27 @@ def test_the_whole_host_shows_where_the_prose_lies(spark):
     assert [text.split("\n\n") for text in Site(pages).main_texts()] == expected
 
 
+def test_a_notice_among_an_articles_own_paragraphs_goes_but_a_quotation_stays(spark):
+    # The notice, the adverts and the quotation are made up for the test.
+    def article(no):
+        return [f"title {no}", line(no, 40), *["A much quoted line."] * (no % 4 == 0)]
+
+    def page(no):
+        title, *body = article(no)
+        return f"<article><p>offer {no % 9}<h1>{title}</h1><p>{'<p>'.join(body)}<p>Closed on Monday.</article>"
+
+    pages, expected = [*map(page, range(100))], [*map(article, range(100))]
+    assert [text.split("\n\n") for text in Site(pages).main_texts()] == expected
+    assert texts_in_lanes(spark, pages) == expected
+
+
+@pytest.mark.parametrize("first_tag", ["h1", "p"])
+def test_versions_of_one_article_keep_the_paragraphs_they_share(first_tag):
+    versions = [["title", line("a", 30), line("b", 30), f"{line('c', 40)} {no}"] for no in range(6)]
+    pages = [f"<article><{first_tag}>{'<p>'.join(blocks)}</article>" for blocks in versions]
+    assert [text.split("\n\n") for text in Site(pages).main_texts()] == versions
+
+
 def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
