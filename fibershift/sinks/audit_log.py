@@ -20,6 +20,8 @@ from fibershift.storage import Folder, output_folder
 
 WARNING_SECTION = "WARNING"
 PROJECT_SECTION = "Project"
+# A part of a run log with more entries than a person would read through is compressed.
+MAX_PLAIN_ENTRIES = 1_000
 
 
 def withhold_unreadable(df: DataFrame, column: str, openers: str = "{[") -> DataFrame:
@@ -44,8 +46,9 @@ class RunLog:
         self.folder = out / "logs" / f"log-{file_stamp(time)}"
 
     def record(self, section: str, part: str, entries: DataFrame) -> None:
-        """Log documents with their secrets masked."""
-        writer = without_secrets(entries).write.format("json").option("ignoreNullFields", False)
+        """Log stored documents with their secrets masked. They mostly repeat each other, so long parts are gzipped."""
+        codec = "none" if entries.select().offset(MAX_PLAIN_ENTRIES).isEmpty() else "gzip"
+        writer = without_secrets(entries).write.format("json").options(ignoreNullFields=False, compression=codec)
         self._place(section, part).write_once(writer)
 
     def note(self, section: str, part: str, **facts: object) -> None:

@@ -1,5 +1,6 @@
 """The files that reports and logs leave, read by independent parsers. All credentials are made up."""
 
+import gzip
 import json
 import random
 from decimal import Decimal
@@ -10,10 +11,11 @@ from fibershift.operators.ordering import Page
 from fibershift.reports.dumps import dump_live_onus, export_dynamic_records
 from fibershift.reports.exporter import export_clients, export_subscribers, run_exports
 from fibershift.run import Run
-from fibershift.sinks.audit_log import write_audit_log
+from fibershift.sinks.audit_log import RunLog, write_audit_log
 from fibershift.sinks.transport import Reply, RestTransport
 from fibershift.sources.responses import parse_target_responses
 from fibershift.statements import expected_sql
+from fibershift.storage import Folder
 from tests.network import MAC, small_network
 from tests.support import call, query, read_csv, read_log, rows
 
@@ -234,3 +236,15 @@ def test_replies_are_masked_too_and_unreadable_ones_withheld(spark, data, out):
         0: '[{"password":"***"}]',
         1: None,
     }
+
+
+def test_a_long_part_of_the_run_log_is_small_on_disk_whole_and_masked(spark, out):
+    request = json.dumps({"password": "fake-secret", "ports": [{"status": "AVAILABLE"}] * 20})
+    entries = spark.range(5_000, numPartitions=2).selectExpr("id AS ref", f"'{request}' AS request")
+    RunLog(Folder(spark, str(out)), Run().time).record("CTOs", "sent", entries)
+    files = list(out.glob("logs/*/section=CTOs/part=sent/part-*"))
+    assert sum(file.stat().st_size for file in files) < 5_000 * len(request) / 20
+    logged = [json.loads(line) for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    expected = [(n, request.replace("fake-secret", "***")) for n in range(5_000)]
+    assert sorted((entry["ref"], entry["request"]) for entry in logged) == expected
+    assert rows(spark.read.json(str(files[0].parent))) == expected
