@@ -11,7 +11,7 @@ from fibershift.sinks.audit_log import without_secrets
 from fibershift.sinks.delivery import ReplyTable
 from fibershift.sources.resources import RESOURCES, Resource
 from fibershift.sources.schemas import TABLES
-from fibershift.storage import BatchTable, Folder
+from fibershift.storage import BatchTable, Folder, parquet_writer
 
 # The last digits of a call's id name its resource, so that loads number their calls without waiting for each other.
 ID_STEP = 100
@@ -37,7 +37,7 @@ class CallLog(BatchTable):
                 last_id = self.read(logged).agg(F.max("call_id")).first()[0] if logged else None
                 first_id = (last_id or RESOURCES.index(resource)) + ID_STEP
                 calls = self._calls(replies.read([part]), resource, _run_id(part), first_id)
-                place.write_once(calls.write.format("parquet"))
+                place.write_once(parquet_writer(calls))
             logged.append(place)
 
     def _calls(self, replies: DataFrame, resource: Resource, run_id: int, first_id: int) -> DataFrame:

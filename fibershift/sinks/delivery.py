@@ -22,7 +22,7 @@ from fibershift.operators.skew import join_spread
 from fibershift.plans.calls import is_accepted
 from fibershift.sinks.journal import Journal
 from fibershift.sinks.transport import RestTransport
-from fibershift.storage import BatchTable, Folder
+from fibershift.storage import BatchTable, Folder, parquet_writer
 
 PAYLOAD_COLUMNS = ("doc_key", "ref", "request", "context")
 REPLY_SCHEMA = (
@@ -95,7 +95,7 @@ def post_all(payloads: DataFrame, path: str, transport: RestTransport, replies:
         call = {"method": F.lit("POST"), "path": F.lit(path), "batch_no": F.lit(number)}
         requests = payloads.select(*PAYLOAD_COLUMNS).withColumns(call)
         last_replies = transport.sized_for(part.spark, calls).exchange(requests, Journal.at(part.full_path()))
-        part.write_once(last_replies.write.format("parquet"))
+        part.write_once(parquet_writer(last_replies))
 
 
 def undelivered(payloads: DataFrame, path: str, replies: ReplyTable) -> DataFrame:

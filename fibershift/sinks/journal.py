@@ -18,9 +18,12 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 
+from fibershift.storage import PARQUET_CODEC, PARQUET_CODEC_LEVEL
+
 logger = logging.getLogger(__name__)
 
 MAX_WAITING_BYTES = 32 << 20
+COMPRESSION = {"compression": PARQUET_CODEC, "compression_level": PARQUET_CODEC_LEVEL}
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class Journal:
             replies = pa.Table.from_batches(waiting)
             if len(replies) >= every or replies.nbytes >= MAX_WAITING_BYTES:
                 name = f"{self._own_prefix()}{uuid.uuid4().hex}.parquet"
-                pq.write_table(replies, f"{self.folder}/_{name}", filesystem=self.files)
+                pq.write_table(replies, f"{self.folder}/_{name}", filesystem=self.files, **COMPRESSION)
                 self.files.move(f"{self.folder}/_{name}", f"{self.folder}/{name}")
                 waiting = []
         yield from waiting

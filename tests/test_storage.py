@@ -1,8 +1,14 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from fibershift.session import overridden, shared_folder, small_table
+from fibershift.sinks.call_log import CallLog
+from fibershift.sinks.delivery import ReplyTable, sink_rest
+from fibershift.sinks.rehearsal import accept_all
+from fibershift.sinks.transport import RestTransport
+from fibershift.sources.resources import VLANS
 from fibershift.storage import BatchTable, Folder, UpsertTable, output_folder
 from tests.support import rows
 
@@ -69,3 +75,17 @@ def test_overridden_settings_come_back_after_a_failure(spark):
     ):
         raise KeyError
     assert (spark.conf.get("spark.sql.caseSensitive"), spark.conf.get("spark.sql.shuffle.partitions")) == ("false", "8")
+
+
+def test_documents_replies_and_calls_are_stored_compactly_and_read_back_elsewhere(spark, out):
+    folder = Folder(spark, str(out))
+    columns = "string(id) AS doc_key", "'V' AS ref", "to_json(struct(id)) AS request", "'{}' AS context"
+    outbox = (folder / "outbox").store(spark.range(5, numPartitions=1).selectExpr(*columns))
+    replies = ReplyTable(folder, VLANS.name, "2024-03-18-12-00-00")
+    sink_rest(outbox, VLANS.path(), RestTransport(accept_all, calls_per_commit=2), replies)
+    CallLog(folder).record(VLANS, replies)
+    for table in ("outbox", "replies", "api_log.parquet"):
+        files = [pq.ParquetFile(path) for path in (out / table).rglob("*.parquet")]
+        assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+        requests = [request for file in files for request in file.read()["request"].to_pylist()]
+        assert sorted(requests) == [f'{{"id":{n}}}' for n in range(5)]
