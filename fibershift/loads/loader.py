@@ -112,7 +112,7 @@ class Loader:
         path, replies = load.resource.path(self.inventory.project_id), self.replies(load.resource)
         due = ready if self.run.retry else ready.join(replies.read(replies.own_parts()), "doc_key", "left_anti")
         with self.transport.turn():
-            sink_rest(due, path, self.transport, replies)
+            sink_rest(due, path, self.transport, replies, from_files=True)
             if load.answers_challenges:
                 sink_challenge_retry(path, self.transport, replies)
         logs = [self._log_replies] + ([CallLog(self.out).record] if self.run.transport else [])

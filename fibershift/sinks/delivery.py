@@ -86,15 +86,24 @@ def outcome() -> Column:
     return first_that_applies({"ACCEPTED": is_accepted(), "FAILED": F.col("status").isNull()}, "REJECTED")
 
 
-def post_all(payloads: DataFrame, path: str, transport: RestTransport, replies: ReplyTable) -> None:
-    """Post every row in one job, whose tasks commit their replies to one new part as they go."""
+def post_all(
+    payloads: DataFrame, path: str, transport: RestTransport, replies: ReplyTable, from_files: bool = False
+) -> None:
+    """Post every row in one job, whose tasks commit their replies to one new part as they go.
+
+    ``from_files`` says that the rows come straight from stored files, so that a task that is run again reads the same
+    ones. If they are spread well enough there, each task posts what it reads and no document is shuffled.
+    """
     replies.reserve_for(transport.target_name())
-    if calls := payloads.count():
+    shares = payloads.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    calls, largest_share = shares.agg(F.sum("count"), F.max("count")).first()
+    if calls:
         number = replies.next_number()
         part = replies.part(number, replies.label)
         call = {"method": F.lit("POST"), "path": F.lit(path), "batch_no": F.lit(number)}
         requests = payloads.select(*PAYLOAD_COLUMNS).withColumns(call)
-        last_replies = transport.sized_for(part.spark, calls).exchange(requests, Journal.at(part.full_path()))
+        dealt = from_files and transport.can_keep_shares(part.spark, calls, largest_share)
+        last_replies = transport.sized_for(part.spark, calls).exchange(requests, Journal.at(part.full_path()), dealt)
         part.write_once(parquet_writer(last_replies))
 
 
@@ -108,9 +117,14 @@ def undelivered(payloads: DataFrame, path: str, replies: ReplyTable) -> DataFram
     return join_spread(payloads, delivered, "doc_key", "left_anti")
 
 
-def sink_rest(payloads: DataFrame, path: str, transport: RestTransport, replies: ReplyTable) -> DataFrame:
+def sink_rest(
+    payloads: DataFrame, path: str, transport: RestTransport, replies: ReplyTable, from_files: bool = False
+) -> DataFrame:
     """Post the stored documents that ``path`` has not accepted yet, and return all replies so far."""
-    post_all(undelivered(payloads, path, replies) if replies.parts() else payloads, path, transport, replies)
+    if replies.parts():
+        post_all(undelivered(payloads, path, replies), path, transport, replies)
+    else:
+        post_all(payloads, path, transport, replies, from_files)
     return replies.read()
 
 

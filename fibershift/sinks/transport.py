@@ -23,6 +23,8 @@ from fibershift.sinks.journal import Journal
 logger = logging.getLogger(__name__)
 
 MIN_CALLS_PER_TASK = 500
+# Requests are dealt anew if one task would make this many times an even share of the calls, or more.
+MAX_IMBALANCE = 2
 OUTCOME = pa.schema(
     {
         "sent_at": pa.timestamp("us", "UTC"),
@@ -95,16 +97,22 @@ class RestTransport:
         enough = min(self.tasks(spark), math.ceil(calls / MIN_CALLS_PER_TASK))
         return replace(self, concurrency=self.concurrency or enough)
 
+    def can_keep_shares(self, spark: SparkSession, calls: int, largest_share: int) -> bool:
+        """Whether requests may stay in their partitions: no concurrency was chosen, and they keep all cores busy."""
+        even_share = calls / self.tasks(spark)
+        return not self.concurrency and even_share >= MIN_CALLS_PER_TASK and largest_share < MAX_IMBALANCE * even_share
+
     def tasks(self, spark: SparkSession) -> int:
         return self.concurrency or spark.sparkContext.defaultParallelism
 
     def target_name(self) -> str:
         return self.target or getattr(self.sender, "host", "unnamed")
 
-    def exchange(self, requests: DataFrame, journal: Journal | None = None) -> DataFrame:
+    def exchange(self, requests: DataFrame, journal: Journal | None = None, dealt: bool = False) -> DataFrame:
         """Each action on the result makes the calls, so write it to a table once and read that.
 
-        With a ``journal``, the result holds only the replies that the tasks have not committed there.
+        With a ``journal``, the result holds only the replies that the tasks have not committed there. Requests that
+        are ``dealt`` already stay in their partitions, which must hold the same rows whenever they are computed.
         """
         spark, sender, step = requests.sparkSession, self.sender, self.calls_per_commit
         if spark.conf.get("spark.speculation", "false").lower() == "true":
@@ -122,8 +130,8 @@ class RestTransport:
 
         schema = StructType([*requests.schema, *from_arrow_schema(OUTCOME)])
         # Dealt by key, so that a task that is run again gets the same requests.
-        dealt = requests.repartition(self.tasks(spark), "doc_key")
-        return dealt.mapInArrow(call_and_commit if journal else call_all, schema)
+        shares = requests if dealt else requests.repartition(self.tasks(spark), "doc_key")
+        return shares.mapInArrow(call_and_commit if journal else call_all, schema)
 
 
 def attempt(sender: Sender, request: Request) -> tuple:

@@ -1,20 +1,24 @@
 """Calls to the target, with in-process stand-ins for the network. The token is made up."""
 
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
+from fibershift.loads.loader import Load, Loader, as_outbox
+from fibershift.run import Run
 from fibershift.session import small_table
 from fibershift.sinks.transport import HttpsSender, Reply, Request, RestTransport
 from fibershift.sources.inventory import Inventory
-from fibershift.sources.resources import ONUS
+from fibershift.sources.resources import ONUS, VLANS
 from fibershift.sources.responses import parse_target_responses
 from fibershift.sources.rest import fetch_ctos_by_name, scan_rest
 from fibershift.sources.schemas import TARGET_TABLES
 from fibershift.sources.snapshots import FetchError, fetch_snapshot, snapshot_target
 from fibershift.storage import Folder
+from tests.network import small_network
 from tests.support import Wire, call, rows
 
 
@@ -119,3 +123,32 @@ def test_logged_replies_become_typed_records_or_are_quarantined(spark, data, out
     records = spark.read.parquet(str(out / "records"))
     assert rows(records.select("collection", "id", "latitude", "splitters")) == [("ctos", 1, 2.0, splitters)]
     assert rows(spark.read.parquet(str(out / "unreadable_replies")).select("call_id")) == [(2,), (3,)]
+
+
+def posting_tasks(spark, data_dir, documents, files, lost_at=None):
+    """The task that posted each numbered document of an outbox. The first attempt to reach ``lost_at`` dies."""
+
+    def name_task(request):
+        task = TaskContext.get()
+        if request.key == lost_at and task.attemptNumber() == 0:
+            os._exit(1)
+        return Reply(201, str(task.partitionId()))
+
+    columns = "string(id) AS doc_key", "'V' AS ref", "'{}' AS request", "'{}' AS context"
+    outbox = as_outbox(spark.range(documents, numPartitions=files).selectExpr(*columns), [])
+    loader = Loader(Inventory(spark, data_dir), Run(transport=RestTransport(name_task, calls_per_commit=200)))
+    loader.execute(Load(VLANS, lambda *_: outbox))
+    replies = rows(loader.replies(VLANS).read().selectExpr("int(doc_key)", "int(body)"))
+    assert [key for key, _ in replies] == list(range(documents))
+    return [task for _, task in replies]
+
+
+def test_an_even_outbox_is_posted_where_it_is_read_and_a_lost_task_repeats_no_reply(spark, data):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = posting_tasks(spark, data(**small_network()), 500 * cores, files=cores, lost_at="450")
+    assert [len(set(tasks[start : start + 500])) for start in range(0, len(tasks), 500)] == [1] * cores
+
+
+def test_a_lopsided_outbox_is_dealt_to_all_cores(spark, data):
+    cores = spark.sparkContext.defaultParallelism
+    assert len(set(posting_tasks(spark, data(**small_network()), 500 * cores, files=1))) == cores
