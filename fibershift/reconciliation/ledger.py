@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fibershift.functions.clock import microseconds
 from fibershift.operators.filters import filter_not_null, split_resolved
 from fibershift.operators.grouping import last_per_key
-from fibershift.operators.skew import join_spread
+from fibershift.operators.skew import join_spread, shuffled
 from fibershift.plans.calls import distinct_calls, latest
 from fibershift.session import cut_lineage
 from fibershift.sources.inventory import Inventory
@@ -101,5 +101,6 @@ def list_surplus_records(spark: SparkSession, data_dir: str) -> DataFrame:
     described = created.withColumn("content", F.sha2(F.regexp_replace("request", VOLATILE_FIELDS, ""), 256))
     records = cut_lineage(described.groupBy(*same, "target_id").agg(latest().alias("last")))
     kept = last_per_key(records, same, "last").selectExpr(*same, "target_id AS kept_id")
-    surplus = join_spread(records, kept, same).where("target_id <> kept_id")
+    # There is a kept id for every document, but Catalyst sizes them as a small fraction of the compressed log.
+    surplus = join_spread(records, shuffled(kept), same).where("target_id <> kept_id")
     return surplus.selectExpr(*KEY, "target_id AS surplus_id", "kept_id", "last.call_id", "last.sent_at")

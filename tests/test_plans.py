@@ -7,10 +7,12 @@ import pytest
 from fibershift.loads.importer import MODES
 from fibershift.plans.plant import kept_naps
 from fibershift.plans.target import project_onus
+from fibershift.reconciliation.ledger import list_surplus_records
 from fibershift.reports.layouts import CLIENTS, FIBER_PATHS, SUBSCRIBERS, TARGET_ONUS
 from fibershift.run import Run
 from fibershift.session import overridden
 from fibershift.sources.inventory import Inventory
+from tests.support import call, rows
 
 LOADS = [load for loads in MODES.values() for load in loads]
 DOES_NOT_SCALE = re.compile("CartesianProduct|Broadcast|EvalPython|MapInArrow|MapInPandas")
@@ -63,3 +65,10 @@ def test_the_subscriber_report_shuffles_little_beyond_its_tables(inventory, plan
     plan = plan_of(SUBSCRIBERS.rows(inventory.replacing(**catalogues)))
     assert len(re.findall(r"hashpartitioning\(id_reservation_onu", plan)) == 3
     assert len(re.findall(r"hashpartitioning\((?!id_onu_profile)", plan)) <= 21
+
+
+def test_kept_ids_never_pass_through_the_driver_however_small_they_seem(spark, data, plan_of):
+    posts = [call(n, n, ref="M", request="{}", body=f'{{"id":{n}}}') for n in (1, 2, 3)]
+    surplus = list_surplus_records(spark, data(api_log=posts))
+    assert DOES_NOT_SCALE.findall(plan_of(surplus)) == []
+    assert rows(surplus.select("surplus_id", "kept_id")) == [(1, 3), (2, 3)]
